@@ -3,22 +3,30 @@
 A correction reissues a whole document under a higher revision. The *live* lines of a document are the
 current rows of its greatest revision that have a bucket and a position.
 
-One document, such as a standing account, can hold a large share of all lines. So lines are never
-partitioned by document alone: totals are aggregated before a revision is chosen, and anything known
-per document reaches the lines through a join that is split into shards.
+The lines are shuffled once, by document. Versions, revisions, the header join and the totals are then all
+settled within that partitioning. A few documents, such as a standing account, are too long for one task.
+These are found by counting beforehand, and each is dealt over as many salts as its length calls for.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.charge_codes import category
-from forecourt.functions.columns import named
+from forecourt.functions.columns import all_of, named
 from forecourt.functions.money import usd_only
-from forecourt.operators.versions import first_per_key
+from forecourt.operators.salting import MOST_SALTS, SALT, Salting, crowded_keys
+from forecourt.operators.versions import newest
+from forecourt.settings import DEFAULTS
+from forecourt.sources.catalog import TableSpec
 
 MAIN = "M"
 SECONDARY = "S"
-SHARDS = 4096
+IS_LIVE = "is_live"
+
+# How many salts a document gets that has just become crowded. Longer ones get more in proportion.
+_FEWEST_SALTS = 8
 
 
 def is_placed() -> Column:
@@ -31,82 +39,97 @@ def bucket_and_code() -> Column:
     return F.struct("bucket", "charge_code")
 
 
-def _shard() -> Column:
-    """A hash of the line's key, coarsened so that at most 512 lines of a revision look alike.
-
-    An ordinary document thus has one shard, and a long one as many as its length calls for.
-    """
-    odd_bucket = F.when(~F.col("bucket").isin(MAIN, SECONDARY), F.col("bucket"))
-    return F.pmod(F.hash(F.shiftright("line_pos", 5), F.shiftright("serial_no", 3), odd_bucket), F.lit(SHARDS))
-
-
-def _with_serial(rows: DataFrame) -> DataFrame:
-    return rows if "serial_no" in rows.columns else rows.withColumn("serial_no", F.lit(0).cast("bigint"))
-
-
 class ChargeDocuments:
-    """The charge lines of rentals or of reservations, with their ``category`` and ``amount_usd``.
+    """The charge lines of rentals or of reservations.
 
     Args:
-        current: The newest version of every line, in all revisions.
-        document: The column that names a line's document.
-        extract: The lines as delivered, if `current` is still to be computed from them. Old versions
-            and repeats do not change a document's revisions, so the index can skip that shuffle.
+        rows: The extract as delivered, or a stored result of `resolved`, which is taken as it is.
+        spec: The table that the rows come from.
+        crowded_above: The number of rows beyond which a document is salted. It never affects a result.
     """
 
-    def __init__(self, current: DataFrame, document: str, extract: DataFrame | None = None):
-        self.rows = _with_serial(current).withColumns({"category": category(), "amount_usd": usd_only("amount")})
-        self.document = document
-        self._keys = _with_serial(current if extract is None else extract)
+    def __init__(self, rows: DataFrame, spec: TableSpec, crowded_above: int = DEFAULTS.crowded_above):
+        self.rows = rows
+        self.spec = spec
+        self.document = spec.document
+        self.crowded_above = crowded_above
 
-    def index(self) -> DataFrame:
-        """One row for each document, with its greatest ``revision`` and the ``shards`` of its lines."""
-        return self._keys.groupBy(self.document).agg(
-            *named(revision=F.max("revision"), shards=F.collect_set(_shard()))
-        )
+    def resolved(self) -> DataFrame:
+        """The newest version of every line in every revision, with ``is_live``."""
+        return self.rows if IS_LIVE in self.rows.columns else self._resolved_with_salt.drop(SALT)
 
-    def live_lines(self, index: DataFrame | None = None) -> DataFrame:
-        """The live lines, in a single join that gives no task more than a few shards of a document.
+    def current_lines(self) -> DataFrame:
+        """The resolved lines with their ``category`` and ``amount_usd``."""
+        return _decoded(self.resolved())
 
-        To filter documents or to put their attributes on every line, join those to `index` and pass
-        the result: that costs a join per document instead of a second one per line.
-        """
-        index = self.index() if index is None else index
-        per_shard = index.withColumn("shard", F.explode("shards")).drop("shards")
-        lines = self.rows.where(is_placed()).withColumn("shard", _shard())
-        return lines.join(per_shard, [self.document, "revision", "shard"]).drop("shard")
+    def live_lines(self) -> DataFrame:
+        return self.current_lines().where(IS_LIVE)
 
     def live_lines_of(self, headers: DataFrame, how: str = "inner") -> DataFrame:
         """The live lines with the columns of their header; a left join keeps those that have none."""
-        return self.live_lines(self.index().join(headers, self.document, how))
+        lines = _decoded(self._resolved_with_salt.where(IS_LIVE))
+        headers = self._salting.copies(headers) if self._crowded else headers
+        return lines.join(headers, self._partitioning, how).drop(SALT)
 
     def live_totals(self, *measures: Column) -> DataFrame:
         """Aggregates over the live lines of each document that has any."""
-        return self._live_group(self._by_revision().agg(*measures))
+        return self.live_lines().groupBy(self.document).agg(*measures)
 
     def live_sums_by_code(self, amount: str, name: str) -> DataFrame:
         """For each document, a map from `bucket_and_code` to the summed amount of its live lines.
 
         Lines are summed first, so the map has an entry for each code in use and not for each line.
         """
-        sums = self._by_revision("bucket", "charge_code").agg(F.sum(amount).alias(amount))
-        entries = F.collect_list(F.when(F.isnotnull("charge_code"), F.struct(bucket_and_code(), amount)))
-        maps = sums.groupBy(self.document, "revision", "placed").agg(F.map_from_entries(entries).alias(name))
-        return self._live_group(maps)
+        coded = self.live_lines().where(F.isnotnull("charge_code"))
+        sums = coded.groupBy(self.document, "bucket", "charge_code").agg(F.sum(amount).alias(amount))
+        entries = F.collect_list(F.struct(bucket_and_code(), amount))
+        return sums.groupBy(self.document).agg(F.map_from_entries(entries).alias(name))
 
     def revenue(self) -> DataFrame:
         """Each document's pesos over all revisions, as the daily close counts them, and over live lines."""
-        revisions = self.rows.groupBy(self.document, "revision").agg(
-            *named(issued=F.sum("amount_local"), placed=F.sum(F.when(is_placed(), F.col("amount_local"))))
-        )
-        return revisions.groupBy(self.document).agg(
-            *named(revenue_local=F.sum("issued"), live_revenue_local=F.max_by("placed", "revision"))
+        amount = F.col("amount_local")
+        sums = named(revenue_local=F.sum(amount), live_revenue_local=F.sum(F.when(F.col(IS_LIVE), amount)))
+        return self.resolved().groupBy(self.document).agg(*sums)
+
+    @cached_property
+    def _crowded(self) -> list[Row]:
+        """The crowded documents with their greatest revision, which no single one of their salts can know."""
+        return crowded_keys(self.rows, self.document, self.crowded_above, F.max("revision").alias("revision"))
+
+    @property
+    def _salting(self) -> Salting:
+        salts = {row[0]: _FEWEST_SALTS * row.rows // self.crowded_above for row in self._crowded}
+        return Salting(self.document, {document: min(count, MOST_SALTS) for document, count in salts.items()})
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.document, SALT] if self._crowded else [self.document]
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SALT, self._salting.salt(*self.spec.key)) if self._crowded else rows
+
+    @cached_property
+    def _resolved_with_salt(self) -> DataFrame:
+        rows, salting = self.rows, self._salting
+        if IS_LIVE in rows.columns:
+            return self._salted(rows)
+        if self._crowded:
+            # No salt can part the versions and copies of one line, so those are reduced beforehand.
+            reduced = newest(rows.where(salting.is_crowded()), self.spec.key)
+            rows = rows.where(~salting.is_crowded()).unionByName(reduced)
+
+        line_key = ["revision", *[name for name in self.spec.key if name not in (self.document, "revision")]]
+        newest_first = Window.partitionBy(*self._partitioning).orderBy(*map(F.desc, [*line_key, self.spec.watermark]))
+        superseded = all_of(F.lag(name).over(newest_first).eqNullSafe(F.col(name)) for name in line_key)
+        last_revision = salting.for_crowded(
+            {row[0]: row.revision for row in self._crowded},
+            F.first("revision").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
+        flags = {"superseded": superseded, IS_LIVE: (F.col("revision") == last_revision) & is_placed()}
+        return self._salted(rows).withColumns(flags).where(~F.col("superseded")).drop("superseded")
 
-    def _by_revision(self, *columns: str):
-        return self.rows.groupBy(self.document, "revision", is_placed().alias("placed"), *columns)
 
-    def _live_group(self, groups: DataFrame) -> DataFrame:
-        # A revision made only of unplaced lines still withdraws the ones before it.
-        last = first_per_key(groups, [self.document], F.desc("revision"), F.desc("placed"))
-        return last.where("placed").drop("revision", "placed")
+def _decoded(lines: DataFrame) -> DataFrame:
+    """Reservation lines have no serial number; they get 0, so that both kinds of line share one key."""
+    serial = {} if "serial_no" in lines.columns else {"serial_no": F.lit(0).cast("bigint")}
+    return lines.withColumns({**serial, "category": category(), "amount_usd": usd_only("amount")})

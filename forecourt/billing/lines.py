@@ -59,8 +59,7 @@ def match_reservations(
     once instead of three times.
     """
     booked = reservation_charges.live_sums_by_code(amount, "booked")
-    index = rental_charges.index().join(headers, "contract_id", how)
-    lines = rental_charges.live_lines(salted_join(index, booked, "reservation_id", spread_by="contract_id"))
+    lines = rental_charges.live_lines_of(salted_join(headers, booked, "reservation_id", spread_by="contract_id"), how)
     code_was_booked = is_true(F.array_contains(F.map_keys("booked")["charge_code"], F.col("charge_code")))
     return lines.withColumns(
         {
@@ -98,8 +97,8 @@ def charge_detail(
             .otherwise("COUNTER"),
         }
     )
-    rented = salted_join(headers, reservation_charges.index(), "reservation_id", "inner", spread_by="contract_id")
-    as_booked = reservation_charges.live_lines(rented).withColumns(
+    rented = salted_join(headers, reservation_charges.live_lines(), "reservation_id", "inner", spread_by="contract_id")
+    as_booked = rented.withColumns(
         {
             "line_source": F.lit(RESERVED_LINE),
             "prepaid_usd": cents("amount_usd"),
@@ -132,7 +131,8 @@ def contract_extras(
 ) -> DataFrame:
     """For each rental, its live secondary-payer lines beside all that its reservation was ever charged."""
     counter = rental_charges.live_totals(*_extras_measures("counter", F.col("bucket") == SECONDARY))
-    reserved = reservation_charges.rows.groupBy("reservation_id").agg(*_extras_measures("reserved", F.lit(True)))
+    ever_charged = reservation_charges.current_lines()
+    reserved = ever_charged.groupBy("reservation_id").agg(*_extras_measures("reserved", F.lit(True)))
     contracts = headers.select("contract_id", "reservation_id").join(counter, "contract_id", "left")
     both = salted_join(contracts, reserved, "reservation_id", spread_by="contract_id")
     return both.drop("reservation_id").fillna(0, ["counter_lines", "reserved_lines"])

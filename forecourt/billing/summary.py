@@ -11,11 +11,11 @@ from forecourt.billing.documents import MAIN, SECONDARY, ChargeDocuments
 from forecourt.billing.headers import header_usd
 from forecourt.billing.lines import match_reservations
 from forecourt.dimensions.lookups import with_vehicle
-from forecourt.functions.charge_codes import if_base, if_extra
+from forecourt.functions.charge_codes import extra_code_list, if_base, if_extra
 from forecourt.functions.columns import ColumnOrName, as_column, named
 from forecourt.functions.money import USD, cents, pesos, to_pesos
 from forecourt.functions.numbers import or_zero, total
-from forecourt.functions.text import distinct_list, has_text
+from forecourt.functions.text import has_text
 
 SUMMARY_COLUMNS = (
     "contract_id",
@@ -139,7 +139,7 @@ def _line_measures() -> list[Column]:
         currency=F.max("currency"),
         base_usd=F.sum(if_base("amount_usd")),
         extras_usd=F.sum(if_extra("amount_usd")),
-        extra_codes=distinct_list(if_extra("charge_code"), ", "),
+        extra_codes=extra_code_list(),
         gross_usd=F.sum("amount_usd"),
         gross_main_usd=F.sum(_in_bucket(MAIN, "amount_usd")),
         gross_secondary_usd=F.sum(_in_bucket(SECONDARY, "amount_usd")),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.fleet.overrides import MANUAL_STATUSES, VEHICLE_DAY
-from forecourt.functions.columns import any_of, is_true, named
+from forecourt.functions.columns import any_of, is_true, looked_up, named
 from forecourt.functions.dates import Period
 from forecourt.functions.numbers import at_least
 from forecourt.operators.intervals import by_day, clip, count_by_day
@@ -82,7 +82,7 @@ def planning_board(
     )
     short_forms = {AVAILABLE: "", RESERVED: "RSV", **MANUAL_STATUSES}
     cell = F.coalesce(
-        *[F.when(F.col("status") == status, text) for status, text in short_forms.items()],
+        looked_up("status", short_forms),
         F.left(F.col("advisor_id").cast("string"), F.lit(6)),
         F.right(F.col("contract_id").cast("string"), F.lit(6)),
     )

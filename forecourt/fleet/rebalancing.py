@@ -54,7 +54,8 @@ def recommend_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFra
     """One row for each vehicle to move, covering as much of the shortfall as possible at the least cost.
 
     A branch needs as many vehicles of a class as it lacks on its worst day of the horizon. It can spare
-    those that are free on every day of the grid, as long as it never falls short itself.
+    those that are free on every day of the grid, beyond what its own busiest day takes. It thus never
+    gives a vehicle away in the hope that a rented one comes back.
     """
     grid = staged(grid.select("vehicle_id", "day", "branch_id", "fleet_class", "status"))
     idle = (
@@ -88,11 +89,11 @@ def _positions(balance: DataFrame, idle: DataFrame) -> DataFrame:
         *named(
             need=F.max("shortfall"),
             needed_by=F.min(F.when(F.col("shortfall") > 0, F.col("day"))),
-            margin=F.min(F.col("free_vehicles") - F.col("reserved")),
+            peak_reserved=F.max("reserved"),
         )
     )
     counted = worst_days.join(idle.groupBy(*POOL).count(), POOL, "left")
-    return counted.select(*POOL, "need", "needed_by", F.least("margin", or_zero("count")).alias("spare"))
+    return counted.select(*POOL, "need", "needed_by", (or_zero("count") - F.col("peak_reserved")).alias("spare"))
 
 
 def _cheapest_moves(positions: DataFrame, lanes: DataFrame) -> DataFrame:

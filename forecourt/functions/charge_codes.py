@@ -1,9 +1,11 @@
 """What each charge code means to billing, accounting and commissions. Codes match exactly."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ColumnOrName, as_column, is_true
+from forecourt.functions.columns import ColumnOrName, as_column, constant, is_true, looked_up
 
 BASE_RATE = "TARIFA"
 OTHER = "OTROS"
@@ -44,9 +46,8 @@ COMMISSION_CODES = ("AD", "BF", "LD", "BS", "UP", "CS", "BC", "PF", "SL")
 LEDGER_GROUPS = {"VENTAS": ("T",), "COBERTURAS": ("BF", "LD", "SL"), "ADICIONALES": (), "TAX (Y)": ("Y",)}
 
 
-def _group_of(code: ColumnOrName, groups: dict) -> Column:
-    code = as_column(code)
-    return F.coalesce(*[F.when(code.isin(*codes), name) for name, codes in groups.items() if codes])
+def _group_of(code: ColumnOrName, groups: Mapping[str, Iterable[str]]) -> Column:
+    return looked_up(code, {member: name for name, members in groups.items() for member in members})
 
 
 def category(code: ColumnOrName = "charge_code") -> Column:
@@ -62,6 +63,17 @@ def earns_commission(code: ColumnOrName = "charge_code") -> Column:
     return is_true(as_column(code).isin(*COMMISSION_CODES))
 
 
+def extra_code_list(code: ColumnOrName = "charge_code") -> Column:
+    """Aggregate a group's distinct known codes other than the base rate into one ascending list, or null.
+
+    Each code is a bit, so the aggregate's state is a single number.
+    """
+    extras = sorted(extra for name, codes in CHARGE_CODES.items() if name != BASE_RATE for extra in codes)
+    seen = F.bit_or(looked_up(code, {extra: 1 << bit for bit, extra in enumerate(extras)}, "bigint"))
+    present = F.filter(constant(extras, "array<string>"), lambda _, bit: F.getbit(seen, bit) == 1)
+    return F.when(seen.isNotNull(), F.array_join(present, ", "))
+
+
 def if_base(value: ColumnOrName) -> Column:
     """The value on a line whose ``category`` is the base rate, else null."""
     return F.when(F.col("category") == BASE_RATE, as_column(value))

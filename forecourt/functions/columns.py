@@ -1,6 +1,7 @@
 """Small helpers for writing projections."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -19,6 +20,16 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 
 
+def constant(value: list | Mapping, data_type: str) -> Column:
+    """A list or mapping as one literal. Spark folds it once, where a literal per entry bloats every plan."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def looked_up(key: ColumnOrName, table: Mapping[str, object], value_type: str = "string") -> Column:
+    """A small fixed table's value for a text key; null if it has none."""
+    return F.try_element_at(constant(table, f"map<string,{value_type}>"), as_column(key))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

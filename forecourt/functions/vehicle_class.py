@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ColumnOrName, as_column
+from forecourt.functions.columns import ColumnOrName, as_column, looked_up
 from forecourt.functions.text import empty_to_null
 
 # The meaning of each letter, spelled as the reports show it.
@@ -77,11 +77,10 @@ FUELS = {
 SIZE_LADDER = "MECISRFPL"
 
 
-def _meaning(code: ColumnOrName, position: int, meanings: dict) -> Column:
+def _meaning(code: ColumnOrName, position: int, meanings: dict, value_type: str = "string") -> Column:
     # Unicode upper-casing would turn letters such as the dotless i into valid ones.
     letter = F.translate(F.substring(code, position, 1), ascii_lowercase, ascii_uppercase)
-    table = F.create_map(*[F.lit(item) for entry in meanings.items() for item in entry])
-    return F.when(F.length(code) == 4, F.try_element_at(table, letter))
+    return F.when(F.length(code) == 4, looked_up(letter, meanings, value_type))
 
 
 def class_size(code: ColumnOrName) -> Column:
@@ -99,7 +98,7 @@ def class_meanings(code: ColumnOrName) -> dict[str, Column]:
 
 
 def air_conditioning(code: ColumnOrName) -> Column:
-    return _meaning(code, 4, {letter: letter == pair[0] for pair in FUELS for letter in pair})
+    return _meaning(code, 4, {letter: letter == pair[0] for pair in FUELS for letter in pair}, "boolean")
 
 
 def class_label(code: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Mirrors: local copies of the source tables, reloaded in full or kept fresh by a high-water mark."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -58,8 +59,8 @@ class MirrorLoader:
             rows = partial(_landed, source, spec, as_of)
             if full or not spec.watermark:
                 return attempt(spec.name, FULL, lambda: self._reload(rows(), spec, run_at))
-            mark = marks.get(spec.name)
-            return attempt(spec.name, INCREMENTAL, lambda: self._advance(rows(), spec, run_at, mark))
+            result = attempt(spec.name, INCREMENTAL, lambda: self._advance(rows(), spec, run_at, marks.get(spec.name)))
+            return replace(result, mirror_rows=self._size(spec)) if self.count_mirrors else result
 
         results = side_by_side(self.warehouse.spark, load_table, specs)
         self.log.record(results, run_at)
@@ -89,8 +90,11 @@ class MirrorLoader:
         batch = self._batch(rows.where(F.col(spec.watermark) > clock_time(mark)), spec, run_at)
         store = mirror.upsert if spec.key else mirror.append
         count, new_mark = _count_and_mark(store(batch, label), spec)
-        mirror_rows = mirror.read().count() if self.count_mirrors else None
-        return LoadResult(spec.name, INCREMENTAL, SUCCESS, count, new_mark or mark, mirror_rows)
+        return LoadResult(spec.name, INCREMENTAL, SUCCESS, count, new_mark or mark)
+
+    def _size(self, spec: TableSpec) -> int:
+        mirror = mirror_of(self.warehouse, spec)
+        return mirror.read().count() if mirror.exists() else 0
 
     def _batch(self, rows: DataFrame, spec: TableSpec, run_at: datetime) -> DataFrame:
         # The tenant is that of the current version, so it is tested after the versions are resolved.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.functions.columns import looked_up
 from forecourt.operations.kinds import LOG_KINDS, SHARED_COLUMNS, is_kind
 from forecourt.operators.parallel import side_by_side
 from forecourt.operators.reshape import union_all
@@ -20,7 +21,7 @@ OTHER_FIELDS = "other_fields"
 
 def screen_entries(entries: DataFrame) -> DataFrame:
     """Fill in each log's defaults and add a ``verdict``: stored, or the reason why the entry cannot be."""
-    default_status = [F.when(is_kind(name), kind.default_status) for name, kind in LOG_KINDS.items()]
+    default_status = looked_up("log_kind", {name: kind.default_status for name, kind in LOG_KINDS.items()})
     omissions = [
         F.when(is_kind(name) & F.isnull(column), verdict)
         for name, kind in LOG_KINDS.items()
@@ -29,7 +30,7 @@ def screen_entries(entries: DataFrame) -> DataFrame:
     unknown_kind = F.when(~F.col("log_kind").isin(*LOG_KINDS), "UNKNOWN_KIND")
     return entries.withColumns(
         {
-            "status": F.coalesce("status", *default_status),
+            "status": F.coalesce("status", default_status),
             "breached": F.coalesce("breached", F.when(is_kind("ticket"), 0)),
             "verdict": F.coalesce(unknown_kind, *omissions, F.lit(STORED)),
         }

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import all_of, any_null
+from forecourt.operators.salting import SALT, Salting, hashed_salt
 
-SALTS = 1024
+JOIN_SALTS = 4096
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
-_SALT = "_salt"
-
 
 def salted_join(
     facts: DataFrame,
@@ -24,9 +23,8 @@ def salted_join(
 ) -> DataFrame:
     """Join facts to a table that grows with the business, keeping crowded keys off any single task.
 
-    Facts with a null key, or with one of the `crowded` values in their first key column, are dealt
-    over `SALTS` salts by a hash of `spread_by`; the table's rows for those values are copied to every
-    salt. The hash is repeatable, so a retried task sends its rows to the same place.
+    Facts with a null key, or with one of the `crowded` values in their first key column, are dealt over
+    salts by `spread_by`, and the table's rows for those values are copied to every salt.
 
     Keys that turn out to be crowded at run time are split by adaptive execution. It can only do that
     when both sides are shuffled for the join and nothing after it relies on that partitioning, which
@@ -36,11 +34,9 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the table's copied rows")
     key = [on] if isinstance(on, str) else list(on)
-    is_crowded = F.col(key[0]).isin(*crowded) if crowded else F.lit(False)
-    salt = F.when(any_null(key) | is_crowded, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_crowded, SALTS - 1).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(salts))
-    return facts.withColumn(_SALT, salt).join(copies, [*key, _SALT], how).drop(_SALT)
+    salting = Salting(key[0], dict.fromkeys(crowded, JOIN_SALTS))
+    salt = F.when(any_null(key), hashed_salt(JOIN_SALTS, spread_by)).otherwise(salting.salt(spread_by))
+    return facts.withColumn(SALT, salt).join(salting.copies(table), [*key, SALT], how).drop(SALT)
 
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.exchange.rates import require_one_rate_per_day
-from forecourt.fleet.overrides import StatusBoard
 from forecourt.functions.columns import named
-from forecourt.invoicing.book import InvoiceBook
-from forecourt.operations.logbook import Logbook
 from forecourt.operators.parallel import side_by_side
 from forecourt.operators.reshape import union_all
 from forecourt.plans.model import Model
-from forecourt.sources.warehouse import Warehouse
 
 # Each wave reads only what earlier waves stored, so its tables are written side by side.
 WAVES = (
@@ -31,14 +27,6 @@ WAVES = (
 )
 ALL_MARTS = tuple(name for wave in WAVES for name in wave)
 
-# Tables that the source does not deliver yet. They exist, empty, so that readers can already join them.
-PLACEHOLDERS = {
-    "customers": "customer_id bigint, customer_name string, customer_kind string, country string",
-    "employees": "employee_id bigint, employee_name string, role string, branch_id bigint, active boolean",
-    "payments": """payment_id bigint, contract_id bigint, paid_on date, method string, amount decimal(18,2),
-        currency string""",
-}
-
 
 def build_marts(model: Model, names: Collection[str] = ALL_MARTS) -> dict[str, DataFrame]:
     """Store the named tables in dependency order, each replacing its predecessor only once it is whole."""
@@ -52,15 +40,6 @@ def build_marts(model: Model, names: Collection[str] = ALL_MARTS) -> dict[str, D
     return built
 
 
-def create_desk_tables(warehouse: Warehouse) -> None:
-    """Create the hand-entered tables that are missing. Those that exist keep their rows."""
-    InvoiceBook(warehouse).create()
-    StatusBoard(warehouse).create()
-    Logbook(warehouse).create()
-    for name, schema in PLACEHOLDERS.items():
-        warehouse.table(f"desk/{name}").ensure(schema)
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.agg(*named(table_name=F.lit(name), row_count=F.count("*"))) for name, rows in tables.items()

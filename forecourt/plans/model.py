@@ -80,6 +80,7 @@ class Model:
         self.settings = settings
         self.warehouse = warehouse
         self.stored = set(stored)
+        self._charge_extracts: dict[TableSpec, ChargeDocuments] = {}
 
     @cached_property
     def output(self) -> Warehouse:
@@ -139,11 +140,11 @@ class Model:
 
     @mart
     def fact_rental_charges(self) -> DataFrame:
-        return self._current(catalog.RENTAL_CHARGES)
+        return self._delivered(catalog.RENTAL_CHARGES).resolved()
 
     @mart
     def fact_reservation_charges(self) -> DataFrame:
-        return self._current(catalog.RESERVATION_CHARGES)
+        return self._delivered(catalog.RESERVATION_CHARGES).resolved()
 
     def _current(self, spec: TableSpec) -> DataFrame:
         return newest(self.source.read(spec), spec.key)
@@ -175,15 +176,23 @@ class Model:
 
     @property
     def rental_charges(self) -> ChargeDocuments:
-        return self._documents(self.fact_rental_charges, catalog.RENTAL_CHARGES)
+        return self._documents(catalog.RENTAL_CHARGES)
 
     @property
     def reservation_charges(self) -> ChargeDocuments:
-        return self._documents(self.fact_reservation_charges, catalog.RESERVATION_CHARGES)
-
-    def _documents(self, current: DataFrame, spec: TableSpec) -> ChargeDocuments:
-        extract = None if f"fact_{spec.name}" in self.stored else self.source.read(spec)
-        return ChargeDocuments(current, spec.document, extract)
+        return self._documents(catalog.RESERVATION_CHARGES)
+
+    def _documents(self, spec: TableSpec) -> ChargeDocuments:
+        fact = f"fact_{spec.name}"
+        if fact in self.stored:
+            return ChargeDocuments(getattr(self, fact), spec, self.settings.crowded_above)
+        return self._delivered(spec)
+
+    def _delivered(self, spec: TableSpec) -> ChargeDocuments:
+        """One instance for each table, so that its crowded documents are looked for only once."""
+        if spec not in self._charge_extracts:
+            self._charge_extracts[spec] = ChargeDocuments(self.source.read(spec), spec, self.settings.crowded_above)
+        return self._charge_extracts[spec]
 
     @mart
     def rentals_enriched(self) -> DataFrame:

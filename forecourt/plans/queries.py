@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans.build import build_marts, create_desk_tables, row_counts
+from forecourt.plans.build import build_marts, row_counts
+from forecourt.plans.desk import create_desk_tables
 from forecourt.plans.model import open_model
 from forecourt.plans.refresh import control_totals, refresh
 from forecourt.settings import DEFAULTS, Settings

@@ -30,14 +30,19 @@ class Selection:
     allowed_branches: Sequence[int] | DataFrame | None = None
 
     def apply(self, rows: DataFrame, day: str = "handover_date") -> DataFrame:
-        rows = self.of_branches(rows.where(self.period.contains(day)))
+        rows = self._in_branches(rows.where(self.period.contains(day)))
         for name, values in (("vehicle_class", self.classes), ("channel", self.channels)):
             if values:
                 rows = rows.where(F.col(name).isin(*values))
         return rows
 
     def of_branches(self, rows: DataFrame) -> DataFrame:
-        """Apply only the branch list and the reader's rights, for rows that have no date."""
+        """For reports that can be narrowed only by branch. Any other filter is refused, not ignored."""
+        if self.period != ALL_TIME or self.classes or self.channels:
+            raise ValueError("This report can be filtered by branch only")
+        return self._in_branches(rows)
+
+    def _in_branches(self, rows: DataFrame) -> DataFrame:
         if self.branches:
             rows = rows.where(F.col("branch_id").isin(*self.branches))
         allowed = self.allowed_branches

@@ -1,6 +1,5 @@
 """Where source tables come from: a folder of Parquet extracts, or a database over JDBC."""
 
-import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, Protocol
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from forecourt.functions.columns import constant
 from forecourt.operators.conform import align
 from forecourt.sources.catalog import TableSpec
 
@@ -84,5 +84,4 @@ class JdbcSource:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few control rows, such as log entries, as one partition that needs no Python worker."""
-    document = json.dumps(list(rows), default=str)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(document), f"array<struct<{schema}>>")))
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))

@@ -157,18 +157,15 @@ class Table:
 
     def _merged(self, manifest: _Manifest, numbers: list[int], blocks: Sequence[int] | None = None) -> DataFrame:
         layout = manifest.layout
+        wanted = F.col(BLOCK).isin(list(blocks)) if layout.block_on and blocks is not None else F.lit(True)
         if layout.key and len(numbers) > 1:
-            base, later = self._scan(manifest, numbers[:1]), self._scan(manifest, numbers[1:])
-            # Naming a block that follows from the key lets Spark push the filter on it down to every scan.
-            key = [*layout.key, BLOCK] if layout.block_on in layout.key else layout.key
-            rows = apply_upserts(base, later, key, BATCH, layout.nulls_match)
+            later = self._scan(manifest, numbers[1:])
+            # Unless the block follows from the key, a row can be replaced by one in another block.
+            later = later.where(wanted) if layout.block_on in layout.key else later
+            rows = apply_upserts(self._scan(manifest, numbers[:1]), later, layout.key, BATCH, layout.nulls_match)
         else:
             rows = self._scan(manifest, numbers)
-        if layout.key:
-            rows = rows.where(~is_true(DELETED))
-        if layout.block_on and blocks is not None:
-            rows = rows.where(F.col(BLOCK).isin(list(blocks)))
-        return rows.select(*manifest.schema.names)
+        return rows.where(wanted & ~is_true(DELETED)).select(*manifest.schema.names)
 
     def _scan(self, manifest: _Manifest, numbers: list[int]) -> DataFrame:
         spark = self.folder.spark
