@@ -1,15 +1,68 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 
 from forecourt.definitions import load_definitions
+from forecourt.invoicing.book import InvoiceBook
+from forecourt.plans.refresh import refresh
 from forecourt.plans.registry import all_queries
+from forecourt.settings import DEFAULTS
+from forecourt.sources.catalog import INVOICES
+from forecourt.sources.readers import ParquetExtracts
+from forecourt.sources.warehouse import Warehouse
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import assert_scalable
 
 DEFINITIONS = load_definitions()
 QUERIES = all_queries()
+DEFINED = sorted(QUERIES.keys() & DEFINITIONS.keys())
+
+# Reports that between them read every stored fact and mart that any report reads.
+ON_STORED_MARTS = (
+    "advisor_days annual_kpis availability_matrix branch_target_attainment charges_by_bucket contract_extras "
+    "contract_report_export contract_statement contract_summary_local invoice_history live_charges "
+    "scorecard_capacity segment_kpis split_statement top_models utilization_heatmap"
+).split()
+
+
+@pytest.fixture(scope="module")
+def built_dir(spark, awkward_dir, tmp_path_factory):
+    """A warehouse refreshed from the awkward tables, with its longer charge documents salted."""
+    source, warehouse = ParquetExtracts(spark, awkward_dir), Warehouse(spark, tmp_path_factory.mktemp("built"))
+    refresh(source, warehouse, replace(DEFAULTS, tenant_code=None, crowded_above=12), full=True)
+    InvoiceBook(warehouse).take_over(source.read(INVOICES))
+    return warehouse.folder.path
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Runs the selected comparisons a few at a time, since one small query leaves most cores idle."""
+
+    def compare(name: str, data_dir: str, extracts_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, extracts_dir, DEFINITIONS[name])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    folders = {case["data_set"]: request.getfixturevalue(f"{case['data_set']}_dir") for case in cases}
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, data): pool.submit(compare, name, folders[data], awkward_dir if data == "built" else folders[data])
+        for name, data in ((case["name"], case["data_set"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_on_extracts_matches_its_definition(comparisons, name, data_set):
+    comparisons[name, data_set].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & DEFINITIONS.keys()))
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, DEFINITIONS[name])
+@pytest.mark.parametrize("data_set", ["built"])
+@pytest.mark.parametrize("name", ON_STORED_MARTS)
+def test_report_on_stored_marts_matches_its_definition(comparisons, name, data_set):
+    comparisons[name, data_set].result()
