@@ -51,7 +51,8 @@ def advisor_revenue(contracts: DataFrame) -> DataFrame:
 
 def advisor_days(contracts: DataFrame, today: date) -> DataFrame:
     """Days on rent per month and advisor, with each contract's net spread evenly over its days so far."""
-    spans = _on_the_road(contracts, Period(end=today)).withColumn("net_per_day", ratio(or_zero("net_usd"), covered_days()))
+    net_per_day = ratio(or_zero("net_usd"), covered_days())
+    spans = _on_the_road(contracts, Period(end=today)).withColumn("net_per_day", net_per_day)
     monthly = _occupancy(
         by_month(spans),
         ["month", "advisor_id"],

@@ -31,10 +31,10 @@ CONTRACT, RESERVATION = {"contract_id": 1}, {"reservation_id": 9}
 
 @pytest.fixture
 def worked_example(extracts):
-    header = {"discount": "33.61", "net": "694.92", "vat": "132.03", "net_local": "2520941", "handover_date": "2026-04-29"}
+    header = {"discount": "33.61", "net": "694.92", "vat": "132.03", "net_local": "2520941"}
     charges = [("T", "475.20"), ("Y", "83.33"), ("BF", "100"), ("SL", "50"), ("AD", "20")]
     return extracts(
-        rentals=[CONTRACT | header],
+        rentals=[CONTRACT | header | {"handover_date": "2026-04-29"}],
         rental_charges=lines(CONTRACT, *charges),
         fx_feed=[rate_record(1, "3593.17", "2026-04-29")],
     )
@@ -67,10 +67,11 @@ def test_a_correction_withdraws_the_lines_that_it_leaves_out(spark, extracts):
 
 
 def test_every_line_is_given_the_whole_reserved_sum_of_its_bucket_and_code(spark, extracts):
+    secondary = lines(CONTRACT, ("BF", "50"), bucket="S")
     folder = extracts(
         rentals=[CONTRACT | RESERVATION],
         reservation_charges=lines(RESERVATION, ("T", "200"), ("T", "100"), ("BF", "50")),
-        rental_charges=lines(CONTRACT, ("T", "400"), ("T", "100"), ("OW", "9")) + lines(CONTRACT, ("BF", "50"), bucket="S"),
+        rental_charges=lines(CONTRACT, ("T", "400"), ("T", "100"), ("OW", "9")) + secondary,
     )
     detail = queries.charge_detail(spark, folder).where("line_source = 'RENTAL_COUNTER'")
     assert values(detail, "charge_code", "prepaid_usd", "counter_usd", "origin") == [

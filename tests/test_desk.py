@@ -51,7 +51,8 @@ def test_admitted_invoices_get_unused_ids_and_are_never_added_twice(spark, extra
         for number, text, amount in drafts
     ]
     posts.append({"post_id": 9, "form_action": "delete", "invoice_id": 8})
-    model, book = open_model(spark, extracts(invoices=[invoice(7), invoice(8)], form_posts=posts)), InvoiceBook(warehouse)
+    model = open_model(spark, extracts(invoices=[invoice(7), invoice(8)], form_posts=posts))
+    book = InvoiceBook(warehouse)
     book.take_over(model.invoices)
     book.apply_changes(model.form_posts)
     with stopping_at(book.intake, "record"):
@@ -59,7 +60,8 @@ def test_admitted_invoices_get_unused_ids_and_are_never_added_twice(spark, extra
     for _ in range(2):
         book.admit(model.form_posts)
 
-    assert values(book.table.read(), "invoice_id", "contract_id", "finalized") == [(7, 7, False), (9, 42, False), (10, 44, False)]
+    stored = values(book.table.read(), "invoice_id", "contract_id", "finalized")
+    assert stored == [(7, 7, False), (9, 42, False), (10, 44, False)]
     assert values(book.intake.read().where("post_id = 1"), "base", "vat") == [money("100", "19")]
     refusals = [(2, "ALREADY_INVOICED"), (3, "ALREADY_INVOICED"), (4, "BAD_TOTAL"), (5, "BAD_CONTRACT")]
     assert values(book.intake.rejected(), "post_id", "verdict") == refusals
@@ -67,8 +69,9 @@ def test_admitted_invoices_get_unused_ids_and_are_never_added_twice(spark, extra
 
 def test_reconciliation_limits_are_inclusive_and_counted(spark, extracts, warehouse):
     totals = ["400500", "399499", "405000", "405000.01"]
+    stay = {"handover_date": "2026-08-03", "return_date": "2026-08-14"}
     folder = extracts(
-        rentals=[{"contract_id": 1, "net": "100", "vat": "0", "handover_date": "2026-08-03", "return_date": "2026-08-14"}],
+        rentals=[{"contract_id": 1, "net": "100", "vat": "0"} | stay],
         rental_charges=[{"contract_id": 1}],
         fx_feed=[rate_record(1, "4000", "2026-08-03")],
         invoices=[invoice(number, total, contract_id=1) for number, total in enumerate(totals)] + [invoice(9)],

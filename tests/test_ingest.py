@@ -58,7 +58,9 @@ def test_incremental_load_reads_strictly_after_the_mark_and_keeps_other_lines(sp
     assert values(log, "run_no", "rows_loaded", "watermark") == [(1, 2, on(1)), (2, 1, on(3)), (3, 0, on(3))]
 
 
-@pytest.mark.parametrize("spec", [RENTAL_CHARGES, replace(RENTAL_CHARGES, key=(), versioned=False)], ids=["key", "no key"])
+@pytest.mark.parametrize(
+    "spec", [RENTAL_CHARGES, replace(RENTAL_CHARGES, key=(), versioned=False)], ids=["upserted", "appended"]
+)
 def test_a_run_that_stopped_before_logging_doubles_no_row(spark, extracts, warehouse, spec):
     charges = [change(day, bucket=None, line_pos=day) for day in (1, 3, 5, 7)]
     source, loader = ParquetExtracts(spark, extracts(rental_charges=charges)), MirrorLoader(warehouse)
@@ -106,14 +108,15 @@ def test_load_health_sums_the_replayed_runs(spark, extracts):
 
 def test_rates_fall_back_to_a_full_load_and_quarantine_bad_records(spark, extracts, warehouse):
     # The cut-off and malformed records are made up for the test.
+    unquoted = '{{"valor": {0}, "vigenciadesde": "{1}", "vigenciahasta": "{1}"}}'.format
     feed = [
         rate_record(1, "4000.5", "2024-01-05", "2024-01-07"),
         rate_record(2, "4001.5", "2024-01-05", "2024-01-07"),
         rate_record(3, "n/d", "2024-01-08"),
         rate_record(4, "4002", "2024-02-30"),
         {"record_no": 5, "body": '{"valor": "40'},
-        {"record_no": 6, "body": '{"valor": 1234567890.50, "vigenciadesde": "2024-01-09", "vigenciahasta": "2024-01-09"}'},
-        {"record_no": 7, "body": '{"valor": 4e3, "vigenciadesde": "2024-01-10", "vigenciahasta": "2024-01-10"}'},
+        {"record_no": 6, "body": unquoted("1234567890.50", "2024-01-09")},
+        {"record_no": 7, "body": unquoted("4e3", "2024-01-10")},
     ]
     loader = RateLoader(warehouse)
     landed = loader.land(ParquetExtracts(spark, extracts(fx_feed=feed)).read(FX_FEED))
@@ -122,7 +125,8 @@ def test_rates_fall_back_to_a_full_load_and_quarantine_bad_records(spark, extrac
     outcomes = [("FULL", "SUCCESS"), ("INCREMENTAL", "EMPTY"), ("INCREMENTAL", "FAILED")]
     assert [(result.load_mode, result.status) for result in results] == outcomes
     assert values(LoadLog(warehouse).read(), "load_mode", "status") == outcomes
-    assert values(loader.rates(), "valid_from", "rate") == [(date(2024, 1, 5), 4001.5), (date(2024, 1, 9), 1234567890.5)]
+    rates = values(loader.rates(), "valid_from", "rate")
+    assert rates == [(date(2024, 1, 5), 4001.5), (date(2024, 1, 9), 1234567890.5)]
     faults = [(3, "BAD_RATE"), (4, "BAD_DATE"), (5, "NOT_AN_OBJECT"), (7, "BAD_RATE")]
     assert values(loader.quarantine.read(), "record_no", "fault") == faults
 

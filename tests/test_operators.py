@@ -138,7 +138,8 @@ def test_roots_are_found_through_long_chains_but_not_loops(spark):
 
 def test_align_nulls_staging_markers_and_fails_on_other_bad_text(spark):
     target = StructType.fromDDL("amount int, note string")
-    rows = literal_rows(spark, [{"AMOUNT": text, "note": text} for text in ("7", "", "NaT")], "note string, AMOUNT string")
+    cells = [{"AMOUNT": text, "note": text} for text in ("7", "", "NaT")]
+    rows = literal_rows(spark, cells, "note string, AMOUNT string")
     assert values(align(rows, target)) == [(None, ""), (None, "NaT"), (7, "7")]
     with pytest.raises(NumberFormatException):
         align(rows.withColumn("AMOUNT", F.concat("note", F.lit("x"))), target).collect()

@@ -40,7 +40,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir, warehouse
     branches = len(sql_rows(sample_dir, "SELECT * FROM branches"))
     assert len(rows) == branches * 28 and warehouse.table("reports/forecast_error").read().count() == branches
     assert all(row.actual == demand[row.branch_id, row.day] and row.forecast >= 0 for row in rows)
-    assert sum((row.forecast - row.actual) ** 2 for row in rows) < sum((repeated(row) - row.actual) ** 2 for row in rows)
+    naive_error = sum((repeated(row) - row.actual) ** 2 for row in rows)
+    assert sum((row.forecast - row.actual) ** 2 for row in rows) < naive_error
 
 
 def test_the_forecast_learns_a_weekly_pattern_and_never_sees_the_future(spark, extracts):
@@ -113,16 +114,14 @@ def test_transfers_take_the_cheapest_vehicles_that_can_be_spared(spark, extracts
     homes = {1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 4}
     cars = [{"vehicle_id": car, "branch_id": branch, "fleet_class": "EDMR"} for car, branch in homes.items()]
     stay = {"status": "Open", "vehicle_class": "EDMR", "handover_date": "2026-08-18", "return_date": "2026-08-19"}
+    fields = ("branch_id", "to_branch_id", "cost_local", "status")
     trips = [(3, 1, "90", None), (1, 3, "110", "COMPLETADO"), (2, 3, "500", None), (4, 3, "1", "CANCELADO")]
     folder = extracts(
         branches=[{"branch_id": branch} for branch in (1, 2, 3, 4)],
         vehicles=[*cars, {"vehicle_id": 7, "branch_id": 1, "fleet_class": "CFAR"}, {"vehicle_id": 8}],
         rentals=[{"contract_id": 1, "vehicle_id": 1, "handover_date": "2026-08-01"}],
         reservations=[stay | {"reservation_id": n, "branch_id": branch} for n, branch in enumerate([3, 3, 1, None])],
-        ops_logs=[
-            {"entry_id": n, "log_kind": "transfer", "branch_id": a, "to_branch_id": b, "cost_local": cost, "status": status}
-            for n, (a, b, cost, status) in enumerate(trips)
-        ],
+        ops_logs=[{"entry_id": n, "log_kind": "transfer"} | dict(zip(fields, trip)) for n, trip in enumerate(trips)],
     )
     plan = values(fleet_rebalancing(spark, folder), "vehicle_id", "destination_id", "needed_by", "expected_cost_local")
     assert plan == [(2, 3, date(2026, 8, 18), 100), (4, 3, date(2026, 8, 18), 500)]

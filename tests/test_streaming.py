@@ -116,7 +116,8 @@ def test_a_moved_reservation_empties_its_group_and_a_replay_changes_nothing(spar
 
 
 def test_invoice_verdicts_follow_the_newest_contract_version(spark, extracts, warehouse, tmp_path):
-    rates = open_model(spark, extracts(fx_feed=[rate_record(1, "2.5", "2025-01-01", "2026-08-15")])).store("daily_fx_rates")
+    feed = [rate_record(1, "2.5", "2025-01-01", "2026-08-15")]
+    rates = open_model(spark, extracts(fx_feed=feed)).store("daily_fx_rates")
     stream = InvoiceMatchingStream(warehouse, rates)
     deliver_with_a_stop(stream, tmp_path, [INVOICES, RENTALS], (stream.verdicts, "upsert"))
     contracts, rate_days = {row["contract_id"]: row for row in current(RENTALS)}, dict(values(rates, "day", "rate"))
