@@ -12,7 +12,7 @@ from forecourt.functions.columns import is_true, named
 from forecourt.functions.money import cents, pesos, usd_only, with_vat
 from forecourt.functions.numbers import or_zero
 from forecourt.functions.text import distinct_list
-from forecourt.operators.joins import salted_join
+from forecourt.operators.joins import join_aligned, salted_join
 
 COUNTER_LINE = "RENTAL_COUNTER"
 RESERVED_LINE = "RESERVA_ONLINE"
@@ -58,7 +58,8 @@ def match_reservations(
     The reservation's sums travel to the lines as one small map on the header, so the lines are joined
     once instead of three times.
     """
-    booked = reservation_charges.live_sums_by_code(amount, "booked")
+    # The maps take far more memory than their files suggest, so they are kept from being broadcast.
+    booked = reservation_charges.live_sums_by_code(amount, "booked").hint("merge")
     lines = rental_charges.live_lines_of(salted_join(headers, booked, "reservation_id", spread_by="contract_id"), how)
     code_was_booked = is_true(F.array_contains(F.map_keys("booked")["charge_code"], F.col("charge_code")))
     return lines.withColumns(
@@ -133,7 +134,7 @@ def contract_extras(
     counter = rental_charges.live_totals(*_extras_measures("counter", F.col("bucket") == SECONDARY))
     ever_charged = reservation_charges.current_lines()
     reserved = ever_charged.groupBy("reservation_id").agg(*_extras_measures("reserved", F.lit(True)))
-    contracts = headers.select("contract_id", "reservation_id").join(counter, "contract_id", "left")
+    contracts = join_aligned(headers.select("contract_id", "reservation_id"), counter, "contract_id")
     both = salted_join(contracts, reserved, "reservation_id", spread_by="contract_id")
     return both.drop("reservation_id").fillna(0, ["counter_lines", "reserved_lines"])
 

@@ -16,6 +16,7 @@ from forecourt.functions.columns import ColumnOrName, as_column, named
 from forecourt.functions.money import USD, cents, pesos, to_pesos
 from forecourt.functions.numbers import or_zero, total
 from forecourt.functions.text import has_text
+from forecourt.operators.joins import join_aligned
 
 SUMMARY_COLUMNS = (
     "contract_id",
@@ -112,7 +113,7 @@ def local_summary(
     main_discount = or_zero(to_pesos("discount_main", "fx_rate"))
     secondary_discount = or_zero(to_pesos("discount_secondary", "fx_rate"))
     headers = headers.withColumn("discount_cop", pesos(or_zero("discount_local")))
-    return sums.join(headers, "contract_id", "left").select(
+    return join_aligned(sums, headers, "contract_id").select(
         "contract_id",
         "base_cop",
         "extras_cop",
@@ -154,4 +155,4 @@ def _with_header(sums: DataFrame, headers: DataFrame) -> DataFrame:
         "total_usd": F.col("net") + F.col("vat"),
     }
     in_usd = headers.withColumns({name: cents(header_usd(amount)) for name, amount in figures.items()})
-    return sums.join(in_usd, "contract_id", "left")
+    return join_aligned(sums, in_usd, "contract_id")

@@ -13,7 +13,7 @@ from forecourt.functions.dates import Period, utc_now
 from forecourt.ingest.load_log import LoadLog
 from forecourt.operations.reports import LogFilter
 from forecourt.plans.desk import take_in_submissions
-from forecourt.plans.model import open_model
+from forecourt.plans.model import warehouse_model
 from forecourt.plans.refresh import refresh, repair_charges
 from forecourt.plans.registry import all_queries
 from forecourt.selection import EVERYTHING, Selection
@@ -30,10 +30,10 @@ from forecourt.streaming.reservation_demand import ReservationDemandStream
 from forecourt.streaming.runner import Pace
 
 STREAMS = {
-    "rental-mirror": RentalMirrorStream,
-    "contract-billing": ContractBillingStream,
-    "reservation-demand": ReservationDemandStream,
-    "invoice-matching": InvoiceMatchingStream,
+    "rental-mirror": lambda model: RentalMirrorStream(model.output, model.settings.tenant_code),
+    "contract-billing": lambda model: ContractBillingStream(model.output),
+    "reservation-demand": lambda model: ReservationDemandStream(model.output),
+    "invoice-matching": lambda model: InvoiceMatchingStream(model.output, model.daily_fx_rates, model.settings),
 }
 
 
@@ -73,8 +73,9 @@ def _refresh(arguments: Namespace) -> None:
 
 
 def _desk(arguments: Namespace) -> None:
-    """Apply new invoice forms, vehicle status forms and log entries."""
-    take_in_submissions(_source(arguments), _warehouse(arguments), _settings(arguments))
+    """Apply new invoice forms, vehicle status forms and log entries, and count the rejected ones."""
+    rejected = take_in_submissions(_source(arguments), _warehouse(arguments), _settings(arguments))
+    rejected.orderBy("journal", "verdict").show(100, truncate=False)
 
 
 def _repair(arguments: Namespace) -> None:
@@ -86,11 +87,7 @@ def _repair(arguments: Namespace) -> None:
 
 def _stream(arguments: Namespace) -> None:
     """Work off landed files, or follow them with --interval."""
-    warehouse, settings, kind = _warehouse(arguments), _settings(arguments), STREAMS[arguments.name]
-    if kind is InvoiceMatchingStream:
-        stream = kind(warehouse, open_model(warehouse.spark, arguments.warehouse, settings).daily_fx_rates, settings)
-    else:
-        stream = kind(warehouse)
+    stream = STREAMS[arguments.name](warehouse_model(_warehouse(arguments), _settings(arguments)))
     stream.run(arguments.landing, Pace(interval=arguments.interval))
 
 

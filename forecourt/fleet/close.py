@@ -10,6 +10,7 @@ from forecourt.functions.dates import Period
 from forecourt.functions.money import unrounded
 from forecourt.functions.numbers import at_least, or_zero, percent, total, totals
 from forecourt.operators.intervals import by_month, clip, count_by_day, day_mask, masked_days
+from forecourt.operators.joins import join_aligned
 from forecourt.operators.reshape import stacked, union_all
 
 REVENUE = ("revenue_local", "live_revenue_local")
@@ -30,7 +31,7 @@ def daily_close(
     """
     fleet = vehicles.where("in_fleet").select("vehicle_id", "branch_id")
     money = () if revenue is None else REVENUE
-    contracts = rentals if revenue is None else rentals.join(revenue, "contract_id", "left")
+    contracts = rentals if revenue is None else join_aligned(rentals, revenue, "contract_id")
     bookings = clip(reservations.where(F.col("status") == "Open"), calendar)
     measures = [
         _movements(contracts, money),
@@ -60,7 +61,7 @@ def daily_close(
 def rank_branches(rentals: DataFrame, revenue: DataFrame, vehicles: DataFrame, branches: DataFrame) -> DataFrame:
     """All-time rentals and revenue, and today's occupancy, for every listed branch, idle ones too."""
     business = (
-        rentals.join(revenue, "contract_id", "left")
+        join_aligned(rentals, revenue, "contract_id")
         .groupBy("branch_id")
         .agg(F.count("*").alias("rentals"), *[unrounded(total(name)).alias(name) for name in REVENUE])
     )

@@ -1,12 +1,16 @@
 """Fleet tables and reports, from a folder of extracts or a built warehouse."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.demand.outcomes import demand_over_years
 from forecourt.fleet import availability, close, rebalancing, segments, sketches, snapshot, utilization
-from forecourt.fleet.overrides import StatusBoard
+from forecourt.fleet.overrides import VEHICLE_DAY, StatusBoard
 from forecourt.functions.dates import ALL_TIME, Period
+from forecourt.operators.ordering import top_rows
 from forecourt.plans.model import open_model
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
@@ -33,6 +37,18 @@ def manual_status_merge(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return board.table.read()
 
 
+def latest_manual_statuses(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    warehouse_dir: str | None = None,
+    limit: int = 20,
+) -> DataFrame:
+    """The vehicle-days whose status was entered by hand most recently, once all posts are merged."""
+    statuses = selection.apply(manual_status_merge(spark, data_dir, warehouse_dir), "day")
+    return top_rows(statuses, [F.desc("posted_at"), *VEHICLE_DAY], limit)
+
+
 def availability_grid(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -109,6 +125,17 @@ def segment_yield(spark: SparkSession, data_dir: str, years: Period = ALL_TIME)
     return segments.segment_yield(model.segment_revenue, dominant, model.vehicles)
 
 
+def segment_heatmaps(
+    spark: SparkSession,
+    data_dir: str,
+    years: Period = ALL_TIME,
+    classes: Sequence[str] = availability.BOARD_CLASS_ORDER,
+) -> DataFrame:
+    """Served and cancelled shares, net per vehicle and occupancy as matrices of branches by class."""
+    demand = demand_over_years(open_model(spark, data_dir).segment_demand.where(years.touches_year("year")))
+    return segments.class_heatmaps(demand, segment_yield(spark, data_dir, years), classes)
+
+
 def vehicle_state(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Today's fleet with each vehicle's branch, category and state."""
     model = open_model(spark, data_dir)

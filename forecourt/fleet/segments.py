@@ -1,5 +1,7 @@
 """Segments: a branch and a vehicle class in one year. Only branches with a name have them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from forecourt.functions.columns import named
 from forecourt.functions.dates import days_spanned, year_end, year_start
 from forecourt.functions.money import cent_totals, cents
 from forecourt.functions.numbers import at_least, or_zero, percent, ratio, rounded_ratio, total, totals
-from forecourt.operators.reshape import roll_up
+from forecourt.operators.reshape import matrix, roll_up, union_all
 from forecourt.operators.versions import first_per_key
 
 SEGMENT = ["year", "branch_id", "vehicle_class"]
@@ -95,3 +97,14 @@ def segment_yield(revenue: DataFrame, dominant: DataFrame, vehicles: DataFrame)
     return sums.withColumns(
         {"net_per_vehicle": ratio("net_usd", "vehicle_years"), "occupancy_pct": percent("rented_days", "fleet_days")}
     )
+
+
+def class_heatmaps(demand: DataFrame, yields: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Demand and yield figures with a row for each ``figure`` and branch, and a column for each class."""
+    figures = [
+        (finest_grain(demand), ["served_pct", "cancel_rate_pct"]),
+        (yields, ["net_per_vehicle", "occupancy_pct"]),
+    ]
+    cells = union_all(rows.unpivot(["branch_id", "vehicle_class"], names, "figure", "value") for rows, names in figures)
+    headers = {code: code.lower() for code in classes}
+    return matrix(cells, ["figure", "branch_id"], "vehicle_class", headers, "value", F.max)

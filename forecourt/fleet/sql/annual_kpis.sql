@@ -8,11 +8,11 @@ earned AS (
         sum(discount_usd) AS discount, sum(net_usd) AS net
     FROM dollar_contracts GROUP BY ALL)
 SELECT coalesce(year::VARCHAR, 'ALL') AS period, coalesce(max(owned.n), 0) AS fleet,
-    coalesce(sum(owned.days), 0)::BIGINT AS fleet_days, sum(rented.n)::BIGINT AS rentals,
+    coalesce(sum(owned.days), 0)::BIGINT AS fleet_days, coalesce(sum(rented.n), 0)::BIGINT AS rentals,
     coalesce(sum(rented.days), 0)::BIGINT AS rented_days,
     round(100000 * rented_days // nullif(fleet_days, 0) * 0.001, 2) AS occupancy_pct,
     coalesce(sum(base), 0) AS base_usd, coalesce(sum(extras), 0) AS extras_usd,
     coalesce(sum(discount), 0) AS discount_usd, coalesce(sum(net), 0) AS net_usd,
     round(((net_usd * 1000)::HUGEINT // nullif(rented_days, 0))::DECIMAL(28, 0) * 0.001, 2) AS net_per_day
 FROM rented LEFT JOIN owned USING (year) LEFT JOIN earned USING (year)
-GROUP BY ROLLUP (year) HAVING count(*) > 0
+GROUP BY ROLLUP (year)

@@ -14,7 +14,8 @@ from forecourt.functions.dates import Period, days_spanned, month_label, month_o
 from forecourt.functions.money import cent_totals
 from forecourt.functions.numbers import mean, rounded_percent, rounded_ratio, total, totals
 from forecourt.operators.intervals import by_month, clip, covered_days
-from forecourt.operators.reshape import matrix, roll_up, stacked, union_all
+from forecourt.operators.reshape import matrix, stacked, union_all
+from forecourt.sources.readers import literal_rows
 
 # What the source system writes where a vehicle has no entry or exit date.
 NO_DATE = date(1899, 12, 31)
@@ -60,15 +61,15 @@ def within_years(kpis: DataFrame, period: Period) -> DataFrame:
 
 def _with_all_years(years: DataFrame) -> DataFrame:
     """Add the ratios to yearly figures, and a row 'ALL' with the peak fleet and ratios of the sums."""
-    sums = roll_up(
-        years,
-        {"YEAR": ["year"], "ALL": []},
-        F.max("fleet").alias("fleet"),
-        *totals("fleet_days", "rentals", "rented_days"),
-        *cent_totals(*_AMOUNTS),
+    periods = years.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("ALL"))))
+    even_without_years = literal_rows(years.sparkSession, [{"period": "ALL", "fleet": 0}], "period string, fleet int")
+    sums = (
+        union_all([periods, even_without_years])
+        .groupBy("period")
+        .agg(F.max("fleet").alias("fleet"), *totals("fleet_days", "rentals", "rented_days"), *cent_totals(*_AMOUNTS))
     )
     return sums.select(
-        F.coalesce(F.col("year").cast("string"), "grain").alias("period"),
+        "period",
         "fleet",
         "fleet_days",
         "rentals",

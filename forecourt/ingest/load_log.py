@@ -76,8 +76,12 @@ class LoadLog:
         return self.table.read().withColumn("marts_allowed", clean_run)
 
     def marks(self) -> dict[str, datetime]:
-        """Each table's watermark from its latest good load. That need not be the greatest it ever had."""
-        good = self.table.read().where((F.col("status") != FAILED) & F.isnotnull("watermark"))
+        """Each table's watermark from its latest good load. That need not be the greatest it ever had.
+
+        Streamed batches do not count: they say nothing about what else the source holds up to their mark.
+        """
+        pulled = self.table.read().where(F.col("load_mode") != STREAM)
+        good = pulled.where((F.col("status") != FAILED) & F.isnotnull("watermark"))
         return dict(good.groupBy("table_name").agg(F.max_by("watermark", "run_no")).collect())
 
     def last_run(self) -> DataFrame:

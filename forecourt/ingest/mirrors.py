@@ -25,6 +25,11 @@ def with_lineage(rows: DataFrame, source_table: str, loaded_at: datetime) -> Dat
     return rows.withColumns({LOADED_AT: clock_time(loaded_at), SOURCE_TABLE: F.lit(source_table)})
 
 
+def of_tenant(rows: DataFrame, tenant_code: int | None) -> DataFrame:
+    """One tenant's rows. Without a tenant, or in a table that has none, that is all of them."""
+    return rows.where(F.col(TENANT) == tenant_code) if tenant_code is not None and TENANT in rows.columns else rows
+
+
 def mirror_of(warehouse: Warehouse, spec: TableSpec, block_on: str | None = None) -> Table:
     """A row with a null in its key matches no stored row, so it is appended."""
     return warehouse.table(f"mirrors/{spec.name}", Layout(key=spec.key, nulls_match=False, block_on=block_on))
@@ -100,9 +105,7 @@ class MirrorLoader:
         # The tenant is that of the current version, so it is tested after the versions are resolved.
         if spec.versioned:
             rows = newest(rows, spec.key, spec.watermark)
-        if TENANT in rows.columns and self.settings.tenant_code is not None:
-            rows = rows.where(F.col(TENANT) == self.settings.tenant_code)
-        return with_lineage(rows, spec.name, run_at)
+        return with_lineage(of_tenant(rows, self.settings.tenant_code), spec.name, run_at)
 
 
 def _landed(source: Source, spec: TableSpec, as_of: datetime | None) -> DataFrame:

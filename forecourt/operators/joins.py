@@ -39,6 +39,15 @@ def salted_join(
     return facts.withColumn(SALT, salt).join(salting.copies(table), [*key, SALT], how).drop(SALT)
 
 
+def join_aligned(left: DataFrame, right: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join two frames that each have one row per key, and so are usually partitioned by it already.
+
+    A merge then moves nothing. It is asked for because Spark judges size by compressed files, and would
+    otherwise broadcast a side that is many times larger in memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Ask for a broadcast only if the table's size on storage allows it; else leave it to be shuffled."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -334,12 +334,18 @@ def stored_marts(warehouse: Warehouse) -> set[str]:
     return {name for name in (warehouse.folder / MARTS).names() if warehouse.table(f"{MARTS}/{name}").exists()}
 
 
+def warehouse_model(warehouse: Warehouse, settings: Settings = DEFAULTS, outdated: Iterable[str] = ()) -> Model:
+    """The model over a warehouse's own tables. Its `outdated` marts are derived again instead of being read."""
+    stored = stored_marts(warehouse) - set(outdated)
+    return Model(warehouse.spark, WarehouseSource(warehouse), settings, warehouse, stored)
+
+
 def open_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
 ) -> Model:
     """The model over a built warehouse, or over a folder of extracts with `warehouse_dir` for what it writes."""
     built = Warehouse(spark, data_dir)
     if (built.folder / "mirrors").exists():
-        return Model(spark, WarehouseSource(built), settings, built, stored_marts(built))
+        return warehouse_model(built, settings)
     warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
     return Model(spark, ParquetExtracts(spark, data_dir), settings, warehouse)

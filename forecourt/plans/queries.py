@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.plans.build import build_marts, row_counts
 from forecourt.plans.desk import create_desk_tables
 from forecourt.plans.model import open_model
-from forecourt.plans.refresh import control_totals, refresh
+from forecourt.plans.refresh import MART_INPUTS, control_totals, refresh
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.readers import ParquetExtracts
 from forecourt.sources.warehouse import open_warehouse
@@ -33,7 +33,7 @@ def warehouse_refresh(
     """Refresh a warehouse in full, over the state of an earlier run if given, and return its control totals."""
     source, warehouse = ParquetExtracts(spark, data_dir), open_warehouse(spark, warehouse_dir)
     if earlier_run:
-        refresh(source, warehouse, settings, full=True, as_of=earlier_run)
-    refresh(source, warehouse, settings, full=True)
+        refresh(source, warehouse, settings, full=True, as_of=earlier_run, specs=MART_INPUTS)
+    refresh(source, warehouse, settings, full=True, specs=MART_INPUTS)
     model = open_model(spark, warehouse.folder.path, settings)
     return control_totals(model.contract_summary, model.daily_fx_rates)

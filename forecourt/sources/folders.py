@@ -23,8 +23,12 @@ class Folder:
 
     def names(self) -> list[str]:
         file_system, path = self._resolve()
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        if not file_system.exists(path):
+            return []
+        # The listing crosses from the JVM as one string, since a long-lived table has thousands of entries.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``<prefix><number>``, ascending."""
@@ -55,9 +59,12 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused folder inside the shared one that ``spark.checkpoint.dir`` names.

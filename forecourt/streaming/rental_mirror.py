@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_now
 from forecourt.ingest.load_log import EMPTY, FAILED, STREAM, SUCCESS, LoadLog, LoadResult, attempt, require_success
-from forecourt.ingest.mirrors import mirror_of, with_lineage
+from forecourt.ingest.mirrors import mirror_of, of_tenant, with_lineage
 from forecourt.sources.catalog import RENTALS, UPDATED_AT
 from forecourt.sources.warehouse import Warehouse, block_of
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
@@ -13,15 +13,16 @@ from forecourt.streaming.state import REPLACED, newer_than_stored
 
 
 class RentalMirrorStream:
-    """Keeps the newest version of every contract, of all tenants, in the rentals mirror."""
+    """Keeps the newest version of every contract in the rentals mirror, for one tenant or by default for all."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, tenant_code: int | None = None):
         self.warehouse = warehouse
+        self.tenant_code = tenant_code
         self.mirror = mirror_of(warehouse, RENTALS, block_on="contract_id")
         self.log = LoadLog(warehouse)
 
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
-        stream = file_stream(self.warehouse.spark, landing_dir, RENTALS, pace)
+        stream = of_tenant(file_stream(self.warehouse.spark, landing_dir, RENTALS, pace), self.tenant_code)
         run_stream(stream, self.warehouse, "rental_mirror", self.process, [self.mirror, self.log.table], pace)
 
     def process(self, batch: DataFrame, label: str) -> None:

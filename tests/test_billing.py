@@ -14,8 +14,7 @@ from forecourt.settings import DEFAULTS
 from forecourt.sources.catalog import RENTAL_CHARGES
 from forecourt.sources.readers import ParquetExtracts
 from tests.support.compare import assert_matches_sql, money, only_row, values
-from tests.support.fixtures import configured
-from tests.support.plans import AS_IF_LARGE, assert_scalable, largest_task_share, physical_plan
+from tests.support.plans import AS_IF_LARGE, assert_scalable, configured, largest_task_share, physical_plan
 from tests.support.tables import rate_record
 
 

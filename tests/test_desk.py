@@ -17,8 +17,7 @@ from forecourt.plans.model import open_model
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, money, run_sql, values
 from tests.support.faults import stopping_at
-from tests.support.fixtures import configured
-from tests.support.plans import AS_IF_LARGE
+from tests.support.plans import AS_IF_LARGE, configured
 from tests.support.tables import rate_record
 
 

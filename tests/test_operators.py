@@ -18,8 +18,7 @@ from forecourt.operators.reshape import roll_up
 from forecourt.operators.versions import newest
 from forecourt.sources.readers import literal_rows
 from tests.support.compare import values
-from tests.support.fixtures import configured
-from tests.support.plans import AS_IF_LARGE, largest_task_share, physical_plan
+from tests.support.plans import AS_IF_LARGE, configured, largest_task_share, physical_plan
 
 PERIOD = Period(date(2023, 12, 20), date(2024, 3, 10))
 
