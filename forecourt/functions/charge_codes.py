@@ -27,7 +27,7 @@ CHARGE_CODES = {
     },
     "COBERTURA": {"BF": "Full coverage", "LD": "Loss damage waiver", "SL": "Supplemental liability"},
     "EXTRA": {
-        "AD": "Additional person at the wheel",
+        "AD": "Second person allowed to drive",
         "CS": "Child seat",
         "BC": "Road assistance",
         "UP": "Class upgrade",

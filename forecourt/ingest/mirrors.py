@@ -103,7 +103,7 @@ class MirrorLoader:
 
     def _batch(self, rows: DataFrame, spec: TableSpec, run_at: datetime) -> DataFrame:
         # The tenant is that of the current version, so it is tested after the versions are resolved.
-        if spec.versioned:
+        if spec.versioned and spec.key:
             rows = newest(rows, spec.key, spec.watermark)
         return with_lineage(of_tenant(rows, self.settings.tenant_code), spec.name, run_at)
 

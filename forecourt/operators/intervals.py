@@ -27,7 +27,9 @@ def clip(
     """
     first = F.greatest(start, F.lit(period.start)) if period.start else F.col(start)
     last = F.least(F.coalesce(end, F.lit(open_until or period.end)), F.lit(period.end))
-    clipped = rows.where(F.col(start).isNotNull()).withColumns({"first_day": first, "last_day": last})
+    # These plain comparisons can be pushed down to a scan, which the test on the clipped days cannot.
+    near = Period(end=period.end).contains(start) & (F.isnull(end) | Period(period.start).contains(end))
+    clipped = rows.where(near).withColumns({"first_day": first, "last_day": last})
     return clipped.where(F.col("first_day") <= F.col("last_day"))
 
 

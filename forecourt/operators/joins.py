@@ -55,7 +55,7 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or inner join on columns in which null is a value like any other."""
+    """An inner, left, semi or anti join on columns in which null is a value like any other."""
     renamed = {name: f"_right_{name}" for name in on}
     same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

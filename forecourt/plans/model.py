@@ -35,12 +35,14 @@ from forecourt.sources.warehouse import PLAIN, Layout, Warehouse, open_warehouse
 
 MARTS = "marts"
 
-# How the marts that reports filter are laid out. The others are stored as they come.
+# How the tables that reports filter are laid out. The others are stored as they come.
 LAYOUTS = {
     "availability_grid": Layout(partition_by=("branch_id",), sort_by=("day",)),
     "charge_detail": Layout(partition_by=("line_source",)),
     "contract_summary": Layout(partition_by=("branch_id",), sort_by=("handover_date",)),
     "daily_close": Layout(partition_by=("branch_id",), sort_by=("day",)),
+    "fact_rentals": Layout(sort_by=("handover_date",)),
+    "fact_reservations": Layout(sort_by=("handover_date",)),
 }
 
 

@@ -1,0 +1,37 @@
+"""Reading only the part of a large stored table that a small batch of rows can concern."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.functions.numbers import or_zero
+from forecourt.operators.joins import join_null_safe
+
+BLOCK = "_block"
+MOST_BROADCAST_KEYS = 200_000
+
+
+def block_of(identifier: str) -> Column:
+    """One of 256 blocks, filled a million ids at a time: ids issued lately share a few of them."""
+    return F.pmod(F.shiftright(or_zero(identifier), 20), F.lit(256)).cast("int")
+
+
+class Probe:
+    """A batch with its measured size and the blocks, at most 256, that its ids lie in. Measuring runs a job."""
+
+    def __init__(self, batch: DataFrame, identifier: str):
+        self.batch = batch
+        self.identifier = identifier
+        self.rows, self.blocks = batch.agg(F.count("*"), F.collect_set(block_of(identifier))).first()
+
+    def narrow(self, stored: DataFrame, on: Sequence[str], blocked_on: str | None) -> DataFrame:
+        """Drop stored rows that cannot match the batch, as far as that is possible without a shuffle.
+
+        Other blocks are skipped unread. If the batch is small, its keys are broadcast to filter the rest.
+        """
+        if blocked_on == self.identifier:
+            stored = stored.where(F.col(BLOCK).isin(self.blocks))
+        if self.rows > MOST_BROADCAST_KEYS:
+            return stored
+        return join_null_safe(stored, F.broadcast(self.batch.select(*on)), on, "left_semi")

@@ -7,23 +7,21 @@ Nothing is ever deleted here. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.functions.columns import is_true
-from forecourt.functions.numbers import or_zero
 from forecourt.operators.conform import align
 from forecourt.operators.versions import apply_upserts
 from forecourt.sources.folders import Folder, scratch_folder
+from forecourt.sources.probe import BLOCK, Probe, block_of
 
 DELETED = "_deleted"
 BATCH = "_batch"
-BLOCK = "_block"
 MANIFEST = "version-"
 
 
@@ -50,11 +48,6 @@ class Layout:
 PLAIN = Layout()
 
 
-def block_of(identifier: str) -> Column:
-    """One of 256 blocks, filled a million ids at a time: ids issued lately share a few of them."""
-    return F.pmod(F.shiftright(or_zero(identifier), 20), F.lit(256)).cast("int")
-
-
 @dataclass
 class _Manifest:
     """One version of a table. ``batches`` maps folder numbers to labels, oldest first."""
@@ -94,10 +87,10 @@ class Table:
             self._publish(manifest)
         return self
 
-    def read(self, before: str | None = None, blocks: Sequence[int] | None = None) -> DataFrame:
-        """The table's rows. `blocks` lets a table that is kept in blocks skip all others."""
+    def read(self, before: str | None = None, near: Probe | None = None) -> DataFrame:
+        """The table's rows: all of them, or at least those that the batch of a probe can match."""
         manifest = self._require()
-        return self._merged(manifest, list(manifest.without(before)), blocks)
+        return self._merged(manifest, list(manifest.without(before)), near)
 
     def last_batch(self) -> int:
         """A number that grows with every completed write."""
@@ -124,8 +117,8 @@ class Table:
         if len(manifest.batches) < 3:
             return
         *settled, last = manifest.batches
-        rows = self._merged(manifest, settled).hint("rebalance", *manifest.layout.partition_by)
-        manifest.batches = {self._write(rows, manifest.layout): None, last: manifest.batches[last]}
+        folded = self._write(self._merged(manifest, settled), manifest.layout, even_files=True)
+        manifest.batches = {folded: None, last: manifest.batches[last]}
         self._publish(manifest)
 
     def unused_folders(self) -> list[str]:
@@ -144,28 +137,33 @@ class Table:
         self._publish(manifest)
         return self._merged(manifest, [number])
 
-    def _write(self, rows: DataFrame, layout: Layout) -> int:
+    def _write(self, rows: DataFrame, layout: Layout, even_files: bool = False) -> int:
         number = self.folder.next_number(f"{BATCH}=")
         folders = list(layout.partition_by)
         if layout.block_on:
             rows = rows.withColumn(BLOCK, block_of(layout.block_on))
             folders.append(BLOCK)
+        if even_files:
+            rows = rows.hint("rebalance", *folders)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
         rows.write.parquet(self._batch_path(number), partitionBy=folders)
         return number
 
-    def _merged(self, manifest: _Manifest, numbers: list[int], blocks: Sequence[int] | None = None) -> DataFrame:
+    def _merged(self, manifest: _Manifest, numbers: list[int], near: Probe | None = None) -> DataFrame:
         layout = manifest.layout
-        wanted = F.col(BLOCK).isin(list(blocks)) if layout.block_on and blocks is not None else F.lit(True)
+        by_key = near is not None and near.identifier in layout.key
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return near.narrow(rows, layout.key if by_key else [near.identifier], layout.block_on) if near else rows
+
         if layout.key and len(numbers) > 1:
-            later = self._scan(manifest, numbers[1:])
-            # Unless the block follows from the key, a row can be replaced by one in another block.
-            later = later.where(wanted) if layout.block_on in layout.key else later
-            rows = apply_upserts(self._scan(manifest, numbers[:1]), later, layout.key, BATCH, layout.nulls_match)
+            base, later = narrow(self._scan(manifest, numbers[:1])), self._scan(manifest, numbers[1:])
+            # Unless the probed id is part of the key, a row can be replaced by one with another id.
+            rows = apply_upserts(base, narrow(later) if by_key else later, layout.key, BATCH, layout.nulls_match)
         else:
-            rows = self._scan(manifest, numbers)
-        return rows.where(wanted & ~is_true(DELETED)).select(*manifest.schema.names)
+            rows = narrow(self._scan(manifest, numbers))
+        return rows.where(~is_true(DELETED)).select(*manifest.schema.names)
 
     def _scan(self, manifest: _Manifest, numbers: list[int]) -> DataFrame:
         spark = self.folder.spark

@@ -8,9 +8,10 @@ from forecourt.functions.charge_codes import category, if_base, if_extra
 from forecourt.functions.numbers import totals
 from forecourt.operators.versions import newest
 from forecourt.sources.catalog import RENTAL_CHARGES, UPDATED_AT
+from forecourt.sources.probe import Probe
 from forecourt.sources.warehouse import Layout, Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
-from forecourt.streaming.state import absorb, net_change, net_count, touched_blocks
+from forecourt.streaming.state import absorb, net_change, net_count
 
 TOTALS_SCHEMA = """contract_id bigint, revision int, lines bigint, gross decimal(28,2), base decimal(28,2),
     extras decimal(28,2), gross_local decimal(30,5)"""
@@ -35,9 +36,9 @@ class ContractBillingStream:
         run_stream(stream, self.warehouse, "contract_billing", self.process, [self.lines, self.totals], pace)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        blocks = touched_blocks(batch, "contract_id")
-        changes = _changes_by_revision(absorb(self.lines, batch, label, blocks))
-        before = self.totals.read(label, blocks).join(changes.select("contract_id"), "contract_id", "left_semi")
+        probe = Probe(batch, "contract_id")
+        changes = _changes_by_revision(absorb(self.lines, probe, label))
+        before = self.totals.read(label, probe).join(changes.select("contract_id"), "contract_id", "left_semi")
         # A revision above the stored one has had no lines before, so its changes are its totals.
         revisions = (
             before.unionByName(changes)

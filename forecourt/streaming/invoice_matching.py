@@ -11,9 +11,10 @@ from forecourt.operators.reshape import union_all
 from forecourt.operators.versions import newest
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.catalog import INVOICES, RENTALS, UPDATED_AT
+from forecourt.sources.probe import Probe
 from forecourt.sources.warehouse import Layout, Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
-from forecourt.streaming.state import newer_than_stored, touched_blocks
+from forecourt.streaming.state import newer_than_stored
 
 CONTRACT_SCHEMA = "contract_id bigint, updated_at timestamp_ntz, expected_cop decimal(28,0)"
 VERDICT_SCHEMA = """invoice_id bigint, contract_id bigint, total decimal(18,2), expected_cop decimal(28,0),
@@ -51,10 +52,10 @@ class InvoiceMatchingStream:
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Take a batch of rentals and invoices. The invoices are the rows with an ``invoice_id``."""
-        blocks = touched_blocks(batch, "contract_id")
-        changed = self._update_contracts(batch.where(F.isnull("invoice_id")), label, blocks)
+        probe = Probe(batch, "contract_id")
+        changed = self._update_contracts(batch.where(F.isnull("invoice_id")), label, probe)
         affected = salted_join(
-            self.verdicts.read(label, blocks).select("invoice_id", "contract_id", "total"),
+            self.verdicts.read(label, probe).select("invoice_id", "contract_id", "total"),
             changed.select("contract_id"),
             "contract_id",
             "left_semi",
@@ -62,7 +63,7 @@ class InvoiceMatchingStream:
         )
         arrived = batch.where(F.isnotnull("invoice_id")).select(*affected.columns, "captured_at")
         due = newest(union_all([affected, arrived]), INVOICES.key, "captured_at")
-        contracts = self.contracts.read(blocks=blocks)
+        contracts = self.contracts.read(near=probe)
         matched = salted_join(due, contracts, "contract_id", spread_by="invoice_id")
         checks = checked_against(F.col("expected_cop"), F.isnotnull(UPDATED_AT), self.settings)
         self.verdicts.upsert(matched.withColumns(checks), label)
@@ -70,8 +71,8 @@ class InvoiceMatchingStream:
     def result(self) -> DataFrame:
         return self.verdicts.read().drop("total")
 
-    def _update_contracts(self, rentals: DataFrame, label: str, blocks: list[int]) -> DataFrame:
+    def _update_contracts(self, rentals: DataFrame, label: str, probe: Probe) -> DataFrame:
         expected = to_pesos(usd_only(F.col("net") + F.col("vat")))
         values = with_rate(rentals, self.daily_rates).select("contract_id", UPDATED_AT, expected.alias("expected_cop"))
-        newer = newer_than_stored(values, self.contracts.read(label, blocks), RENTALS.key)
+        newer = newer_than_stored(values, self.contracts.read(label, probe), RENTALS.key)
         return self.contracts.upsert(newer, label)

@@ -7,7 +7,8 @@ from forecourt.functions.dates import utc_now
 from forecourt.ingest.load_log import EMPTY, FAILED, STREAM, SUCCESS, LoadLog, LoadResult, attempt, require_success
 from forecourt.ingest.mirrors import mirror_of, of_tenant, with_lineage
 from forecourt.sources.catalog import RENTALS, UPDATED_AT
-from forecourt.sources.warehouse import Warehouse, block_of
+from forecourt.sources.probe import Probe
+from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import REPLACED, newer_than_stored
 
@@ -36,7 +37,7 @@ class RentalMirrorStream:
         return self.mirror.read()
 
     def _upsert(self, batch: DataFrame, label: str) -> LoadResult:
-        rows, mark, blocks = batch.agg(F.count("*"), F.max(UPDATED_AT), F.collect_set(block_of("contract_id"))).first()
-        stored = self.mirror.ensure(batch.schema).read(label, blocks)
+        stored = self.mirror.ensure(batch.schema).read(label, Probe(batch, "contract_id"))
         self.mirror.upsert(newer_than_stored(batch, stored, RENTALS.key).drop(REPLACED), label)
+        rows, mark = batch.agg(F.count("*"), F.max(UPDATED_AT)).first()
         return LoadResult(RENTALS.name, STREAM, SUCCESS if rows else EMPTY, rows, mark)

@@ -9,9 +9,10 @@ from forecourt.functions.dates import month_label
 from forecourt.functions.numbers import totals
 from forecourt.operators.reshape import union_all
 from forecourt.sources.catalog import RESERVATIONS, UPDATED_AT
+from forecourt.sources.probe import Probe
 from forecourt.sources.warehouse import DELETED, Layout, Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
-from forecourt.streaming.state import absorb, net_count, touched_blocks
+from forecourt.streaming.state import absorb, net_count
 
 GROUP = ("branch_id", "month")
 COUNTS_SCHEMA = "branch_id bigint, month string, reservations bigint, served bigint, lost bigint, still_open bigint"
@@ -31,7 +32,7 @@ class ReservationDemandStream:
         run_stream(stream, self.warehouse, "reservation_demand", self.process, [self.bookings, self.counts], pace)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        versions = absorb(self.bookings, batch, label, touched_blocks(batch, "reservation_id"))
+        versions = absorb(self.bookings, Probe(batch, "reservation_id"), label)
         outcome = F.col("outcome")
         measures = {
             "reservations": net_count(F.lit(True)),

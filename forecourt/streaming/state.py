@@ -11,16 +11,12 @@ from forecourt.operators.joins import join_null_safe
 from forecourt.operators.reshape import stacked
 from forecourt.operators.versions import newest
 from forecourt.sources.catalog import UPDATED_AT
-from forecourt.sources.warehouse import Table, block_of
+from forecourt.sources.probe import Probe
+from forecourt.sources.warehouse import Table
 
 REPLACED = "replaced"
 
 
-def touched_blocks(batch: DataFrame, identifier: str) -> list[int]:
-    """The blocks, at most 256, in which the stored rows for a batch's ids lie."""
-    return batch.agg(F.collect_set(block_of(identifier))).first()[0]
-
-
 def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch's newest row for each key, if it is newer than the stored one, which comes as ``replaced``."""
     values = [name for name in batch.columns if name not in key]
@@ -28,16 +24,16 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -
     return paired.where(F.isnull(REPLACED) | (F.col(UPDATED_AT) > F.col(f"{REPLACED}.{UPDATED_AT}")))
 
 
-def absorb(state: Table, batch: DataFrame, label: str, blocks: Sequence[int]) -> DataFrame:
+def absorb(state: Table, probe: Probe, label: str) -> DataFrame:
     """Upsert a batch's newer versions into a state table, and return what that changes.
 
     Each new version comes back with ``sign`` 1, and the version that it replaced with -1. Repeats and
     versions that arrive after a newer one change nothing and are not returned.
     """
-    key = state.layout.key
+    batch, key = probe.batch, state.layout.key
     values = [name for name in batch.columns if name not in key]
     state.ensure(batch.withColumn(REPLACED, F.struct(*values)).schema.toNullable())
-    written = state.upsert(newer_than_stored(batch, state.read(label, blocks), key), label)
+    written = state.upsert(newer_than_stored(batch, state.read(label, probe), key), label)
     versions = stacked({"sign": F.lit(1), "version": F.struct(*values)}, {"sign": F.lit(-1), "version": REPLACED})
     return written.select(*key, versions).where(F.isnotnull("version")).select(*key, "sign", "version.*")
 

@@ -3,6 +3,8 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from forecourt.ingest.mirrors import MirrorLoader, mirror_of
 from forecourt.sources.catalog import TableSpec
 from forecourt.sources.csv_export import export_csv, flatten_cells, read_export
 from forecourt.sources.folders import Folder, scratch_folder, staged
+from forecourt.sources.probe import Probe
 from forecourt.sources.readers import JdbcSource, literal_rows
-from forecourt.sources.warehouse import DELETED, Layout, block_of
+from forecourt.sources.warehouse import DELETED, Layout
 from tests.support.awkward import TEXTS
 from tests.support.compare import values
 from tests.support.plans import physical_plan
@@ -69,15 +72,24 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(warehouse, rows):
     assert warehouse.table_names() == ["area/t"]
 
 
-def test_reading_some_blocks_prunes_every_scan(spark, warehouse, rows):
+@pytest.mark.parametrize(("most_keys", "found"), [(1, [5]), (0, [5, 6])], ids=["small batch", "large batch"])
+def test_a_probe_prunes_every_scan(warehouse, rows, monkeypatch, most_keys, found):
+    monkeypatch.setattr("forecourt.sources.probe.MOST_BROADCAST_KEYS", most_keys)
     table = warehouse.table("area/t", Layout(key=("id",), block_on="id"))
     for text in "ab":
-        table.upsert(rows((5, text), (5_000_000, text)))
-    wanted = table.read(blocks=[rows((6, "")).select(block_of("id")).first()[0]])
-    assert values(wanted) == [(5, "b")]
+        table.upsert(rows((5, text), (6, text), (5_000_000, text)))
+    wanted = table.read(near=Probe(rows((5, "")), "id"))
+    assert values(wanted) == [(number, "b") for number in found]
     assert "PartitionFilters: []" not in physical_plan(wanted)
 
 
+def test_a_probe_does_not_bring_back_a_row_that_moved_to_another_id(warehouse, rows):
+    table = warehouse.table("area/t", Layout(key=("v",), block_on="id"))
+    table.upsert(rows((5, "moves"), (5, "stays")))
+    table.upsert(rows((5_000_000, "moves")))
+    assert values(table.read(near=Probe(rows((5, "")), "id")).where("id = 5")) == [(5, "stays")]
+
+
 def test_a_missing_table_is_created_empty_and_gains_new_columns(warehouse, rows):
     table = warehouse.table("area/t", Layout(partition_by=("id",))).ensure("id bigint, v string")
     assert table.read().dtypes == [("id", "bigint"), ("v", "string")] and table.read().isEmpty()
@@ -93,6 +105,16 @@ def test_csv_export_round_trips_awkward_text_and_replaces_the_last_one(spark, ro
     assert values(read_export(folder, texts.schema)) == values(texts)
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.text(min_size=1) | st.text('",\\\r\n\0\t #\ufeff', min_size=1), min_size=50, max_size=150))
+def test_any_text_survives_a_csv_export(spark, tmp_path_factory, texts):
+    folder = Folder(spark, tmp_path_factory.mktemp("export"))
+    cells = [{"id": number, "inner": text, "last": text} for number, text in enumerate(texts)]
+    table = literal_rows(spark, cells, "id int, inner string, last string")
+    export_csv(table, folder)
+    assert values(read_export(folder, table.schema)) == [tuple(row.values()) for row in cells]
+
+
 def test_cells_are_flattened_for_spreadsheets(spark):
     row = spark.sql("SELECT array(1, 2) ids, double('NaN') nan, double('-inf') low, 1.5d x, timestamp'2026-01-01' at")
     assert values(flatten_cells(row)) == [("1, 2", None, None, 1.5, datetime(2026, 1, 1))]
