@@ -2,10 +2,10 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from inspect import getdoc, signature
+from inspect import Parameter, getdoc, signature
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +36,9 @@ STREAMS = {
     "invoice-matching": lambda model: InvoiceMatchingStream(model.output, model.daily_fx_rates, model.settings),
 }
 
+# How the text after --set is read, by the type of the query's parameter.
+OPTION_TYPES = {str: str, int: int, bool: lambda text: text == "true", date: date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -55,7 +58,8 @@ def _run(arguments: Namespace) -> None:
     query = all_queries()[arguments.name]
     accepted = signature(query).parameters
     offered = {"settings": _settings(arguments), "warehouse_dir": arguments.warehouse}
-    options = {name: value for name, value in offered.items() if name in accepted} | _filter(arguments, accepted)
+    options = {name: value for name, value in offered.items() if name in accepted}
+    options |= _filter(arguments, accepted) | _own_options(arguments, accepted)
     spark = _session()
     result = query(spark, arguments.data, **options)
     if arguments.csv:
@@ -124,7 +128,7 @@ def _settings(arguments: Namespace) -> Settings:
     return replace(DEFAULTS, today=today, tenant_code=None if arguments.all_tenants else arguments.tenant)
 
 
-def _filter(arguments: Namespace, accepted: Sequence[str]) -> dict[str, object]:
+def _filter(arguments: Namespace, accepted: Mapping[str, Parameter]) -> dict[str, object]:
     """The filter flags as the argument that the query takes. A flag that it would ignore is an error."""
     period = Period(arguments.since, arguments.until)
     chosen = Selection(period, tuple(arguments.branches), tuple(arguments.classes), tuple(arguments.channels))
@@ -139,6 +143,19 @@ def _filter(arguments: Namespace, accepted: Sequence[str]) -> dict[str, object]:
     raise SystemExit(f"{arguments.name} does not take these filters")
 
 
+def _own_options(arguments: Namespace, accepted: Mapping[str, Parameter]) -> dict[str, object]:
+    readers = {
+        name: read
+        for name, parameter in accepted.items()
+        for kind, read in OPTION_TYPES.items()
+        if parameter.annotation in (kind, kind | None) and not name.endswith("_dir")
+    }
+    given = dict(option.partition("=")[::2] for option in arguments.set)
+    if given.keys() - readers.keys():
+        raise SystemExit(f"The options of {arguments.name} are: {', '.join(readers) or 'none'}")
+    return {name: readers[name](text) for name, text in given.items()}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="forecourt", description="Warehouse jobs and reports for a vehicle-rental business.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -168,6 +185,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--branches", type=int, nargs="+", default=())
     run.add_argument("--classes", nargs="+", default=())
     run.add_argument("--channels", nargs="+", default=())
+    run.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="own options, such as limit=10")
     output = run.add_mutually_exclusive_group()
     output.add_argument("--csv", help="export the result as a new edition in this folder")
     output.add_argument("--parquet", help="write the result to this new folder")

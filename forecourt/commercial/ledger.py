@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.billing.lines import LINE_KEY
@@ -116,7 +116,7 @@ def _with_totals(ledger: DataFrame) -> DataFrame:
     return ledger.withColumnsRenamed({"amount_usd": "total_usd", "amount_cop": "total_cop"})
 
 
-def _money_totals():
+def _money_totals() -> list[Column]:
     return [
         *cent_totals("counter_usd", "prepaid_usd", "total_usd"),
         *peso_totals("counter_cop", "prepaid_cop", "total_cop"),

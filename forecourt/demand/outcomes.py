@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.dimensions.lookups import with_both_branches
-from forecourt.fleet.segments import SEGMENT, SEGMENT_GRAINS, finest_grain, in_segments
+from forecourt.dimensions.segments import SEGMENT, SEGMENT_GRAINS, finest_grain, in_segments
 from forecourt.functions.columns import named
 from forecourt.functions.numbers import percent, rounded_percent, totals
 from forecourt.functions.vehicle_class import class_size

@@ -35,10 +35,6 @@ def with_both_branches(rows: DataFrame, branches: DataFrame) -> DataFrame:
     return with_branch(starting, branches, on="return_branch_id", return_branch_name="branch_name")
 
 
-def in_named_branches(rows: DataFrame, branches: DataFrame) -> DataFrame:
-    return with_branch(rows, branches.where(F.isnotnull("branch_name")), how="left_semi")
-
-
 def with_vehicle(
     rows: DataFrame,
     vehicles: DataFrame,

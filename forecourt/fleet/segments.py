@@ -1,4 +1,4 @@
-"""Segments: a branch and a vehicle class in one year. Only branches with a name have them."""
+"""Fleet, revenue and yield per segment. A vehicle belongs to the segment in which it was rented most."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.billing.summary import in_dollars
-from forecourt.dimensions.lookups import in_named_branches
+from forecourt.dimensions.segments import SEGMENT, SEGMENT_GRAINS, finest_grain, in_segments
 from forecourt.fleet.utilization import in_service
 from forecourt.functions.columns import named
 from forecourt.functions.dates import days_spanned, year_end, year_start
@@ -15,26 +15,9 @@ from forecourt.functions.numbers import at_least, or_zero, percent, ratio, round
 from forecourt.operators.reshape import matrix, roll_up, union_all
 from forecourt.operators.versions import first_per_key
 
-SEGMENT = ["year", "branch_id", "vehicle_class"]
-SEGMENT_GRAINS = {
-    "BRANCH_CLASS": ["branch_id", "vehicle_class"],
-    "BRANCH": ["branch_id"],
-    "CLASS": ["vehicle_class"],
-}
-
 _AMOUNTS = ("base_usd", "extras_usd", "net_usd")
 
 
-def in_segments(rows: DataFrame, branches: DataFrame) -> DataFrame:
-    """The rentals or reservations that belong to a segment, with their handover ``year``."""
-    complete = rows.dropna(subset=["handover_date", "vehicle_class"])
-    return in_named_branches(complete, branches).withColumn("year", F.year("handover_date"))
-
-
-def finest_grain(rolled_up: DataFrame) -> DataFrame:
-    return rolled_up.where(F.col("grain") == "BRANCH_CLASS").drop("grain")
-
-
 def dominant_segments(rentals: DataFrame, branches: DataFrame) -> DataFrame:
     """For each vehicle and year, the segment in which it was handed over most often."""
     handovers = in_segments(rentals.dropna(subset="vehicle_id"), branches).groupBy("vehicle_id", *SEGMENT).count()

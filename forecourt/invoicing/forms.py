@@ -1,5 +1,6 @@
 """Deciding what the invoice forms do: which new invoices are admitted, and which changes apply."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -105,7 +106,7 @@ def changed_invoices(screened: DataFrame, invoices: DataFrame) -> DataFrame:
     return updated.select(*invoices.columns, DELETED)
 
 
-def _typed(posts: DataFrame, actions: list[str] | tuple[str, ...]) -> DataFrame:
+def _typed(posts: DataFrame, actions: Sequence[str]) -> DataFrame:
     once = first_per_key(posts.where(F.col("form_action").isin(*actions)), ["post_id"], "posted_at")
     prepaid, counter = or_zero("prepaid_amount"), or_zero("counter_amount")
     return once.select(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.dimensions.lookups import BRANCH_AND_ALL, with_branch, with_party, with_vehicle
@@ -183,7 +183,7 @@ def most_pressing(
     )
 
 
-def _transfer_measures():
+def _transfer_measures() -> dict[str, Column]:
     return {
         "transfers": F.count("*"),
         "completed": F.count_if(F.col("status") == "COMPLETADO"),

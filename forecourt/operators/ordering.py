@@ -73,7 +73,14 @@ def number_rows(
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int, by: Sequence[str] = ()) -> DataFrame:
-    """The first rows of each group, with their ``place``. Every task drops the rest before the shuffle."""
+    """The first rows of each group, with their ``place``.
+
+    For a short list every task drops the other rows before the shuffle. Spark does that only up to a
+    threshold, so a longer one is numbered in slices.
+    """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        first = number_rows(rows, order, by).where(F.col("place") <= count)
+        return first.withColumn("place", F.col("place").cast("int"))
     if not by:
         rows = rows.orderBy(*order).limit(count)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

@@ -10,6 +10,7 @@ from forecourt.functions.columns import named
 from forecourt.operators.parallel import side_by_side
 from forecourt.operators.reshape import union_all
 from forecourt.plans.model import Model
+from forecourt.sources.readers import literal_rows
 
 # Each wave reads only what earlier waves stored, so its tables are written side by side.
 WAVES = (
@@ -41,6 +42,8 @@ def build_marts(model: Model, names: Collection[str] = ALL_MARTS) -> dict[str, D
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all(
-        rows.agg(*named(table_name=F.lit(name), row_count=F.count("*"))) for name, rows in tables.items()
-    )
+    """The rows of each table, empty ones too, counted in a single stage."""
+    spark = next(iter(tables.values())).sparkSession
+    every_table = literal_rows(spark, ({"table_name": name} for name in tables), "table_name string")
+    marks = [rows.select(*named(table_name=F.lit(name), row=F.lit(1))) for name, rows in tables.items()]
+    return union_all([every_table, *marks]).groupBy("table_name").agg(F.count("row").alias("row_count"))

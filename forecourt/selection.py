@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import ALL_TIME, Period
+from forecourt.operators.conform import require_columns
 from forecourt.operators.joins import broadcast_if_small
 
 
@@ -33,6 +34,7 @@ class Selection:
         rows = self._in_branches(rows.where(self.period.contains(day)))
         for name, values in (("vehicle_class", self.classes), ("channel", self.channels)):
             if values:
+                require_columns(rows, [name], "The table behind this report")
                 rows = rows.where(F.col(name).isin(*values))
         return rows
 

@@ -88,6 +88,12 @@ def test_top_rows_and_newest_reduce_before_the_shuffle(skewed):
     assert values(top_rows(skewed.where("key = 7"), ["id"], 2), "place", "id") == [(1, 0), (2, 3)]
 
 
+def test_a_long_top_list_equals_one_window(skewed):
+    expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    first = top_rows(skewed, ["id"], 1500, by=["key"])
+    assert first.dtypes == expected.dtypes and values(first) == values(expected.where("place <= 1500"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(300).select((F.col("id") % 200).alias("key"), F.col("id").alias("other"))

@@ -68,6 +68,13 @@ def test_reports_run_on_the_warehouse_with_filters_and_exports(refreshed, tmp_pa
         assert file.read_text().count("476000") == rows
 
 
+def test_a_report_takes_its_own_options(refreshed, capsys):
+    run("run", "contract_search", "--branches", 5, "--set", "digits=1", "limit=3", data=refreshed.folder.path)
+    assert "119.00" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="digits, limit"):
+        run("run", "contract_search", "--set", "text=1", data=refreshed.folder.path)
+
+
 def test_a_filter_that_a_report_cannot_honour_is_refused(refreshed):
     with pytest.raises(SystemExit, match="does not take"):
         run("run", "branch_ranking", "--branches", 5, data=refreshed.folder.path)
