@@ -14,9 +14,47 @@ from forecourt.functions.columns import is_true, named
 from forecourt.functions.money import pesos, to_pesos, usd_only
 from forecourt.functions.numbers import rounded_ratio
 from forecourt.functions.vehicle_class import class_change, class_label
+from forecourt.operators.joins import join_aligned
 
 WHOLESALER = "Wholesaler"
 
+DESCRIPTION_COLUMNS = (
+    "contract_id",
+    "reservation_id",
+    "reservation_state",
+    "branch_name",
+    "return_branch_name",
+    "plate",
+    "vehicle",
+    "reserved_class",
+    "class_change",
+    "campaign",
+    "is_b2b",
+    "partner_name",
+    "agency_name",
+    "channel",
+    "subchannel",
+    "channel_detail",
+    "collection_channel",
+)
+STAY_COLUMNS = (
+    "status",
+    "branch_id",
+    "advisor_id",
+    "planned_handover_date",
+    "planned_return_date",
+    "handover_date",
+    "return_date",
+    "rental_days",
+    "vehicle_class",
+    "class_label",
+    "partner_group",
+    "partner_country",
+    "main_payment",
+    "secondary_payment",
+    "rental_currency",
+)
+
 
 def contract_headers(rentals: DataFrame) -> DataFrame:
     """Current rentals, made ready for joining to charge lines.
@@ -37,70 +75,73 @@ def header_usd(amount: Column | str) -> Column:
     return usd_only(amount, "rental_currency")
 
 
+def revenue_figures() -> dict[str, Column]:
+    """A header's own revenue and daily rate, in pesos at the source's rate and in dollars."""
+    return {
+        "base_cop": pesos("main_local"),
+        "extras_cop": pesos("secondary_local"),
+        "net_cop": pesos("net_local"),
+        "vat_cop": to_pesos("vat", "fx_rate"),
+        "daily_rate_cop": rounded_ratio("main_local", "rental_days", places=0),
+        "base_usd": header_usd("net_main"),
+        "net_usd": header_usd("net"),
+        "daily_rate_usd": header_usd(rounded_ratio("net_main", "rental_days")).cast("decimal(18,2)"),
+    }
+
+
 def enrich_rentals(headers: DataFrame, branches: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Headers with readable names, and their own revenue and daily rate in pesos and in dollars."""
+    """Headers with readable names and their `revenue_figures`."""
     return with_both_branches(with_vehicle(headers, vehicles, "plate"), branches).select(
         "contract_id",
         "branch_name",
         "return_branch_name",
         "plate",
-        *named(
-            class_label=class_label("vehicle_class"),
-            base_cop=pesos("main_local"),
-            extras_cop=pesos("secondary_local"),
-            net_cop=pesos("net_local"),
-            vat_cop=to_pesos("vat", "fx_rate"),
-            daily_rate_cop=rounded_ratio("main_local", "rental_days", places=0),
-            base_usd=header_usd("net_main"),
-            net_usd=header_usd("net"),
-            daily_rate_usd=header_usd(rounded_ratio("net_main", "rental_days")).cast("decimal(18,2)"),
-        ),
+        *named(class_label=class_label("vehicle_class"), **revenue_figures()),
     )
 
 
 def describe_contracts(
     headers: DataFrame, reservations: DataFrame, vehicles: DataFrame, branches: DataFrame, parties: DataFrame
 ) -> DataFrame:
-    """One wide row for each rental: who booked it, through whom, what they got and who collects."""
+    """Add to each header who booked it, through whom, what they got and who collects."""
     rows = with_reservation(
         headers,
         reservations,
         reservation_state=F.concat("status", F.lit(" - "), "outcome"),
+        planned_handover_date="handover_date",
+        planned_return_date="return_date",
         reserved_class="vehicle_class",
         campaign="campaign",
         prepaid="prepaid",
     )
     rows = with_vehicle(rows, vehicles, "plate", "brand", "model_name")
-    rows = with_party(
-        rows, parties, "partner", "customer_id", "contract_id", partner_name="party_name", is_b2b=F.lit(True)
-    )
+    partner = {"partner_name": "party_name", "partner_group": "parent_name", "partner_country": "country"}
+    rows = with_party(rows, parties, "partner", "customer_id", "contract_id", **partner, is_b2b=F.lit(True))
     rows = with_party(rows, parties, "agency", "agency_id", "contract_id", agency_name="party_name")
     collection_channel = (
         F.when(F.col("prepaid") == 1, "CENTRAL_PREPAY")
         .when(F.col("agency_type") == WHOLESALER, "WHOLESALER")
         .otherwise("COUNTER")
     )
-    return with_both_branches(rows, branches).select(
-        "contract_id",
-        "reservation_id",
-        "reservation_state",
-        "branch_name",
-        "return_branch_name",
-        "plate",
-        vehicle_name().alias("vehicle"),
-        "reserved_class",
-        class_change("reserved_class", "vehicle_class").alias("class_change"),
-        "campaign",
-        is_true("is_b2b").alias("is_b2b"),
-        "partner_name",
-        "agency_name",
-        "channel",
-        _channel_level(1).alias("subchannel"),
-        _channel_level(2).alias("channel_detail"),
-        collection_channel.alias("collection_channel"),
+    return with_both_branches(rows, branches).withColumns(
+        {
+            "vehicle": vehicle_name(),
+            "class_label": class_label("vehicle_class"),
+            "class_change": class_change("reserved_class", "vehicle_class"),
+            "is_b2b": is_true("is_b2b"),
+            "subchannel": _channel_level(1),
+            "channel_detail": _channel_level(2),
+            "collection_channel": collection_channel,
+        }
     )
 
 
+def contract_sheets(described: DataFrame, extras: DataFrame) -> DataFrame:
+    """Everything about a rental in one row: its description, its stay, its revenue and its extras."""
+    sheets = described.select(*DESCRIPTION_COLUMNS, *STAY_COLUMNS, *named(**revenue_figures()))
+    return join_aligned(sheets, extras, "contract_id")
+
+
 def _channel_level(level: int) -> Column:
     """A contract can list several channels; each level is reduced to its greatest value on its own."""
     return F.array_max(f"channels.level{level}")

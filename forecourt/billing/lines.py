@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.billing.documents import MAIN, SECONDARY, ChargeDocuments, bucket_and_code
 from forecourt.billing.headers import WHOLESALER
-from forecourt.functions.charge_codes import OTHER, UNCONFIRMED_CODES
+from forecourt.functions.charge_codes import OTHER, UNCONFIRMED_CODES, description
 from forecourt.functions.columns import is_true, named
 from forecourt.functions.money import cents, pesos, usd_only, with_vat
 from forecourt.functions.numbers import or_zero
@@ -143,6 +143,7 @@ def _extras_measures(side: str, counts: Column) -> list[Column]:
     return [
         F.count_if(counts).alias(f"{side}_lines"),
         distinct_list(F.when(counts, F.col("charge_code")), ", ").alias(f"{side}_codes"),
+        distinct_list(F.when(counts, description()), "; ").alias(f"{side}_descriptions"),
         distinct_list(F.when(counts, F.coalesce("category", F.lit(OTHER))), ",").alias(f"{side}_categories"),
         pesos(F.sum(F.when(counts, F.col("amount_local")))).alias(f"{side}_cop"),
     ]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.billing import lines, statements, summary
+from forecourt.billing import headers, lines, statements, summary
 from forecourt.plans.model import open_model
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
@@ -35,13 +35,23 @@ def contract_summary_local(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_360(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return each rental with its reservation, branches, vehicle, partner, channel and class change."""
-    return open_model(spark, data_dir, warehouse_dir=warehouse_dir).store("contract_360")
+    stored = open_model(spark, data_dir, warehouse_dir=warehouse_dir).store("contract_360")
+    return stored.select(*headers.DESCRIPTION_COLUMNS)
+
+
+def contract_sheet(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Everything about each rental in one row: its description, planned and real stay, revenue and extras."""
+    model = open_model(spark, data_dir)
+    chosen = selection.apply(model.headers)
+    extras = lines.contract_extras(model.rental_charges, model.reservation_charges, chosen)
+    return headers.contract_sheets(model.described(chosen), extras)
 
 
 def contract_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rental's extras sold at the counter, beside everything charged on its reservation."""
     model = open_model(spark, data_dir)
-    return lines.contract_extras(model.rental_charges, model.reservation_charges, model.headers)
+    extras = lines.contract_extras(model.rental_charges, model.reservation_charges, model.headers)
+    return extras.drop("counter_descriptions", "reserved_descriptions")
 
 
 def rentals_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,29 +69,30 @@ def worst_served(segments: DataFrame, min_reservations: int, count: int) -> Data
     )
 
 
-def daily_funnel(reservations: DataFrame) -> DataFrame:
-    """Counts per branch and handover day. A reservation can be in several of them, or in none."""
-    counts = reservations.groupBy("branch_id", "handover_date").agg(
-        *named(
-            reservations=F.count("*"),
-            processed=F.count_if(was_processed()),
-            customer_cancels=F.count_if(was_cancelled("customer_cancel")),
-            operator_cancels=F.count_if(was_cancelled("operator_cancel")),
-            no_shows=F.count_if(F.col("no_show") == 1),
-            still_open=F.count_if(F.col("status") == "Open"),
-            offers=F.count_if(F.col("status") == "Offer"),
-        )
-    )
-    lost = F.col("customer_cancels") + F.col("operator_cancels") + F.col("no_shows")
-    return counts.withColumns(
-        {
-            "lost": lost,
-            "processed_pct": percent("processed", "reservations"),
-            "lost_pct": percent(lost, "reservations"),
-        }
+def funnel_measures() -> list[Column]:
+    """The aggregates of the funnel. A reservation can be in several of its counts, or in none."""
+    counts = {
+        "reservations": F.count("*"),
+        "processed": F.count_if(was_processed()),
+        "customer_cancels": F.count_if(was_cancelled("customer_cancel")),
+        "operator_cancels": F.count_if(was_cancelled("operator_cancel")),
+        "no_shows": F.count_if(F.col("no_show") == 1),
+        "still_open": F.count_if(F.col("status") == "Open"),
+        "offers": F.count_if(F.col("status") == "Offer"),
+    }
+    lost = counts["customer_cancels"] + counts["operator_cancels"] + counts["no_shows"]
+    return named(
+        **counts,
+        lost=lost,
+        processed_pct=percent(counts["processed"], counts["reservations"]),
+        lost_pct=percent(lost, counts["reservations"]),
     )
 
 
+def daily_funnel(reservations: DataFrame) -> DataFrame:
+    return reservations.groupBy("branch_id", "handover_date").agg(*funnel_measures())
+
+
 def _count_outcomes(reservations: DataFrame, *by: str) -> DataFrame:
     outcome = F.col("outcome")
     counts = [F.count_if(outcome == name).alias(name) for name in FINISHED]

@@ -80,13 +80,18 @@ def fleet_rebalancing(
     warehouse_dir: str | None = None,
     horizon_days: int = 7,
 ) -> DataFrame:
-    """Store and return the cheapest vehicle transfers that cover the most of the coming days' shortfalls."""
+    """Store and return the cheapest vehicle transfers that cover the most of the coming days' shortfalls.
+
+    What they leave uncovered is stored as ``shortfall_coverage``.
+    """
     model = open_model(spark, data_dir, settings, warehouse_dir)
     horizon = Period.following(settings.today, horizon_days)
     grid = model.availability(Period(settings.today, horizon.end))
     lanes = rebalancing.transfer_lanes(model.ops_logs, model.branches)
-    transfers = rebalancing.recommend_transfers(grid, model.fact_reservations, lanes, horizon)
-    return model.store_report("recommended_transfers", transfers)
+    plan = rebalancing.plan_transfers(grid, model.fact_reservations, lanes, horizon)
+    transfers = model.store_report("recommended_transfers", plan.transfers)
+    model.store_report("shortfall_coverage", rebalancing.coverage(plan.needs, transfers))
+    return transfers
 
 
 def annual_kpis(spark: SparkSession, data_dir: str, years: Period | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ to one price for each lane. Only these counts reach the solver, so a class's gro
 as the lane table however large the fleet is. Spark then picks the vehicles for the moves it chose.
 """
 
+from typing import NamedTuple
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,13 @@ cloudpickle.register_pickle_by_value(transport)
 POOL = ["branch_id", "vehicle_class"]
 
 
+class TransferPlan(NamedTuple):
+    """The vehicles to move, and the ``need`` of each branch and class that is short of any."""
+
+    transfers: DataFrame
+    needs: DataFrame
+
+
 def transfer_lanes(logs: DataFrame, branches: DataFrame) -> DataFrame:
     """The mean ``price`` in whole pesos and ``hours`` of past transfers between two branches, either way."""
     driven = logs.where(
@@ -50,8 +59,8 @@ def transfer_lanes(logs: DataFrame, branches: DataFrame) -> DataFrame:
     return lanes
 
 
-def recommend_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFrame, horizon: Period) -> DataFrame:
-    """One row for each vehicle to move, covering as much of the shortfall as possible at the least cost.
+def plan_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFrame, horizon: Period) -> TransferPlan:
+    """Choose vehicles to move, covering as much of the shortfall as possible at the least cost.
 
     A branch needs as many vehicles of a class as it lacks on its worst day of the horizon. It can spare
     those that are free on every day of the grid, beyond what its own busiest day takes. It thus never
@@ -64,13 +73,14 @@ def recommend_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFra
         .where("always_free")
     )
     idle = number_rows(idle, ["vehicle_id"], by=POOL, name="turn")
-    positions = staged(_positions(supply_and_demand(grid.where(horizon.contains("day")), reservations, horizon), idle))
+    balance = supply_and_demand(grid.where(horizon.contains("day")), reservations, horizon)
+    positions = staged(_positions(balance, idle))
 
     in_turn = Window.partitionBy(*POOL).orderBy("needed_by", "destination_id")
     moves = _cheapest_moves(positions, lanes).withColumnRenamed("origin_id", "branch_id")
     moves = moves.withColumn("last_turn", F.sum("units").over(in_turn))
     its_turn = F.col("turn").between(F.col("last_turn") - F.col("units") + 1, F.col("last_turn"))
-    return (
+    transfers = (
         salted_join(idle, moves, POOL, "inner", spread_by="vehicle_id")
         .where(its_turn)
         .select(
@@ -82,6 +92,16 @@ def recommend_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFra
             *named(destination_need="need", expected_cost_local=pesos("price"), expected_hours="hours"),
         )
     )
+    return TransferPlan(transfers, positions.where("need > 0").drop("spare"))
+
+
+def coverage(needs: DataFrame, transfers: DataFrame) -> DataFrame:
+    """How much of each need the transfers cover, at what cost, and what the branch must solve otherwise."""
+    arriving = transfers.groupBy(F.col("destination_id").alias("branch_id"), "vehicle_class").agg(
+        *named(covered=F.count("*"), expected_cost_local=pesos(F.sum("expected_cost_local")))
+    )
+    covered = needs.join(arriving, POOL, "left").fillna(0, ["covered", "expected_cost_local"])
+    return covered.withColumn("uncovered", F.col("need") - F.col("covered"))
 
 
 def _positions(balance: DataFrame, idle: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def category(code: ColumnOrName = "charge_code") -> Column:
     return _group_of(code, CHARGE_CODES)
 
 
+def description(code: ColumnOrName = "charge_code") -> Column:
+    """What a code charges for; null for an unknown or unconfirmed one."""
+    return looked_up(code, {known: text for codes in CHARGE_CODES.values() for known, text in codes.items()})
+
+
 def ledger_group(code: ColumnOrName = "charge_code") -> Column:
     return F.coalesce(_group_of(code, LEDGER_GROUPS), F.lit("ADICIONALES"))
 

@@ -12,7 +12,7 @@ def has_text(value: ColumnOrName) -> Column:
 
 
 def empty_to_null(value: ColumnOrName) -> Column:
-    return F.when(as_column(value) != "", as_column(value))
+    return F.nullif(as_column(value), F.lit(""))
 
 
 def tidy(value: ColumnOrName) -> Column:

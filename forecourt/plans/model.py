@@ -39,6 +39,7 @@ MARTS = "marts"
 LAYOUTS = {
     "availability_grid": Layout(partition_by=("branch_id",), sort_by=("day",)),
     "charge_detail": Layout(partition_by=("line_source",)),
+    "contract_360": Layout(sort_by=("branch_id", "handover_date")),
     "contract_summary": Layout(partition_by=("branch_id",), sort_by=("handover_date",)),
     "daily_close": Layout(partition_by=("branch_id",), sort_by=("day",)),
     "fact_rentals": Layout(sort_by=("handover_date",)),
@@ -200,11 +201,12 @@ class Model:
     def rentals_enriched(self) -> DataFrame:
         return headers.enrich_rentals(self.headers, self.branches, self.vehicles)
 
+    def described(self, contracts: DataFrame) -> DataFrame:
+        return headers.describe_contracts(contracts, self.fact_reservations, self.vehicles, self.branches, self.parties)
+
     @mart
     def contract_360(self) -> DataFrame:
-        return headers.describe_contracts(
-            self.headers, self.fact_reservations, self.vehicles, self.branches, self.parties
-        )
+        return self.described(self.headers).select(*headers.DESCRIPTION_COLUMNS, "branch_id", "handover_date")
 
     @mart
     def live_charges(self) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.demand.outcomes import funnel_measures
 from forecourt.dimensions.lookups import BRANCH_AND_ALL
 from forecourt.functions.columns import named
 from forecourt.functions.dates import Period
@@ -53,6 +54,11 @@ def per_scope(rows: DataFrame, *measures: Column) -> DataFrame:
     return roll_up(rows, BRANCH_AND_ALL, *measures, within=["days_back"])
 
 
+def funnel(reservations: DataFrame, periods: LookBacks) -> DataFrame:
+    """The reservation funnel of each period, for every branch that has reservations and for the network."""
+    return per_scope(periods.assign(reservations, "handover_date"), *funnel_measures())
+
+
 def branch_kpis(close: DataFrame, branches: DataFrame, periods: LookBacks) -> DataFrame:
     """Listed branches ranked by revenue in each period. Means are over the days that have a close row."""
     figures = (

@@ -24,6 +24,11 @@ def period_network_kpis(
     return periods.network_kpis(close, LookBacks(settings.today))
 
 
+def period_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What became of the reservations of each look-back period, per branch and overall."""
+    return periods.funnel(open_model(spark, data_dir, settings).fact_reservations, LookBacks(settings.today))
+
+
 def network_trend(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
 ) -> DataFrame:

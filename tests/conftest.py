@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = start_session("local[*]", config)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = start_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

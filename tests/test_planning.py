@@ -110,7 +110,7 @@ def test_lane_loads_equal_an_exhaustive_search(seed):
     assert merit(list(solved.sort_index().units)) == max(filter(None, map(merit, product(range(4), repeat=6))))
 
 
-def test_transfers_take_the_cheapest_vehicles_that_can_be_spared(spark, extracts):
+def test_transfers_take_the_cheapest_vehicles_that_can_be_spared(spark, extracts, warehouse):
     homes = {1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 4}
     cars = [{"vehicle_id": car, "branch_id": branch, "fleet_class": "EDMR"} for car, branch in homes.items()]
     stay = {"status": "Open", "vehicle_class": "EDMR", "handover_date": "2026-08-18", "return_date": "2026-08-19"}
@@ -120,11 +120,14 @@ def test_transfers_take_the_cheapest_vehicles_that_can_be_spared(spark, extracts
         branches=[{"branch_id": branch} for branch in (1, 2, 3, 4)],
         vehicles=[*cars, {"vehicle_id": 7, "branch_id": 1, "fleet_class": "CFAR"}, {"vehicle_id": 8}],
         rentals=[{"contract_id": 1, "vehicle_id": 1, "handover_date": "2026-08-01"}],
-        reservations=[stay | {"reservation_id": n, "branch_id": branch} for n, branch in enumerate([3, 3, 1, None])],
+        reservations=[stay | {"reservation_id": n, "branch_id": branch} for n, branch in enumerate([3, 3, 1, 9, None])],
         ops_logs=[{"entry_id": n, "log_kind": "transfer"} | dict(zip(fields, trip)) for n, trip in enumerate(trips)],
     )
-    plan = values(fleet_rebalancing(spark, folder), "vehicle_id", "destination_id", "needed_by", "expected_cost_local")
+    transfers = fleet_rebalancing(spark, folder, warehouse_dir=warehouse.folder.path)
+    plan = values(transfers, "vehicle_id", "destination_id", "needed_by", "expected_cost_local")
     assert plan == [(2, 3, date(2026, 8, 18), 100), (4, 3, date(2026, 8, 18), 500)]
+    coverage = warehouse.table("reports/shortfall_coverage").read()
+    assert values(coverage, "branch_id", "need", "uncovered", "expected_cost_local") == [(3, 2, 0, 600), (9, 1, 1, 0)]
 
 
 def test_transfers_only_move_free_vehicles_and_cause_no_new_shortfall(spark, data_dir):

@@ -5,10 +5,12 @@ from unittest.mock import Mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forecourt.ingest.mirrors import MirrorLoader, mirror_of
+from forecourt.operators.ordering import number_rows
 from forecourt.sources.catalog import TableSpec
 from forecourt.sources.csv_export import export_csv, flatten_cells, read_export
 from forecourt.sources.folders import Folder, scratch_folder, staged
@@ -17,7 +19,7 @@ from forecourt.sources.readers import JdbcSource, literal_rows
 from forecourt.sources.warehouse import DELETED, Layout
 from tests.support.awkward import TEXTS
 from tests.support.compare import values
-from tests.support.plans import physical_plan
+from tests.support.plans import AS_IF_LARGE, configured, physical_plan
 
 KEYED = Layout(key=("id",))
 
@@ -61,6 +63,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, rows):
     assert values(table.read()) == [(1, "OLD")]
 
 
+def test_tasks_that_die_halfway_and_are_retried_lose_and_double_nothing(spark, warehouse):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    with configured(spark, AS_IF_LARGE):
+        numbered = number_rows(spark.range(0, 400, 1, 4).mapInArrow(dies_once, "id bigint"), [F.desc("id")])
+        stored = warehouse.table("area/t").append(numbered.mapInArrow(dies_once, numbered.schema))
+    assert values(stored) == [(number, 400 - number) for number in range(400)]
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(warehouse, rows):
     table = warehouse.table("area/t", Layout(key=("id",), block_on="id"))
     for number in range(4):

@@ -16,10 +16,11 @@ from forecourt.streaming.contract_billing import ContractBillingStream
 from forecourt.streaming.invoice_matching import InvoiceMatchingStream
 from forecourt.streaming.rental_mirror import RentalMirrorStream
 from forecourt.streaming.reservation_demand import ReservationDemandStream
-from forecourt.streaming.runner import Pace
+from forecourt.streaming.runner import Pace, file_stream, run_stream
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, values
 from tests.support.faults import stopping_at
+from tests.support.plans import physical_plan
 from tests.support.tables import rate_record, write_file
 
 # The ids are stretched so that they fall into many storage blocks.
@@ -138,6 +139,17 @@ def test_invoice_verdicts_follow_the_newest_contract_version(spark, extracts, wa
     assert_same_rows(values(stream.result()), expected)
 
 
+def test_batches_run_with_adaptive_execution_which_splits_crowded_keys(spark, warehouse, tmp_path):
+    write_file(tmp_path / "rentals/one.parquet", RENTALS, [{"contract_id": 1}])
+    plans = []
+
+    def explain(batch, label: str) -> None:
+        plans.append(physical_plan(batch.groupBy("contract_id").count()))
+
+    run_stream(file_stream(spark, str(tmp_path), RENTALS), warehouse, "plans", explain, tables=[])
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True]
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 10])
 def test_one_run_works_off_everything_that_has_landed(warehouse, tmp_path, files_per_batch):
     for revision in (2, 0, 1):
