@@ -13,10 +13,28 @@ from forecourt.functions.money import cents, pesos, usd_only, with_vat
 from forecourt.functions.numbers import or_zero
 from forecourt.functions.text import distinct_list
 from forecourt.operators.joins import join_aligned, salted_join
+from forecourt.operators.reshape import union_all
 
 COUNTER_LINE = "RENTAL_COUNTER"
 RESERVED_LINE = "RESERVA_ONLINE"
 LINE_KEY = ("bucket", "line_pos", "serial_no")
+DETAIL_COLUMNS = (
+    "contract_id",
+    "line_source",
+    *LINE_KEY,
+    "charge_code",
+    "category",
+    "currency",
+    "amount_usd",
+    "prepaid_usd",
+    "counter_usd",
+    "with_vat_usd",
+    "matches_reservation",
+    "origin",
+    "payer",
+)
+# Header columns that the stored detail also carries, so that a report reads only the lines of its period.
+FILTER_COLUMNS = ("handover_date", "branch_id")
 
 
 def live_charges(rental_charges: ChargeDocuments, reservation_charges: ChargeDocuments) -> DataFrame:
@@ -84,7 +102,7 @@ def charge_detail(
     rental_charges: ChargeDocuments, reservation_charges: ChargeDocuments, headers: DataFrame, vat_pct: Decimal
 ) -> DataFrame:
     """Every live line of a contract and of its reservation, with its split, origin and payer."""
-    headers = headers.select("contract_id", "reservation_id", "agency_type", "vat_pct")
+    headers = headers.select("contract_id", "reservation_id", "agency_type", "vat_pct", *FILTER_COLUMNS)
     is_main = F.col("bucket") == MAIN
     matched = match_reservations(rental_charges, reservation_charges, headers, "left")
     at_counter = split_in_dollars(matched).withColumns(
@@ -109,22 +127,8 @@ def charge_detail(
             "payer": F.lit("RESERVA"),
         }
     )
-    columns = [
-        "contract_id",
-        "line_source",
-        *LINE_KEY,
-        "charge_code",
-        "category",
-        "currency",
-        "amount_usd",
-        "prepaid_usd",
-        "counter_usd",
-        with_vat("amount_usd", F.coalesce("vat_pct", F.lit(vat_pct))).alias("with_vat_usd"),
-        "matches_reservation",
-        "origin",
-        "payer",
-    ]
-    return at_counter.select(*columns).unionByName(as_booked.select(*columns))
+    vat = {"with_vat_usd": with_vat("amount_usd", F.coalesce("vat_pct", F.lit(vat_pct)))}
+    return union_all(part.withColumns(vat).select(*DETAIL_COLUMNS, *FILTER_COLUMNS) for part in (at_counter, as_booked))
 
 
 def contract_extras(

@@ -18,7 +18,7 @@ def charge_detail(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store and return each contract's live rental and reservation lines, split into prepaid and counter money."""
-    return open_model(spark, data_dir, settings, warehouse_dir).store("charge_detail")
+    return open_model(spark, data_dir, settings, warehouse_dir).store("charge_detail").select(*lines.DETAIL_COLUMNS)
 
 
 def contract_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def contract_statement(spark: SparkSession, data_dir: str, selection: Selection
     model = open_model(spark, data_dir)
     chosen = model.dollar_contracts(selection)
     contracts = staged(chosen.select("contract_id", "reservation_id", *statements.STATEMENT_FIGURES))
-    return statements.contract_statement(contracts, model.split_lines(contracts))
+    return statements.contract_statement(contracts, model.split_lines(selection, contracts))
 
 
 def split_statement(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -72,4 +72,4 @@ def split_statement(spark: SparkSession, data_dir: str, selection: Selection = E
     model = open_model(spark, data_dir)
     chosen = model.billable_contracts(selection)
     contracts = staged(chosen.select("contract_id", "reservation_id", *statements.PAYMENTS, *statements.SPLIT_FIGURES))
-    return statements.split_statement(contracts, model.split_lines(contracts, *statements.PAYMENTS))
+    return statements.split_statement(contracts, model.split_lines(selection, contracts, *statements.PAYMENTS))

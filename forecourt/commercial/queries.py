@@ -197,7 +197,7 @@ def top_models(spark: SparkSession, data_dir: str, selection: Selection = EVERYT
 
 def _ledger(model: Model, selection: Selection) -> DataFrame:
     plated = with_vehicle(selection.apply(model.headers), model.vehicles.where(has_text("plate")), how="left_semi")
-    lines = model.split_lines(plated, "handover_date", "branch_id", "advisor_id")
+    lines = model.split_lines(selection, plated, "handover_date", "branch_id", "advisor_id")
     return ledger.charge_ledger(lines, model.daily_fx_rates)
 
 

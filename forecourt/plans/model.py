@@ -38,7 +38,7 @@ MARTS = "marts"
 # How the tables that reports filter are laid out. The others are stored as they come.
 LAYOUTS = {
     "availability_grid": Layout(partition_by=("branch_id",), sort_by=("day",)),
-    "charge_detail": Layout(partition_by=("line_source",)),
+    "charge_detail": Layout(partition_by=("line_source",), sort_by=("handover_date", "contract_id")),
     "contract_360": Layout(sort_by=("branch_id", "handover_date")),
     "contract_summary": Layout(partition_by=("branch_id",), sort_by=("handover_date",)),
     "daily_close": Layout(partition_by=("branch_id",), sort_by=("day",)),
@@ -216,22 +216,28 @@ class Model:
     def charge_detail(self) -> DataFrame:
         return lines.charge_detail(self.rental_charges, self.reservation_charges, self.headers, self.settings.vat_pct)
 
-    def split_lines(self, contracts: DataFrame | None = None, *columns: str) -> DataFrame:
-        """Live rental lines with their prepaid split: all, or those of `contracts` with its `columns`."""
-        if "charge_detail" in self.stored:
-            detail = self.charge_detail.where(F.col("line_source") == lines.COUNTER_LINE)
-            if contracts is None:
-                return detail
-            chosen = contracts.select("contract_id", *columns)
-            return salted_join(detail, chosen, "contract_id", "inner", spread_by="serial_no")
-        chosen, how = (self.headers, "left") if contracts is None else (contracts, "inner")
-        chosen = chosen.select("contract_id", "reservation_id", *columns)
-        matched = lines.match_reservations(self.rental_charges, self.reservation_charges, chosen, how)
+    def split_lines(self, selection: Selection, contracts: DataFrame, *columns: str) -> DataFrame:
+        """The live lines of contracts that a selection chose, with their prepaid split and the given columns."""
+        if "charge_detail" not in self.stored:
+            return self._split(contracts.select("contract_id", "reservation_id", *columns), "inner")
+        nearby = Selection(selection.period, selection.branches).apply(self._stored_split())
+        chosen = contracts.select("contract_id", *columns)
+        return salted_join(nearby.drop(*columns), chosen, "contract_id", "inner", spread_by="serial_no")
+
+    def _split(self, contracts: DataFrame, how: str) -> DataFrame:
+        matched = lines.match_reservations(self.rental_charges, self.reservation_charges, contracts, how)
         return lines.split_in_dollars(matched)
 
+    def _stored_split(self) -> DataFrame:
+        return self.charge_detail.where(F.col("line_source") == lines.COUNTER_LINE)
+
     @mart
     def contract_summary(self) -> DataFrame:
-        return summary.contract_summary(self.split_lines(), self.headers, self.vehicles)
+        if "charge_detail" in self.stored:
+            split = self._stored_split()
+        else:
+            split = self._split(self.headers.select("contract_id", "reservation_id"), "left")
+        return summary.contract_summary(split, self.headers, self.vehicles)
 
     def contracts(self, plates: bool = False) -> DataFrame:
         """The contract summary for reports that do not need its prepaid split, which is costly to derive."""

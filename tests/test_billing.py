@@ -5,6 +5,7 @@ import pytest
 
 from forecourt.billing import queries
 from forecourt.billing.documents import ChargeDocuments
+from forecourt.billing.lines import DETAIL_COLUMNS, FILTER_COLUMNS
 from forecourt.billing.summary import SUMMARY_COLUMNS
 from forecourt.definitions import load_definitions
 from forecourt.exchange.queries import fx_variance
@@ -90,8 +91,16 @@ def test_an_unknown_code_is_gross_but_neither_base_nor_extra(spark, extracts):
 def test_salting_documents_changes_no_result(spark, awkward_dir, name):
     with configured(spark, AS_IF_LARGE):
         mart = getattr(open_model(spark, awkward_dir, replace(DEFAULTS, crowded_above=6)), name)
-        published = mart.select(*SUMMARY_COLUMNS) if name == "contract_summary" else mart
-        assert_matches_sql(published, awkward_dir, load_definitions()[name])
+        published = {"contract_summary": SUMMARY_COLUMNS, "charge_detail": DETAIL_COLUMNS}.get(name, mart.columns)
+        assert_matches_sql(mart.select(*published), awkward_dir, load_definitions()[name])
+
+
+def test_the_detail_carries_each_contracts_own_date_and_branch(spark, awkward_dir):
+    definitions = load_definitions()
+    expected = f"""SELECT contract_id, handover_date, branch_id
+        FROM ({definitions["charge_detail"]}) LEFT JOIN ({definitions["current_rentals"]}) USING (contract_id)"""
+    detail = open_model(spark, awkward_dir).charge_detail
+    assert_matches_sql(detail.select("contract_id", *FILTER_COLUMNS), awkward_dir, expected)
 
 
 def test_a_standing_account_is_spread_over_tasks(spark, extracts):

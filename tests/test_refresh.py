@@ -1,21 +1,26 @@
 """The scheduled jobs, run through the command line where they have one."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from forecourt.cli import main
+from forecourt.commercial.queries import charges_by_code, closing_totals
 from forecourt.exchange.rates import require_one_rate_per_day
+from forecourt.functions.dates import Period
 from forecourt.ingest.load_log import LoadFailed
 from forecourt.plans.build import ALL_MARTS
 from forecourt.plans.model import stored_marts
 from forecourt.plans.refresh import refresh, repair_charges
+from forecourt.selection import Selection
 from forecourt.sources.catalog import RENTAL_CHARGES, RENTALS
 from forecourt.sources.readers import ParquetExtracts, literal_rows
 from forecourt.sources.warehouse import Warehouse
 from tests.support.compare import values
 from tests.support.faults import BreaksWhileReading
+from tests.support.plans import configured, physical_plan
 from tests.support.tables import rate_record, write_extracts, write_file
 
 HEADER = {"contract_id": 1, "branch_id": 5, "vehicle_id": 3, "handover_date": "2026-08-03", "net": "100", "vat": "19"}
@@ -68,6 +73,19 @@ def test_reports_run_on_the_warehouse_with_filters_and_exports(refreshed, tmp_pa
         assert file.read_text().count("476000") == rows
 
 
+def test_report_filters_reach_the_scans_of_stored_marts(spark, refreshed):
+    def scan(report, mart: str) -> str:
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            result = report(spark, refreshed.folder.path, Selection(Period(date(2026, 8, 1)), branches=[5]))
+            (line,) = [line for line in physical_plan(result).splitlines() if f"marts/{mart}/" in line]
+        assert result.count() == 1
+        return line
+
+    totals, ledger = scan(closing_totals, "contract_summary"), scan(charges_by_code, "charge_detail")
+    assert re.search(r"PartitionFilters: \[[^]]*branch_id#\d+L = 5", totals) and "extra_codes" not in totals
+    assert all("GreaterThanOrEqual(handover_date,2026-08-01)" in line for line in (totals, ledger))
+
+
 def test_a_report_takes_its_own_options(refreshed, capsys):
     run("run", "contract_search", "--branches", 5, "--set", "digits=1", "limit=3", data=refreshed.folder.path)
     assert "119.00" in capsys.readouterr().out
