@@ -1,6 +1,6 @@
 """How advisors and branches perform: revenue rankings, occupied days and monthly targets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.commercial.revenue import extras_share
 from forecourt.dimensions.lookups import with_branch
-from forecourt.functions.columns import named
+from forecourt.functions.columns import looked_up, named
 from forecourt.functions.dates import Period, month_label
 from forecourt.functions.money import cent_totals
 from forecourt.functions.numbers import at_least, mean, or_zero, percent, ratio, total, totals
@@ -70,7 +70,13 @@ def advisor_days(contracts: DataFrame, today: date) -> DataFrame:
     )
 
 
-def target_attainment(contracts: DataFrame, branches: DataFrame, period: Period, target: int) -> DataFrame:
+def monthly_targets(branches: DataFrame, default: int, own_targets: Mapping[int, int]) -> DataFrame:
+    """Each branch's ``target`` in blocks: its own if it has one, else the default."""
+    own = looked_up(F.col("branch_id").cast("string"), own_targets, "int")
+    return branches.select("branch_id", F.coalesce(own, F.lit(default)).alias("target"))
+
+
+def target_attainment(contracts: DataFrame, targets: DataFrame, period: Period) -> DataFrame:
     """The 24-hour blocks sold per month and branch against the target. A block counts once it has begun."""
     months = by_month(_on_the_road(contracts.where(F.isnotnull("handover_at")), period))
     opens = F.greatest("month", F.lit(period.start).cast("date"))
@@ -78,8 +84,8 @@ def target_attainment(contracts: DataFrame, branches: DataFrame, period: Period,
     elapsed = F.least("return_at", _midnight(closes)) - F.greatest("handover_at", _midnight(opens))
     blocks = at_least(F.ceil(elapsed.cast("decimal(20,6)") / SECONDS_PER_BLOCK).cast("bigint"), 1)
     monthly = _occupancy(months, ["month", "branch_id"], blocks=blocks)
-    network_target = branches.agg(F.count("*") * target).scalar()
-    return with_branch(monthly, branches, target=F.lit(target)).select(
+    network_target = targets.agg(F.sum("target")).scalar()
+    return with_branch(monthly, targets, target="target").select(
         month_label("month").alias("month"),
         "branch_id",
         "contracts",

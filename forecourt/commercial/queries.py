@@ -1,5 +1,6 @@
 """Commercial reports, from a folder of extracts or a built warehouse."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,7 +122,11 @@ def advisor_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def branch_target_attainment(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    own_targets: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Occupied days and 24-hour blocks per month and branch against the monthly target.
 
@@ -130,7 +135,9 @@ def branch_target_attainment(
     model = open_model(spark, data_dir, settings)
     contracts = model.dollar_contracts(replace(selection, period=ALL_TIME), plates=True)
     period = Period(selection.period.start, min(selection.period.end or settings.today, settings.today))
-    return performance.target_attainment(contracts, model.branches, period, settings.monthly_target)
+    branches = selection.in_branches(model.branches)
+    targets = performance.monthly_targets(branches, settings.monthly_target, own_targets or {})
+    return performance.target_attainment(contracts, targets, period)
 
 
 def revenue_mix_by_branch(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -62,7 +62,7 @@ def availability_matrix(
     """The counter's planning board: a row for each vehicle and a cell for each day of this month."""
     month = Period.months_around(settings.today, 0)
     grid = open_model(spark, data_dir, settings).availability(month)
-    return availability.planning_board(selection.of_branches(grid), month)
+    return availability.planning_board(selection.by_branch_only(grid), month)
 
 
 def upcoming_fleet_shortfall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,7 +110,7 @@ def utilization_heatmap(
 ) -> DataFrame:
     """Mean utilization with a row for each year and class and a column for each month."""
     monthly = open_model(spark, data_dir, settings).monthly_utilization
-    return utilization.utilization_heatmap(selection.of_branches(monthly))
+    return utilization.utilization_heatmap(selection.by_branch_only(monthly))
 
 
 def fleet_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +144,12 @@ def segment_heatmaps(
 def vehicle_state(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Today's fleet with each vehicle's branch, category and state."""
     model = open_model(spark, data_dir)
-    return snapshot.vehicle_state(selection.of_branches(model.vehicles), model.branches)
+    return snapshot.vehicle_state(selection.by_branch_only(model.vehicles), model.branches)
 
 
 def fleet_snapshot(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Today's fleet on rent, ready and otherwise: overall, by branch, by category and by both."""
-    return snapshot.fleet_snapshot(selection.of_branches(open_model(spark, data_dir).vehicles))
+    return snapshot.fleet_snapshot(selection.by_branch_only(open_model(spark, data_dir).vehicles))
 
 
 def approx_occupancy(

@@ -25,7 +25,7 @@ def constant(value: list | Mapping, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
-def looked_up(key: ColumnOrName, table: Mapping[str, object], value_type: str = "string") -> Column:
+def looked_up(key: ColumnOrName, table: Mapping, value_type: str = "string") -> Column:
     """A small fixed table's value for a text key; null if it has none."""
     return F.try_element_at(constant(table, f"map<string,{value_type}>"), as_column(key))
 

@@ -26,7 +26,7 @@ from forecourt.operations.logbook import Logbook
 from forecourt.operators.intervals import clip
 from forecourt.operators.joins import salted_join
 from forecourt.operators.versions import newest
-from forecourt.selection import Selection
+from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import catalog
 from forecourt.sources.catalog import TableSpec
@@ -150,7 +150,9 @@ class Model:
         return self._delivered(catalog.RESERVATION_CHARGES).resolved()
 
     def _current(self, spec: TableSpec) -> DataFrame:
-        return newest(self.source.read(spec), spec.key)
+        """A header's mirror already has one row for each key, so only an extract needs the shuffle."""
+        rows = self.source.read(spec)
+        return rows if isinstance(self.source, WarehouseSource) else newest(rows, spec.key)
 
     # Dimensions
 
@@ -254,7 +256,7 @@ class Model:
 
     @mart
     def advisor_days(self) -> DataFrame:
-        return performance.advisor_days(self.dollar_contracts(Selection(), plates=True), self.settings.today)
+        return performance.advisor_days(self.dollar_contracts(EVERYTHING, plates=True), self.settings.today)
 
     # Fleet
 

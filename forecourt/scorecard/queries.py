@@ -20,7 +20,7 @@ def period_network_kpis(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Activity, revenue, occupancy and availability of the branches together, over each look-back period."""
-    close = selection.of_branches(open_model(spark, data_dir, settings).daily_close)
+    close = selection.by_branch_only(open_model(spark, data_dir, settings).daily_close)
     return periods.network_kpis(close, LookBacks(settings.today))
 
 

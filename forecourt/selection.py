@@ -31,20 +31,21 @@ class Selection:
     allowed_branches: Sequence[int] | DataFrame | None = None
 
     def apply(self, rows: DataFrame, day: str = "handover_date") -> DataFrame:
-        rows = self._in_branches(rows.where(self.period.contains(day)))
+        rows = self.in_branches(rows.where(self.period.contains(day)))
         for name, values in (("vehicle_class", self.classes), ("channel", self.channels)):
             if values:
                 require_columns(rows, [name], "The table behind this report")
                 rows = rows.where(F.col(name).isin(*values))
         return rows
 
-    def of_branches(self, rows: DataFrame) -> DataFrame:
+    def by_branch_only(self, rows: DataFrame) -> DataFrame:
         """For reports that can be narrowed only by branch. Any other filter is refused, not ignored."""
         if self.period != ALL_TIME or self.classes or self.channels:
             raise ValueError("This report can be filtered by branch only")
-        return self._in_branches(rows)
+        return self.in_branches(rows)
 
-    def _in_branches(self, rows: DataFrame) -> DataFrame:
+    def in_branches(self, rows: DataFrame) -> DataFrame:
+        """The rows of the branches that the reader chose and may see."""
         if self.branches:
             rows = rows.where(F.col("branch_id").isin(*self.branches))
         allowed = self.allowed_branches

@@ -74,6 +74,17 @@ def test_a_block_counts_once_it_has_begun_and_only_inside_the_period(spark, busi
     assert values(commercial.branch_target_attainment(spark, folder, second_day), "blocks", "occupied_days") == [(1, 1)]
 
 
+def test_the_overall_target_is_that_of_the_selected_branches(spark, business):
+    folder = business(rental(1, "2026-07-01", "2026-07-06"), branches=[{"branch_id": 5}, {"branch_id": 6}])
+    overall = [
+        values(commercial.branch_target_attainment(spark, folder, selection), "overall_pct")
+        for selection in (Selection(), Selection(branches=[5]))
+    ]
+    assert overall == [[(0.5,)], [(1.0,)]]
+    with_own = commercial.branch_target_attainment(spark, folder, own_targets={5: 125})
+    assert values(with_own, "target", "attainment_pct", "overall_pct") == [(125, 4.0, 0.8)]
+
+
 def test_commission_lines_are_stored_behind_the_figures(spark, business, warehouse):
     folder = business(rental(1, "2026-08-03", None), fx_feed=[rate_record(1, "4000", "2026-08-03")])
     figures = commercial.advisor_commissions(spark, folder, warehouse_dir=warehouse.folder.path)
