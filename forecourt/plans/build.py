@@ -1,43 +1,21 @@
 """Rebuilding the stored facts and marts."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.exchange.rates import require_one_rate_per_day
 from forecourt.functions.columns import named
-from forecourt.operators.parallel import side_by_side
 from forecourt.operators.reshape import union_all
-from forecourt.plans.model import Model
+from forecourt.plans.model import DERIVATIONS, Model
 from forecourt.sources.readers import literal_rows
 
-# Each wave reads only what earlier waves stored, so its tables are written side by side.
-WAVES = (
-    (
-        "fact_rentals",
-        "fact_reservations",
-        "fact_rental_charges",
-        "fact_reservation_charges",
-        "daily_fx_rates",
-        "vehicle_class_decode",
-    ),
-    ("charge_detail", "live_charges", "daily_close", "availability_grid", "contract_360"),
-    ("contract_summary", "segment_demand", "fleet_segments", "rentals_enriched", "monthly_utilization"),
-    ("annual_kpis", "segment_kpis", "advisor_days", "annual_demand", "calendar_days"),
-)
-ALL_MARTS = tuple(name for wave in WAVES for name in wave)
+ALL_MARTS = tuple(DERIVATIONS)
 
 
-def build_marts(model: Model, names: Collection[str] = ALL_MARTS) -> dict[str, DataFrame]:
-    """Store the named tables in dependency order, each replacing its predecessor only once it is whole."""
-    warehouse = model.output
-    built = {}
-    for wave in WAVES:
-        wanted = [name for name in wave if name in names]
-        built.update(zip(wanted, side_by_side(warehouse.spark, model.store, wanted)))
-        if "daily_fx_rates" in wanted:
-            require_one_rate_per_day(built["daily_fx_rates"])
+def build_marts(model: Model) -> dict[str, DataFrame]:
+    """Store every fact table and mart in dependency order, each replacing its predecessor once it is whole."""
+    built = model.build(ALL_MARTS)
+    require_one_rate_per_day(built["daily_fx_rates"])
     return built
 
 

@@ -4,8 +4,9 @@ A `Model` hands out lazy DataFrames. A mart that has been stored is read from th
 other is derived on the spot, so the same report runs on raw extracts and on a built warehouse.
 """
 
-from collections.abc import Callable, Iterable
-from functools import cached_property, wraps
+from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import Future
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,14 @@ from forecourt.invoicing.book import InvoiceBook
 from forecourt.operations.logbook import Logbook
 from forecourt.operators.intervals import clip
 from forecourt.operators.joins import salted_join
+from forecourt.operators.parallel import side_by_side
 from forecourt.operators.versions import newest
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import catalog
 from forecourt.sources.catalog import TableSpec
 from forecourt.sources.readers import ParquetExtracts, Source
-from forecourt.sources.warehouse import PLAIN, Layout, Warehouse, open_warehouse
+from forecourt.sources.warehouse import PLAIN, Layout, Table, Warehouse, open_warehouse
 
 MARTS = "marts"
 
@@ -46,17 +48,15 @@ LAYOUTS = {
     "fact_reservations": Layout(sort_by=("handover_date",)),
 }
 
+# How each fact table and mart is derived, by name.
+DERIVATIONS: dict[str, Callable[["Model"], DataFrame]] = {}
+
 
 def mart(derive: Callable[["Model"], DataFrame]) -> property:
     """Declare a table of the model, which is read from storage once it is there."""
-
-    @wraps(derive)
-    def stored_or_derived(model: "Model") -> DataFrame:
-        if derive.__name__ in model.stored:
-            return model.output.table(f"{MARTS}/{derive.__name__}").read()
-        return derive(model)
-
-    return property(stored_or_derived)
+    name = derive.__name__
+    DERIVATIONS[name] = derive
+    return property(lambda model: model.read_stored(name) if name in model.stored else derive(model))
 
 
 class Model:
@@ -83,6 +83,7 @@ class Model:
         self.settings = settings
         self.warehouse = warehouse
         self.stored = set(stored)
+        self._writes: dict[str, Future[DataFrame]] = {}
         self._charge_extracts: dict[TableSpec, ChargeDocuments] = {}
 
     @cached_property
@@ -90,13 +91,33 @@ class Model:
         """The model's warehouse, or a scratch one if it has none."""
         return self.warehouse or open_warehouse(self.spark, None)
 
+    def build(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Store the named marts that this model does not read from storage yet, replacing an earlier build's.
+
+        They are all started at once. A mart that reads another waits until that one is stored, so they are
+        written in dependency order, and a mart whose input failed is not written at all.
+        """
+        wanted = [name for name in names if name not in self.stored]
+        self._writes.update({name: Future() for name in wanted})
+        self.stored.update(wanted)
+        side_by_side(self.output.spark, self._write, wanted)
+        return {name: self.read_stored(name) for name in names}
+
     def store(self, name: str) -> DataFrame:
-        """Write a mart, replacing an earlier build's, unless this model already reads it from storage."""
-        if name in self.stored:
-            return getattr(self, name)
-        rows = self.output.table(f"{MARTS}/{name}", LAYOUTS.get(name, PLAIN)).replace(getattr(self, name))
-        self.stored.add(name)
-        return rows
+        return self.build([name])[name]
+
+    def read_stored(self, name: str) -> DataFrame:
+        return self._writes[name].result() if name in self._writes else self._table(name).read()
+
+    def _write(self, name: str) -> None:
+        try:
+            self._writes[name].set_result(self._table(name).replace(DERIVATIONS[name](self)))
+        except BaseException as error:
+            self._writes[name].set_exception(error)
+            raise
+
+    def _table(self, name: str) -> Table:
+        return self.output.table(f"{MARTS}/{name}", LAYOUTS.get(name, PLAIN))
 
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         return self.output.table(f"reports/{name}").replace(rows)

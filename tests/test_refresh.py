@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from forecourt.cli import main
 from forecourt.commercial.queries import charges_by_code, closing_totals
@@ -12,7 +13,7 @@ from forecourt.exchange.rates import require_one_rate_per_day
 from forecourt.functions.dates import Period
 from forecourt.ingest.load_log import LoadFailed
 from forecourt.plans.build import ALL_MARTS
-from forecourt.plans.model import stored_marts
+from forecourt.plans.model import Model, stored_marts
 from forecourt.plans.refresh import refresh, repair_charges
 from forecourt.selection import Selection
 from forecourt.sources.catalog import RENTAL_CHARGES, RENTALS
@@ -145,6 +146,15 @@ def test_no_mart_is_built_after_a_failed_load(spark, source_dir, warehouse):
     assert [step.status for step in retried] == ["SUCCESS", "SKIPPED", "SKIPPED"]
 
 
+def test_a_mart_whose_input_fails_is_not_written_and_keeps_its_old_rows(spark, source_dir, warehouse):
+    names = ["contract_summary", "charge_detail", "fact_rental_charges", "fact_rentals"]
+    Model(spark, ParquetExtracts(spark, source_dir), warehouse=warehouse).build(names)
+    with pytest.raises(SparkRuntimeException, match="connection lost"):
+        Model(spark, BreaksWhileReading(spark, source_dir, RENTAL_CHARGES), warehouse=warehouse).build(names)
+    assert [warehouse.table(f"marts/{name}").last_batch() for name in names] == [1, 1, 1, 2]
+    assert values(warehouse.table("marts/contract_summary").read(), "gross_usd") == [(80,)]
+
+
 def test_a_repeated_rate_day_is_refused(spark):
     with pytest.raises(ValueError, match="2 rows for 2026-08-03"):
         require_one_rate_per_day(literal_rows(spark, [{"day": date(2026, 8, 3)}] * 2, "day date"))
