@@ -1,6 +1,7 @@
 """Folders on any file system that the session can reach, and the shared scratch space."""
 
 import tempfile
+from functools import cache
 from typing import Self
 from uuid import uuid4
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
-    """Lists a folder and keeps small text files in it through Hadoop's file system API."""
+    """Lists a folder and keeps small files in it through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -47,11 +48,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Write a new file under a hidden name and rename it, so that nobody reads half of it."""
         file_system, draft = (self / f".{uuid4().hex}")._resolve()
         stream = file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         _, target = (self / name)._resolve()
@@ -74,13 +78,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return Folder(spark, shared) / f"{purpose}-{uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="forecourt-")
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space and return them as read from there.
 
