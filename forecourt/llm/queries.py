@@ -3,13 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.byte_bpe import BytePairCodec
+from forecourt.llm.embedding_dedup import near_duplicate_vectors
+from forecourt.llm.jaccard_join import similarity_classes
 from forecourt.llm.language import fit_language_model
+from forecourt.llm.packing import pack
 from forecourt.llm.quality import fit_quality_model
-from forecourt.llm.tables import read_table
+from forecourt.llm.spot_signatures import SpotSignatures
+from forecourt.llm.tables import read_table, tokenizer_file
+from forecourt.llm.tokenization import Vocabulary
 from forecourt.llm.toxicity import fit_toxicity_model
 from forecourt.llm.url_filter import ALLOW, BLOCK, judge_urls
 from forecourt.sources.readers import literal_rows
 
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
+PACKING_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
 URL_RULES = (
     {"host": "net", "path": "/", "verdict": BLOCK},
     {"host": "example.net", "path": "/en/", "verdict": ALLOW},
@@ -26,6 +36,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "language.*")
 
 
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    codec = BytePairCodec.load(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
+    return codec.encode(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected grade and its chance of the best one; ``selected`` if that is even or better.
 
@@ -45,11 +66,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def ngram_jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles, a Jaccard similarity of 0.75 or more."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of texts with matching fingerprints: the same prose, whatever surrounds it."""
+    return SpotSignatures().classes(read_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and class among those with its label, at a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which of `URL_RULES`."""
     rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def mixture_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens that mix the sources as the corpus does."""
+    return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents packed with the standard vocabulary, each piece with its ids and their checksum."""
+    pieces = pack(docs, Vocabulary.load(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)), END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "token_ids"
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

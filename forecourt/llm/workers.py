@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.functions.columns import ColumnOrName
+from forecourt.llm.shuffles import shuffle_width
 from forecourt.sources.folders import scratch_folder
 
 SLICE_BYTES = 1 << 19
@@ -97,7 +98,3 @@ def map_groups(rows: DataFrame, by: list[str], work: Callable[[pa.Table], Column
         return pa.table(work(group), fields)
 
     return rows.repartition(shuffle_width(rows), *by).groupBy(*by).applyInArrow(apply, schema)
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
