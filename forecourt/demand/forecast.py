@@ -2,9 +2,9 @@
 
 forecast = the network's weekly level × the branch's share of it × the weekday's share at that branch
 
-Each factor is measured over a span that suits how fast it moves, and a thin count leans on a broader
-one. The model needs only whole-number sums from one pass over the reservations, so a rerun gives the
-same forecasts.
+Each factor learns from all history, with older weeks weighing less at a rate that suits how fast it
+moves, and a thin count leans on a broader one. The model needs only exact sums from one pass over the
+reservations, so a rerun gives the same forecasts.
 """
 
 from datetime import date, timedelta
@@ -16,17 +16,18 @@ from forecourt.functions.columns import named
 from forecourt.functions.dates import Period
 from forecourt.functions.numbers import mean, or_zero, percent, ratio, total, totals
 
-LEVEL_WEEKS = 4
-BRANCH_WEEKS = 8
-WEEKDAY_WEEKS = 52
+# After how many weeks a week's weight has halved.
+LEVEL_HALF_LIFE = 1.5
+BRANCH_HALF_LIFE = 4
+WEEKDAY_HALF_LIFE = 26
 
 # The number of reservations at which a narrow count is trusted as much as the broad one behind it.
 CREDIBLE_COUNT = 400
 
 
 def daily_demand(reservations: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Reservations per branch and handover ``day``, over the days that are learned from or forecast."""
-    period = Period(cutoff - timedelta(WEEKDAY_WEEKS * 7 - 1), cutoff + timedelta(horizon_days))
+    """Reservations per branch and handover ``day``, from the first on record to the last that is forecast."""
+    period = Period(end=cutoff + timedelta(horizon_days))
     return (
         reservations.where(period.contains("handover_date"))
         .groupBy("branch_id", F.col("handover_date").alias("day"))
@@ -64,22 +65,23 @@ def _weekday_forecasts(history: DataFrame, cutoff: date) -> DataFrame:
     """Seven rows for each branch with history. The windows run over one row per branch."""
     weeks_ago = F.floor(F.datediff(F.lit(cutoff), "day") / 7)
 
-    def demand_if(condition: Column) -> Column:
-        return total(F.when(condition, F.col("demand")))
+    def faded(half_life: float) -> Column:
+        return F.col("demand") * F.pow(0.5, weeks_ago / half_life).cast("decimal(13,12)")
 
     def network(value: Column | str) -> Column:
         return F.sum(value).over(Window.partitionBy())
 
     sums = history.groupBy("branch_id").agg(
         *named(
-            last_week=demand_if(weeks_ago < 1),
-            level_weeks=demand_if(weeks_ago < LEVEL_WEEKS),
-            branch_weeks=demand_if(weeks_ago < BRANCH_WEEKS),
-            all_weeks=total("demand"),
-            by_weekday=F.array(*[demand_if(F.weekday("day") == weekday) for weekday in range(7)]),
+            last_week=total(F.when(weeks_ago < 1, F.col("demand"))),
+            level_weeks=total(faded(LEVEL_HALF_LIFE)),
+            branch_weeks=total(faded(BRANCH_HALF_LIFE)),
+            all_weeks=total(faded(WEEKDAY_HALF_LIFE)),
+            by_weekday=F.array(*[total(F.when(F.weekday("day") == n, faded(WEEKDAY_HALF_LIFE))) for n in range(7)]),
         )
     )
-    level = _blend(network("last_week"), network("level_weeks") / LEVEL_WEEKS, network("last_week"))
+    usual_level = network("level_weeks") * (1 - 0.5 ** (1 / LEVEL_HALF_LIFE))
+    level = _blend(network("last_week"), usual_level, network("last_week"))
     weekly = level * or_zero(ratio("branch_weeks", network("branch_weeks")))
     weekday_shares = [
         _blend(ratio(count, "all_weeks"), ratio(network(count), network("all_weeks")), F.col("all_weeks"))
@@ -90,5 +92,5 @@ def _weekday_forecasts(history: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _blend(narrow: Column, broad: Column, evidence: Column) -> Column:
-    weight = evidence / (evidence + CREDIBLE_COUNT)
+    weight = ratio(evidence, evidence + CREDIBLE_COUNT)
     return weight * narrow + (1 - weight) * broad

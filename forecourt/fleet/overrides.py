@@ -7,7 +7,7 @@ from forecourt.dimensions.lookups import with_vehicle
 from forecourt.functions.columns import is_true, named
 from forecourt.functions.dates import Period
 from forecourt.functions.text import tidy
-from forecourt.operators.intervals import by_day, clip
+from forecourt.operators.intervals import by_day, by_month, clip
 from forecourt.operators.joins import salted_join
 from forecourt.operators.versions import first_per_key
 from forecourt.sources.folders import staged
@@ -66,7 +66,8 @@ def status_changes(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """
     accepted = screened.where(F.col("verdict") == ACCEPTED)
     ranges = accepted.withColumnsRenamed({"from_day": "first_day", "to_day": "last_day"})
-    events = by_day(ranges).withColumn("turn", F.struct("posted_at", "post_id"))
+    # A mistyped year makes a range of millions of days, so its months are spread over tasks first.
+    events = by_day(by_month(ranges).repartition("post_id", "month")).withColumn("turn", F.struct("posted_at", "post_id"))
     is_clear = F.col("form_action") == CLEAR
 
     clears = events.where(is_clear).groupBy(*VEHICLE_DAY).agg(F.max("turn").alias("last_clear"))

@@ -1,6 +1,5 @@
 """Fleet tables and reports, from a folder of extracts or a built warehouse."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +67,7 @@ def availability_matrix(
 def upcoming_fleet_shortfall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Open reservations against free vehicles per branch, class and day, until the end of next month."""
     model = open_model(spark, data_dir, settings)
-    coming = Period(settings.today + timedelta(1), Period.months_around(settings.today, 1).end)
+    coming = _coming_days(settings)
     balance = availability.supply_and_demand(model.availability(coming), model.fact_reservations, coming)
     return balance.where("reserved > 0")
 
@@ -78,17 +77,18 @@ def fleet_rebalancing(
     data_dir: str,
     settings: Settings = DEFAULTS,
     warehouse_dir: str | None = None,
-    horizon_days: int = 7,
+    horizon_days: int | None = None,
 ) -> DataFrame:
     """Store and return the cheapest vehicle transfers that cover the most of the coming days' shortfalls.
 
-    What they leave uncovered is stored as ``shortfall_coverage``.
+    By default they cover the same days as `upcoming_fleet_shortfall`. What they leave uncovered is stored as
+    ``shortfall_coverage``.
     """
     model = open_model(spark, data_dir, settings, warehouse_dir)
-    horizon = Period.following(settings.today, horizon_days)
+    horizon = Period.following(settings.today, horizon_days) if horizon_days else _coming_days(settings)
     grid = model.availability(Period(settings.today, horizon.end))
     lanes = rebalancing.transfer_lanes(model.ops_logs, model.branches)
-    plan = rebalancing.plan_transfers(grid, model.fact_reservations, lanes, horizon)
+    plan = rebalancing.plan_transfers(grid, model.fact_reservations, model.branches, lanes, horizon)
     transfers = model.store_report("recommended_transfers", plan.transfers)
     model.store_report("shortfall_coverage", rebalancing.coverage(plan.needs, transfers))
     return transfers
@@ -130,15 +130,10 @@ def segment_yield(spark: SparkSession, data_dir: str, years: Period = ALL_TIME)
     return segments.segment_yield(model.segment_revenue, dominant, model.vehicles)
 
 
-def segment_heatmaps(
-    spark: SparkSession,
-    data_dir: str,
-    years: Period = ALL_TIME,
-    classes: Sequence[str] = availability.BOARD_CLASS_ORDER,
-) -> DataFrame:
-    """Served and cancelled shares, net per vehicle and occupancy as matrices of branches by class."""
+def segment_heatmaps(spark: SparkSession, data_dir: str, years: Period = ALL_TIME) -> DataFrame:
+    """Served and cancelled shares, net per vehicle and occupancy as the cells of matrices of branches by class."""
     demand = demand_over_years(open_model(spark, data_dir).segment_demand.where(years.touches_year("year")))
-    return segments.class_heatmaps(demand, segment_yield(spark, data_dir, years), classes)
+    return segments.class_heatmaps(demand, segment_yield(spark, data_dir, years))
 
 
 def vehicle_state(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -159,3 +154,7 @@ def approx_occupancy(
     model = open_model(spark, data_dir, settings, warehouse_dir)
     summaries = sketches.occupancy_sketches(model.fact_rentals, model.observed)
     return sketches.occupancy_estimates(model.store_report("occupancy_sketches", summaries))
+
+
+def _coming_days(settings: Settings) -> Period:
+    return Period(settings.today + timedelta(1), Period.months_around(settings.today, 1).end)

@@ -1,8 +1,8 @@
 """Transfers that cover coming reservations with vehicles that other branches can spare.
 
 Spark reduces vehicles and reservations to one position for each branch and class, and the transfer log
-to one price for each lane. Only these counts reach the solver, so a class's group is at most as large
-as the lane table however large the fleet is. Spark then picks the vehicles for the moves it chose.
+to one price for each lane. Only these counts reach the solver, so a class's group has at most one row
+for each pair of branches however large the fleet is. Spark then picks the vehicles for the moves.
 """
 
 from typing import NamedTuple
@@ -29,6 +29,10 @@ cloudpickle.register_pickle_by_value(transport)
 
 POOL = ["branch_id", "vehicle_class"]
 
+# A lane that was never driven is priced at a multiple of the dearest known one, or at so many pesos if none is known.
+UNLOGGED_LANE_FACTOR = 2
+UNLOGGED_LANE_PESOS = 500_000
+
 
 class TransferPlan(NamedTuple):
     """The vehicles to move, and the ``need`` of each branch and class that is short of any."""
@@ -59,12 +63,15 @@ def transfer_lanes(logs: DataFrame, branches: DataFrame) -> DataFrame:
     return lanes
 
 
-def plan_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFrame, horizon: Period) -> TransferPlan:
+def plan_transfers(
+    grid: DataFrame, reservations: DataFrame, branches: DataFrame, lanes: DataFrame, horizon: Period
+) -> TransferPlan:
     """Choose vehicles to move, covering as much of the shortfall as possible at the least cost.
 
     A branch needs as many vehicles of a class as it lacks on its worst day of the horizon. It can spare
     those that are free on every day of the grid, beyond what its own busiest day takes. It thus never
-    gives a vehicle away in the hope that a rented one comes back.
+    gives a vehicle away in the hope that a rented one comes back. Any two listed branches can exchange
+    vehicles; ``lane_logged`` tells whether the cost comes from past transfers or is the fallback price.
     """
     grid = staged(grid.select("vehicle_id", "day", "branch_id", "fleet_class", "status"))
     idle = (
@@ -77,7 +84,8 @@ def plan_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFrame, h
     positions = staged(_positions(balance, idle))
 
     in_turn = Window.partitionBy(*POOL).orderBy("needed_by", "destination_id")
-    moves = _cheapest_moves(positions, lanes).withColumnRenamed("origin_id", "branch_id")
+    listed = with_branch(positions, branches, how="left_semi")
+    moves = _cheapest_moves(listed, staged(lanes)).withColumnRenamed("origin_id", "branch_id")
     moves = moves.withColumn("last_turn", F.sum("units").over(in_turn))
     its_turn = F.col("turn").between(F.col("last_turn") - F.col("units") + 1, F.col("last_turn"))
     transfers = (
@@ -90,6 +98,7 @@ def plan_transfers(grid: DataFrame, reservations: DataFrame, lanes: DataFrame, h
             "destination_id",
             "needed_by",
             *named(destination_need="need", expected_cost_local=pesos("price"), expected_hours="hours"),
+            "lane_logged",
         )
     )
     return TransferPlan(transfers, positions.where("need > 0").drop("spare"))
@@ -121,6 +130,11 @@ def _cheapest_moves(positions: DataFrame, lanes: DataFrame) -> DataFrame:
     takers = positions.where("need > 0").select(
         F.col("branch_id").alias("destination_id"), "vehicle_class", "need", "needed_by"
     )
-    offers = givers.join(lanes, "origin_id").join(takers, ["destination_id", "vehicle_class"])
+    fallback = F.coalesce(lanes.agg(F.max("price")).scalar() * UNLOGGED_LANE_FACTOR, F.lit(UNLOGGED_LANE_PESOS))
+    offers = (
+        givers.join(takers, "vehicle_class")
+        .join(lanes, ["origin_id", "destination_id"], "left")
+        .withColumns({"lane_logged": F.isnotnull("price"), "price": F.coalesce("price", fallback)})
+    )
     schema = StructType(list(offers.schema)).add("units", "long")
     return offers.groupBy("vehicle_class").applyInPandas(transport.load_lanes, schema).where("units > 0")

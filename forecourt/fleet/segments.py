@@ -1,7 +1,5 @@
 """Fleet, revenue and yield per segment. A vehicle belongs to the segment in which it was rented most."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from forecourt.functions.columns import named
 from forecourt.functions.dates import days_spanned, year_end, year_start
 from forecourt.functions.money import cent_totals, cents
 from forecourt.functions.numbers import at_least, or_zero, percent, ratio, rounded_ratio, total, totals
-from forecourt.operators.reshape import matrix, roll_up, union_all
+from forecourt.operators.reshape import roll_up, union_all
 from forecourt.operators.versions import first_per_key
 
 _AMOUNTS = ("base_usd", "extras_usd", "net_usd")
@@ -82,12 +80,14 @@ def segment_yield(revenue: DataFrame, dominant: DataFrame, vehicles: DataFrame)
     )
 
 
-def class_heatmaps(demand: DataFrame, yields: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Demand and yield figures with a row for each ``figure`` and branch, and a column for each class."""
+def class_heatmaps(demand: DataFrame, yields: DataFrame) -> DataFrame:
+    """One cell for each ``figure``, branch and class that has data.
+
+    Classes stay values instead of becoming columns, since they come from the data and may differ only in case.
+    """
     figures = [
         (finest_grain(demand), ["served_pct", "cancel_rate_pct"]),
         (yields, ["net_per_vehicle", "occupancy_pct"]),
     ]
     cells = union_all(rows.unpivot(["branch_id", "vehicle_class"], names, "figure", "value") for rows, names in figures)
-    headers = {code: code.lower() for code in classes}
-    return matrix(cells, ["figure", "branch_id"], "vehicle_class", headers, "value", F.max)
+    return cells.select("figure", "branch_id", "vehicle_class", "value")

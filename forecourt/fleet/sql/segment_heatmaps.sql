@@ -1,14 +1,7 @@
--- Demand and yield figures by branch, with the standard classes as columns.
-WITH cells(figure, branch_id, code, value) AS (
-    SELECT 'net_per_vehicle', branch_id, vehicle_class, net_per_vehicle FROM segment_yield
-    UNION ALL SELECT 'occupancy_pct', branch_id, vehicle_class, occupancy_pct FROM segment_yield
-    UNION ALL
-    SELECT unnest(['served_pct', 'cancel_rate_pct']), branch_id, vehicle_class, unnest([served_pct, cancel_rate_pct])
-    FROM multi_year_demand WHERE grain = 'BRANCH_CLASS')
-SELECT figure, branch_id,
-    max(value) FILTER (code = 'EDMR') AS edmr, max(value) FILTER (code = 'SDMR') AS sdmr,
-    max(value) FILTER (code = 'CDMR') AS cdmr, max(value) FILTER (code = 'IDAH') AS idah,
-    max(value) FILTER (code = 'SDAR') AS sdar, max(value) FILTER (code = 'CFAR') AS cfar,
-    max(value) FILTER (code = 'IFAR') AS ifar, max(value) FILTER (code = 'SFAR') AS sfar,
-    max(value) FILTER (code = 'RFAR') AS rfar
-FROM cells GROUP BY ALL
+-- Demand and yield figures for every branch and class.
+SELECT unnest(['net_per_vehicle', 'occupancy_pct']) AS figure, branch_id, vehicle_class,
+    unnest([net_per_vehicle, occupancy_pct]) AS value
+FROM segment_yield
+UNION ALL
+SELECT unnest(['served_pct', 'cancel_rate_pct']), branch_id, vehicle_class, unnest([served_pct, cancel_rate_pct])
+FROM multi_year_demand WHERE grain = 'BRANCH_CLASS'

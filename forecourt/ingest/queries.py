@@ -59,10 +59,10 @@ def load_health(
     warehouse_dir: str | None = None,
     run_times: Sequence[datetime] = RUN_TIMES[-2:],
 ) -> DataFrame:
-    """Replay incremental loads of all mirrors, and return each table's last run, last status and total rows."""
+    """Replay a full load and then incremental ones, and return each table's last run, status and total rows."""
     loader = MirrorLoader(open_warehouse(spark, warehouse_dir), settings)
-    for run_at in run_times:
-        loader.load(ParquetExtracts(spark, data_dir), UPSTREAM, as_of=run_at)
+    for number, run_at in enumerate(run_times):
+        loader.load(ParquetExtracts(spark, data_dir), UPSTREAM, full=number == 0, as_of=run_at)
     return loader.log.store_health()
 
 

@@ -100,10 +100,11 @@ def test_the_mark_is_the_latest_good_one_and_not_the_greatest(warehouse):
         require_success(results)
 
 
-def test_load_health_sums_the_replayed_runs(spark, extracts):
-    health = queries.load_health(spark, extracts(rentals=[change(1)], vehicles=[{"vehicle_id": 1}]))
+def test_load_health_starts_from_a_full_load_and_sums_the_replayed_runs(spark, extracts):
+    years_old = {"contract_id": 99, "updated_at": "2020-01-01", "landed_at": "2020-01-01"}
+    health = queries.load_health(spark, extracts(rentals=[change(1), years_old], vehicles=[{"vehicle_id": 1}]))
     rows = {name: tuple(rest) for name, *rest in values(health, "table_name", "last_status", "total_rows")}
-    assert (rows["rentals"], rows["vehicles"], rows["parties"]) == (("SUCCESS", 1), ("SUCCESS", 2), ("EMPTY", 0))
+    assert (rows["rentals"], rows["vehicles"], rows["parties"]) == (("SUCCESS", 2), ("SUCCESS", 2), ("EMPTY", 0))
 
 
 def test_rates_fall_back_to_a_full_load_and_quarantine_bad_records(spark, extracts, warehouse):

@@ -53,6 +53,15 @@ def test_the_forecast_learns_a_weekly_pattern_and_never_sees_the_future(spark, e
         assert forecast == approx(3 if (branch, day.weekday()) == (1, 0) else 0)
 
 
+def test_the_forecast_learns_from_weeks_older_than_a_year_but_less(spark, extracts):
+    old_saturdays = [date(2026, 7, 11) - timedelta(weeks=60)] * 10
+    days = [*old_saturdays, *[date(2026, 7, 13)] * 10]
+    bookings = [{"reservation_id": number, "branch_id": 1, "handover_date": day} for number, day in enumerate(days)]
+    folder = extracts(reservations=bookings, branches=[{"branch_id": 1}])
+    by_weekday = {day.weekday(): forecast for day, forecast in values(demand_forecast(spark, folder), "day", "forecast")}
+    assert by_weekday[5] / by_weekday[0] == approx(0.5 ** (61 / 26))
+
+
 def test_loss_risk_beats_lead_time_and_the_base_rate_on_held_out_bookings(spark, sample_dir, warehouse):
     finished = sql_rows(sample_dir, DEFINITIONS["finished_reservations"])
     base_rate = fmean(row["outcome"] != "served" for row in finished if row["handover_date"] < NEW_YEAR)
@@ -130,10 +139,22 @@ def test_transfers_take_the_cheapest_vehicles_that_can_be_spared(spark, extracts
     assert values(coverage, "branch_id", "need", "uncovered", "expected_cost_local") == [(3, 2, 0, 600), (9, 1, 1, 0)]
 
 
+def test_a_shortfall_a_month_ahead_is_covered_over_a_lane_that_was_never_driven(spark, extracts):
+    stay = {"status": "Open", "vehicle_class": "EDMR", "handover_date": "2026-09-14", "return_date": "2026-09-14"}
+    folder = extracts(
+        branches=[{"branch_id": branch} for branch in (1, 2, 3)],
+        vehicles=[{"vehicle_id": 7, "branch_id": 1, "fleet_class": "EDMR"}],
+        reservations=[stay | {"reservation_id": 1, "branch_id": 3}],
+        ops_logs=[{"entry_id": 1, "log_kind": "transfer", "branch_id": 1, "to_branch_id": 2, "cost_local": "100"}],
+    )
+    plan = values(fleet_rebalancing(spark, folder), "vehicle_id", "needed_by", "expected_cost_local", "lane_logged")
+    assert plan == [(7, date(2026, 9, 14), 200, False)]
+
+
 def test_transfers_only_move_free_vehicles_and_cause_no_new_shortfall(spark, data_dir):
-    week = "day BETWEEN DATE '2026-08-16' AND DATE '2026-08-22'"
-    grid = sql_rows(data_dir, f"SELECT * FROM ({DEFINITIONS['availability_grid']}) WHERE {week}")
-    days = sql_rows(data_dir, f"SELECT * FROM ({DEFINITIONS['upcoming_fleet_shortfall']}) WHERE {week}")
+    coming = "day BETWEEN DATE '2026-08-16' AND DATE '2026-09-30'"
+    grid = sql_rows(data_dir, f"SELECT * FROM ({DEFINITIONS['availability_grid']}) WHERE {coming}")
+    days = sql_rows(data_dir, f"SELECT * FROM ({DEFINITIONS['upcoming_fleet_shortfall']}) WHERE {coming}")
     plan = fleet_rebalancing(spark, data_dir).collect()
     moved = {row.vehicle_id for row in plan}
     leaving = Counter((row.origin_id, row.vehicle_class) for row in plan)
