@@ -16,7 +16,7 @@ from forecourt.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-FULL, INCREMENTAL, STREAM = "FULL", "INCREMENTAL", "STREAM"
+FULL, INCREMENTAL, ARRIVAL, STREAM = "FULL", "INCREMENTAL", "ARRIVAL", "STREAM"
 SUCCESS, EMPTY, FAILED = "SUCCESS", "EMPTY", "FAILED"
 
 LOG_SCHEMA = """run_no int, run_at timestamp_ntz, table_name string, load_mode string, status string,
@@ -75,12 +75,12 @@ class LoadLog:
         clean_run = F.bool_and(F.col("status") != FAILED).over(Window.partitionBy("run_no"))
         return self.table.read().withColumn("marts_allowed", clean_run)
 
-    def marks(self) -> dict[str, datetime]:
-        """Each table's watermark from its latest good load. That need not be the greatest it ever had.
+    def marks(self, modes: Sequence[str] = (FULL, INCREMENTAL)) -> dict[str, datetime]:
+        """Each table's watermark from its latest good load in these modes, which need not be its greatest.
 
         Streamed batches do not count: they say nothing about what else the source holds up to their mark.
         """
-        pulled = self.table.read().where(F.col("load_mode") != STREAM)
+        pulled = self.table.read().where(F.col("load_mode").isin(*modes))
         good = pulled.where((F.col("status") != FAILED) & F.isnotnull("watermark"))
         return dict(good.groupBy("table_name").agg(F.max_by("watermark", "run_no")).collect())
 

@@ -1,4 +1,4 @@
-"""Mirrors: local copies of the source tables, reloaded in full or kept fresh by a high-water mark."""
+"""Mirrors: local copies of the source tables, reloaded in full or kept fresh by a mark."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -8,17 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import all_of
 from forecourt.functions.dates import clock_time, utc_now
-from forecourt.ingest.load_log import EMPTY, FULL, INCREMENTAL, SUCCESS, LoadLog, LoadResult, attempt
+from forecourt.ingest.load_log import ARRIVAL, EMPTY, FULL, INCREMENTAL, SUCCESS, LoadLog, LoadResult, attempt
 from forecourt.operators.parallel import side_by_side
 from forecourt.operators.versions import newest
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.catalog import LANDED_AT, TENANT, TableSpec
+from forecourt.sources.folders import staged
+from forecourt.sources.id_ranges import ID_RANGE, ranged, ranges_of, with_id_range
 from forecourt.sources.readers import Source
 from forecourt.sources.warehouse import Layout, Table, Warehouse
 
 LOADED_AT = "_loaded_at"
 SOURCE_TABLE = "_source_table"
+MIRROR_COLUMNS = (LOADED_AT, SOURCE_TABLE, ID_RANGE)
 
 
 def with_lineage(rows: DataFrame, source_table: str, loaded_at: datetime) -> DataFrame:
@@ -30,9 +34,15 @@ def of_tenant(rows: DataFrame, tenant_code: int | None) -> DataFrame:
     return rows.where(F.col(TENANT) == tenant_code) if tenant_code is not None and TENANT in rows.columns else rows
 
 
-def mirror_of(warehouse: Warehouse, spec: TableSpec, block_on: str | None = None) -> Table:
+def mirror_of(warehouse: Warehouse, spec: TableSpec) -> Table:
     """A row with a null in its key matches no stored row, so it is appended."""
-    return warehouse.table(f"mirrors/{spec.name}", Layout(key=spec.key, nulls_match=False, block_on=block_on))
+    layout = ranged if _grows(spec) else Layout
+    return warehouse.table(f"mirrors/{spec.name}", layout(spec.key, nulls_match=False))
+
+
+def as_mirrored(rows: DataFrame, spec: TableSpec, loaded_at: datetime) -> DataFrame:
+    stamped = with_lineage(rows, spec.name, loaded_at)
+    return with_id_range(stamped, spec.key[0]) if _grows(spec) else stamped
 
 
 class MirrorLoader:
@@ -42,12 +52,22 @@ class MirrorLoader:
         warehouse: Where the mirrors and the load log are kept.
         settings: Gives the tenant, and the look-back of a table's first incremental load.
         count_mirrors: Whether to log each mirror's size after an incremental load, which scans its keys.
+        start_in_full: Whether a table that was never loaded is taken whole, and not just for the look-back.
     """
 
-    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS, count_mirrors: bool = False):
+    mode = INCREMENTAL
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        settings: Settings = DEFAULTS,
+        count_mirrors: bool = False,
+        start_in_full: bool = False,
+    ):
         self.warehouse = warehouse
         self.settings = settings
         self.count_mirrors = count_mirrors
+        self.start_in_full = start_in_full
         self.log = LoadLog(warehouse)
 
     def load(
@@ -58,13 +78,13 @@ class MirrorLoader:
         With `as_of`, the run sees only the rows that had landed by then, which replays a past run.
         """
         run_at = as_of or utc_now()
-        marks = {} if full else self.log.marks()
+        marks = {} if full else self._marks()
 
         def load_table(spec: TableSpec) -> LoadResult:
-            rows = partial(_landed, source, spec, as_of)
-            if full or not spec.watermark:
+            rows, mark = partial(_landed, source, spec, as_of), marks.get(spec.name)
+            if full or not spec.watermark or self._starts_in_full(spec, mark):
                 return attempt(spec.name, FULL, lambda: self._reload(rows(), spec, run_at))
-            result = attempt(spec.name, INCREMENTAL, lambda: self._advance(rows(), spec, run_at, marks.get(spec.name)))
+            result = attempt(spec.name, self.mode, lambda: self._advance(rows(), spec, run_at, mark))
             return replace(result, mirror_rows=self._size(spec)) if self.count_mirrors else result
 
         results = side_by_side(self.warehouse.spark, load_table, specs)
@@ -78,6 +98,12 @@ class MirrorLoader:
         self.log.store_health()
         return self.log.read()
 
+    def _marks(self) -> dict[str, datetime]:
+        return self.log.marks()
+
+    def _starts_in_full(self, spec: TableSpec, mark: datetime | None) -> bool:
+        return self.start_in_full and not (mark and mirror_of(self.warehouse, spec).exists())
+
     def _reload(self, rows: DataFrame, spec: TableSpec, run_at: datetime) -> LoadResult:
         stored = mirror_of(self.warehouse, spec).replace(self._batch(rows, spec, run_at))
         count, mark = _count_and_mark(stored, spec)
@@ -105,7 +131,41 @@ class MirrorLoader:
         # The tenant is that of the current version, so it is tested after the versions are resolved.
         if spec.versioned and spec.key:
             rows = newest(rows, spec.key, spec.watermark)
-        return with_lineage(of_tenant(rows, self.settings.tenant_code), spec.name, run_at)
+        return as_mirrored(of_tenant(rows, self.settings.tenant_code), spec, run_at)
+
+
+class ArrivalLoader(MirrorLoader):
+    """Follows the time at which rows landed instead of that at which they changed, and so misses no late row.
+
+    Only news is stored: rows whose key the mirror lacks, or holds in an older version. A table without a
+    mirror, or one that delivers no versions, is loaded in full.
+    """
+
+    mode = ARRIVAL
+
+    def _marks(self) -> dict[str, datetime]:
+        return self.log.marks([ARRIVAL])
+
+    def _starts_in_full(self, spec: TableSpec, mark: datetime | None) -> bool:
+        return not (_grows(spec) and mirror_of(self.warehouse, spec).exists())
+
+    def _advance(self, rows: DataFrame, spec: TableSpec, run_at: datetime, mark: datetime | None) -> LoadResult:
+        mirror, label = mirror_of(self.warehouse, spec), f"landed-since-{mark.isoformat() if mark else 'full-load'}"
+        mark = mark or _last_landing(mirror.read(before=label))
+        arrived = staged(self._batch(rows.where(F.col(LANDED_AT) >= clock_time(mark)) if mark else rows, spec, run_at))
+        stored = mirror.read(label, ranges_of(arrived, spec.key[0]))
+        same_key = all_of(arrived[name].eqNullSafe(stored[name]) for name in spec.key)
+        news = arrived.join(stored, same_key & (stored[spec.watermark] >= arrived[spec.watermark]), "left_anti")
+        count = mirror.upsert(news, label).count()
+        return LoadResult(spec.name, ARRIVAL, SUCCESS, count, _last_landing(arrived) or mark)
+
+
+def _grows(spec: TableSpec) -> bool:
+    return spec.versioned and bool(spec.key)
+
+
+def _last_landing(rows: DataFrame) -> datetime | None:
+    return rows.agg(F.max(LANDED_AT)).first()[0]
 
 
 def _landed(source: Source, spec: TableSpec, as_of: datetime | None) -> DataFrame:

@@ -20,7 +20,7 @@ from forecourt.dimensions.lookups import with_vehicle
 from forecourt.exchange import feed, rates
 from forecourt.fleet import availability, close, overrides, segments, utilization
 from forecourt.functions.dates import Period
-from forecourt.ingest.mirrors import LOADED_AT, SOURCE_TABLE, mirror_of
+from forecourt.ingest.mirrors import MIRROR_COLUMNS, mirror_of
 from forecourt.ingest.rate_feed import RateLoader
 from forecourt.invoicing.book import InvoiceBook
 from forecourt.operations.logbook import Logbook
@@ -358,7 +358,7 @@ class WarehouseSource:
             return InvoiceBook(self.warehouse).table.read()
         if spec is catalog.OPS_LOGS:
             return Logbook(self.warehouse).entries()
-        return mirror_of(self.warehouse, spec).read().drop(LOADED_AT, SOURCE_TABLE)
+        return mirror_of(self.warehouse, spec).read().drop(*MIRROR_COLUMNS)
 
     discover = read
 

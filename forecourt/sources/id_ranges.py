@@ -1,0 +1,30 @@
+"""Partitioning tables by ranges of an id, so that a job on some ids reads only the folders that hold them.
+
+Ids are issued in sequence, so a range holds neighbours in time, and what a batch reads depends on the
+ranges that it touches and not on the size of the table.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.functions.numbers import or_zero
+from forecourt.sources.warehouse import Layout
+
+ID_RANGE = "_id_range"
+ID_RANGE_COLUMN = f"{ID_RANGE} bigint"
+RANGE_BITS = 20
+
+
+def ranged(key: tuple[str, ...], nulls_match: bool = True) -> Layout:
+    """The layout of a table whose rows come `with_id_range` of the first column of their key."""
+    return Layout(key, nulls_match, partition_by=(ID_RANGE,))
+
+
+def with_id_range(rows: DataFrame, identifier: str) -> DataFrame:
+    return rows.withColumn(ID_RANGE, F.shiftright(or_zero(identifier), RANGE_BITS))
+
+
+def ranges_of(rows: DataFrame, identifier: str) -> Column:
+    """A partition filter for the ranges that the rows' ids lie in. Finding them runs a job."""
+    found = with_id_range(rows, identifier).select(ID_RANGE).distinct().collect()
+    return F.col(ID_RANGE).isin([number for (number,) in found])

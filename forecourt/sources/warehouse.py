@@ -10,7 +10,7 @@ import json
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,6 @@ from forecourt.functions.columns import is_true
 from forecourt.operators.conform import align
 from forecourt.operators.versions import apply_upserts
 from forecourt.sources.folders import Folder, scratch_folder
-from forecourt.sources.probe import BLOCK, Probe, block_of
 
 DELETED = "_deleted"
 BATCH = "_batch"
@@ -35,14 +34,12 @@ class Layout:
             key replaces nothing.
         partition_by: Columns with few values that become folders, so that filters skip them.
         sort_by: Columns that files are ordered on, so that filters skip row groups and pages.
-        block_on: An id whose `block_of` becomes a folder, so that a reader of a few ids skips the rest.
     """
 
     key: tuple[str, ...] = ()
     nulls_match: bool = True
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    block_on: str | None = None
 
 
 PLAIN = Layout()
@@ -87,10 +84,13 @@ class Table:
             self._publish(manifest)
         return self
 
-    def read(self, before: str | None = None, near: Probe | None = None) -> DataFrame:
-        """The table's rows: all of them, or at least those that the batch of a probe can match."""
+    def schema(self) -> StructType:
+        return self._require().schema
+
+    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
+        """The table's rows. `where` filters the scans of all batches, so it must follow from the key alone."""
         manifest = self._require()
-        return self._merged(manifest, list(manifest.without(before)), near)
+        return self._merged(manifest, list(manifest.without(before)), where)
 
     def last_batch(self) -> int:
         """A number that grows with every completed write."""
@@ -111,10 +111,10 @@ class Table:
             raise ValueError(f"{self.folder.path} has no key: append to it")
         return self._add(rows, label)
 
-    def compact(self) -> None:
-        """Fold all batches but the last, which may still be repeated, into one, to keep reads cheap."""
+    def compact(self, most_batches: int = 2) -> None:
+        """If there are more batches, fold all but the last, which may still be repeated, into one."""
         manifest = self._require()
-        if len(manifest.batches) < 3:
+        if len(manifest.batches) <= most_batches:
             return
         *settled, last = manifest.batches
         folded = self._write(self._merged(manifest, settled), manifest.layout, even_files=True)
@@ -140,9 +140,6 @@ class Table:
     def _write(self, rows: DataFrame, layout: Layout, even_files: bool = False) -> int:
         number = self.folder.next_number(f"{BATCH}=")
         folders = list(layout.partition_by)
-        if layout.block_on:
-            rows = rows.withColumn(BLOCK, block_of(layout.block_on))
-            folders.append(BLOCK)
         if even_files:
             rows = rows.hint("rebalance", *folders)
         if layout.sort_by:
@@ -150,24 +147,21 @@ class Table:
         rows.write.parquet(self._batch_path(number), partitionBy=folders)
         return number
 
-    def _merged(self, manifest: _Manifest, numbers: list[int], near: Probe | None = None) -> DataFrame:
-        layout = manifest.layout
-        by_key = near is not None and near.identifier in layout.key
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return near.narrow(rows, layout.key if by_key else [near.identifier], layout.block_on) if near else rows
+    def _merged(self, manifest: _Manifest, numbers: list[int], where: Column | None = None) -> DataFrame:
+        def scan(batches: list[int]) -> DataFrame:
+            stored = self._scan(manifest, batches)
+            return stored if where is None else stored.where(where)
 
+        layout = manifest.layout
         if layout.key and len(numbers) > 1:
-            base, later = narrow(self._scan(manifest, numbers[:1])), self._scan(manifest, numbers[1:])
-            # Unless the probed id is part of the key, a row can be replaced by one with another id.
-            rows = apply_upserts(base, narrow(later) if by_key else later, layout.key, BATCH, layout.nulls_match)
+            rows = apply_upserts(scan(numbers[:1]), scan(numbers[1:]), layout.key, BATCH, layout.nulls_match)
         else:
-            rows = narrow(self._scan(manifest, numbers))
+            rows = scan(numbers)
         return rows.where(~is_true(DELETED)).select(*manifest.schema.names)
 
     def _scan(self, manifest: _Manifest, numbers: list[int]) -> DataFrame:
         spark = self.folder.spark
-        schema = StructType(list(manifest.schema)).add(DELETED, "boolean").add(BATCH, "integer").add(BLOCK, "integer")
+        schema = StructType(list(manifest.schema)).add(DELETED, "boolean").add(BATCH, "integer")
         if not numbers:
             return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         reader = spark.read.schema(schema).option("basePath", self.folder.path)

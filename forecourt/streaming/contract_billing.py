@@ -8,27 +8,26 @@ from forecourt.functions.charge_codes import category, if_base, if_extra
 from forecourt.functions.numbers import totals
 from forecourt.operators.versions import newest
 from forecourt.sources.catalog import RENTAL_CHARGES, UPDATED_AT
-from forecourt.sources.probe import Probe
-from forecourt.sources.warehouse import Layout, Warehouse
+from forecourt.sources.id_ranges import ID_RANGE, ID_RANGE_COLUMN, ranged, ranges_of, with_id_range
+from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import absorb, net_change, net_count
 
-TOTALS_SCHEMA = """contract_id bigint, revision int, lines bigint, gross decimal(28,2), base decimal(28,2),
-    extras decimal(28,2), gross_local decimal(30,5)"""
+TOTALS_SCHEMA = f"""contract_id bigint, revision int, lines bigint, gross decimal(28,2), base decimal(28,2),
+    extras decimal(28,2), gross_local decimal(30,5), {ID_RANGE_COLUMN}"""
 
 
 class ContractBillingStream:
     """Adds each batch's net changes to the stored totals.
 
-    A contract is never summed again from its lines, so a batch costs the same whether it touches an
-    ordinary contract or a standing account with a third of all lines.
+    A contract is never summed again from its lines, so a standing account with a third of all lines
+    is never gathered in one place.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.lines = warehouse.table("streams/charge_lines", Layout(RENTAL_CHARGES.key, block_on="contract_id"))
-        self.totals = warehouse.table("streams/contract_totals", Layout(("contract_id",), block_on="contract_id"))
-        self.totals.ensure(TOTALS_SCHEMA)
+        self.lines = warehouse.table("streams/charge_lines", ranged(RENTAL_CHARGES.key))
+        self.totals = warehouse.table("streams/contract_totals", ranged(("contract_id",))).ensure(TOTALS_SCHEMA)
 
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
         landed = file_stream(self.warehouse.spark, landing_dir, RENTAL_CHARGES, pace)
@@ -36,19 +35,20 @@ class ContractBillingStream:
         run_stream(stream, self.warehouse, "contract_billing", self.process, [self.lines, self.totals], pace)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        probe = Probe(batch, "contract_id")
-        changes = _changes_by_revision(absorb(self.lines, probe, label))
-        before = self.totals.read(label, probe).join(changes.select("contract_id"), "contract_id", "left_semi")
+        nearby = ranges_of(batch, "contract_id")
+        changes = _changes_by_revision(absorb(self.lines, batch, nearby, label))
+        before = self.totals.read(label, nearby).join(changes.select("contract_id"), "contract_id", "left_semi")
         # A revision above the stored one has had no lines before, so its changes are its totals.
         revisions = (
-            before.unionByName(changes)
+            before.drop(ID_RANGE)
+            .unionByName(changes)
             .groupBy("contract_id", "revision")
             .agg(*totals("lines", "gross", "base", "extras", "gross_local"))
         )
-        self.totals.upsert(newest(revisions, ["contract_id"], "revision"), label)
+        self.totals.upsert(with_id_range(newest(revisions, ["contract_id"], "revision"), "contract_id"), label)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop(ID_RANGE)
 
 
 def _changes_by_revision(versions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checking invoices against their contracts as both stream in, in either order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.exchange.rates import with_rate
@@ -11,29 +11,31 @@ from forecourt.operators.reshape import union_all
 from forecourt.operators.versions import newest
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.catalog import INVOICES, RENTALS, UPDATED_AT
-from forecourt.sources.probe import Probe
-from forecourt.sources.warehouse import Layout, Warehouse
+from forecourt.sources.id_ranges import ID_RANGE, ID_RANGE_COLUMN, ranged, ranges_of, with_id_range
+from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import newer_than_stored
 
-CONTRACT_SCHEMA = "contract_id bigint, updated_at timestamp_ntz, expected_cop decimal(28,0)"
-VERDICT_SCHEMA = """invoice_id bigint, contract_id bigint, total decimal(18,2), expected_cop decimal(28,0),
-    difference decimal(28,2), verdict string"""
+CONTRACT_SCHEMA = f"contract_id bigint, updated_at timestamp_ntz, expected_cop decimal(28,0), {ID_RANGE_COLUMN}"
+VERDICT_SCHEMA = f"""invoice_id bigint, contract_id bigint, total decimal(18,2), expected_cop decimal(28,0),
+    difference decimal(28,2), verdict string, {ID_RANGE_COLUMN}"""
+VERDICT_KEY = ("contract_id", "invoice_id")
 
 
 class InvoiceMatchingStream:
     """Keeps a verdict for every invoice.
 
     An invoice whose contract has not arrived is held as 'UNKNOWN_CONTRACT'. Whenever a newer version of a
-    contract arrives, its invoices are checked again.
+    contract arrives, its invoices are checked again. An invoice may be delivered again, but always for the same
+    contract, under which it is stored.
     """
 
     def __init__(self, warehouse: Warehouse, daily_rates: DataFrame, settings: Settings = DEFAULTS):
         self.warehouse = warehouse
         self.daily_rates = daily_rates
         self.settings = settings
-        self.contracts = warehouse.table("streams/contract_values", Layout(RENTALS.key, block_on="contract_id"))
-        self.verdicts = warehouse.table("streams/invoice_verdicts", Layout(INVOICES.key, block_on="contract_id"))
+        self.contracts = warehouse.table("streams/contract_values", ranged(RENTALS.key))
+        self.verdicts = warehouse.table("streams/invoice_verdicts", ranged(VERDICT_KEY))
         self.contracts.ensure(CONTRACT_SCHEMA)
         self.verdicts.ensure(VERDICT_SCHEMA)
 
@@ -52,27 +54,27 @@ class InvoiceMatchingStream:
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Take a batch of rentals and invoices. The invoices are the rows with an ``invoice_id``."""
-        probe = Probe(batch, "contract_id")
-        changed = self._update_contracts(batch.where(F.isnull("invoice_id")), label, probe)
+        nearby = ranges_of(batch, "contract_id")
+        changed = self._update_contracts(batch.where(F.isnull("invoice_id")), label, nearby)
         affected = salted_join(
-            self.verdicts.read(label, probe).select("invoice_id", "contract_id", "total"),
+            self.verdicts.read(label, nearby).select("invoice_id", "contract_id", "total"),
             changed.select("contract_id"),
             "contract_id",
             "left_semi",
             spread_by="invoice_id",
         )
         arrived = batch.where(F.isnotnull("invoice_id")).select(*affected.columns, "captured_at")
-        due = newest(union_all([affected, arrived]), INVOICES.key, "captured_at")
-        contracts = self.contracts.read(near=probe)
+        due = newest(union_all([affected, arrived]), VERDICT_KEY, "captured_at")
+        contracts = self.contracts.read(where=nearby)
         matched = salted_join(due, contracts, "contract_id", spread_by="invoice_id")
         checks = checked_against(F.col("expected_cop"), F.isnotnull(UPDATED_AT), self.settings)
-        self.verdicts.upsert(matched.withColumns(checks), label)
+        self.verdicts.upsert(with_id_range(matched.withColumns(checks), "contract_id"), label)
 
     def result(self) -> DataFrame:
-        return self.verdicts.read().drop("total")
+        return self.verdicts.read().drop("total", ID_RANGE)
 
-    def _update_contracts(self, rentals: DataFrame, label: str, probe: Probe) -> DataFrame:
+    def _update_contracts(self, rentals: DataFrame, label: str, nearby: Column) -> DataFrame:
         expected = to_pesos(usd_only(F.col("net") + F.col("vat")))
         values = with_rate(rentals, self.daily_rates).select("contract_id", UPDATED_AT, expected.alias("expected_cop"))
-        newer = newer_than_stored(values, self.contracts.read(label, probe), RENTALS.key)
-        return self.contracts.upsert(newer, label)
+        newer = newer_than_stored(values, self.contracts.read(label, nearby), RENTALS.key)
+        return self.contracts.upsert(with_id_range(newer, "contract_id"), label)

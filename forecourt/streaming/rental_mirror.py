@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_now
 from forecourt.ingest.load_log import EMPTY, FAILED, STREAM, SUCCESS, LoadLog, LoadResult, attempt, require_success
-from forecourt.ingest.mirrors import mirror_of, of_tenant, with_lineage
+from forecourt.ingest.mirrors import as_mirrored, mirror_of, of_tenant
 from forecourt.sources.catalog import RENTALS, UPDATED_AT
-from forecourt.sources.probe import Probe
+from forecourt.sources.id_ranges import ID_RANGE, ranges_of
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import REPLACED, newer_than_stored
@@ -19,7 +19,7 @@ class RentalMirrorStream:
     def __init__(self, warehouse: Warehouse, tenant_code: int | None = None):
         self.warehouse = warehouse
         self.tenant_code = tenant_code
-        self.mirror = mirror_of(warehouse, RENTALS, block_on="contract_id")
+        self.mirror = mirror_of(warehouse, RENTALS)
         self.log = LoadLog(warehouse)
 
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
@@ -29,15 +29,15 @@ class RentalMirrorStream:
     def process(self, batch: DataFrame, label: str) -> None:
         """Upsert a batch and log it. A failure is logged and raised, so the stream does not move past it."""
         run_at = utc_now()
-        result = attempt(RENTALS.name, STREAM, lambda: self._upsert(with_lineage(batch, RENTALS.name, run_at), label))
+        result = attempt(RENTALS.name, STREAM, lambda: self._upsert(as_mirrored(batch, RENTALS, run_at), label))
         self.log.record([result], run_at, None if result.status == FAILED else label)
         require_success([result])
 
     def result(self) -> DataFrame:
-        return self.mirror.read()
+        return self.mirror.read().drop(ID_RANGE)
 
     def _upsert(self, batch: DataFrame, label: str) -> LoadResult:
-        stored = self.mirror.ensure(batch.schema).read(label, Probe(batch, "contract_id"))
+        stored = self.mirror.ensure(batch.schema).read(label, ranges_of(batch, "contract_id"))
         self.mirror.upsert(newer_than_stored(batch, stored, RENTALS.key).drop(REPLACED), label)
         rows, mark = batch.agg(F.count("*"), F.max(UPDATED_AT)).first()
         return LoadResult(RENTALS.name, STREAM, SUCCESS if rows else EMPTY, rows, mark)

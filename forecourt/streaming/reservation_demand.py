@@ -9,7 +9,7 @@ from forecourt.functions.dates import month_label
 from forecourt.functions.numbers import totals
 from forecourt.operators.reshape import union_all
 from forecourt.sources.catalog import RESERVATIONS, UPDATED_AT
-from forecourt.sources.probe import Probe
+from forecourt.sources.id_ranges import ranged, ranges_of
 from forecourt.sources.warehouse import DELETED, Layout, Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import absorb, net_count
@@ -23,7 +23,7 @@ class ReservationDemandStream:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.bookings = warehouse.table("streams/bookings", Layout(RESERVATIONS.key, block_on="reservation_id"))
+        self.bookings = warehouse.table("streams/bookings", ranged(RESERVATIONS.key))
         self.counts = warehouse.table("streams/demand_counts", Layout(GROUP)).ensure(COUNTS_SCHEMA)
 
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
@@ -32,7 +32,7 @@ class ReservationDemandStream:
         run_stream(stream, self.warehouse, "reservation_demand", self.process, [self.bookings, self.counts], pace)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        versions = absorb(self.bookings, Probe(batch, "reservation_id"), label)
+        versions = absorb(self.bookings, batch, ranges_of(batch, "reservation_id"), label)
         outcome = F.col("outcome")
         measures = {
             "reservations": net_count(F.lit(True)),

@@ -6,7 +6,7 @@ import pytest
 from forecourt.definitions import load_definitions
 from forecourt.ingest import queries
 from forecourt.ingest.load_log import LoadFailed, LoadLog, LoadResult, require_success
-from forecourt.ingest.mirrors import MirrorLoader, mirror_of
+from forecourt.ingest.mirrors import MIRROR_COLUMNS, MirrorLoader, mirror_of
 from forecourt.ingest.rate_feed import RateLoader
 from forecourt.sources.catalog import EXTRACTS, FX_FEED, RENTAL_CHARGES, RENTALS, RESERVATIONS
 from forecourt.sources.readers import ParquetExtracts
@@ -32,7 +32,7 @@ def test_full_load_mirrors_one_tenants_current_rows_and_can_be_repeated(spark, a
     for spec in EXTRACTS:
         own_rows = f"({load_definitions()[f'current_{spec.name}']}) WHERE tenant_code = 71"
         mirror = mirror_of(warehouse, spec).read()
-        plain = [name for name in mirror.columns if name not in ("channels", "_loaded_at", "_source_table")]
+        plain = [name for name in mirror.columns if name not in ("channels", *MIRROR_COLUMNS)]
         assert_matches_sql(mirror.select(*plain), awkward_dir, f"SELECT {', '.join(plain)} FROM {own_rows}")
         (expected,) = sql_rows(awkward_dir, f"SELECT count(*), max(updated_at) FROM {own_rows}")
         assert logged[spec.name] == tuple(expected.values())

@@ -14,7 +14,7 @@ from forecourt.operators.ordering import number_rows
 from forecourt.sources.catalog import TableSpec
 from forecourt.sources.csv_export import export_csv, flatten_cells, read_export
 from forecourt.sources.folders import Folder, scratch_folder, staged
-from forecourt.sources.probe import Probe
+from forecourt.sources.id_ranges import ranged, ranges_of, with_id_range
 from forecourt.sources.readers import JdbcSource, literal_rows
 from forecourt.sources.warehouse import DELETED, Layout
 from tests.support.awkward import TEXTS
@@ -76,7 +76,7 @@ def test_tasks_that_die_halfway_and_are_retried_lose_and_double_nothing(spark, w
 
 
 def test_compaction_keeps_the_rows_and_deletes_nothing(warehouse, rows):
-    table = warehouse.table("area/t", Layout(key=("id",), block_on="id"))
+    table = warehouse.table("area/t", KEYED)
     for number in range(4):
         table.upsert(rows((0, str(number)), (number + 1, "x")), f"batch-{number}")
     before, replayable = values(table.read()), values(table.read(before="batch-3"))
@@ -86,24 +86,15 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(warehouse, rows):
     assert warehouse.table_names() == ["area/t"]
 
 
-@pytest.mark.parametrize(("most_keys", "found"), [(1, [5]), (0, [5, 6])], ids=["small batch", "large batch"])
-def test_a_probe_prunes_every_scan(warehouse, rows, monkeypatch, most_keys, found):
-    monkeypatch.setattr("forecourt.sources.probe.MOST_BROADCAST_KEYS", most_keys)
-    table = warehouse.table("area/t", Layout(key=("id",), block_on="id"))
+def test_reading_some_id_ranges_prunes_every_scan(warehouse, rows):
+    table = warehouse.table("area/t", ranged(("id",)))
     for text in "ab":
-        table.upsert(rows((5, text), (6, text), (5_000_000, text)))
-    wanted = table.read(near=Probe(rows((5, "")), "id"))
-    assert values(wanted) == [(number, "b") for number in found]
+        table.upsert(with_id_range(rows((5, text), (6, text), (5 + 2**28, text), (-5, text)), "id"))
+    wanted = table.read(where=ranges_of(rows((5, "")), "id"))
+    assert values(wanted, "id", "v") == [(5, "b"), (6, "b")]
     assert "PartitionFilters: []" not in physical_plan(wanted)
 
 
-def test_a_probe_does_not_bring_back_a_row_that_moved_to_another_id(warehouse, rows):
-    table = warehouse.table("area/t", Layout(key=("v",), block_on="id"))
-    table.upsert(rows((5, "moves"), (5, "stays")))
-    table.upsert(rows((5_000_000, "moves")))
-    assert values(table.read(near=Probe(rows((5, "")), "id")).where("id = 5")) == [(5, "stays")]
-
-
 def test_a_missing_table_is_created_empty_and_gains_new_columns(warehouse, rows):
     table = warehouse.table("area/t", Layout(partition_by=("id",))).ensure("id bigint, v string")
     assert table.read().dtypes == [("id", "bigint"), ("v", "string")] and table.read().isEmpty()

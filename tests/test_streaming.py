@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.functions.charge_codes import CHARGE_CODES
 from forecourt.ingest.mirrors import MirrorLoader
@@ -23,7 +24,7 @@ from tests.support.faults import stopping_at
 from tests.support.plans import physical_plan
 from tests.support.tables import rate_record, write_file
 
-# The ids are stretched so that they fall into many storage blocks.
+# The ids are stretched so that they fall into many id ranges.
 TABLES = {
     name: [row | {key: row[key] * 99_991 for key in ("contract_id", "reservation_id") if row.get(key)} for row in rows]
     for name, rows in awkward_tables(seed=5).items()
@@ -90,6 +91,22 @@ def test_billing_totals_equal_a_recount_of_the_live_lines(warehouse, tmp_path):
     assert_same_rows(values(stream.result()), expected)
 
 
+def test_a_batch_reads_no_id_range_but_its_own(spark, extracts, warehouse):
+    def batch(amount: str, updated: str, *contracts: int):
+        lines = [{"contract_id": contract, "amount": amount, "updated_at": updated} for contract in contracts]
+        return ParquetExtracts(spark, extracts(rental_charges=lines)).read(RENTAL_CHARGES)
+
+    stream = ContractBillingStream(warehouse)
+    for amount, updated in (("1", "2026-08-01"), ("2", "2026-08-02")):
+        stream.process(batch(amount, updated, 5, 5 + 2**28, 5 + 2**40), updated)
+    others = [file for file in Path(warehouse.folder.path).rglob("*.parquet") if file.parent.name != "_id_range=0"]
+    # The other ranges' files are spoiled on purpose, so that opening any of them fails the batch.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    stream.process(batch("3", "2026-08-03", 5), "third")
+    assert len(others) >= 8 and values(stream.totals.read(where=F.col("_id_range") == 0), "gross") == [(3,)]
+
+
 def test_demand_counts_equal_a_recount_of_the_current_reservations(warehouse, tmp_path):
     stream = ReservationDemandStream(warehouse)
     deliver_with_a_stop(stream, tmp_path, [RESERVATIONS], (stream.counts, "upsert"))
