@@ -9,14 +9,17 @@ These are found by counting beforehand, and each is dealt over as many salts as
 """
 
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.charge_codes import category
 from forecourt.functions.columns import all_of, named
 from forecourt.functions.money import usd_only
-from forecourt.operators.salting import MOST_SALTS, SALT, Salting, crowded_keys
+from forecourt.operators.joins import broadcast_if_small
+from forecourt.operators.reuse import computed_unless_empty, shared
+from forecourt.operators.salting import SALT, for_every_salt, hashed_salt
 from forecourt.operators.versions import newest
 from forecourt.settings import DEFAULTS
 from forecourt.sources.catalog import TableSpec
@@ -27,6 +30,8 @@ IS_LIVE = "is_live"
 
 # How many salts a document gets that has just become crowded. Longer ones get more in proportion.
 _FEWEST_SALTS = 8
+_SALTS = "_salts"
+_LAST_REVISION = "_last_revision"
 
 
 def is_placed() -> Column:
@@ -58,6 +63,19 @@ class ChargeDocuments:
         """The newest version of every line in every revision, with ``is_live``."""
         return self.rows if IS_LIVE in self.rows.columns else self._resolved_with_salt.drop(SALT)
 
+    def stored_as(self, resolved: DataFrame) -> Self:
+        """The same documents read back from storage, without looking for the crowded ones again."""
+        documents = type(self)(resolved, self.spec, self.crowded_above)
+        documents._crowded = self._crowded
+        return documents
+
+    def live_once(self, *columns: str) -> Self:
+        """For a query that reads the live lines twice: only those, with the given columns, resolved once."""
+        if IS_LIVE in self.rows.columns:
+            return self
+        live = self.resolved().where(IS_LIVE).select(*self.spec.key, IS_LIVE, "charge_code", "currency", *columns)
+        return self.stored_as(shared(live))
+
     def current_lines(self) -> DataFrame:
         """The resolved lines with their ``category`` and ``amount_usd``."""
         return _decoded(self.resolved())
@@ -68,7 +86,8 @@ class ChargeDocuments:
     def live_lines_of(self, headers: DataFrame, how: str = "inner") -> DataFrame:
         """The live lines with the columns of their header; a left join keeps those that have none."""
         lines = _decoded(self._resolved_with_salt.where(IS_LIVE))
-        headers = self._salting.copies(headers) if self._crowded else headers
+        if self._crowded is not None:
+            headers = for_every_salt(self._with_crowding(headers), _salts()).drop(_SALTS, _LAST_REVISION)
         return lines.join(headers, self._partitioning, how).drop(SALT)
 
     def live_totals(self, *measures: Column) -> DataFrame:
@@ -92,41 +111,44 @@ class ChargeDocuments:
         return self.resolved().groupBy(self.document).agg(*sums)
 
     @cached_property
-    def _crowded(self) -> list[Row]:
-        """The crowded documents with their greatest revision, which no single one of their salts can know."""
-        return crowded_keys(self.rows, self.document, self.crowded_above, F.max("revision").alias("revision"))
-
-    @property
-    def _salting(self) -> Salting:
-        salts = {row[0]: _FEWEST_SALTS * row.rows // self.crowded_above for row in self._crowded}
-        return Salting(self.document, {document: min(count, MOST_SALTS) for document, count in salts.items()})
+    def _crowded(self) -> DataFrame | None:
+        """The crowded documents with their salts and greatest revision, which no single salt can know."""
+        length = F.count("*")
+        salts = F.when(length > self.crowded_above, (_FEWEST_SALTS * length / self.crowded_above).cast("int"))
+        documents = self.rows.groupBy(self.document).agg(salts.alias(_SALTS), F.max("revision").alias(_LAST_REVISION))
+        return computed_unless_empty(documents.dropna(subset=[self.document, _SALTS]))
 
     @property
     def _partitioning(self) -> list[str]:
-        return [self.document, SALT] if self._crowded else [self.document]
+        return [self.document] if self._crowded is None else [self.document, SALT]
 
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SALT, self._salting.salt(*self.spec.key)) if self._crowded else rows
+    def _with_crowding(self, rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(self._crowded), self.document, "left")
 
     @cached_property
     def _resolved_with_salt(self) -> DataFrame:
-        rows, salting = self.rows, self._salting
-        if IS_LIVE in rows.columns:
-            return self._salted(rows)
-        if self._crowded:
+        is_resolved = IS_LIVE in self.rows.columns
+        if self._crowded is None:
+            return self.rows if is_resolved else self._resolve(self.rows, F.lit(None))
+        rows = self._with_crowding(self.rows).withColumn(SALT, hashed_salt(_salts(), *self.spec.key))
+        if not is_resolved:
             # No salt can part the versions and copies of one line, so those are reduced beforehand.
-            reduced = newest(rows.where(salting.is_crowded()), self.spec.key)
-            rows = rows.where(~salting.is_crowded()).unionByName(reduced)
+            reduced = newest(rows.where(F.isnotnull(_SALTS)), self.spec.key)
+            rows = self._resolve(rows.where(F.isnull(_SALTS)).unionByName(reduced), F.col(_LAST_REVISION))
+        return rows.drop(_SALTS, _LAST_REVISION)
 
+    def _resolve(self, rows: DataFrame, known_revision: Column) -> DataFrame:
         line_key = ["revision", *[name for name in self.spec.key if name not in (self.document, "revision")]]
         newest_first = Window.partitionBy(*self._partitioning).orderBy(*map(F.desc, [*line_key, self.spec.watermark]))
         superseded = all_of(F.lag(name).over(newest_first).eqNullSafe(F.col(name)) for name in line_key)
-        last_revision = salting.for_crowded(
-            {row[0]: row.revision for row in self._crowded},
-            F.first("revision").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
+        so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last_revision = F.coalesce(known_revision, F.first("revision").over(so_far))
         flags = {"superseded": superseded, IS_LIVE: (F.col("revision") == last_revision) & is_placed()}
-        return self._salted(rows).withColumns(flags).where(~F.col("superseded")).drop("superseded")
+        return rows.withColumns(flags).where(~F.col("superseded")).drop("superseded")
+
+
+def _salts() -> Column:
+    return F.coalesce(_SALTS, F.lit(1))
 
 
 def _decoded(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from forecourt.functions.numbers import or_zero
 from forecourt.functions.text import distinct_list
 from forecourt.operators.joins import join_aligned, salted_join
 from forecourt.operators.reshape import union_all
+from forecourt.operators.reuse import shared
 
 COUNTER_LINE = "RENTAL_COUNTER"
 RESERVED_LINE = "RESERVA_ONLINE"
@@ -35,6 +36,9 @@ DETAIL_COLUMNS = (
 )
 # Header columns that the stored detail also carries, so that a report reads only the lines of its period.
 FILTER_COLUMNS = ("handover_date", "branch_id")
+# What the detail reads from a header, and what statements and the ledger read from a split rental line.
+HEADER_COLUMNS = ("contract_id", "reservation_id", "agency_type", "vat_pct", *FILTER_COLUMNS)
+SPLIT_COLUMNS = tuple(name for name in DETAIL_COLUMNS if name not in ("line_source", "with_vat_usd", "origin", "payer"))
 
 
 def live_charges(rental_charges: ChargeDocuments, reservation_charges: ChargeDocuments) -> DataFrame:
@@ -102,7 +106,7 @@ def charge_detail(
     rental_charges: ChargeDocuments, reservation_charges: ChargeDocuments, headers: DataFrame, vat_pct: Decimal
 ) -> DataFrame:
     """Every live line of a contract and of its reservation, with its split, origin and payer."""
-    headers = headers.select("contract_id", "reservation_id", "agency_type", "vat_pct", *FILTER_COLUMNS)
+    headers, reservation_charges = shared(headers.select(*HEADER_COLUMNS)), reservation_charges.live_once("amount")
     is_main = F.col("bucket") == MAIN
     matched = match_reservations(rental_charges, reservation_charges, headers, "left")
     at_counter = split_in_dollars(matched).withColumns(

@@ -61,15 +61,13 @@ def rentals_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_statement(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each dollar contract's numbered lines followed by gross, discount, net, VAT and total."""
-    model = open_model(spark, data_dir)
-    chosen = model.dollar_contracts(selection)
-    contracts = staged(chosen.select("contract_id", "reservation_id", *statements.STATEMENT_FIGURES))
-    return statements.contract_statement(contracts, model.split_lines(selection, contracts))
+    contracts, split = open_model(spark, data_dir).contracts_with_lines(selection)
+    stated = staged(contracts.where(summary.in_dollars()).select("contract_id", *statements.STATEMENT_FIGURES))
+    return statements.contract_statement(stated, split)
 
 
 def split_statement(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each billable contract's lines and totals, showing what was prepaid and what the counter collects."""
-    model = open_model(spark, data_dir)
-    chosen = model.billable_contracts(selection)
-    contracts = staged(chosen.select("contract_id", "reservation_id", *statements.PAYMENTS, *statements.SPLIT_FIGURES))
-    return statements.split_statement(contracts, model.split_lines(selection, contracts, *statements.PAYMENTS))
+    contracts, split = open_model(spark, data_dir).contracts_with_lines(selection, *statements.PAYMENTS)
+    billable = contracts.where(summary.in_dollars() & summary.is_billable())
+    return statements.split_statement(staged(billable.select("contract_id", *statements.SPLIT_FIGURES)), split)

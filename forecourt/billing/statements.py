@@ -9,9 +9,10 @@ from forecourt.billing.summary import in_dollars
 from forecourt.functions.columns import named
 from forecourt.functions.money import cents
 from forecourt.functions.numbers import or_zero, totals
+from forecourt.operators.joins import salted_join
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.reshape import stacked, union_all
-from forecourt.sources.folders import staged
+from forecourt.operators.reuse import shared
 
 # What each statement reads from the contract summary.
 STATEMENT_FIGURES = ("gross_usd", "discount_usd", "net_usd", "vat_usd", "total_usd")
@@ -22,7 +23,7 @@ PAYMENTS = ("main_payment", "secondary_payment")
 def contract_statement(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     """Each contract's lines, numbered from 1, then gross, discount, net, VAT and total."""
     origin = F.when(F.col("matches_reservation") == 1, "RESERVA").otherwise("COUNTER")
-    items = lines.where(in_dollars()).select(
+    items = _dollar_lines(lines, contracts).select(
         "contract_id", *LINE_KEY, "charge_code", origin.alias("origin"), "amount_usd"
     )
     body = number_rows(items, LINE_KEY, by=["contract_id"], name="line_no").select(
@@ -53,8 +54,8 @@ def split_statement(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     prepaid, counter = F.col("prepaid_usd") > 0, F.col("counter_usd") > 0
     label = F.when(prepaid & counter, "MIXTO").when(prepaid, "PREPAGO").when(counter, "COUNTER").otherwise("-")
     payment = F.when(F.col("bucket") == MAIN, F.col("main_payment")).otherwise(F.col("secondary_payment"))
-    items = staged(
-        lines.where(in_dollars()).select(
+    items = shared(
+        _dollar_lines(lines, contracts).select(
             "contract_id",
             F.lit("LINE").alias("row_kind"),
             *LINE_KEY,
@@ -86,3 +87,8 @@ def split_statement(contracts: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.isnotnull("amount_usd"))
     )
     return union_all([items.drop("prepaid_usd", "counter_usd"), footer])
+
+
+def _dollar_lines(lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    stated = contracts.select("contract_id")
+    return salted_join(lines.where(in_dollars()), stated, "contract_id", "left_semi", spread_by="serial_no")

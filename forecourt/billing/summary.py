@@ -55,6 +55,21 @@ CARRIED_COLUMNS = (
     "discount_secondary",
     "net_local",
 )
+# All that the summary reads from a header.
+HEADER_COLUMNS = (
+    "contract_id",
+    "branch_id",
+    "advisor_id",
+    "handover_date",
+    "return_date",
+    "rental_days",
+    "vehicle_class",
+    "rental_currency",
+    "discount",
+    "net",
+    "vat",
+    *CARRIED_COLUMNS,
+)
 
 
 def in_dollars() -> Column:
@@ -66,9 +81,20 @@ def is_billable() -> Column:
     return has_text("plate") & (F.col("total_usd") > 0)
 
 
-def contract_totals(rental_charges: ChargeDocuments, headers: DataFrame) -> DataFrame:
+def contract_totals(rental_charges: ChargeDocuments, headers: DataFrame, *more_measures: Column) -> DataFrame:
     """The summary without plate and prepaid split. It joins no line to anything, and most reports need no more."""
-    return _with_header(rental_charges.live_totals(*_line_measures()), headers)
+    return _with_header(rental_charges.live_totals(*_line_measures(), *more_measures), headers)
+
+
+def totals_of_lines(live_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """`contract_totals` from live rental lines that are already at hand."""
+    return _with_header(live_lines.groupBy("contract_id").agg(*_line_measures()), headers)
+
+
+def peso_measures() -> dict[str, Column]:
+    """A contract's base and extras at the source's own rate, every line rounded to whole pesos before it is added."""
+    amount = pesos("amount_local")
+    return {"base_cop": pesos(F.sum(if_base(amount))), "extras_cop": pesos(F.sum(if_extra(amount)))}
 
 
 def contract_summary(split_lines: DataFrame, headers: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -100,8 +126,7 @@ def local_summary(
     amount = pesos("amount_local")
     sums = lines.groupBy("contract_id").agg(
         *named(
-            base_cop=pesos(F.sum(if_base(amount))),
-            extras_cop=pesos(F.sum(if_extra(amount))),
+            **peso_measures(),
             gross_cop=pesos(F.sum(amount)),
             prepaid=total(pesos("reserved")),
             counter=total(pesos(F.col("amount_local") - F.col("reserved"))),

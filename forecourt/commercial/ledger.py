@@ -19,6 +19,18 @@ from forecourt.sources.readers import literal_rows
 ONE_CENT = Decimal("0.01")
 UNMAPPED_ADVISOR = "(sin mapear)"
 
+# What the ledger reads from a contract header, and what commissions read from the ledger.
+HEADER_COLUMNS = ("handover_date", "branch_id", "advisor_id")
+COMMISSION_COLUMNS = (
+    "contract_id",
+    *LINE_KEY,
+    *HEADER_COLUMNS,
+    "charge_code",
+    "counter_usd",
+    "counter_cop",
+    "commissionable",
+)
+
 
 def charge_ledger(lines: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Positive dollar lines, each converted on its own. A line earns commission only if none of it was prepaid."""
@@ -27,9 +39,7 @@ def charge_ledger(lines: DataFrame, daily_rates: DataFrame) -> DataFrame:
     return with_rate(lines.where(F.col("amount_usd") > 0), daily_rates).select(
         "contract_id",
         *LINE_KEY,
-        "handover_date",
-        "branch_id",
-        "advisor_id",
+        *HEADER_COLUMNS,
         "charge_code",
         ledger_group().alias("ledger_group"),
         *[f"{part}_usd" for part in parts],

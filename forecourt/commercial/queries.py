@@ -86,8 +86,10 @@ def charges_by_bucket(
 ) -> DataFrame:
     """Counter, prepaid and total revenue per accounting group, followed by subtotal, discount and net."""
     model = open_model(spark, data_dir, settings)
-    totals = closing.closing_totals(model.billable_contracts(selection), model.daily_fx_rates)
-    return ledger.totals_by_group(_ledger(model, selection), totals)
+    contracts, lines = model.contracts_with_lines(selection, *ledger.HEADER_COLUMNS, "plate")
+    rates = staged(model.daily_fx_rates)
+    totals = closing.closing_totals(contracts.where(in_dollars() & is_billable()), rates)
+    return ledger.totals_by_group(ledger.charge_ledger(lines.where(has_text("plate")), rates), totals)
 
 
 def charges_by_code(
@@ -106,7 +108,7 @@ def advisor_commissions(
 ) -> DataFrame:
     """Each advisor's monthly commission base. The lines behind it are stored as ``commission_lines``."""
     model = open_model(spark, data_dir, settings, warehouse_dir)
-    lines = staged(_ledger(model, selection).drop("ledger_group", "amount_cop", "prepaid_cop"))
+    lines = staged(_ledger(model, selection).select(*ledger.COMMISSION_COLUMNS))
     model.store_report("commission_lines", ledger.commissionable_lines(lines, settings.vat_pct))
     return ledger.advisor_commissions(lines, model.parties, settings.vat_pct)
 
@@ -204,7 +206,7 @@ def top_models(spark: SparkSession, data_dir: str, selection: Selection = EVERYT
 
 def _ledger(model: Model, selection: Selection) -> DataFrame:
     plated = with_vehicle(selection.apply(model.headers), model.vehicles.where(has_text("plate")), how="left_semi")
-    lines = model.split_lines(selection, plated, "handover_date", "branch_id", "advisor_id")
+    lines = model.split_lines(selection, plated, *ledger.HEADER_COLUMNS)
     return ledger.charge_ledger(lines, model.daily_fx_rates)
 
 

@@ -14,6 +14,7 @@ from forecourt.operators.joins import join_aligned
 from forecourt.operators.reshape import stacked, union_all
 
 REVENUE = ("revenue_local", "live_revenue_local")
+RENTAL_COLUMNS = ("contract_id", "vehicle_id", "branch_id", "return_branch_id", "handover_date", "return_date")
 
 
 def daily_close(

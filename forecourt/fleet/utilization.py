@@ -20,6 +20,9 @@ from forecourt.sources.readers import literal_rows
 # What the source system writes where a vehicle has no entry or exit date.
 NO_DATE = date(1899, 12, 31)
 
+# What the annual figures read from a contract header.
+ANNUAL_COLUMNS = ("contract_id", "handover_date", "rental_days", "rental_currency", "discount", "net", "vat")
+
 _AMOUNTS = ("base_usd", "extras_usd", "discount_usd", "net_usd")
 
 

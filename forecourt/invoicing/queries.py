@@ -50,8 +50,8 @@ def reconcile_open_invoices(
 ) -> DataFrame:
     """The queue of open invoices checked against their contracts; its counts are stored as ``open_invoice_counts``."""
     model = open_model(spark, data_dir, settings, warehouse_dir)
-    invoices = selection.by_branch_only(model.invoices)
-    queue = reconciliation.open_invoice_queue(invoices, model.contracts(), model.daily_fx_rates, settings)
+    invoices = selection.by_branch_only(model.invoices).where("NOT finalized")
+    queue = reconciliation.open_invoice_queue(invoices, model.contracts_among(invoices), model.daily_fx_rates, settings)
     model.store_report("open_invoice_counts", reconciliation.verdict_counts(queue))
     return queue
 

@@ -14,9 +14,6 @@ from forecourt.operators.ordering import number_rows
 from forecourt.selection import Selection
 from forecourt.settings import Settings
 
-# How many invoices of one contract have their sibling lists written by the same task.
-_SIBLING_CHUNK = 64
-
 
 def checked_against(expected_cop: Column, contract_found: Column, settings: Settings) -> dict[str, Column]:
     """The columns that compare an invoice's ``total`` with the pesos that its contract leads one to expect."""
@@ -114,34 +111,17 @@ def with_siblings(invoices: DataFrame) -> DataFrame:
     """Each invoice that shares its contract, with the ids of the others.
 
     A row lists its whole group, so a contract's ids have to fit in one row and the result grows with the
-    square of their number. Writing it out is spread over tasks in chunks. Where a contract may have very
-    many invoices, use `repeatedly_invoiced`, which stays linear.
+    square of their number. Where a contract may have very many invoices, use `repeatedly_invoiced`, which
+    stays linear.
     """
-    member = F.struct("invoice_id", F.col("total").cast("decimal(18,2)").alias("total"))
-    groups = (
-        invoices.where(F.isnotnull("contract_id"))
-        .groupBy("contract_id")
-        .agg(*named(members=F.sort_array(F.collect_list(member)), invoice_count=F.count("*")))
-        .where(F.col("invoice_count") > 1)
-    )
-    chunk_start = F.explode(F.sequence(F.lit(1), F.size("members"), F.lit(_SIBLING_CHUNK)))
-    chunks = groups.withColumn("start", chunk_start).select(
-        "contract_id",
-        "invoice_count",
-        "start",
-        *named(ids="members.invoice_id", chunk=F.slice("members", "start", _SIBLING_CHUNK)),
-    )
-    return (
-        chunks.repartition("contract_id", "start")
-        .select("contract_id", "invoice_count", "ids", F.inline("chunk"))
-        .select(
-            "invoice_id",
-            "contract_id",
-            "total",
-            "invoice_count",
-            F.array_remove("ids", F.col("invoice_id")).alias("sibling_ids"),
-        )
+    attached = invoices.dropna(subset="contract_id")
+    members = attached.select("invoice_id", "contract_id", F.col("total").cast("decimal(18,2)"))
+    groups = members.groupBy("contract_id").agg(
+        *named(ids=F.sort_array(F.collect_list("invoice_id")), invoice_count=F.count("*"))
     )
+    paired = salted_join(members, groups.where("invoice_count > 1"), "contract_id", "inner", spread_by="invoice_id")
+    siblings = F.array_remove("ids", F.col("invoice_id"))
+    return paired.select(*members.columns, "invoice_count", siblings.alias("sibling_ids"))
 
 
 def _with_contract(invoices: DataFrame, contracts: DataFrame, daily_rates: DataFrame) -> DataFrame:

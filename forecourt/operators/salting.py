@@ -3,21 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-MOST_SALTS = 65_536
-MOST_CROWDED_KEYS = 1000
-
-
-def crowded_keys(rows: DataFrame, key: str, above: int, *measures: Column) -> list[Row]:
-    """The keys with more than `above` ``rows``, each with its measures. This runs a job on the key column.
-
-    Only the `MOST_CROWDED_KEYS` largest are returned. Any other holds under a thousandth of the rows.
-    """
-    counts = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("rows"), *measures)
-    return counts.where(F.col("rows") > above).orderBy(F.desc("rows"), key).limit(MOST_CROWDED_KEYS).collect()
 
 
 @dataclass(frozen=True)
@@ -27,22 +16,19 @@ class Salting:
     key: str
     salts: Mapping[int, int] = field(default_factory=dict)
 
-    def is_crowded(self) -> Column:
-        return F.col(self.key).isin(*self.salts) if self.salts else F.lit(False)
-
-    def for_crowded(self, values: Mapping[int, int], otherwise: Column | int) -> Column:
-        """A value that is known for each crowded key, and another for the rest."""
-        if not self.salts:
-            return F.lit(otherwise)
-        known = F.map_from_arrays(F.lit(list(values)).cast("array<bigint>"), F.lit(list(values.values())))
-        return F.when(self.is_crowded(), known[F.col(self.key)]).otherwise(otherwise)
-
     def salt(self, *spread_by: str) -> Column:
-        return hashed_salt(self.for_crowded(self.salts, 1), *spread_by)
+        return hashed_salt(self._count(), *spread_by)
 
     def copies(self, table: DataFrame) -> DataFrame:
-        """The other side of a join to salted rows: each of its rows once for every salt of its key."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.for_crowded(self.salts, 1) - 1)))
+        return for_every_salt(table, self._count())
+
+    def _count(self) -> Column:
+        return F.coalesce(*[F.when(F.col(self.key) == key, count) for key, count in self.salts.items()], F.lit(1))
+
+
+def for_every_salt(table: DataFrame, salts: Column) -> DataFrame:
+    """The other side of a join to salted rows: each of its rows once for every salt of its key."""
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def hashed_salt(salts: Column | int, *spread_by: str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.billing import headers, lines, summary
 from forecourt.billing.documents import ChargeDocuments
+from forecourt.billing.subset import ContractSubset
 from forecourt.commercial import performance
 from forecourt.demand import outcomes
 from forecourt.dimensions import calendar, codes
@@ -27,11 +28,13 @@ from forecourt.operations.logbook import Logbook
 from forecourt.operators.intervals import clip
 from forecourt.operators.joins import salted_join
 from forecourt.operators.parallel import side_by_side
+from forecourt.operators.reuse import shared
 from forecourt.operators.versions import newest
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import catalog
 from forecourt.sources.catalog import TableSpec
+from forecourt.sources.folders import staged
 from forecourt.sources.readers import ParquetExtracts, Source
 from forecourt.sources.warehouse import PLAIN, Layout, Table, Warehouse, open_warehouse
 
@@ -85,6 +88,7 @@ class Model:
         self.stored = set(stored)
         self._writes: dict[str, Future[DataFrame]] = {}
         self._charge_extracts: dict[TableSpec, ChargeDocuments] = {}
+        self._charge_facts: dict[TableSpec, ChargeDocuments] = {}
 
     @cached_property
     def output(self) -> Warehouse:
@@ -200,6 +204,11 @@ class Model:
     def headers(self) -> DataFrame:
         return headers.contract_headers(self.fact_rentals)
 
+    def _headers_once(self, *columns: str) -> DataFrame:
+        """Header columns that a mart reads in two places. Stored ones are cheaper to scan again than to share."""
+        chosen = self.headers.select(*columns)
+        return chosen if "fact_rentals" in self.stored else shared(chosen)
+
     @property
     def rental_charges(self) -> ChargeDocuments:
         return self._documents(catalog.RENTAL_CHARGES)
@@ -210,9 +219,16 @@ class Model:
 
     def _documents(self, spec: TableSpec) -> ChargeDocuments:
         fact = f"fact_{spec.name}"
-        if fact in self.stored:
-            return ChargeDocuments(getattr(self, fact), spec, self.settings.crowded_above)
-        return self._delivered(spec)
+        if fact not in self.stored:
+            return self._delivered(spec)
+        if spec not in self._charge_facts:
+            rows = self.read_stored(fact)
+            self._charge_facts[spec] = (
+                self._charge_extracts[spec].stored_as(rows)
+                if spec in self._charge_extracts
+                else ChargeDocuments(rows, spec, self.settings.crowded_above)
+            )
+        return self._charge_facts[spec]
 
     def _delivered(self, spec: TableSpec) -> ChargeDocuments:
         """One instance for each table, so that its crowded documents are looked for only once."""
@@ -256,11 +272,29 @@ class Model:
 
     @mart
     def contract_summary(self) -> DataFrame:
+        contracts = self._headers_once(*summary.HEADER_COLUMNS)
         if "charge_detail" in self.stored:
             split = self._stored_split()
         else:
-            split = self._split(self.headers.select("contract_id", "reservation_id"), "left")
-        return summary.contract_summary(split, self.headers, self.vehicles)
+            split = self._split(contracts.select("contract_id", "reservation_id"), "left")
+        return summary.contract_summary(split, contracts, self.vehicles)
+
+    def contracts_with_lines(self, selection: Selection, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The selected `contracts` with plates, and their `split_lines`, with every extract resolved only once."""
+        if "contract_summary" in self.stored:
+            chosen = selection.apply(self.contract_summary)
+            return chosen, self.split_lines(selection, chosen, *columns)
+        selected = selection.apply(self.headers).select(*summary.HEADER_COLUMNS)
+        chosen = staged(with_vehicle(selected, self.vehicles, "plate"))
+        split = staged(self.split_lines(selection, chosen, *columns).select(*lines.SPLIT_COLUMNS, *columns))
+        return summary.totals_of_lines(split, chosen), split
+
+    def contracts_among(self, rows: DataFrame) -> DataFrame:
+        """At least those `contracts` that the rows' ``contract_id`` names. The others' lines are not resolved."""
+        if "contract_summary" in self.stored:
+            return self.contract_summary
+        ids = rows.select("contract_id").dropna().distinct()
+        return ContractSubset(ids, lambda spec, _: self.source.read(spec), self.settings).totals()
 
     def contracts(self, plates: bool = False) -> DataFrame:
         """The contract summary for reports that do not need its prepaid split, which is costly to derive."""
@@ -297,7 +331,8 @@ class Model:
 
     def _close(self, revenue: DataFrame | None) -> DataFrame:
         today, bounds = self.settings.today, self.settings.calendar
-        return close.daily_close(self.fact_rentals, self.fact_reservations, self.vehicles, today, bounds, revenue)
+        rentals = self._headers_once(*close.RENTAL_COLUMNS)
+        return close.daily_close(rentals, self.fact_reservations, self.vehicles, today, bounds, revenue)
 
     @mart
     def availability_grid(self) -> DataFrame:
@@ -314,7 +349,10 @@ class Model:
 
     @mart
     def annual_kpis(self) -> DataFrame:
-        return utilization.annual_kpis(self.fact_rentals, self.contracts(), self.vehicles)
+        rentals = self._headers_once(*utilization.ANNUAL_COLUMNS)
+        if "contract_summary" in self.stored:
+            return utilization.annual_kpis(rentals, self.contract_summary, self.vehicles)
+        return utilization.annual_kpis(rentals, summary.contract_totals(self.rental_charges, rentals), self.vehicles)
 
     @mart
     def monthly_utilization(self) -> DataFrame:

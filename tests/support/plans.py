@@ -33,6 +33,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_run(frame: DataFrame, table: str) -> int:
+    """Run a query and count the scans of a source table in the plan that it ended with."""
+    with configured(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        frame.collect()
+        return physical_plan(frame).partition("== Initial Plan ==")[0].count(f"/{table}.parquet")
+
+
 def assert_scalable(frame: DataFrame) -> None:
     """No join compares all pairs, and no row goes through Python one at a time."""
     plan = physical_plan(frame)

@@ -2,11 +2,13 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt.billing import queries
 from forecourt.billing.documents import ChargeDocuments
 from forecourt.billing.lines import DETAIL_COLUMNS, FILTER_COLUMNS
 from forecourt.billing.summary import SUMMARY_COLUMNS
+from forecourt.commercial.queries import charges_by_bucket
 from forecourt.definitions import load_definitions
 from forecourt.exchange.queries import fx_variance
 from forecourt.plans.build import ALL_MARTS
@@ -15,7 +17,7 @@ from forecourt.settings import DEFAULTS
 from forecourt.sources.catalog import RENTAL_CHARGES
 from forecourt.sources.readers import ParquetExtracts
 from tests.support.compare import assert_matches_sql, money, only_row, values
-from tests.support.plans import AS_IF_LARGE, assert_scalable, configured, largest_task_share, physical_plan
+from tests.support.plans import AS_IF_LARGE, assert_scalable, configured, largest_task_share, physical_plan, scans_run
 from tests.support.tables import rate_record
 
 
@@ -114,6 +116,36 @@ def test_a_standing_account_is_spread_over_tasks(spark, extracts):
         assert largest_task_share(whole) > 0.33 and largest_task_share(split) < 0.2
 
 
+def test_any_number_of_documents_can_be_crowded(spark, extracts):
+    rows = [{"contract_id": contract, "revision": revision} for contract in range(1500) for revision in range(3)]
+    charges = ChargeDocuments(ParquetExtracts(spark, extracts(rental_charges=rows)).read(RENTAL_CHARGES), RENTAL_CHARGES, 2)
+    assert charges._crowded.count() == 1500
+    assert values(charges.live_lines(), "contract_id", "revision") == [(contract, 2) for contract in range(1500)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("contract_summary", "rentals"),
+        ("charge_detail", "rentals"),
+        ("charge_detail", "reservation_charges"),
+        ("daily_close", "rentals"),
+        ("annual_kpis", "rentals"),
+    ],
+)
+def test_a_mart_scans_an_extract_once_though_it_reads_it_twice(spark, sample_dir, name, table):
+    with configured(spark, AS_IF_LARGE):
+        assert scans_run(getattr(open_model(spark, sample_dir), name), table) == 1
+
+
+@pytest.mark.parametrize("report", [queries.contract_statement, queries.split_statement, charges_by_bucket])
+def test_lines_and_totals_come_from_one_reading_of_the_charges(spark, worked_example, monkeypatch, report):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(writer._df) or write(writer, path))
+    result = report(spark, worked_example)
+    assert sum(any("rental_charges" in file for file in step.inputFiles()) for step in (*written, result)) == 1
+
+
 def test_ordinary_documents_are_shuffled_once_on_the_way_to_their_totals(spark, sample_dir):
     with configured(spark, AS_IF_LARGE):
         plan = physical_plan(open_model(spark, sample_dir).contracts())
