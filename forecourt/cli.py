@@ -14,7 +14,7 @@ from forecourt.ingest.load_log import LoadLog
 from forecourt.operations.reports import LogFilter
 from forecourt.plans.desk import take_in_submissions
 from forecourt.plans.model import warehouse_model
-from forecourt.plans.refresh import refresh, repair_charges
+from forecourt.plans.refresh import refresh, refresh_billing, repair_charges
 from forecourt.plans.registry import all_queries
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.session import start_session
@@ -23,6 +23,7 @@ from forecourt.sources.csv_export import export_csv
 from forecourt.sources.folders import Folder
 from forecourt.sources.readers import ParquetExtracts
 from forecourt.sources.warehouse import Warehouse
+from forecourt.streaming.charge_detail import ChargeDetailStream
 from forecourt.streaming.contract_billing import ContractBillingStream
 from forecourt.streaming.invoice_matching import InvoiceMatchingStream
 from forecourt.streaming.rental_mirror import RentalMirrorStream
@@ -32,6 +33,7 @@ from forecourt.streaming.runner import Pace
 STREAMS = {
     "rental-mirror": lambda model: RentalMirrorStream(model.output, model.settings.tenant_code),
     "contract-billing": lambda model: ContractBillingStream(model.output),
+    "charge-detail": lambda model: ChargeDetailStream(model.output, model.settings),
     "reservation-demand": lambda model: ReservationDemandStream(model.output),
     "invoice-matching": lambda model: InvoiceMatchingStream(model.output, model.daily_fx_rates, model.settings),
 }
@@ -71,11 +73,16 @@ def _run(arguments: Namespace) -> None:
 
 
 def _refresh(arguments: Namespace) -> None:
-    """Load the mirrors and the exchange rates, and rebuild the marts."""
-    switches = {name: getattr(arguments, name) for name in ("full", "skip_rates", "skip_marts")}
+    """Load the source tables and the exchange rates, and bring the marts up to date."""
+    switches = {name: getattr(arguments, name) for name in ("full", "by_arrival", "skip_rates", "skip_marts")}
     refresh(_source(arguments), _warehouse(arguments), _settings(arguments), **switches)
 
 
+def _refresh_billing(arguments: Namespace) -> None:
+    """Take in landed contracts and charges, and recompute the billing of the contracts that they touch."""
+    refresh_billing(_source(arguments), _warehouse(arguments), _settings(arguments))
+
+
 def _desk(arguments: Namespace) -> None:
     """Apply new invoice forms, vehicle status forms and log entries, and count the rejected ones."""
     rejected = take_in_submissions(_source(arguments), _warehouse(arguments), _settings(arguments))
@@ -193,8 +200,10 @@ def _parser() -> ArgumentParser:
 
     scheduled = command("refresh", _refresh, "source", "warehouse")
     scheduled.add_argument("--full", action="store_true", help="reload the mirrors instead of advancing them")
+    scheduled.add_argument("--by-arrival", action="store_true", help="advance by landing time, to miss no late row")
     scheduled.add_argument("--skip-rates", action="store_true")
     scheduled.add_argument("--skip-marts", action="store_true")
+    command("refresh-billing", _refresh_billing, "source", "warehouse")
     command("desk", _desk, "source", "warehouse")
     command("repair-charges", _repair, "source", "warehouse")
     stream = command("stream", _stream, "landing", "warehouse")

@@ -1,4 +1,4 @@
-"""The stored invoice table, and the two jobs that change it."""
+"""The stored invoice table, and the jobs that change it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +11,33 @@ from forecourt.invoicing.forms import (
     changed_invoices,
     screen_changes,
     screen_new_invoices,
+    vat_columns,
 )
 from forecourt.operators.ordering import number_rows
+from forecourt.operators.reshape import union_all
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.folders import staged
 from forecourt.sources.journal import ACCEPTED, Journal
 from forecourt.sources.warehouse import Layout, Warehouse
 
+DELIVERED, CREATED = "DELIVERED", "CREATED"
+
 INVOICE_SCHEMA = """invoice_id bigint, contract_id bigint, branch_id bigint, issue_date date, invoice_no string,
-    total decimal(18,2), prepaid_amount decimal(18,2), counter_amount decimal(18,2), finalized boolean,
-    finalized_at timestamp_ntz, reviewed boolean, note string, captured_by string, captured_at timestamp_ntz"""
+    total decimal(18,2), base decimal(18,2), vat decimal(18,2), prepaid_amount decimal(18,2),
+    counter_amount decimal(18,2), prepaid boolean, finalized boolean, finalized_at timestamp_ntz, reviewed boolean,
+    note string, captured_by string, captured_at timestamp_ntz, origin string, source_id bigint"""
 
 
 class InvoiceBook:
-    """The invoices, with a journal of every form post and its verdict. A post takes effect at most once."""
+    """The invoices, with journals of every delivery and form post. Each takes effect at most once.
+
+    An invoice's ``origin`` is a delivery or a 'create' post, and ``source_id`` its id there. The source numbers
+    its invoices upwards, so the book numbers its own downwards from below zero, and the two never meet.
+    """
 
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
         self.table = warehouse.table("desk/invoices", Layout(key=("invoice_id",)))
+        self.deliveries = Journal(warehouse, "invoice_deliveries", "invoice_id")
         self.intake = Journal(warehouse, "invoice_intake", "post_id")
         self.changes = Journal(warehouse, "invoice_changes", "post_id")
         self.settings = settings
@@ -36,31 +46,36 @@ class InvoiceBook:
         self.table.ensure(INVOICE_SCHEMA)
 
     def take_over(self, invoices: DataFrame) -> None:
-        """Start from existing invoices, unless the book is already in use. Old rows count as not reviewed."""
+        """Add the source's invoices that were never delivered before. Old rows count as not reviewed.
+
+        An invoice that comes again is ignored, so a delivery neither undoes a change nor revives a deleted one.
+        """
         self.create()
-        if not self.table.last_batch():
-            self.table.upsert(invoices.withColumn("reviewed", is_true("reviewed")))
+        unseen = self.deliveries.unseen(invoices).withColumns(
+            {"reviewed": is_true("reviewed"), "origin": F.lit(DELIVERED), "source_id": F.col("invoice_id")}
+        )
+        stored = self._store(unseen, self.deliveries.pending_label())
+        self.deliveries.record(stored.select("invoice_id", F.lit(ACCEPTED).alias("verdict")))
+
+    def apply_posts(self, posts: DataFrame) -> None:
+        """Apply the unseen invoice forms of all kinds in one time order, so that a delete can free a contract."""
+        self.create()
+        label = self.changes.pending_label()
+        invoices = self.table.read(before=label)
+        changes = staged(screen_changes(self.changes.unseen(posts), invoices))
+        drafts = staged(screen_new_invoices(self.intake.unseen(posts, label), invoices, self.settings.vat_pct, changes))
+        self._store(union_all([changed_invoices(changes, invoices), self._issued(drafts, posts, invoices)]), label)
+        self.intake.record(drafts, label)
+        self.changes.record(changes)
 
     def admit(self, posts: DataFrame) -> None:
-        """Turn the unseen 'create' posts that pass the checks into open invoices with new ids."""
+        """Turn the unseen 'create' posts that pass the checks into open invoices, and leave the other forms."""
         self.create()
         label = self.intake.pending_label()
         invoices = self.table.read(before=label)
-        screened = staged(screen_new_invoices(self.intake.unseen(posts), invoices, self.settings.vat_pct))
-        accepted = number_rows(screened.where(F.col("verdict") == ACCEPTED), TIME_ORDER)
-        new_invoices = accepted.withColumns(
-            {
-                "invoice_id": F.col("place") + self._highest_id(invoices),
-                "issue_date": local_day("posted_at", self.settings.utc_offset_hours),
-                "finalized": F.lit(False),
-                "finalized_at": F.lit(None),
-                "reviewed": F.lit(False),
-                "captured_by": F.col("posted_by"),
-                "captured_at": F.col("posted_at"),
-            }
-        )
-        self.table.upsert(new_invoices, label)
-        self.intake.record(screened)
+        drafts = staged(screen_new_invoices(self.intake.unseen(posts), invoices, self.settings.vat_pct))
+        self._store(self._issued(drafts, posts, invoices), label)
+        self.intake.record(drafts)
 
     def apply_changes(self, posts: DataFrame) -> None:
         """Merge the unseen edit, finalize, review, reopen and delete posts. Only touched invoices are written."""
@@ -68,25 +83,37 @@ class InvoiceBook:
         label = self.changes.pending_label()
         invoices = self.table.read(before=label)
         screened = staged(screen_changes(self.changes.unseen(posts), invoices))
-        self.table.upsert(changed_invoices(screened, invoices), label)
+        self._store(changed_invoices(screened, invoices), label)
         self.changes.record(screened)
 
     def with_change_counts(self) -> DataFrame:
         """The invoices with the number of change posts that were ``applied`` to them and ``refused``."""
         accepted = F.col("verdict") == ACCEPTED
         counts = (
-            self._changes_to_known_invoices()
+            self.changes.read()
+            .where(F.col("verdict") != UNKNOWN_INVOICE)
             .groupBy("invoice_id")
             .agg(*named(applied=F.count_if(accepted), refused=F.count_if(~accepted)))
         )
         return self.table.read().join(counts, "invoice_id", "left").fillna(0, ["applied", "refused"])
 
-    def _changes_to_known_invoices(self) -> DataFrame:
-        return self.changes.read().where(F.col("verdict") != UNKNOWN_INVOICE)
+    def _store(self, invoices: DataFrame, label: str) -> DataFrame:
+        return self.table.upsert(invoices.withColumns(vat_columns(self.settings.vat_pct)), label)
 
-    def _highest_id(self, invoices: DataFrame) -> int:
-        """Deleted invoices live on in the journal, so their ids are never given out again."""
-        ids = invoices.select("invoice_id")
-        if self.changes.table.exists():
-            ids = ids.unionByName(self._changes_to_known_invoices().select("invoice_id"))
-        return ids.agg(F.max("invoice_id")).first()[0] or 0
+    def _issued(self, drafts: DataFrame, posts: DataFrame, invoices: DataFrame) -> DataFrame:
+        """The accepted drafts as open invoices, with ids below any that an invoice has had or a post has named."""
+        users = [invoices, posts, *([self.changes.read()] if self.changes.table.exists() else [])]
+        lowest = union_all(rows.select("invoice_id") for rows in users).agg(F.min("invoice_id")).first()[0]
+        return number_rows(drafts.where(F.col("verdict") == ACCEPTED), TIME_ORDER).withColumns(
+            {
+                "invoice_id": min(lowest or 0, 0) - F.col("place"),
+                "issue_date": local_day("posted_at", self.settings.utc_offset_hours),
+                "finalized": F.lit(False),
+                "finalized_at": F.lit(None),
+                "reviewed": F.lit(False),
+                "captured_by": F.col("posted_by"),
+                "captured_at": F.col("posted_at"),
+                "origin": F.lit(CREATED),
+                "source_id": F.col("post_id"),
+            }
+        )

@@ -10,7 +10,8 @@ from forecourt.functions.columns import is_true, named
 from forecourt.functions.numbers import or_zero, rounded_ratio
 from forecourt.functions.text import cast_if_matches, tidy
 from forecourt.operators.joins import salted_join
-from forecourt.operators.ordering import fold_preceding, max_of
+from forecourt.operators.ordering import fold_preceding, max_of, sum_of
+from forecourt.operators.reshape import stacked, union_all
 from forecourt.operators.versions import first_per_key
 from forecourt.sources.journal import ACCEPTED
 from forecourt.sources.warehouse import DELETED
@@ -23,24 +24,29 @@ _AMOUNT = "decimal(18,2)"
 _EDITED = ("contract_id", "prepaid_amount", "counter_amount", "total")
 
 
-def screen_new_invoices(posts: DataFrame, invoices: DataFrame, vat_pct: Decimal) -> DataFrame:
-    """Each 'create' post once, with its VAT taken out of the total and a ``verdict``.
+def vat_columns(vat_pct: Decimal) -> dict[str, Column]:
+    """What follows from an invoice's amounts: the VAT taken out of its total, and whether any of it was prepaid."""
+    base = rounded_ratio("total", F.lit(1 + vat_pct / 100)).cast(_AMOUNT)
+    return {"base": base, "vat": (F.col("total") - base).cast(_AMOUNT), "prepaid": F.col("prepaid_amount") > 0}
+
 
-    A contract gets one invoice: the earliest sound post wins, unless any branch has invoiced it before.
+def screen_new_invoices(
+    posts: DataFrame, invoices: DataFrame, vat_pct: Decimal, changes: DataFrame | None = None
+) -> DataFrame:
+    """Each 'create' post once, with its `vat_columns` and a ``verdict``.
+
+    A contract gets one invoice: the earliest sound post wins that finds no invoice for it in any branch.
+    `changes` are screened posts that alter the invoices meanwhile, and can free a contract or take it.
     """
     drafts = _typed(posts, ["create"]).drop("invoice_id")
     sound = drafts.where(_form_fault().isNull()).select("contract_id", *TIME_ORDER)
-    invoiced = invoices.select("contract_id").distinct()
-    winners = first_per_key(sound, ["contract_id"], *TIME_ORDER).join(invoiced, "contract_id", "left_anti")
-    base = rounded_ratio("total", F.lit(1 + vat_pct / 100)).cast(_AMOUNT)
-    return drafts.join(winners.select("post_id", F.lit(ACCEPTED).alias("verdict")), "post_id", "left").withColumns(
-        {
-            "base": base,
-            "vat": (F.col("total") - base).cast(_AMOUNT),
-            "prepaid": F.col("prepaid_amount") > 0,
-            "verdict": F.coalesce(_form_fault(), "verdict", F.lit("ALREADY_INVOICED")),
-        }
-    )
+    if changes is None:
+        unopposed = sound.join(invoices.select("contract_id").distinct(), "contract_id", "left_anti")
+    else:
+        unopposed = _while_contract_is_free(sound, invoices, changes)
+    winners = first_per_key(unopposed, ["contract_id"], *TIME_ORDER).select("post_id", F.lit(ACCEPTED).alias("verdict"))
+    verdict = F.coalesce(_form_fault(), "verdict", F.lit("ALREADY_INVOICED"))
+    return drafts.join(winners, "post_id", "left").withColumns({**vat_columns(vat_pct), "verdict": verdict})
 
 
 def screen_changes(posts: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -106,6 +112,30 @@ def changed_invoices(screened: DataFrame, invoices: DataFrame) -> DataFrame:
     return updated.select(*invoices.columns, DELETED)
 
 
+def _while_contract_is_free(drafts: DataFrame, invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The drafts posted at a time when no invoice held their contract.
+
+    An accepted edit or delete takes an invoice off the contract that it was on, and an edit puts it on another.
+    The holders of a contract are thus a running sum, which is taken in slices like all running state here.
+    """
+    is_edit = F.col("form_action") == "edit"
+    moves = changes.where((F.col("verdict") == ACCEPTED) & (is_edit | (F.col("form_action") == "delete")))
+    history = fold_preceding(moves, TIME_ORDER, by=["invoice_id"], edit=max_of(_turn_if(is_edit, to="contract_id")))
+    at_first = invoices.select("invoice_id", F.col("contract_id").alias("first_contract"))
+    steps = salted_join(history, at_first, "invoice_id", spread_by="post_id").select(
+        *TIME_ORDER,
+        stacked(
+            {"contract_id": F.coalesce("edit.to", "first_contract"), "step": F.lit(-1)},
+            {"contract_id": F.when(is_edit, F.col("contract_id")), "step": F.lit(1)},
+        ),
+    )
+    wanted = drafts.select("contract_id").distinct()
+    holders = invoices.groupBy("contract_id").agg(F.count("*").alias("step")).join(wanted, "contract_id", "left_semi")
+    events = union_all([holders, steps.dropna(subset="contract_id"), drafts])
+    counted = fold_preceding(events, TIME_ORDER, by=["contract_id"], holders=sum_of("step"))
+    return counted.where(F.isnull("step") & (F.col("holders") == 0)).select(*drafts.columns)
+
+
 def _typed(posts: DataFrame, actions: Sequence[str]) -> DataFrame:
     once = first_per_key(posts.where(F.col("form_action").isin(*actions)), ["post_id"], "posted_at")
     prepaid, counter = or_zero("prepaid_amount"), or_zero("counter_amount")

@@ -1,11 +1,14 @@
 """Invoice jobs and reports, from a folder of extracts or a built warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
-from forecourt.functions.dates import Period
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.functions.dates import Period, clock_time
 from forecourt.invoicing import reconciliation
 from forecourt.invoicing.book import InvoiceBook
-from forecourt.plans.model import Model, open_model
+from forecourt.plans.model import Model, WarehouseSource, open_model
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
 
@@ -41,6 +44,25 @@ def invoice_change_merge(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
 
 
+def invoice_book(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run the invoice desk from start to end, and return every surviving invoice with its base and VAT.
+
+    Past years' invoices are delivered first and then all of them. The forms follow in one time order, and the
+    source's next delivery, which repeats everything, leaves the book as it is.
+    """
+    model = open_model(spark, data_dir, settings, warehouse_dir)
+    book = InvoiceBook(model.output, settings)
+    _deliver(model, book, F.col("captured_at") < clock_time(datetime(settings.today.year, 1, 1)))
+    _deliver(model, book)
+    book.apply_posts(model.form_posts)
+    _deliver(model, book)
+    amounts = ("total", "base", "vat", "prepaid_amount", "counter_amount")
+    flags = ("prepaid", "finalized", "reviewed")
+    return book.table.read().select("origin", "source_id", "invoice_id", "contract_id", *amounts, *flags)
+
+
 def reconcile_open_invoices(
     spark: SparkSession,
     data_dir: str,
@@ -74,17 +96,23 @@ def uninvoiced_contracts(
     return reconciliation.uninvoiced(contracts, model.invoices, model.daily_fx_rates, due)
 
 
-def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_invoices(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each invoice whose contract was invoiced more than once, with the ids of its siblings."""
-    return reconciliation.with_siblings(open_model(spark, data_dir).invoices)
+    return reconciliation.with_siblings(selection.by_branch_only(open_model(spark, data_dir).invoices))
 
 
-def repeatedly_invoiced_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeatedly_invoiced_contracts(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each contract that was invoiced more than once, with what was billed beyond its first invoice."""
-    return reconciliation.repeatedly_invoiced(open_model(spark, data_dir).invoices)
+    return reconciliation.repeatedly_invoiced(selection.by_branch_only(open_model(spark, data_dir).invoices))
 
 
 def _book(model: Model) -> InvoiceBook:
     book = InvoiceBook(model.output, model.settings)
-    book.take_over(model.invoices)
+    _deliver(model, book)
     return book
+
+
+def _deliver(model: Model, book: InvoiceBook, which: Column | str = "true") -> None:
+    """A warehouse's invoices are its book already, so only extracts have anything to deliver."""
+    if not isinstance(model.source, WarehouseSource):
+        book.take_over(model.invoices.where(which))

@@ -1,0 +1,100 @@
+"""Keeping the stored billing marts current by recomputing only the contracts that loads have touched."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.billing import summary
+from forecourt.billing.lines import COUNTER_LINE
+from forecourt.billing.subset import ContractSubset
+from forecourt.dimensions.lookups import with_vehicle
+from forecourt.functions.dates import clock_time
+from forecourt.ingest.load_log import FULL, LoadLog
+from forecourt.ingest.mirrors import LOADED_AT, mirror_of
+from forecourt.operators.joins import salted_join
+from forecourt.operators.reshape import union_all
+from forecourt.plans.model import WarehouseSource, clustered, warehouse_model
+from forecourt.settings import DEFAULTS, Settings
+from forecourt.sources.catalog import RENTAL_CHARGES, RENTALS, RESERVATION_CHARGES, VEHICLES, TableSpec
+from forecourt.sources.folders import staged
+from forecourt.sources.readers import literal_rows
+from forecourt.sources.warehouse import Warehouse, replacing
+
+BILLING_MARTS = frozenset({"charge_detail", "contract_summary"})
+BILLING_EXTRACTS = (RENTALS, RENTAL_CHARGES, RESERVATION_CHARGES)
+BILLING_INPUTS = (*BILLING_EXTRACTS, VEHICLES)
+
+_RUN_SCHEMA = "run_no int, last_load_no int, last_load_at timestamp_ntz"
+
+
+class BillingUpdates:
+    """The runs that brought `BILLING_MARTS` up to date, and the contracts that each of them recomputed.
+
+    A run either calls `patch` or builds the marts in full, and then calls `finish`. Until it has, the next run
+    has the same number, covers the same loads and more, and replaces what this one wrote.
+    """
+
+    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
+        self.warehouse = warehouse
+        self.settings = settings
+        self.log = LoadLog(warehouse)
+        self.runs = warehouse.table("control/billing_runs").ensure(_RUN_SCHEMA)
+        self.contracts = warehouse.table("control/billing_contracts").ensure("contract_id bigint, run_no int")
+
+    def patch(self) -> bool:
+        """Replace the rows of the contracts touched since the last run. False if only a full build will do.
+
+        That is so before the first run, under other settings, and after a reload, which can make rows vanish.
+        """
+        model = warehouse_model(self.warehouse, self.settings)
+        if not self.runs.last_batch() or not BILLING_MARTS <= model.stored:
+            return False
+        last = self.runs.read().orderBy(F.desc("run_no")).first()
+        is_input = F.col("table_name").isin([spec.name for spec in BILLING_EXTRACTS])
+        loads = self.log.table.read().where(is_input & (F.col("run_no") > last.last_load_no)).collect()
+        if any(load.load_mode == FULL for load in loads):
+            return False
+
+        label = f"billing-run-{last.run_no + 1}"
+        details, summaries = model.mart_table("charge_detail"), model.mart_table("contract_summary")
+        changed = self._changed_contracts(last.last_load_at, [load.run_at for load in loads])
+        touched = staged(changed.union(_with_other_plate(summaries.read(before=label), model.vehicles)).distinct())
+        subset = ContractSubset(touched, WarehouseSource(self.warehouse).read_near, self.settings)
+        detail = details.upsert(clustered(replacing(touched, subset.charge_detail()), details.layout), label)
+        at_counter = detail.where(F.col("line_source") == COUNTER_LINE)
+        sums = summary.contract_summary(at_counter, subset.headers, model.vehicles)
+        summaries.upsert(clustered(replacing(touched, sums), summaries.layout), label)
+        self.contracts.append(touched.withColumn("run_no", F.lit(last.run_no + 1)), label)
+        return True
+
+    def finish(self) -> None:
+        """Record that the marts now reflect every load so far."""
+        loads = self.log.table.read().agg(F.max("run_no"), F.max_by("run_at", "run_no")).first()
+        run = dict(zip(("run_no", "last_load_no", "last_load_at"), (self.runs.read().count() + 1, *loads)))
+        self.runs.append(literal_rows(self.warehouse.spark, [run], _RUN_SCHEMA))
+
+    def with_last_run(self, contracts: DataFrame) -> DataFrame:
+        """Add ``last_run``, the latest run that singled a contract out for recomputing, or else the first."""
+        latest = self.contracts.read().groupBy("contract_id").agg(F.max("run_no").alias("last_run"))
+        return contracts.join(latest, "contract_id", "left").fillna(1, ["last_run"])
+
+    def _changed_contracts(self, covered_until: datetime, load_times: list[datetime]) -> DataFrame:
+        """The contracts with a newly loaded header or line, or with one on their current reservation."""
+        # A load that replays a past run stamps its rows with that run's time, so the logged times count too.
+        loaded_at = F.col(LOADED_AT)
+        is_news = (loaded_at > clock_time(covered_until)) | loaded_at.isin(list(map(clock_time, set(load_times))))
+
+        def news(spec: TableSpec) -> DataFrame:
+            return mirror_of(self.warehouse, spec).read().where(is_news).select(spec.key[0]).distinct()
+
+        booked = mirror_of(self.warehouse, RENTALS).read().where(F.col("reservation_id") > 0)
+        recharged = news(RESERVATION_CHARGES)
+        rebooked = salted_join(booked, recharged, "reservation_id", "left_semi", spread_by="contract_id")
+        return union_all([news(RENTALS), news(RENTAL_CHARGES), rebooked.select("contract_id")])
+
+
+def _with_other_plate(summaries: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Vehicles carry no time of change, so their plates are compared with the stored ones."""
+    compared = with_vehicle(summaries, vehicles, F.col("plate").alias("current_plate"))
+    return compared.where(~F.col("plate").eqNullSafe(F.col("current_plate"))).select("contract_id")

@@ -20,7 +20,7 @@ from forecourt.dimensions import calendar, codes
 from forecourt.dimensions.lookups import with_vehicle
 from forecourt.exchange import feed, rates
 from forecourt.fleet import availability, close, overrides, segments, utilization
-from forecourt.functions.dates import Period
+from forecourt.functions.dates import Period, month_of
 from forecourt.ingest.mirrors import MIRROR_COLUMNS, mirror_of
 from forecourt.ingest.rate_feed import RateLoader
 from forecourt.invoicing.book import InvoiceBook
@@ -35,22 +35,36 @@ from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import catalog
 from forecourt.sources.catalog import TableSpec
 from forecourt.sources.folders import staged
+from forecourt.sources.id_ranges import ranges_of
+from forecourt.sources.journal import Journal
 from forecourt.sources.readers import ParquetExtracts, Source
 from forecourt.sources.warehouse import PLAIN, Layout, Table, Warehouse, open_warehouse
 
 MARTS = "marts"
 
-# How the tables that reports filter are laid out. The others are stored as they come.
+# How the tables that reports filter are laid out; a partitioned one is sorted by a date first. The billing marts
+# have a key, by which an update replaces all rows of a contract. The other tables are stored as they come.
 LAYOUTS = {
     "availability_grid": Layout(partition_by=("branch_id",), sort_by=("day",)),
-    "charge_detail": Layout(partition_by=("line_source",), sort_by=("handover_date", "contract_id")),
+    "charge_detail": Layout(("contract_id",), partition_by=("line_source",), sort_by=("handover_date", "contract_id")),
     "contract_360": Layout(sort_by=("branch_id", "handover_date")),
-    "contract_summary": Layout(partition_by=("branch_id",), sort_by=("handover_date",)),
+    "contract_summary": Layout(("contract_id",), partition_by=("branch_id",), sort_by=("handover_date",)),
     "daily_close": Layout(partition_by=("branch_id",), sort_by=("day",)),
     "fact_rentals": Layout(sort_by=("handover_date",)),
     "fact_reservations": Layout(sort_by=("handover_date",)),
 }
 
+# The settings that shape a mart's rows. Their values are kept in the metadata of its first stored column.
+SETTINGS_USED = {
+    "advisor_days": ("today",),
+    "availability_grid": ("today",),
+    "calendar_days": ("calendar",),
+    "charge_detail": ("vat_pct",),
+    "daily_close": ("today", "calendar"),
+    "daily_fx_rates": ("calendar", "rates_from"),
+    "monthly_utilization": ("today", "calendar"),
+}
+
 # How each fact table and mart is derived, by name.
 DERIVATIONS: dict[str, Callable[["Model"], DataFrame]] = {}
 
@@ -62,6 +76,14 @@ def mart(derive: Callable[["Model"], DataFrame]) -> property:
     return property(lambda model: model.read_stored(name) if name in model.stored else derive(model))
 
 
+def clustered(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Deal a partitioned mart's rows out by folder and month, so that files are few and each covers few dates."""
+    if not layout.partition_by:
+        return rows
+    dated = rows.withColumn("_month", month_of(layout.sort_by[0]))
+    return dated.hint("rebalance", *layout.partition_by, "_month").drop("_month")
+
+
 class Model:
     """The analytical model over one set of source tables.
 
@@ -111,18 +133,33 @@ class Model:
         return self.build([name])[name]
 
     def read_stored(self, name: str) -> DataFrame:
-        return self._writes[name].result() if name in self._writes else self._table(name).read()
+        rows = self._writes[name].result() if name in self._writes else self.mart_table(name).read()
+        return rows.withMetadata(rows.columns[0], {}) if name in SETTINGS_USED else rows
+
+    def fits_stored(self, name: str) -> bool:
+        """Whether a stored mart was built under the conditions that this model would build it under."""
+        return name not in SETTINGS_USED or self.mart_table(name).schema()[0].metadata == self._conditions(name)
+
+    def mart_table(self, name: str) -> Table:
+        return self.output.table(f"{MARTS}/{name}", LAYOUTS.get(name, PLAIN))
+
+    def _conditions(self, name: str) -> dict[str, str]:
+        conditions = {setting: str(getattr(self.settings, setting)) for setting in SETTINGS_USED[name]}
+        if name == "availability_grid":
+            entered = overrides.StatusBoard(self.output).table
+            conditions["manual_statuses"] = str(entered.last_batch() if entered.exists() else 0)
+        return conditions
 
     def _write(self, name: str) -> None:
         try:
-            self._writes[name].set_result(self._table(name).replace(DERIVATIONS[name](self)))
+            table, rows = self.mart_table(name), DERIVATIONS[name](self)
+            if name in SETTINGS_USED:
+                rows = rows.withMetadata(rows.columns[0], self._conditions(name))
+            self._writes[name].set_result(table.replace(clustered(rows, table.layout)))
         except BaseException as error:
             self._writes[name].set_exception(error)
             raise
 
-    def _table(self, name: str) -> Table:
-        return self.output.table(f"{MARTS}/{name}", LAYOUTS.get(name, PLAIN))
-
     def store_report(self, name: str, rows: DataFrame) -> DataFrame:
         return self.output.table(f"reports/{name}").replace(rows)
 
@@ -393,22 +430,41 @@ class WarehouseSource:
 
     def read(self, spec: TableSpec) -> DataFrame:
         if spec is catalog.INVOICES:
-            return InvoiceBook(self.warehouse).table.read()
+            book = InvoiceBook(self.warehouse)
+            _require_delivery(book.deliveries, spec)
+            return book.table.read()
         if spec is catalog.OPS_LOGS:
-            return Logbook(self.warehouse).entries()
+            logbook = Logbook(self.warehouse)
+            _require_delivery(logbook.receipts, spec)
+            return logbook.entries()
         return mirror_of(self.warehouse, spec).read().drop(*MIRROR_COLUMNS)
 
     discover = read
 
+    def read_near(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
+        """The id ranges of a mirrored extract in which the given values of its first key column lie."""
+        return mirror_of(self.warehouse, spec).read(where=ranges_of(ids, spec.key[0])).drop(*MIRROR_COLUMNS)
+
+
+def _require_delivery(journal: Journal, spec: TableSpec) -> None:
+    """An empty table would pass for one without rows, and reports would be wrong without saying so."""
+    if not journal.table.exists():
+        raise FileNotFoundError(f"{spec.name} was never taken into this warehouse: run 'refresh' or 'desk'")
+
 
 def stored_marts(warehouse: Warehouse) -> set[str]:
     return {name for name in (warehouse.folder / MARTS).names() if warehouse.table(f"{MARTS}/{name}").exists()}
 
 
 def warehouse_model(warehouse: Warehouse, settings: Settings = DEFAULTS, outdated: Iterable[str] = ()) -> Model:
-    """The model over a warehouse's own tables. Its `outdated` marts are derived again instead of being read."""
-    stored = stored_marts(warehouse) - set(outdated)
-    return Model(warehouse.spark, WarehouseSource(warehouse), settings, warehouse, stored)
+    """The model over a warehouse's own tables.
+
+    Its `outdated` marts are derived again instead of being read, and so are those that were built under other
+    settings or before the last manual status was entered.
+    """
+    model = Model(warehouse.spark, WarehouseSource(warehouse), settings, warehouse)
+    model.stored.update(filter(model.fits_stored, stored_marts(warehouse) - set(outdated)))
+    return model
 
 
 def open_model(

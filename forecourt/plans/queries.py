@@ -1,13 +1,16 @@
 """Whole-warehouse jobs over a folder of extracts."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.ingest.queries import ALL_TENANTS
+from forecourt.plans.billing_updates import BillingUpdates
 from forecourt.plans.build import build_marts, row_counts
 from forecourt.plans.desk import create_desk_tables
-from forecourt.plans.model import open_model
-from forecourt.plans.refresh import MART_INPUTS, control_totals, refresh
+from forecourt.plans.model import open_model, warehouse_model
+from forecourt.plans.refresh import MART_INPUTS, control_totals, refresh, refresh_billing
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.readers import ParquetExtracts
 from forecourt.sources.warehouse import open_warehouse
@@ -37,3 +40,19 @@ def warehouse_refresh(
     refresh(source, warehouse, settings, full=True, specs=MART_INPUTS)
     model = open_model(spark, warehouse.folder.path, settings)
     return control_totals(model.contract_summary, model.daily_fx_rates)
+
+
+def incremental_billing_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = ALL_TENANTS,
+    warehouse_dir: str | None = None,
+    earlier_runs: Sequence[datetime] = (datetime(2026, 7, 1), datetime(2026, 8, 1)),
+) -> DataFrame:
+    """Keep the billing marts current through past runs and one more, and return each summary with its last run."""
+    source, warehouse = ParquetExtracts(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    for as_of in (*earlier_runs, None):
+        refresh_billing(source, warehouse, settings, as_of)
+    contracts = BillingUpdates(warehouse, settings).with_last_run(warehouse_model(warehouse, settings).contract_summary)
+    amounts = (f"{part}_usd" for part in ("base", "extras", "gross", "net", "total", "prepaid", "counter"))
+    return contracts.select("contract_id", "last_run", "currency", "branch_id", "handover_date", "plate", *amounts)

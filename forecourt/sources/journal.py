@@ -10,7 +10,7 @@ ACCEPTED = "ACCEPTED"
 
 
 class Journal:
-    """One row for each form post or log entry ever seen, with the ``verdict`` it was given.
+    """One row for each form post, log entry or delivered invoice ever seen, with the ``verdict`` it was given.
 
     A job takes the `unseen` submissions, writes their effects under `pending_label`, and calls `record`
     last. If it stops before that, the next run finds the same label and replaces those effects, so no
@@ -26,14 +26,15 @@ class Journal:
     def pending_label(self) -> str:
         return f"{self.name}-after-{self.table.last_batch() if self.table.exists() else 0}"
 
-    def unseen(self, submissions: DataFrame) -> DataFrame:
+    def unseen(self, submissions: DataFrame, before: str | None = None) -> DataFrame:
         if not self.table.exists():
             return submissions
-        seen = self.read().select(self.identifier)
+        seen = self.table.read(before).select(self.identifier)
         return salted_join(submissions, seen, self.identifier, "left_anti", spread_by=self.identifier)
 
-    def record(self, verdicts: DataFrame) -> DataFrame:
-        return self.table.append(verdicts)
+    def record(self, verdicts: DataFrame, label: str | None = None) -> DataFrame:
+        """A job that keeps two journals records in the first under the pending label of the second."""
+        return self.table.append(verdicts, label)
 
     def read(self) -> DataFrame:
         return self.table.read()

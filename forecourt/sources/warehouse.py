@@ -193,6 +193,11 @@ class Table:
         self._manifests.publish_text(f"{MANIFEST}{manifest.version + 1}", json.dumps(stored))
 
 
+def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """A batch after which the keys have exactly these rows, also those keys that have none."""
+    return rows.unionByName(keys.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+
+
 class Warehouse:
     """A folder of tables named ``<area>/<table>``, such as ``mirrors/rentals`` or ``marts/daily_close``."""
 

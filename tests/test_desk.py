@@ -1,6 +1,8 @@
 """Hand-entered invoices, vehicle statuses and log entries."""
 
+import random
 from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,12 +62,76 @@ def test_admitted_invoices_get_unused_ids_and_are_never_added_twice(spark, extra
         book.admit(model.form_posts)
 
     stored = values(book.table.read(), "invoice_id", "contract_id", "finalized")
-    assert stored == [(7, 7, False), (9, 42, False), (10, 44, False)]
+    assert stored == [(-2, 44, False), (-1, 42, False), (7, 7, False)]
     assert values(book.intake.read().where("post_id = 1"), "base", "vat") == [money("100", "19")]
     refusals = [(2, "ALREADY_INVOICED"), (3, "ALREADY_INVOICED"), (4, "BAD_TOTAL"), (5, "BAD_CONTRACT")]
     assert values(book.intake.rejected(), "post_id", "verdict") == refusals
 
 
+def test_a_later_delivery_adds_new_invoices_but_undoes_nothing(spark, extracts, warehouse):
+    posts = [
+        {"post_id": 1, "form_action": "delete", "invoice_id": 1},
+        {"post_id": 2, "form_action": "edit", "invoice_id": 2, "contract_text": "2", "counter_amount": "238"},
+        {"post_id": 3, "form_action": "create", "contract_text": "1", "prepaid_amount": "119"},
+        {"post_id": 4, "form_action": "finalize", "invoice_id": -1},
+    ]
+    first = open_model(spark, extracts(invoices=[invoice(1), invoice(2)], form_posts=posts))
+    second = open_model(spark, extracts(invoices=[invoice(number, "1.19") for number in (1, 2, 3)]))
+    book = InvoiceBook(warehouse)
+    book.take_over(first.invoices)
+    book.apply_posts(first.form_posts)
+    with stopping_at(book.deliveries, "record"):
+        book.take_over(second.invoices)
+    book.take_over(second.invoices)
+    assert values(book.table.read(), "invoice_id", "origin", "source_id", "contract_id", "base", "vat", "prepaid") == [
+        (-2, "CREATED", 3, 1, 100, 19, True),
+        (2, "DELIVERED", 2, 2, 200, 38, False),
+        (3, "DELIVERED", 3, 3, *money("1", "0.19"), False),
+    ]
+
+
+def test_the_book_equals_a_step_by_step_replay_of_all_forms(spark, extracts, warehouse):
+    chance, actions = random.Random(3), ["create"] * 3 + ["edit"] * 5 + ["finalize", "reopen", "reopen", "delete"]
+    invoices = [invoice(number, "5", contract_id=chance.randrange(30)) for number in range(70)]
+    posts = [
+        {
+            "post_id": number,
+            "posted_at": datetime(2026, 7, 25) + timedelta(chance.randrange(14)),
+            "form_action": chance.choice(actions),
+            "invoice_id": chance.randrange(75),
+            "contract_text": str(chance.randrange(30)),
+            "counter_amount": str(chance.randrange(9)),
+        }
+        for number in range(400)
+    ]
+    held = {("DELIVERED", row["invoice_id"]): [row["contract_id"], Decimal(5), False] for row in invoices}
+    for post in sorted(posts, key=lambda row: (row["posted_at"], row["post_id"])):
+        action, contract, total = post["form_action"], int(post["contract_text"]), Decimal(post["counter_amount"])
+        state = held.get(("DELIVERED", post["invoice_id"]))
+        if action == "create" and total and all(other[0] != contract for other in held.values()):
+            held["CREATED", post["post_id"]] = [contract, total, False]
+        elif state and action == "edit" and total and not state[2]:
+            state[:2] = contract, total
+        elif state and action in ("finalize", "reopen"):
+            state[2] = action == "finalize"
+        elif state and action == "delete":
+            del held["DELIVERED", post["invoice_id"]]
+
+    folder, book = extracts(invoices=invoices, form_posts=posts + posts[:20]), InvoiceBook(warehouse)
+    model = open_model(spark, folder)
+    book.take_over(model.invoices)
+    book.apply_posts(earlier(model.form_posts))
+    with stopping_at(book.changes, "record"):
+        book.apply_posts(model.form_posts)
+    stored = queries.invoice_book(spark, folder, warehouse_dir=warehouse.folder.path)
+    assert values(stored, "origin", "source_id", "contract_id", "total", "finalized", "base") == sorted(
+        (*key, *state, (state[1] / Decimal("1.19")).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for key, state in held.items()
+    )
+    assert len(set(values(stored, "invoice_id"))) == len(held)
+    assert book.intake.read().count() + book.changes.read().count() == len(posts)
+
+
 def test_reconciliation_limits_are_inclusive_and_counted(spark, extracts, warehouse):
     totals = ["400500", "399499", "405000", "405000.01"]
     stay = {"handover_date": "2026-08-03", "return_date": "2026-08-14"}

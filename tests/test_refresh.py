@@ -1,6 +1,7 @@
 """The scheduled jobs, run through the command line where they have one."""
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,17 +11,22 @@ from pyspark.errors import SparkRuntimeException
 from forecourt.cli import main
 from forecourt.commercial.queries import charges_by_code, closing_totals
 from forecourt.exchange.rates import require_one_rate_per_day
+from forecourt.fleet.overrides import StatusBoard
+from forecourt.fleet.queries import availability_grid
 from forecourt.functions.dates import Period
 from forecourt.ingest.load_log import LoadFailed
+from forecourt.invoicing.queries import uninvoiced_contracts
+from forecourt.plans.billing_updates import BILLING_MARTS, BillingUpdates
 from forecourt.plans.build import ALL_MARTS
-from forecourt.plans.model import Model, stored_marts
-from forecourt.plans.refresh import refresh, repair_charges
+from forecourt.plans.model import Model, open_model, stored_marts
+from forecourt.plans.refresh import MART_INPUTS, refresh, refresh_billing, repair_charges
 from forecourt.selection import Selection
+from forecourt.settings import DEFAULTS
 from forecourt.sources.catalog import RENTAL_CHARGES, RENTALS
 from forecourt.sources.readers import ParquetExtracts, literal_rows
 from forecourt.sources.warehouse import Warehouse
 from tests.support.compare import values
-from tests.support.faults import BreaksWhileReading
+from tests.support.faults import BreaksWhileReading, stopping_at
 from tests.support.plans import configured, physical_plan
 from tests.support.tables import rate_record, write_extracts, write_file
 
@@ -58,9 +64,8 @@ def refreshed(spark, source_dir, tmp_path_factory):
 
 def test_a_refresh_builds_every_mart_and_leaves_hand_entered_rows_alone(refreshed):
     assert stored_marts(refreshed) == set(ALL_MARTS)
-    assert values(refreshed.table("desk/invoices").read(), "invoice_id", "contract_id") == [(1, 1)]
+    assert values(refreshed.table("desk/invoices").read(), "invoice_id", "contract_id") == [(-1, 1)]
     assert values(refreshed.table("desk/incident_log").read(), "entry_id", "status") == [(1, "ABIERTO")]
-    assert refreshed.table("desk/payments").read().isEmpty()
     steps = values(refreshed.table("control/refresh_steps").read(), "name", "status")
     assert steps == [("marts", "SUCCESS"), ("mirrors", "SUCCESS"), ("rates", "SUCCESS")]
 
@@ -96,7 +101,7 @@ def test_a_report_takes_its_own_options(refreshed, capsys):
 
 def test_a_filter_that_a_report_cannot_honour_is_refused(refreshed):
     with pytest.raises(SystemExit, match="does not take"):
-        run("run", "branch_ranking", "--branches", 5, data=refreshed.folder.path)
+        run("run", "calendar_days", "--branches", 5, data=refreshed.folder.path)
     with pytest.raises(ValueError, match="by branch only"):
         run("run", "vehicle_state", "--since", "2026-01-01", data=refreshed.folder.path)
 
@@ -136,6 +141,80 @@ def test_an_incremental_refresh_takes_changes_and_a_repair_takes_late_lines(sour
     assert warehouse.table("marts/contract_360").last_batch() == 1
 
 
+def test_a_first_refresh_takes_all_history_and_later_ones_give_what_the_extracts_give(spark, extracts, warehouse):
+    old = {"contract_id": 2, "updated_at": datetime(2020, 1, 1)}
+    invoices = [{"invoice_id": number, "contract_id": number, "total": "1", "prepaid_amount": "0"} for number in (1, 2)]
+    first = TABLES | {"rentals": [HEADER, HEADER | old], "rental_charges": [BASE, BASE | old], "invoices": invoices[:1]}
+    first["rate_plans"] = [{"rate_plan": "STD", "valid_from": datetime(2019, 1, 1)}]
+    stored = warehouse.folder.path
+    run("refresh", source=extracts(**first), warehouse=stored)
+    assert values(uninvoiced_contracts(spark, stored), "contract_id") == [(2,)]
+    assert open_model(spark, stored).rate_plans.count() == 1
+
+    late = COVERAGE | old | {"landed_at": datetime(2026, 8, 9)}
+    second = extracts(**first | {"invoices": invoices, "rental_charges": [BASE, BASE | old, late]})
+    run("refresh", "--by-arrival", source=second, warehouse=stored)
+    assert uninvoiced_contracts(spark, stored).isEmpty()
+    assert values(closing_totals(spark, stored)) == values(closing_totals(spark, second))
+    assert values(BillingUpdates(warehouse).contracts.read()) == [(2, 2)]
+
+
+def test_reports_refuse_invoices_that_were_never_taken_in(spark, source_dir, warehouse):
+    refresh(ParquetExtracts(spark, source_dir), warehouse, skip_rates=True, skip_marts=True, specs=MART_INPUTS)
+    with pytest.raises(FileNotFoundError, match="invoices was never taken"):
+        uninvoiced_contracts(spark, warehouse.folder.path)
+
+
+def test_a_stored_mart_is_derived_again_for_another_day_or_a_new_status(spark, source_dir, extracts, warehouse):
+    stored, grid = warehouse.folder.path, warehouse.table("marts/availability_grid")
+    refresh(ParquetExtracts(spark, source_dir), warehouse, skip_rates=True, skip_marts=True, specs=MART_INPUTS)
+    november = replace(DEFAULTS, today=date(2026, 11, 15))
+    for settings, first_day, builds in ((DEFAULTS, 7, 1), (DEFAULTS, 7, 1), (november, 10, 2)):
+        days = values(availability_grid(spark, stored, settings=settings), "day")
+        assert (days[0], grid.last_batch()) == ((date(2026, first_day, 1),), builds)
+
+    post = {"post_id": 2, "form_action": "set_status", "vehicle_id": 3, "manual_status": "TALLER"}
+    entered = open_model(spark, extracts(form_posts=[post | {"from_day": "2026-11-02", "to_day": "2026-11-02"}]))
+    StatusBoard(warehouse).merge(entered.form_posts, open_model(spark, stored).vehicles)
+    in_workshop = availability_grid(spark, stored, settings=november).where("status = 'TALLER'")
+    assert values(in_workshop, "day") == [(date(2026, 11, 2),)]
+
+
+def test_a_billing_refresh_rewrites_only_the_touched_contracts_and_equals_a_full_build(spark, extracts, warehouse):
+    later = {"updated_at": datetime(2026, 8, 5), "landed_at": datetime(2026, 8, 5)}
+    contracts = corrected, rebooked, replated, emptied, outdated, untouched = range(1, 7)
+    booked = {"reservation_id": 9, "charge_code": "T", "amount": "30"}
+    before = {
+        "rentals": [HEADER | {"contract_id": n, "vehicle_id": n, "reservation_id": 9 * (n == rebooked)} for n in contracts],
+        "rental_charges": [line | {"contract_id": n} for n in contracts for line in (BASE, COVERAGE)],
+        "reservation_charges": [booked],
+        "vehicles": [{"vehicle_id": n, "plate": "OLD"} for n in contracts],
+    }
+    corrections = [
+        BASE | later | {"contract_id": corrected, "revision": 1, "amount": "70"},
+        BASE | later | {"contract_id": emptied, "revision": 1, "bucket": None},
+        BASE | later | {"contract_id": outdated, "updated_at": datetime(2026, 7, 1), "amount": "1"},
+    ]
+    after = extracts(
+        rentals=before["rentals"],
+        rental_charges=before["rental_charges"] + corrections,
+        reservation_charges=[booked, booked | later | {"amount": "50"}],
+        vehicles=[{"vehicle_id": n, "plate": "NEW" if n == replated else "OLD"} for n in contracts],
+    )
+    run("refresh-billing", source=extracts(**before), warehouse=warehouse.folder.path)
+    with stopping_at(BillingUpdates, "finish"):
+        refresh_billing(ParquetExtracts(spark, after), warehouse)
+    refresh_billing(ParquetExtracts(spark, after), warehouse)
+
+    for name in BILLING_MARTS:
+        table = warehouse.table(f"marts/{name}")
+        assert values(table.read()) == values(getattr(open_model(spark, after), name))
+        written = spark.read.parquet(f"{table.folder.path}/_batch={table.last_batch()}")
+        assert values(written.select("contract_id").distinct()) == [(corrected,), (rebooked,), (replated,), (emptied,)]
+    summaries = values(warehouse.table("marts/contract_summary").read(), "contract_id", "gross_usd", "prepaid_usd")
+    assert summaries == [(corrected, 70, 0), (rebooked, 100, 50), *((n, 100, 0) for n in (replated, outdated, untouched))]
+
+
 def test_no_mart_is_built_after_a_failed_load(spark, source_dir, warehouse):
     with pytest.raises(LoadFailed, match="rentals"):
         refresh(BreaksWhileReading(spark, source_dir, RENTALS), warehouse, full=True)

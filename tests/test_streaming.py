@@ -8,18 +8,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.definitions import load_definitions
 from forecourt.functions.charge_codes import CHARGE_CODES
 from forecourt.ingest.mirrors import MirrorLoader
 from forecourt.plans.model import open_model
 from forecourt.sources.catalog import INVOICES, RENTAL_CHARGES, RENTALS, RESERVATIONS, TableSpec
 from forecourt.sources.readers import ParquetExtracts
+from forecourt.streaming.charge_detail import INPUTS, ChargeDetailStream
 from forecourt.streaming.contract_billing import ContractBillingStream
 from forecourt.streaming.invoice_matching import InvoiceMatchingStream
 from forecourt.streaming.rental_mirror import RentalMirrorStream
 from forecourt.streaming.reservation_demand import ReservationDemandStream
 from forecourt.streaming.runner import Pace, file_stream, run_stream
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_same_rows, values
+from tests.support.compare import assert_matches_sql, assert_same_rows, values
 from tests.support.faults import stopping_at
 from tests.support.plans import physical_plan
 from tests.support.tables import rate_record, write_file
@@ -91,6 +93,13 @@ def test_billing_totals_equal_a_recount_of_the_live_lines(warehouse, tmp_path):
     assert_same_rows(values(stream.result()), expected)
 
 
+def test_the_streamed_detail_is_that_of_the_whole_tables(extracts, warehouse, tmp_path):
+    stream = ChargeDetailStream(warehouse)
+    deliver_with_a_stop(stream, tmp_path, INPUTS, (stream.detail, "upsert"))
+    folder = extracts(**{spec.name: TABLES[spec.name] for spec in INPUTS})
+    assert_matches_sql(stream.result(), folder, load_definitions()["charge_detail"])
+
+
 def test_a_batch_reads_no_id_range_but_its_own(spark, extracts, warehouse):
     def batch(amount: str, updated: str, *contracts: int):
         lines = [{"contract_id": contract, "amount": amount, "updated_at": updated} for contract in contracts]
