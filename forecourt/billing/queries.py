@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.billing import headers, lines, statements, summary
+from forecourt.billing.peso_detail import peso_detail
 from forecourt.plans.model import open_model
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
@@ -21,6 +22,15 @@ def charge_detail(
     return open_model(spark, data_dir, settings, warehouse_dir).store("charge_detail").select(*lines.DETAIL_COLUMNS)
 
 
+def charge_detail_local(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store and return every live line in pesos, with quantity, unit price, split, VAT, payment and third party."""
+    model = open_model(spark, data_dir, settings, warehouse_dir)
+    rows = peso_detail(model.rental_charges, model.reservation_charges, model.headers, model.parties, settings.vat_pct)
+    return model.store_report("charge_detail_local", rows)
+
+
 def contract_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return one row per contract with its dollar totals and its prepaid and counter parts."""
     stored = open_model(spark, data_dir, warehouse_dir=warehouse_dir).store("contract_summary")
@@ -71,3 +81,12 @@ def split_statement(spark: SparkSession, data_dir: str, selection: Selection = E
     contracts, split = open_model(spark, data_dir).contracts_with_lines(selection, *statements.PAYMENTS)
     billable = contracts.where(summary.in_dollars() & summary.is_billable())
     return statements.split_statement(staged(billable.select("contract_id", *statements.SPLIT_FIGURES)), split)
+
+
+def third_party_collection(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The head of each split statement: who collects, and what a third party and the counter take with VAT."""
+    model = open_model(spark, data_dir, settings)
+    billable = selection.apply(model.contract_summary.where(summary.in_dollars() & summary.is_billable()))
+    return statements.statement_heads(billable, model.contract_360, settings.vat_pct)

@@ -1,6 +1,8 @@
 """Statements: a contract's dollar lines followed by its totals, as rows of one table."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.billing.documents import MAIN
@@ -9,7 +11,8 @@ from forecourt.billing.summary import in_dollars
 from forecourt.functions.columns import named
 from forecourt.functions.money import cents
 from forecourt.functions.numbers import or_zero, totals
-from forecourt.operators.joins import salted_join
+from forecourt.functions.text import empty_to_null
+from forecourt.operators.joins import join_aligned, salted_join
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.reshape import stacked, union_all
 from forecourt.operators.reuse import shared
@@ -20,6 +23,37 @@ SPLIT_FIGURES = ("discount_main", "discount_secondary", "net_usd", "vat_usd", "t
 PAYMENTS = ("main_payment", "secondary_payment")
 
 
+def line_payment() -> Column:
+    """How a line is paid: by the contract's main payment in the main bucket, else by its secondary one."""
+    return F.when(F.col("bucket") == MAIN, F.col("main_payment")).otherwise(F.col("secondary_payment"))
+
+
+def statement_heads(billable: DataFrame, descriptions: DataFrame, vat_pct: Decimal) -> DataFrame:
+    """Who collects each contract's money. Unless the counter takes all, also the third party and both shares."""
+
+    def unless_counter(value: Column) -> Column:
+        return F.when(F.col("collection_channel") != "COUNTER", value)
+
+    def with_standard_vat(amount: str) -> Column:
+        return unless_counter((F.col(amount) * (1 + vat_pct / 100)).cast("decimal(30,4)"))
+
+    third_party = F.coalesce(empty_to_null("partner_name"), empty_to_null("agency_name"))
+    parties = descriptions.select("contract_id", "branch_name", "collection_channel", third_party.alias("third_party"))
+    return join_aligned(billable, parties, "contract_id").select(
+        "contract_id",
+        "handover_date",
+        "branch_name",
+        "plate",
+        "collection_channel",
+        *named(
+            third_party=unless_counter(F.col("third_party")),
+            third_party_with_vat_usd=with_standard_vat("prepaid_usd"),
+            counter_with_vat_usd=with_standard_vat("counter_usd"),
+        ),
+        "total_usd",
+    )
+
+
 def contract_statement(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     """Each contract's lines, numbered from 1, then gross, discount, net, VAT and total."""
     origin = F.when(F.col("matches_reservation") == 1, "RESERVA").otherwise("COUNTER")
@@ -53,7 +87,6 @@ def split_statement(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     """Each contract's lines marked by who pays them, then what was prepaid and what the counter collects."""
     prepaid, counter = F.col("prepaid_usd") > 0, F.col("counter_usd") > 0
     label = F.when(prepaid & counter, "MIXTO").when(prepaid, "PREPAGO").when(counter, "COUNTER").otherwise("-")
-    payment = F.when(F.col("bucket") == MAIN, F.col("main_payment")).otherwise(F.col("secondary_payment"))
     items = shared(
         _dollar_lines(lines, contracts).select(
             "contract_id",
@@ -62,7 +95,7 @@ def split_statement(contracts: DataFrame, lines: DataFrame) -> DataFrame:
             "charge_code",
             *named(
                 split_label=label,
-                payment=F.coalesce(payment, F.lit("-")),
+                payment=F.coalesce(line_payment(), F.lit("-")),
                 amount_usd=cents(or_zero("amount_usd")),
             ),
             "prepaid_usd",

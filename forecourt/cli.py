@@ -138,13 +138,17 @@ def _settings(arguments: Namespace) -> Settings:
 def _filter(arguments: Namespace, accepted: Mapping[str, Parameter]) -> dict[str, object]:
     """The filter flags as the argument that the query takes. A flag that it would ignore is an error."""
     period = Period(arguments.since, arguments.until)
-    chosen = Selection(period, tuple(arguments.branches), tuple(arguments.classes), tuple(arguments.channels))
+    lists = map(tuple, (arguments.branches, arguments.classes, arguments.channels))
+    chosen = Selection(period, *lists, arguments.allowed_branches)
     if chosen == EVERYTHING:
         return {}
     if "selection" in accepted:
         return {"selection": chosen}
     if "log_filter" in accepted and not chosen.classes and not chosen.channels:
-        return {"log_filter": LogFilter(period, chosen.branches or None)}
+        if chosen.allowed_branches is None:
+            return {"log_filter": LogFilter(period, chosen.branches or None)}
+        visible = [branch for branch in chosen.allowed_branches if not chosen.branches or branch in chosen.branches]
+        return {"log_filter": LogFilter(period, visible)}
     if "years" in accepted and chosen == Selection(period):
         return {"years": period}
     raise SystemExit(f"{arguments.name} does not take these filters")
@@ -190,6 +194,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--since", type=date.fromisoformat, help="first day covered")
     run.add_argument("--until", type=date.fromisoformat, help="last day covered")
     run.add_argument("--branches", type=int, nargs="+", default=())
+    run.add_argument("--allowed-branches", type=int, nargs="*", help="the reader's rights; without ids, none")
     run.add_argument("--classes", nargs="+", default=())
     run.add_argument("--channels", nargs="+", default=())
     run.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="own options, such as limit=10")

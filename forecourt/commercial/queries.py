@@ -1,14 +1,14 @@
 """Commercial reports, from a folder of extracts or a built warehouse."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.billing.summary import in_dollars, is_billable
+from forecourt.billing.summary import contract_totals, in_dollars, is_billable, peso_measures
 from forecourt.commercial import closing, ledger, performance, revenue, vehicles
 from forecourt.dimensions.lookups import airports, with_vehicle
-from forecourt.functions.dates import ALL_TIME, Period
+from forecourt.functions.columns import named
+from forecourt.functions.dates import Period
 from forecourt.functions.text import has_text
 from forecourt.plans.model import Model, open_model
 from forecourt.selection import EVERYTHING, Selection
@@ -62,9 +62,9 @@ def contract_search(
     return closing.search_contracts(model.billable_contracts(selection), digits, limit)
 
 
-def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_domains(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The branches, classes, channels and years that report filters can offer, with their date bounds."""
-    return closing.filter_domains(open_model(spark, data_dir).contracts())
+    return closing.filter_domains(selection.by_branch_only(open_model(spark, data_dir).contracts()))
 
 
 def charge_ledger(
@@ -135,7 +135,7 @@ def branch_target_attainment(
     The selection's period limits the days that count, whenever their contracts were handed over.
     """
     model = open_model(spark, data_dir, settings)
-    contracts = model.dollar_contracts(replace(selection, period=ALL_TIME), plates=True)
+    contracts = model.dollar_contracts(selection.at_any_time(), plates=True)
     period = Period(selection.period.start, min(selection.period.end or settings.today, settings.today))
     branches = selection.in_branches(model.branches)
     targets = performance.monthly_targets(branches, settings.monthly_target, own_targets or {})
@@ -148,6 +148,15 @@ def revenue_mix_by_branch(spark: SparkSession, data_dir: str, selection: Selecti
     return revenue.mix_by_branch(model.dollar_contracts(selection), model.branches)
 
 
+def peso_revenue_report(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Revenue in pesos overall and by branch, class and advisor, at the official rate beside the source's own."""
+    model = open_model(spark, data_dir, settings)
+    contracts = contract_totals(model.rental_charges, model.headers, *named(**peso_measures()))
+    return revenue.in_pesos(selection.apply(contracts.where(in_dollars())), model.branches, model.daily_fx_rates)
+
+
 def revenue_by_category(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -163,11 +172,11 @@ def top_charge_codes(
     return revenue.top_codes(_selected_lines(open_model(spark, data_dir), selection), limit)
 
 
-def category_share_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_share_by_branch(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each charge category's share of peso revenue, and the share of extras, per branch and overall."""
     model = open_model(spark, data_dir)
     lines = model.rental_charges.live_lines_of(model.headers.select("contract_id", "branch_id"), "left")
-    return revenue.category_shares(lines, model.branches)
+    return revenue.category_shares(selection.by_branch_only(lines), model.branches)
 
 
 def daily_rate_by_category(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -39,6 +39,34 @@ def mix_by_branch(contracts: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
+def in_pesos(contracts: DataFrame, branches: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """Revenue overall and by named branch, class and advisor, at the official rate and at the source's own.
+
+    `contracts` are dollar contracts that carry ``base_cop`` and ``extras_cop`` at the source's rate.
+    """
+    named_branches = branches.where(F.isnotnull("branch_name"))
+    dimensions = {
+        "all": F.lit(None),
+        "branch": F.col("named_branch"),
+        "class": F.col("vehicle_class"),
+        "advisor": F.col("advisor_id"),
+    }
+    groups = stacked(*[{"dimension": F.lit(name), "value": value.cast("string")} for name, value in dimensions.items()])
+    official = {f"{part}_cop": pesos(F.sum(to_pesos(or_zero(f"{part}_usd")))) for part in ("base", "extras", "net")}
+    source = {"source_base_cop": "base_cop", "source_extras_cop": "extras_cop", "source_net_cop": pesos("net_local")}
+    sums = (
+        with_branch(with_rate_or_latest(contracts, daily_rates), named_branches, named_branch="branch_id")
+        .select("*", groups)
+        .where((F.col("dimension") == "all") | F.isnotnull("value"))
+        .groupBy("dimension", "value")
+        .agg(*named(rentals=F.count("*"), **official, **{name: pesos(total(value)) for name, value in source.items()}))
+    )
+    gross = F.col("base_cop") + F.col("extras_cop")
+    extras_pct = F.when(gross.isNotNull(), or_zero(percent("extras_cop", gross)))
+    shares = named(extras_pct=extras_pct, gross_per_rental=ratio(gross, "rentals"))
+    return sums.select("dimension", "value", "rentals", *official, *shares, *source)
+
+
 def by_category(lines: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Dollar lines of known categories, also in pesos at the official rate of their handover day."""
     converted = with_rate_or_latest(_categorised(lines), daily_rates)

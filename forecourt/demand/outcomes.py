@@ -50,7 +50,11 @@ def annual_demand(reservations: DataFrame) -> DataFrame:
 
 def segment_demand(reservations: DataFrame, branches: DataFrame) -> DataFrame:
     """Outcomes per year by branch and reserved class, by either, and by neither."""
-    counts = _count_outcomes(in_segments(reservations, branches), *SEGMENT)
+    return with_roll_ups(_count_outcomes(in_segments(reservations, branches), *SEGMENT))
+
+
+def with_roll_ups(counts: DataFrame) -> DataFrame:
+    """The outcome counts of segments with their sums by branch, by class and by year, and the rates of all."""
     grains = {**SEGMENT_GRAINS, "YEAR": []}
     return _with_rates(roll_up(counts, grains, *totals("reservations", *FINISHED), within=["year"]))
 

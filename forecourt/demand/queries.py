@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.demand import forecast, loss_risk, outcomes
-from forecourt.functions.dates import ALL_TIME, Period
+from forecourt.dimensions.segments import finest_grain
+from forecourt.functions.dates import Period
 from forecourt.plans.model import open_model
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
@@ -23,22 +24,24 @@ def annual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_model(spark, data_dir).annual_demand
 
 
-def segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_demand(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Reservation outcomes per year by branch and reserved class, with their roll-ups."""
-    return open_model(spark, data_dir).segment_demand
+    model = open_model(spark, data_dir)
+    if selection == EVERYTHING:
+        return model.segment_demand
+    return outcomes.with_roll_ups(selection.by_branch_and_year(finest_grain(model.segment_demand)))
 
 
-def multi_year_demand(spark: SparkSession, data_dir: str, years: Period = ALL_TIME) -> DataFrame:
-    """Reservation outcomes over all or the given years: by branch, by class, by both and overall."""
-    return outcomes.demand_over_years(open_model(spark, data_dir).segment_demand.where(years.touches_year("year")))
+def multi_year_demand(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Reservation outcomes over all or the selected years: by branch, by class, by both and overall."""
+    return outcomes.demand_over_years(selection.by_branch_and_year(open_model(spark, data_dir).segment_demand))
 
 
 def worst_served_segments(
-    spark: SparkSession, data_dir: str, years: Period = ALL_TIME, min_reservations: int = 50, limit: int = 15
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, min_reservations: int = 50, limit: int = 15
 ) -> DataFrame:
     """The busy segments in which the smallest share of reservations was served."""
-    segments = open_model(spark, data_dir).segment_demand.where(years.touches_year("year"))
-    return outcomes.worst_served(segments, min_reservations, limit)
+    return outcomes.worst_served(segment_demand(spark, data_dir, selection), min_reservations, limit)
 
 
 def reservation_funnel(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.demand.outcomes import demand_over_years
-from forecourt.fleet import availability, close, rebalancing, segments, sketches, snapshot, utilization
+from forecourt.fleet import (
+    availability,
+    close,
+    lifetime,
+    matrices,
+    rebalancing,
+    segments,
+    sketches,
+    snapshot,
+    utilization,
+)
 from forecourt.fleet.overrides import VEHICLE_DAY, StatusBoard
-from forecourt.functions.dates import ALL_TIME, Period
+from forecourt.functions.dates import Period
 from forecourt.operators.ordering import top_rows
 from forecourt.plans.model import open_model
 from forecourt.selection import EVERYTHING, Selection
@@ -16,16 +26,21 @@ from forecourt.settings import DEFAULTS, Settings
 
 
 def daily_close(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store and return each branch's daily handovers, returns, revenue, and rented and free vehicles."""
-    return open_model(spark, data_dir, settings, warehouse_dir).store("daily_close")
+    """Store each branch's daily handovers, returns, revenue, and rented and free vehicles; return those selected."""
+    return selection.apply(open_model(spark, data_dir, settings, warehouse_dir).store("daily_close"), "day")
 
 
-def branch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_ranking(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Every branch's all-time rentals and revenue, and its occupancy today."""
     model = open_model(spark, data_dir)
-    return close.rank_branches(model.fact_rentals, model.rental_charges.revenue(), model.vehicles, model.branches)
+    branches = selection.by_branch_only(model.branches)
+    return close.rank_branches(model.fact_rentals, model.rental_charges.revenue(), model.vehicles, branches)
 
 
 def manual_status_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,10 +64,14 @@ def latest_manual_statuses(
 
 
 def availability_grid(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store and return every fleet vehicle's status on each day of last, this and next month."""
-    return open_model(spark, data_dir, settings, warehouse_dir).store("availability_grid")
+    """Store every fleet vehicle's status on each day of last, this and next month; return those selected."""
+    return selection.apply(open_model(spark, data_dir, settings, warehouse_dir).store("availability_grid"), "day")
 
 
 def availability_matrix(
@@ -64,12 +83,14 @@ def availability_matrix(
     return availability.planning_board(selection.by_branch_only(grid), month)
 
 
-def upcoming_fleet_shortfall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def upcoming_fleet_shortfall(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Open reservations against free vehicles per branch, class and day, until the end of next month."""
     model = open_model(spark, data_dir, settings)
     coming = _coming_days(settings)
     balance = availability.supply_and_demand(model.availability(coming), model.fact_reservations, coming)
-    return balance.where("reserved > 0")
+    return selection.apply(balance.where("reserved > 0"), "day")
 
 
 def fleet_rebalancing(
@@ -100,9 +121,11 @@ def annual_kpis(spark: SparkSession, data_dir: str, years: Period | None = None)
     return utilization.within_years(kpis, years) if years else kpis
 
 
-def monthly_utilization(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_utilization(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rented days per month, branch and class against that class's days in service in the whole network."""
-    return open_model(spark, data_dir, settings).monthly_utilization
+    return selection.by_branch_only(open_model(spark, data_dir, settings).monthly_utilization)
 
 
 def utilization_heatmap(
@@ -113,27 +136,47 @@ def utilization_heatmap(
     return utilization.utilization_heatmap(selection.by_branch_only(monthly))
 
 
-def fleet_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_segments(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Vehicles per year by the branch and class in which each was rented most."""
-    return open_model(spark, data_dir).fleet_segments
+    model = open_model(spark, data_dir)
+    if selection == EVERYTHING:
+        return model.fleet_segments
+    return segments.fleet_segments(selection.by_branch_and_year(model.dominant_segments))
+
+
+def fleet_matrices(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Every cell of two heat maps: vehicles by class and year, and today's free ones by branch and category."""
+    model = open_model(spark, data_dir)
+    dominant = selection.by_branch_and_year(model.dominant_segments)
+    return matrices.fleet_matrices(dominant, selection.in_branches(model.vehicles), model.branches)
 
 
-def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Revenue, fleet and lost reservations per year, branch and class."""
-    return open_model(spark, data_dir).segment_kpis
+    return selection.by_branch_and_year(open_model(spark, data_dir).segment_kpis)
 
 
-def segment_yield(spark: SparkSession, data_dir: str, years: Period = ALL_TIME) -> DataFrame:
-    """Net revenue per vehicle and occupancy of each branch and class over all or the given years."""
+def segment_yield(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Net revenue per vehicle and occupancy of each branch and class over all or the selected years."""
     model = open_model(spark, data_dir)
-    dominant = model.dominant_segments.where(years.touches_year("year"))
+    dominant = selection.by_branch_and_year(model.dominant_segments)
     return segments.segment_yield(model.segment_revenue, dominant, model.vehicles)
 
 
-def segment_heatmaps(spark: SparkSession, data_dir: str, years: Period = ALL_TIME) -> DataFrame:
+def segment_heatmaps(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Served and cancelled shares, net per vehicle and occupancy as the cells of matrices of branches by class."""
-    demand = demand_over_years(open_model(spark, data_dir).segment_demand.where(years.touches_year("year")))
-    return segments.class_heatmaps(demand, segment_yield(spark, data_dir, years))
+    demand = demand_over_years(selection.by_branch_and_year(open_model(spark, data_dir).segment_demand))
+    return segments.class_heatmaps(demand, segment_yield(spark, data_dir, selection))
+
+
+def vehicle_lifetime_costs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store and return each vehicle's lifetime use and revenue against its incident and transfer costs."""
+    model = open_model(spark, data_dir, settings, warehouse_dir)
+    rentals = model.headers_once(*lifetime.RENTAL_COLUMNS)
+    figures = lifetime.lifetime_costs(model.vehicles, rentals, model.ops_logs, settings.today)
+    return model.store_report("vehicle_lifetime_costs", figures)
 
 
 def vehicle_state(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -11,6 +11,7 @@ from forecourt.operations import reports
 from forecourt.operations.logbook import Logbook
 from forecourt.operations.reports import ALL_ENTRIES, LogFilter
 from forecourt.plans.model import open_model
+from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
 
 
@@ -27,10 +28,15 @@ def ops_log_load(
 
 
 def open_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days_back: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    days_back: int = 30,
 ) -> DataFrame:
     """Each branch's open incidents, unresolved issues, missing documents and missed ticket deadlines."""
-    return reports.open_alerts(open_model(spark, data_dir).ops_logs, Period.looking_back(settings.today, days_back))
+    entries = selection.by_branch_only(open_model(spark, data_dir).ops_logs)
+    return reports.open_alerts(entries, Period.looking_back(settings.today, days_back))
 
 
 def ops_log_breakdown(spark: SparkSession, data_dir: str, log_filter: LogFilter = ALL_ENTRIES) -> DataFrame:

@@ -241,8 +241,8 @@ class Model:
     def headers(self) -> DataFrame:
         return headers.contract_headers(self.fact_rentals)
 
-    def _headers_once(self, *columns: str) -> DataFrame:
-        """Header columns that a mart reads in two places. Stored ones are cheaper to scan again than to share."""
+    def headers_once(self, *columns: str) -> DataFrame:
+        """Header columns that a query reads in two places. Stored ones are cheaper to scan again than to share."""
         chosen = self.headers.select(*columns)
         return chosen if "fact_rentals" in self.stored else shared(chosen)
 
@@ -309,7 +309,7 @@ class Model:
 
     @mart
     def contract_summary(self) -> DataFrame:
-        contracts = self._headers_once(*summary.HEADER_COLUMNS)
+        contracts = self.headers_once(*summary.HEADER_COLUMNS)
         if "charge_detail" in self.stored:
             split = self._stored_split()
         else:
@@ -368,7 +368,7 @@ class Model:
 
     def _close(self, revenue: DataFrame | None) -> DataFrame:
         today, bounds = self.settings.today, self.settings.calendar
-        rentals = self._headers_once(*close.RENTAL_COLUMNS)
+        rentals = self.headers_once(*close.RENTAL_COLUMNS)
         return close.daily_close(rentals, self.fact_reservations, self.vehicles, today, bounds, revenue)
 
     @mart
@@ -386,7 +386,7 @@ class Model:
 
     @mart
     def annual_kpis(self) -> DataFrame:
-        rentals = self._headers_once(*utilization.ANNUAL_COLUMNS)
+        rentals = self.headers_once(*utilization.ANNUAL_COLUMNS)
         if "contract_summary" in self.stored:
             return utilization.annual_kpis(rentals, self.contract_summary, self.vehicles)
         return utilization.annual_kpis(rentals, summary.contract_totals(self.rental_charges, rentals), self.vehicles)

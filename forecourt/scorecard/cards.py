@@ -11,7 +11,7 @@ from forecourt.functions.columns import named
 from forecourt.functions.grading import Goal
 from forecourt.functions.money import unrounded
 from forecourt.functions.numbers import or_zero, percent, ratio, totals
-from forecourt.operators.reshape import roll_up
+from forecourt.operators.reshape import roll_up, stacked, union_all
 from forecourt.scorecard.periods import SCOPE, LookBacks, per_scope
 
 # The limits of the green and the yellow light for each figure.
@@ -118,5 +118,25 @@ def value_card(
     )
 
 
+def balanced_card(reservations: DataFrame, close: DataFrame, branches: DataFrame, periods: LookBacks) -> DataFrame:
+    """The nine figures of all three sides as rows of ``kpi``, ``value`` and ``light``; two of them have no goal."""
+
+    def as_rows(card: DataFrame, *kpis: str) -> DataFrame:
+        lights = {kpi: f"{kpi.rpartition('_')[0]}_light" for kpi in kpis}
+        rows = [
+            {"kpi": F.lit(kpi), "value": kpi, "light": light if light in card.columns else F.lit(None)}
+            for kpi, light in lights.items()
+        ]
+        return card.select(*SCOPE, stacked(*rows))
+
+    return union_all(
+        [
+            as_rows(demand_card(reservations, branches, periods), "served_pct", "lost_pct", "cancel_pct"),
+            as_rows(capacity_card(close, branches, periods), "utilization_pct", "sold_out_days", "underused_days"),
+            as_rows(value_card(close, branches, periods), "ticket", "yield_local", "growth_pct"),
+        ]
+    )
+
+
 def _graded(name: str, unit: str, figure: Column, goals: Mapping[str, Goal]) -> list[Column]:
     return [figure.alias(f"{name}_{unit}"), goals[name].light(figure).alias(f"{name}_light")]

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ class LookBacks:
     today: date
     days_back: Sequence[int] = STANDARD_DAYS_BACK
 
+    @classmethod
+    def chosen(cls, period: Period, today: date) -> Self:
+        """The one period that a reader chose, or the standard ones if it has no start. Its end defaults to today."""
+        end = period.end or today
+        return cls(end, [(end - period.start).days]) if period.start else cls(end)
+
     def age(self, day: str = "day") -> Column:
         return F.datediff(F.lit(self.today), day)
 
@@ -44,9 +51,13 @@ class LookBacks:
 
     def every_scope(self, figures: DataFrame, branches: DataFrame) -> DataFrame:
         """One row per period for each listed branch and for the network; without figures they are null."""
-        network = literal_rows(branches.sparkSession, [{"grain": "ALL"}], "grain string")
-        scopes = union_all([branches.select(F.lit("BRANCH").alias("grain"), "branch_id"), network])
-        return join_null_safe(self.repeat(scopes), figures, SCOPE)
+        return join_null_safe(self.repeat(scopes(branches)), figures, SCOPE)
+
+
+def scopes(branches: DataFrame) -> DataFrame:
+    """``grain`` and ``branch_id`` of each of the branches, and of all together."""
+    network = literal_rows(branches.sparkSession, [{"grain": "ALL"}], "grain string")
+    return union_all([branches.select(F.lit("BRANCH").alias("grain"), "branch_id"), network])
 
 
 def per_scope(rows: DataFrame, *measures: Column) -> DataFrame:
@@ -98,10 +109,15 @@ def branch_kpis(close: DataFrame, branches: DataFrame, periods: LookBacks) -> Da
 
 
 def network_kpis(close: DataFrame, periods: LookBacks) -> DataFrame:
-    """The headline figures of all branches together, for each period that has any activity."""
+    """The headline figures of all branches together, for each period that has any activity.
+
+    ``occupancy_pct`` weighs every day the same, and ``branch_day_occupancy_pct`` every branch-day with a fleet.
+    """
+    occupancy = percent("rented", "fleet")
     days = close.groupBy("day").agg(
         *totals("handovers", "returns", "revenue_local", "fleet", "rented", "pending", "available", "available_net"),
         *named(branch_days=F.count("*"), branches=F.collect_set("branch_id")),
+        *named(occupancies=F.sum(occupancy), with_fleet=F.count(occupancy)),
     )
     return (
         periods.assign(days)
@@ -120,6 +136,7 @@ def network_kpis(close: DataFrame, periods: LookBacks) -> DataFrame:
                 mean_rented=mean("rented"),
                 peak_rented=F.max("rented"),
                 occupancy_pct=mean(percent("rented", at_least("fleet", 1))),
+                branch_day_occupancy_pct=ratio(F.sum("occupancies"), F.sum("with_fleet")),
                 pending_per_day=mean("pending"),
                 mean_available=ratio(F.sum("available"), F.sum("branch_days")),
                 mean_available_net=ratio(F.sum("available_net"), F.sum("branch_days")),

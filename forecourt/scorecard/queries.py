@@ -1,32 +1,88 @@
-"""Scorecards and trends, from a folder of extracts or a built warehouse."""
+"""Scorecards and trends, from a folder of extracts or a built warehouse.
+
+Reports over the look-back periods cover the selection's period instead, if that has a start.
+"""
+
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.functions.dates import Period
+from forecourt.dimensions.lookups import airports
+from forecourt.functions.dates import ALL_TIME, Period
+from forecourt.operations.reports import open_alerts
+from forecourt.operators.reshape import union_all
 from forecourt.plans.model import open_model
 from forecourt.scorecard import cards, periods, trends
+from forecourt.scorecard.overview import overview
 from forecourt.scorecard.periods import LookBacks
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
+from forecourt.sources.folders import staged
 
+HOME_DAYS_BACK = 30
 
-def period_branch_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """All branches ranked by revenue, with occupancy and availability, over each look-back period."""
+
+def home_overview(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The home page within a reader's rights: revenue, movements, occupancy and alerts, by default of 30 days.
+
+    Without a selection it is shown for two viewers: an administrator, and one who may see only the airports.
+    """
     model = open_model(spark, data_dir, settings)
-    return periods.branch_kpis(model.daily_close, model.branches, LookBacks(settings.today))
+    standard = {"ADMIN": EVERYTHING, "AIRPORT": Selection(allowed_branches=airports(model.branches))}
+    viewers = {"USER": selection} if selection else standard
+    has_period = selection and selection.period != ALL_TIME
+    period = selection.period if has_period else Period.looking_back(settings.today, HOME_DAYS_BACK)
+    close, alerts = staged(model.daily_close.where(period.contains("day"))), staged(open_alerts(model.ops_logs, period))
+    return union_all(
+        overview(close, alerts, model.branches, replace(chosen, period=period)).select(F.lit(name).alias("viewer"), "*")
+        for name, chosen in viewers.items()
+    )
+
+
+def balanced_scorecard(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Demand, capacity and value with their lights for one period, per branch that a reader may see and pooled.
+
+    The period defaults to the high season around last New Year, and a missing selection to the airports.
+    """
+    model, year = open_model(spark, data_dir, settings), settings.today.year
+    selection = selection or Selection(allowed_branches=airports(model.branches))
+    period = Period(date(year - 1, 11, 15), date(year, 2, 28)) if selection.period == ALL_TIME else selection.period
+    chosen = LookBacks.chosen(replace(period, start=period.start or settings.calendar.start), settings.today)
+    reservations, close, branches = _visible(selection, model.fact_reservations, model.daily_close, model.branches)
+    both_years = staged(close.where(chosen.longest(cards.DAYS_PER_YEAR).contains("day")))
+    card = cards.balanced_card(reservations, both_years, branches, chosen).drop("days_back")
+    return selection.unless_locked_out(card, model.branches)
+
+
+def period_branch_kpis(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Branches ranked by revenue, with occupancy and availability, over each look-back period."""
+    model = open_model(spark, data_dir, settings)
+    close, branches = _visible(selection, model.daily_close, model.branches)
+    return periods.branch_kpis(close, branches, LookBacks.chosen(selection.period, settings.today))
 
 
 def period_network_kpis(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Activity, revenue, occupancy and availability of the branches together, over each look-back period."""
-    close = selection.by_branch_only(open_model(spark, data_dir, settings).daily_close)
-    return periods.network_kpis(close, LookBacks(settings.today))
+    (close,) = _visible(selection, open_model(spark, data_dir, settings).daily_close)
+    return periods.network_kpis(close, LookBacks.chosen(selection.period, settings.today))
 
 
-def period_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def period_funnel(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What became of the reservations of each look-back period, per branch and overall."""
-    return periods.funnel(open_model(spark, data_dir, settings).fact_reservations, LookBacks(settings.today))
+    (reservations,) = _visible(selection, open_model(spark, data_dir, settings).fact_reservations)
+    return periods.funnel(reservations, LookBacks.chosen(selection.period, settings.today))
 
 
 def network_trend(
@@ -50,26 +106,44 @@ def latest_branch_days(
 
 
 def availability_heatmap(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days_back: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    days_back: int = 30,
 ) -> DataFrame:
     """Net available vehicles with a row for each branch and a column for each recent day, today last."""
-    close = open_model(spark, data_dir, settings).daily_activity
+    close = selection.by_branch_only(open_model(spark, data_dir, settings).daily_activity)
     return trends.availability_heatmap(close, Period.looking_back(settings.today, days_back))
 
 
-def scorecard_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scorecard_demand(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Served, lost and cancelled shares with traffic lights, per look-back period, branch and overall."""
     model = open_model(spark, data_dir, settings)
-    return cards.demand_card(model.fact_reservations, model.branches, LookBacks(settings.today))
+    reservations, branches = _visible(selection, model.fact_reservations, model.branches)
+    return cards.demand_card(reservations, branches, LookBacks.chosen(selection.period, settings.today))
 
 
-def scorecard_capacity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scorecard_capacity(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Utilization, sold-out and under-used days with traffic lights, per look-back period, branch and overall."""
     model = open_model(spark, data_dir, settings)
-    return cards.capacity_card(model.daily_activity, model.branches, LookBacks(settings.today))
+    close, branches = _visible(selection, model.daily_activity, model.branches)
+    return cards.capacity_card(close, branches, LookBacks.chosen(selection.period, settings.today))
 
 
-def scorecard_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scorecard_value(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Yield, ticket and growth on the year before, per look-back period, branch and overall."""
     model = open_model(spark, data_dir, settings)
-    return cards.value_card(model.daily_close, model.branches, LookBacks(settings.today))
+    close, branches = _visible(selection, model.daily_close, model.branches)
+    return cards.value_card(close, branches, LookBacks.chosen(selection.period, settings.today))
+
+
+def _visible(selection: Selection, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of the selected branches, at any time: the reports apply their periods themselves."""
+    return [selection.at_any_time().by_branch_only(rows) for rows in tables]

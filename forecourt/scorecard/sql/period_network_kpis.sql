@@ -12,6 +12,7 @@ SELECT days_back, count(DISTINCT day) AS active_days, count(DISTINCT branch_id):
     sum(c.returns) / nullif(sum(c.handovers), 0) AS returns_per_handover,
     sum(c.handovers) / count(DISTINCT day) AS handovers_per_day,
     mean_fleet, mean_rented, peak_rented, occupancy_pct,
+    avg(100 * rented / nullif(fleet, 0)) AS branch_day_occupancy_pct,
     sum(pending) / count(DISTINCT day) AS pending_per_day,
     avg(available) AS mean_available, avg(available_net) AS mean_available_net
 FROM closes c JOIN occupancy USING (days_back) GROUP BY ALL

@@ -48,7 +48,11 @@ def latest_branch_days(close: DataFrame, branches: DataFrame, count: int) -> Dat
 
 
 def availability_heatmap(close: DataFrame, period: Period) -> DataFrame:
-    """Net available vehicles, with a row per branch and a column per day of a period; 0 without a close row."""
-    offsets = range((period.end - period.start).days + 1)
-    days = {period.start + timedelta(offset): f"day_{offset + 1:02}" for offset in offsets}
-    return matrix(close.where(period.contains("day")), ["branch_id"], "day", days, "available_net", total)
+    """Net available vehicles, with a row per active branch and a column per day of a period, named by its date.
+
+    A day without a close row has nothing rented or reserved, so the branch's whole fleet is free.
+    """
+    days = (period.start + timedelta(offset) for offset in range((period.end - period.start).days + 1))
+    headers = {day: f"day_{day:%Y_%m_%d}" for day in days}
+    cells = matrix(close.where(period.contains("day")), ["branch_id", "fleet"], "day", headers, "available_net", F.max)
+    return cells.select("branch_id", *[F.coalesce(header, "fleet").alias(header) for header in headers.values()])

@@ -1,7 +1,8 @@
 """The filter that a report's reader sets, and the branches that they may see."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,20 @@ class Selection:
             raise ValueError("This report can be filtered by branch only")
         return self.in_branches(rows)
 
+    def by_branch_and_year(self, rows: DataFrame) -> DataFrame:
+        """For marts that are kept by ``year``: the years that the period touches count whole."""
+        return self.at_any_time().by_branch_only(rows.where(self.period.touches_year("year")))
+
+    def at_any_time(self) -> Self:
+        return replace(self, period=ALL_TIME)
+
+    def unless_locked_out(self, report: DataFrame, branches: DataFrame) -> DataFrame:
+        """The report, or none of it, not even its overall rows, if the reader's rights cover no listed branch."""
+        if self.allowed_branches is None:
+            return report
+        allowed = Selection(allowed_branches=self.allowed_branches).in_branches(branches)
+        return report.where(allowed.agg(F.count("*") > 0).scalar())
+
     def in_branches(self, rows: DataFrame) -> DataFrame:
         """The rows of the branches that the reader chose and may see."""
         if self.branches:

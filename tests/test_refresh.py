@@ -79,6 +79,14 @@ def test_reports_run_on_the_warehouse_with_filters_and_exports(refreshed, tmp_pa
         assert file.read_text().count("476000") == rows
 
 
+@pytest.mark.parametrize("report", ["open_alerts", "latest_log_entries"])
+def test_a_branch_filter_on_the_command_line_never_widens_the_rights(spark, refreshed, tmp_path, report):
+    for rights, rows in (([5, 6], 1), ([6], 0), ([], 0)):
+        output = tmp_path / str(len(rights))
+        run("run", report, "--branches", 5, "--allowed-branches", *rights, data=refreshed.folder.path, parquet=output)
+        assert spark.read.parquet(str(output)).count() == rows
+
+
 def test_report_filters_reach_the_scans_of_stored_marts(spark, refreshed):
     def scan(report, mart: str) -> str:
         with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -172,6 +172,8 @@ def test_the_heatmap_lays_out_the_closes_net_availability(spark, awkward_dir):
     recent = "day BETWEEN DATE '2026-07-16' AND DATE '2026-08-15'"
     expected = {}
     for row in sql_rows(awkward_dir, f"SELECT * FROM ({load_definitions()['daily_close']}) WHERE {recent}"):
-        cells = expected.setdefault(row["branch_id"], [0] * 31)
+        cells = expected.setdefault(row["branch_id"], [row["fleet"]] * 31)
         cells[(row["day"] - date(2026, 7, 16)).days] = row["available_net"]
-    assert {branch: cells for branch, *cells in values(scorecard.availability_heatmap(spark, awkward_dir))} == expected
+    heatmap = scorecard.availability_heatmap(spark, awkward_dir)
+    assert {branch: cells for branch, *cells in values(heatmap)} == expected
+    assert (heatmap.columns[1], heatmap.columns[-1]) == ("day_2026_07_16", "day_2026_08_15")
