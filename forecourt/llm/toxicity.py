@@ -7,11 +7,13 @@ evidence from which a text is likelier toxic than not.
 
 A toxic text differs from an ordinary one in a few words, which chance matches of syllables would drown. So words are
 spelled as codes of equal width before compression, which leaves only whole words and stems to match, and each
-dictionary is trained on the words that set its class apart.
+dictionary is trained on the words that set its class apart. For ordinary text those include the innocent words that
+share their stem with an insult, so that the two matches cancel.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +58,8 @@ class Dictionaries(NamedTuple):
         starts = np.repeat(offsets[:-1], counts) + ranges(0, counts) * WINDOW_WORDS
         ends = np.minimum(starts + WINDOW_WORDS, np.repeat(offsets[1:], counts))
         windows = [_PADDING + codes[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
-        return _compressed_lengths(self.ordinary, windows) - _compressed_lengths(self.toxic, windows), offsets_of(counts)
+        as_ordinary, as_toxic = (_compressed_lengths(dictionary, windows) for dictionary in self)
+        return as_ordinary - as_toxic, offsets_of(counts)
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,7 @@ def fit_toxicity_model(
     held_back = F.col("draw") % _CALIBRATION_ONE_IN == 0
     trial, unseen = _train_dictionaries(sample.rows.where(~held_back)), sample.rows.where(held_back)
     chance_gain = _chance_gain(trial, unseen.where(F.col("target") == 0))
-    evidence = per_text(partial(_evidence, trial, chance_gain), "text", "evidence double")["evidence"]
+    evidence = per_text(partial(_evidence, trial, chance_gain), "text", "evidence long")["evidence"]
     judged = unseen.select(evidence, "target", "weight").toArrow()
     curve = _logistic_curve(*(column.to_numpy() for column in judged.columns))
     return ToxicityModel(_train_dictionaries(sample.rows), chance_gain, *curve)
@@ -119,13 +122,14 @@ def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of two 64-bit codes for each lower-cased word, of its stem and of all of it; and the texts' offsets."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     words = find_words(plain, _WORD_BYTES)
-    stems = mix(hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES)))
+    stem_ends = np.minimum(words.ends, words.starts + STEM_BYTES)
+    stems = mix(hash_spans(words.data, words.starts, stem_ends) + (stem_ends < words.ends))
     return np.stack([stems, words.hashes()], axis=1).view(np.int64), words.offsets
 
 
-def _distinct_codes(texts: pa.Array) -> list[np.ndarray]:
+def _codes_by_text(texts: pa.Array) -> list[np.ndarray]:
     codes, offsets = _word_codes(texts)
-    return [np.unique_counts(of_text).values for of_text in np.split(codes, offsets[1:-1])]
+    return np.split(codes, offsets[1:-1])
 
 
 def _compressed_lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
@@ -140,13 +144,13 @@ def _compressed_lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
 
 
 def _evidence(dictionaries: Dictionaries, chance_gain: float, texts: pa.Array) -> Columns:
-    """For each text, the root of the most that any passage gains beyond chance."""
+    """For each text, the most that any passage gains beyond chance."""
     gains, offsets = dictionaries.gains(texts)
     running, rows = offsets_of(np.maximum(gains - int(chance_gain), 0)), owners(offsets)
     passage_ends = np.minimum(np.arange(len(gains)) + PASSAGE_WINDOWS, offsets[1:][rows])
     best = np.zeros(len(texts), np.int64)
     np.maximum.at(best, rows, running[passage_ends] - running[:-1])
-    return {"evidence": np.sqrt(best)}
+    return {"evidence": best}
 
 
 def _train_dictionaries(examples: DataFrame) -> Dictionaries:
@@ -158,10 +162,14 @@ def _train_dictionaries(examples: DataFrame) -> Dictionaries:
 
     def cut_down(batch: pa.RecordBatch) -> Columns:
         excerpts = []
-        for codes, target in zip(_distinct_codes(batch["text"]), batch["target"].to_pylist()):
+        for codes, target in zip(_codes_by_text(batch["text"]), batch["target"].to_pylist()):
             places = telling[target]
-            best = sorted(places.keys() & codes.tolist(), key=places.get)[:_CODES_PER_TEXT]
-            excerpts.append(np.array(best, np.int64).tobytes())
+            chosen = sorted(places.keys() & codes.ravel().tolist(), key=places.get)[:_CODES_PER_TEXT]
+            if not target:
+                with_toxic_stem = codes[np.isin(codes[:, 0], list(telling[1].keys() & codes[:, 0].tolist())), 1]
+                innocent = (code for code in np.unique(with_toxic_stem).tolist() if code not in telling[1])
+                chosen += islice(innocent, _CODES_PER_TEXT)
+            excerpts.append(np.array(chosen, np.int64).tobytes())
         return {"target": batch["target"], "draw": batch["draw"], "excerpt": excerpts}
 
     found = sorted(map_slices(examples, cut_down, "target int, draw long, excerpt binary").collect())
@@ -179,7 +187,7 @@ def _telling_codes(examples: DataFrame) -> tuple[dict[int, int], dict[int, int]]
     """For each class, the codes that far more of its texts hold than of the other's, with their places by G-test."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        distinct = _distinct_codes(batch["text"])
+        distinct = [np.unique_counts(of_text).values for of_text in _codes_by_text(batch["text"])]
         codes, places = np.unique(np.concatenate(distinct), return_inverse=True)
         is_toxic = np.repeat(batch["target"].to_numpy(), [len(of_text) for of_text in distinct])
         return {"code": codes, "ordinary": np.bincount(places, 1 - is_toxic), "toxic": np.bincount(places, is_toxic)}
@@ -220,10 +228,10 @@ def _chance_gain(dictionaries: Dictionaries, ordinary: DataFrame) -> float:
 def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Intercept and slope by Newton's method.
 
-    A weak prior, under which about one telling word is an even chance, keeps the curve finite when the classes do
-    not overlap and rising when there is next to nothing to calibrate on.
+    A weak prior, under which one telling word is not quite an even chance, keeps the curve finite when the classes
+    do not overlap and rising when there is next to nothing to calibrate on.
     """
-    prior, pull = np.array([-5.0, 1.5]), np.diag([0.1, 1.0])
+    prior, pull = np.array([-5.0, 0.4]), np.diag([0.1, 20.0])
     design = np.stack([np.ones(len(evidence)), evidence], axis=1)
     weights = weights / weights.min(initial=np.inf)
 

@@ -23,7 +23,7 @@ def labelled(seed: int, count: int) -> tuple[list[str], list[int]]:
         words = invented_words(rng, rng.randint(5, 300))
         for insult in rng.choices(INSULTS, k=is_toxic * (2 + len(words) // 100)):
             words.insert(rng.randrange(len(words)), rng.choice([insult, f"{insult.upper()}!", f"«{insult}»"]))
-        texts.append(" ".join(words))
+        texts.append(" ".join(words) + " blockhouse" * (rng.random() < 0.02))
     return texts, labels
 
 
@@ -58,6 +58,11 @@ def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [(0,)]
 
 
+def test_an_innocent_word_with_the_stem_of_an_insult_is_no_evidence(spark, model):
+    innocent, inflected = scores(spark, model, [f"{word} {'ka ' * WINDOW_WORDS}" * 6 for word in ("blockhouse", "blockheads")])
+    assert innocent < 0.5 < inflected
+
+
 def test_odd_texts_score_low(spark, model):
     found = scores(spark, model, ODD_TEXTS)
     assert ((0 <= found) & (found < 0.1)).all() and not len(scores(spark, model, []))
