@@ -10,7 +10,8 @@ lines AS (
 SELECT l.contract_id, line_source, bucket, line_pos, coalesce(serial_no, 0) AS serial_no, l.charge_code,
     if(category IS NULL, NULL, coalesce(d.description, 'Unconfirmed charge ' || l.charge_code)) AS description,
     quantity, l.currency, amount,
-    round(((amount_local * 100000)::HUGEINT // (nullif(quantity, 0)::HUGEINT * 10000))::DECIMAL(28, 0) * 0.1) AS unit_cop,
+    round(((amount_local * 100000)::HUGEINT // (nullif(quantity, 0)::HUGEINT * 10000))::DECIMAL(28, 0) * 0.1)
+        AS unit_cop,
     round(amount_local) AS amount_cop, round(prepaid) AS prepaid_cop, round(counter) AS counter_cop,
     round(amount_local::DECIMAL(28, 5) * (coalesce(r.vat_pct, 19) + 100) * 0.01) AS with_vat_cop,
     if(bucket = 'M', main_payment, secondary_payment) AS payment, party_name AS third_party

@@ -67,7 +67,8 @@ def status_changes(screened: DataFrame, stored: DataFrame) -> DataFrame:
     accepted = screened.where(F.col("verdict") == ACCEPTED)
     ranges = accepted.withColumnsRenamed({"from_day": "first_day", "to_day": "last_day"})
     # A mistyped year makes a range of millions of days, so its months are spread over tasks first.
-    events = by_day(by_month(ranges).repartition("post_id", "month")).withColumn("turn", F.struct("posted_at", "post_id"))
+    months = by_month(ranges).repartition("post_id", "month")
+    events = by_day(months).withColumn("turn", F.struct("posted_at", "post_id"))
     is_clear = F.col("form_action") == CLEAR
 
     clears = events.where(is_clear).groupBy(*VEHICLE_DAY).agg(F.max("turn").alias("last_clear"))

@@ -8,7 +8,8 @@ figures AS (
         (SELECT count(*) FROM days d WHERE d.vehicle_id = v.vehicle_id) AS service_days,
         (SELECT count(*) FROM begun r WHERE r.vehicle_id = v.vehicle_id) AS rentals,
         (SELECT count(DISTINCT day) FROM days d JOIN begun r USING (vehicle_id)
-            WHERE d.vehicle_id = v.vehicle_id AND day BETWEEN handover_date AND coalesce(return_date, day)) AS occupied_days,
+            WHERE d.vehicle_id = v.vehicle_id AND day BETWEEN handover_date AND coalesce(return_date, day))
+            AS occupied_days,
         (SELECT coalesce(sum(net_local), 0) FROM begun r WHERE r.vehicle_id = v.vehicle_id) AS revenue_local,
         (SELECT coalesce(sum(cost_local), 0) FROM ops_logs l
             WHERE l.vehicle_id = v.vehicle_id AND log_kind = 'incident') AS incident_cost,

@@ -11,7 +11,8 @@ days AS (
     FROM members LEFT JOIN daily_close USING (branch_id) GROUP BY ALL),
 demand AS (
     SELECT grain, scope,
-        100 * count(*) FILTER (status = 'Processed' AND outcome = 'served') / nullif(count(reservation_id), 0) AS served_pct,
+        100 * count(*) FILTER (status = 'Processed' AND outcome = 'served')
+            / nullif(count(reservation_id), 0) AS served_pct,
         100 * (count(*) FILTER (status = 'Cancelled' AND outcome = 'operator_cancel') + count(*) FILTER (no_show = 1))
             / nullif(count(reservation_id), 0) AS lost_pct,
         100 * count(*) FILTER (cancelled = 1)
@@ -25,7 +26,8 @@ supply AS (
         (sum(revenue) FILTER (recent))::DOUBLE / nullif(sum(handovers) FILTER (recent), 0) AS ticket,
         (sum(revenue) FILTER (recent))::DOUBLE / nullif(sum(fleet) FILTER (recent), 0) AS yield_local,
         100 * (nullif(yield_local, 0)
-            / nullif((sum(revenue) FILTER (earlier))::DOUBLE / nullif(sum(fleet) FILTER (earlier), 0), 0) - 1) AS growth_pct
+            / nullif((sum(revenue) FILTER (earlier))::DOUBLE / nullif(sum(fleet) FILTER (earlier), 0), 0) - 1)
+            AS growth_pct
     FROM days GROUP BY grain, scope),
 figures AS (
     SELECT * FROM (SELECT * FROM demand NATURAL JOIN (SELECT * EXCLUDE (scope), scope AS own FROM supply)

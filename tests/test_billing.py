@@ -118,7 +118,8 @@ def test_a_standing_account_is_spread_over_tasks(spark, extracts):
 
 def test_any_number_of_documents_can_be_crowded(spark, extracts):
     rows = [{"contract_id": contract, "revision": revision} for contract in range(1500) for revision in range(3)]
-    charges = ChargeDocuments(ParquetExtracts(spark, extracts(rental_charges=rows)).read(RENTAL_CHARGES), RENTAL_CHARGES, 2)
+    delivered = ParquetExtracts(spark, extracts(rental_charges=rows)).read(RENTAL_CHARGES)
+    charges = ChargeDocuments(delivered, RENTAL_CHARGES, crowded_above=2)
     assert charges._crowded.count() == 1500
     assert values(charges.live_lines(), "contract_id", "revision") == [(contract, 2) for contract in range(1500)]
 
@@ -141,7 +142,7 @@ def test_a_mart_scans_an_extract_once_though_it_reads_it_twice(spark, sample_dir
 @pytest.mark.parametrize("report", [queries.contract_statement, queries.split_statement, charges_by_bucket])
 def test_lines_and_totals_come_from_one_reading_of_the_charges(spark, worked_example, monkeypatch, report):
     written, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(writer._df) or write(writer, path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path))
     result = report(spark, worked_example)
     assert sum(any("rental_charges" in file for file in step.inputFiles()) for step in (*written, result)) == 1
 

@@ -58,7 +58,7 @@ def test_the_forecast_learns_from_weeks_older_than_a_year_but_less(spark, extrac
     days = [*old_saturdays, *[date(2026, 7, 13)] * 10]
     bookings = [{"reservation_id": number, "branch_id": 1, "handover_date": day} for number, day in enumerate(days)]
     folder = extracts(reservations=bookings, branches=[{"branch_id": 1}])
-    by_weekday = {day.weekday(): forecast for day, forecast in values(demand_forecast(spark, folder), "day", "forecast")}
+    by_weekday = {day.weekday(): value for day, value in values(demand_forecast(spark, folder), "day", "forecast")}
     assert by_weekday[5] / by_weekday[0] == approx(0.5 ** (61 / 26))
 
 

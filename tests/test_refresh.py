@@ -191,9 +191,9 @@ def test_a_stored_mart_is_derived_again_for_another_day_or_a_new_status(spark, s
 def test_a_billing_refresh_rewrites_only_the_touched_contracts_and_equals_a_full_build(spark, extracts, warehouse):
     later = {"updated_at": datetime(2026, 8, 5), "landed_at": datetime(2026, 8, 5)}
     contracts = corrected, rebooked, replated, emptied, outdated, untouched = range(1, 7)
-    booked = {"reservation_id": 9, "charge_code": "T", "amount": "30"}
+    booked = {"reservation_id": 7 + rebooked, "charge_code": "T", "amount": "30"}
     before = {
-        "rentals": [HEADER | {"contract_id": n, "vehicle_id": n, "reservation_id": 9 * (n == rebooked)} for n in contracts],
+        "rentals": [HEADER | {"contract_id": n, "vehicle_id": n, "reservation_id": 7 + n} for n in contracts],
         "rental_charges": [line | {"contract_id": n} for n in contracts for line in (BASE, COVERAGE)],
         "reservation_charges": [booked],
         "vehicles": [{"vehicle_id": n, "plate": "OLD"} for n in contracts],
@@ -220,7 +220,8 @@ def test_a_billing_refresh_rewrites_only_the_touched_contracts_and_equals_a_full
         written = spark.read.parquet(f"{table.folder.path}/_batch={table.last_batch()}")
         assert values(written.select("contract_id").distinct()) == [(corrected,), (rebooked,), (replated,), (emptied,)]
     summaries = values(warehouse.table("marts/contract_summary").read(), "contract_id", "gross_usd", "prepaid_usd")
-    assert summaries == [(corrected, 70, 0), (rebooked, 100, 50), *((n, 100, 0) for n in (replated, outdated, untouched))]
+    assert summaries[:2] == [(corrected, 70, 0), (rebooked, 100, 50)]
+    assert summaries[2:] == [(contract, 100, 0) for contract in (replated, outdated, untouched)]
 
 
 def test_no_mart_is_built_after_a_failed_load(spark, source_dir, warehouse):
