@@ -6,7 +6,8 @@ that may differ from its partners in H shingles therefore spends H + 1 such step
 shortest, and is sure to meet them all. Candidates are verified on their words.
 
 Most documents have H + 1 segments that nobody shares, which is an allocation without cost. They are recognised first,
-from whole segments alone, so that neighbourhoods are built only for the rest.
+from whole segments alone, so that neighbourhoods are built only for the rest. Of those, the shingles that no other has
+are counted, which bounds their overlap with anyone and keeps heavily edited copies from being paired with each other.
 """
 
 from functools import lru_cache, partial
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import is_true, named
 from forecourt.llm import links
 from forecourt.llm.segments import Shingling
 from forecourt.llm.shuffles import releasing_shuffles, shuffle_width
@@ -26,13 +28,17 @@ from forecourt.operators.joins import broadcast_if_small
 from forecourt.sources.folders import staged
 
 _HUB_SEGMENTS = 16
-_POSTINGS = (
-    "id long, component long, size long, guest boolean, spare long, segment long, is_variant boolean, signature long"
-)
+_POSTINGS = """id long, component long, size long, shareable long,
+    guest boolean, spare long, segment long, is_variant boolean, signature long"""
+# Hashes that are only counted are cut to 48 bits to save shuffle. A collision can only keep a document in the search.
+_UNUSED_BITS = 16
 
 
 class _Corpus(NamedTuple):
-    """All documents with their ``size`` and ``representative``, and the texts of representatives that may link."""
+    """All documents with their ``size`` and ``representative``, and the representatives that may link.
+
+    Those have their ``text`` and the number of their shingles that are ``shareable``.
+    """
 
     documents: DataFrame
     texts: DataFrame
@@ -80,28 +86,41 @@ def _screen(docs: DataFrame, shingling: Shingling) -> _Corpus:
     digested = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
     schema = "id long, digest binary, size long, home_distance long, guest_distance long"
     measures = map_slices(digested, partial(_measure, shingling), schema)
-    measured = measures.groupBy("id").agg(F.max(F.struct(*measures.columns[1:])).alias("of"), F.count("*").alias("rows"))
-
-    unshared = (
-        map_slices(rows, partial(_screening_postings, shingling), "id long, guest boolean, signature long")
-        .groupBy("signature")
-        .agg(F.min("id").alias("id"), F.bool_or("guest").alias("guest"), F.count("*").alias("length"))
-        .where(F.col("length") == 1)
-        .groupBy("id")
-        .agg(F.count_if(~F.col("guest")).alias("at_home"), F.count_if("guest").alias("as_guest"))
-    )
+    measured = measures.groupBy("id").agg(*named(of=F.max(F.struct(*measures.columns[1:])), rows=F.count("*")))
+
+    leading = map_slices(rows, partial(_screening_postings, shingling), "id long, guest boolean, signature long")
+    counts = named(at_home=F.count_if(~F.col("guest")), as_guest=F.count_if("guest"))
+    unshared = _unshared(leading).groupBy("id").agg(*counts)
     alone = (F.col("at_home") > F.col("of.home_distance")) & (F.col("as_guest") > F.col("of.guest_distance"))
-    may_link = (F.col("of.size") > 0) & ~(alone & (F.col("rows") == 1)).eqNullSafe(True)
-    screened = staged(measured.join(unshared, "id", "left").select("id", "of.digest", "of.size", may_link.alias("open")))
+    may_link = (F.col("of.size") > 0) & ~is_true(alone & (F.col("rows") == 1))
+    judged = measured.join(unshared, "id", "left").withColumn("open", may_link)
+    screened = staged(judged.select("id", "of.digest", "of.size", "open"))
 
     suspects = staged(links.with_representatives(screened.where("open"), ["digest"]))
-    wanted = suspects.where(F.col("id") == F.col("representative")).select("id", "digest")
-    texts = digested.join(broadcast_if_small(wanted), ["id", "digest"], "left_semi").select("id", "text")
+    wanted = suspects.where(F.col("id") == F.col("representative")).select("id", "digest", "size")
+    texts = digested.join(broadcast_if_small(wanted), ["id", "digest"]).drop("digest")
     documents = screened.where(~F.col("open")).select("id", "size", F.col("id").alias("representative"))
-    return _Corpus(
-        documents.union(suspects.select(*documents.columns)),
-        staged(texts.repartition(shuffle_width(docs), "id").distinct()),
-    )
+    distinct_texts = staged(texts.repartition(shuffle_width(docs), "id").distinct())
+    return _Corpus(documents.union(suspects.select(*documents.columns)), _able_to_link(distinct_texts, shingling))
+
+
+def _able_to_link(texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """The texts with enough ``shareable`` shingles, those that some other of them has too, to reach the threshold."""
+
+    def postings(batch: pa.RecordBatch) -> Columns:
+        shingles, offsets = shingling.hashed_sets(batch["text"])
+        return {"id": batch["id"].take(owners(offsets)), "signature": shingles.view(np.int64) << _UNUSED_BITS}
+
+    own = _unshared(map_slices(texts, postings, "id long, signature long")).groupBy("id").count()
+    counted = texts.join(own, "id", "left").withColumn("shareable", F.col("size") - F.zeroifnull("count"))
+    top, bottom = shingling.threshold.as_integer_ratio()
+    return staged(counted.where(F.col("shareable") * bottom >= F.col("size") * top).select("id", "text", "shareable"))
+
+
+def _unshared(postings: DataFrame) -> DataFrame:
+    """The postings whose ``signature`` occurs only once. An aggregate finds them, so a frequent one costs nothing."""
+    only = [F.min(name).alias(name) for name in postings.drop("signature").columns]
+    return postings.groupBy("signature").agg(*only, F.count("*").alias("length")).where(F.col("length") == 1)
 
 
 def _measure(shingling: Shingling, batch: pa.RecordBatch) -> Columns:
@@ -119,12 +138,12 @@ def _screening_postings(shingling: Shingling, batch: pa.RecordBatch) -> Columns:
     """Each set's first H + k segments that are not empty, where k is the same throughout a band.
 
     The first k segments that two partners have in common are among those of both, so neither has more than H unshared.
-    Signatures are cut to 48 bits to save shuffle; a collision can only keep a document that could have been set aside.
     """
     cut = shingling.segments(batch["text"])
     distances = np.where(cut.guests, shingling.distance_to_smaller(cut.sizes), shingling.distance_to_any(cut.sizes))
     placements, signatures = cut.leading(distances + 2 + (1 << cut.bands) // 16)
-    return {"id": batch["id"].take(cut.rows[placements]), "guest": cut.guests[placements], "signature": signatures << 16}
+    ids = batch["id"].take(cut.rows[placements])
+    return {"id": ids, "guest": cut.guests[placements], "signature": signatures << _UNUSED_BITS}
 
 
 def _hub_postings(shingling: Shingling, batch: pa.RecordBatch) -> Columns:
@@ -143,8 +162,7 @@ def _all_postings(shingling: Shingling, batch: pa.RecordBatch) -> Columns:
     placements = owners(cut.offsets)[segments]
     spare_steps = 2 * np.diff(cut.offsets) - (shingling.distance_to_smaller(cut.sizes) + 1)
     return {
-        "id": batch["id"].take(cut.rows[placements]),
-        "component": batch["component"].take(cut.rows[placements]),
+        **{name: batch[name].take(cut.rows[placements]) for name in ("id", "component", "shareable")},
         "size": cut.sizes[placements],
         "guest": cut.guests[placements],
         "spare": spare_steps[placements],
@@ -162,13 +180,15 @@ def _candidates(texts: DataFrame, shingling: Shingling) -> DataFrame:
     lists = postings.groupBy("signature").agg(
         F.count_if(at_home & ~is_variant).alias("wholes"),
         F.count_if(at_home & is_variant).alias("variants"),
-        (F.min("component") < F.max("component")).alias("is_mixed"),
+        ((F.min("component") < F.max("component")) & F.bool_or(~is_variant)).alias("is_mixed"),
     )
-    # A list that stays within one component yields no candidate, so it costs nothing and need not be kept.
+    # A list of one component, or of variants only, yields no candidate: it costs nothing and need not be kept.
     mixed = staged(lists.where("is_mixed").drop("is_mixed"))
     contested = staged(postings.join(broadcast_if_small(mixed), "signature"))
+    lookups, key = staged(_allocated(contested)), ["signature", "among_variants"]
     index = contested.where(at_home).withColumnRenamed("is_variant", "among_variants")
-    return links.pairs_across(_allocated(contested), index, ["signature", "among_variants"], float(shingling.threshold))
+    looked_up = index.join(broadcast_if_small(lookups.select(*key)), key, "left_semi")
+    return links.pairs_across(lookups, looked_up, key, float(shingling.threshold))
 
 
 def _allocated(contested: DataFrame) -> DataFrame:
@@ -178,6 +198,10 @@ def _allocated(contested: DataFrame) -> DataFrame:
     among whole segments. The second counts only after the first, so it is never ranked as the cheaper of the two.
     """
     is_whole, placement = ~F.col("is_variant"), ["id", "guest"]
+    most_costly_steps = F.sum(F.when(is_whole, 2).otherwise(1)).alias("steps")
+    pressed = contested.groupBy(*placement, "spare").agg(most_costly_steps).where(F.col("steps") > F.col("spare"))
+    contested = contested.join(broadcast_if_small(staged(pressed)), placement, "left_semi").repartition(*placement)
+
     first_cost = F.sum(F.when(is_whole, F.col("wholes")).otherwise(0))
     second_cost = F.sum(F.when(is_whole, F.col("variants")).otherwise(F.col("wholes")))
     costliest_first = Window.partitionBy(*placement).orderBy(F.desc("cost"), F.desc("step"), "segment")
@@ -190,7 +214,8 @@ def _allocated(contested: DataFrame) -> DataFrame:
         .select(*placement, "segment", "step")
     )
     lookups = contested.join(taken, [*placement, "segment"]).where(is_whole | (F.col("step") == 1))
-    return lookups.select("id", "component", "size", "signature", (is_whole & (F.col("step") == 1)).alias("among_variants"))
+    among_variants = (is_whole & (F.col("step") == 1)).alias("among_variants")
+    return lookups.select("id", "component", "size", "shareable", "signature", among_variants)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
@@ -208,4 +233,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataF
         similarity = shared / (summed - shared)
         return {"a": batch["a"].filter(similar), "b": batch["b"].filter(similar), "similarity": similarity[similar]}
 
-    return map_slices(links.with_both_sides(pairs, texts, "text"), verify, "a long, b long, similarity double", "a_text")
+    with_texts = links.with_both_sides(pairs, texts, "text")
+    return map_slices(with_texts, verify, "a long, b long, similarity double", sized_by="a_text")

@@ -7,9 +7,10 @@ square of its size, but a few of them already connect it. So the operators first
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import named
 from forecourt.operators.joins import salted_join
 from forecourt.sources.folders import staged
 
@@ -38,19 +39,25 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     return _descending(chosen)
 
 
-def pairs_across(probes: DataFrame, index: DataFrame, key: Sequence[str], least_ratio: float) -> DataFrame:
+def pairs_across(probes: DataFrame, index: DataFrame, key: Sequence[str], threshold: float) -> DataFrame:
     """The distinct pairs of a probe and a posting under the same key that belong to different components.
 
-    Both sides have ``id``, ``component`` and ``size``. The probe is the larger set, and the posting has at least
-    `least_ratio` of its size. Probes meet a list's components before its members, so that the members of their own
-    component are never enumerated.
+    Both sides have ``id``, ``component``, ``size`` and ``shareable``, the most elements that the set can have in common
+    with any other. The probe is the larger set, and both can share enough for a Jaccard similarity of `threshold`.
+    Probes meet a list's components before its members, so that those of their own component are never enumerated.
     """
-    members = index.select(*key, F.col("component").alias("other"), F.col("id").alias("b"), F.col("size").alias("b_size"))
-    met = salted_join(probes, members.select(*key, "other").distinct(), key, "inner", spread_by="id")
-    pairs = salted_join(met.where(F.col("component") != F.col("other")), members, [*key, "other"], "inner", spread_by="id")
-    is_smaller = (F.col("b_size") < F.col("size")) | ((F.col("b_size") == F.col("size")) & (F.col("b") < F.col("id")))
-    large_enough = F.col("b_size") >= F.floor(least_ratio * F.col("size"))
-    return _descending(pairs.where(is_smaller & large_enough).withColumnRenamed("id", "a"))
+
+    def can_reach_threshold() -> Column:
+        return F.least("shareable", "b_shareable") * (1 + threshold) >= threshold * (size + other_size) - 1e-6
+
+    size, other_size = F.col("size"), F.col("b_size")
+    members = index.select(*key, *named(other="component", b="id", b_size="size", b_shareable="shareable"))
+    best_cases = members.groupBy(*key, "other").agg(*named(b_size=F.min("b_size"), b_shareable=F.max("b_shareable")))
+    met = salted_join(probes, best_cases, key, "inner", spread_by="id")
+    worthwhile = met.where((F.col("component") != F.col("other")) & can_reach_threshold()).drop("b_size", "b_shareable")
+    pairs = salted_join(worthwhile, members, [*key, "other"], "inner", spread_by="id")
+    is_smaller = (other_size < size) | ((other_size == size) & (F.col("b") < F.col("id")))
+    return _descending(pairs.where(is_smaller & can_reach_threshold()).withColumnRenamed("id", "a"))
 
 
 def with_both_sides(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:

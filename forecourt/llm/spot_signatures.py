@@ -11,7 +11,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import ColumnOrName
+from forecourt.functions.columns import ColumnOrName, named
 from forecourt.llm import links
 from forecourt.llm.expressions import let
 from forecourt.operators.joins import salted_join
@@ -98,7 +98,7 @@ class SpotSignatures:
         places = F.transform(words, lambda word, place: F.when(word.isin(common), place))
         # The content words before a common word are its place in the text less its place among the common words.
         spots = F.transform(
-            F.array_compact(places), lambda place, nth: F.struct(words[place].alias("word"), (place - nth).alias("next"))
+            F.array_compact(places), lambda place, nth: F.struct(*named(word=words[place], next=place - nth))
         )
 
         def hashed(content: Column, anchored: Column) -> Column:
@@ -108,7 +108,8 @@ class SpotSignatures:
 
             from_anchors = F.transform(anchored, lambda spot: chain(spot["word"], spot["next"]))
             from_content = F.transform(content, lambda word, place: chain(word, place + 1))
-            return F.concat(from_anchors, F.when(F.size(anchored) < self.least_anchors, from_content).otherwise(F.array()))
+            has_few_anchors = F.size(anchored) < self.least_anchors
+            return F.concat(from_anchors, F.when(has_few_anchors, from_content).otherwise(F.array()))
 
         anchored = F.filter(spots, lambda spot: spot["word"].isin(*self.anchors))
         content = F.filter(words, lambda word: ~word.isin(common))
@@ -119,12 +120,13 @@ class SpotSignatures:
 
         Two matching sets share one of those, so the long lists of frequent signatures are mostly never read.
         """
-        postings = sets.select("id", "size", self.partition("set").alias("partition"), F.explode("set").alias("signature"))
+        postings = sets.select("id", "size", *named(partition=self.partition("set"), signature=F.explode("set")))
         counted = salted_join(postings, postings.groupBy("signature").count(), "signature", "inner", spread_by="id")
         rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "signature"))
         may_lack = F.col("size") - F.ceil(self.threshold * F.col("size") - 1e-9)
-        kept = counted.withColumn("rarity", rarity).where((F.col("rarity") <= may_lack + 1) & (F.col("count") > 1))
-        return kept.drop("rarity", "count")
+        shareable = F.count_if(F.col("count") > 1).over(Window.partitionBy("id"))
+        ranked = counted.withColumns({"rarity": rarity, "shareable": shareable})
+        return ranked.where((F.col("rarity") <= may_lack + 1) & (F.col("count") > 1)).drop("rarity", "count")
 
 
 def fingerprint(signatures: ColumnOrName) -> Column:
@@ -135,4 +137,4 @@ def fingerprint(signatures: ColumnOrName) -> Column:
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The Jaccard similarity of two sets of signatures, from 0 to 1. Two empty sets are equal, and so have 1."""
     shared = F.size(F.array_intersect(one, other))
-    return let(shared, lambda shared: F.coalesce(F.try_divide(shared, F.size(one) + F.size(other) - shared), F.lit(1.0)))
+    return F.coalesce(let(shared, lambda both: F.try_divide(both, F.size(one) + F.size(other) - both)), F.lit(1.0))

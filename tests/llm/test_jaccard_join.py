@@ -35,7 +35,8 @@ def borderline_corpus(seed: int) -> list[str | None]:
     passage = invented_words(rng, 60)
     for length in [*range(1, 40), 64, 66, 68, 70, 126, 130, 135, 260, 700]:
         base = invented_words(rng, length)
-        texts += [base, base[: round(length * rng.uniform(0.7, 0.9))], base + invented_words(rng, length // 3)]
+        texts += [base, base[: round(length * rng.uniform(0.7, 0.9))]]
+        texts += [base + invented_words(rng, length // part) for part in (1, 3, 9, 10)]
         texts += [edited(rng, base, rng.randint(0, 1 + length // 25)) for _ in range(4)]
         texts.append(passage + invented_words(rng, length // 2))
     texts = [" ".join(words) for words in texts] + ODD_TEXTS + ["Same  WORDS\there", "same words\nhere", "É", "é"]

@@ -31,7 +31,7 @@ def test_a_group_is_paired_with_its_hubs_and_not_with_itself(spark):
     assert len(pairs) < 600 and set(components(range(300), pairs).values()) == {0}
 
 
-def test_only_sets_of_other_components_and_of_similar_size_are_paired(spark):
-    rows = [(1, 1, 10, "k"), (2, 1, 10, "k"), (3, 3, 9, "k"), (4, 4, 2, "k"), (5, 5, 10, "other")]
-    postings = frame(spark, "id long, component long, size long, key string", rows)
+def test_only_sets_of_other_components_that_can_share_enough_are_paired(spark):
+    rows = [(1, 1, 12, 12, "k"), (2, 1, 12, 9, "k"), (3, 3, 9, 9, "k"), (4, 4, 2, 2, "k"), (5, 5, 12, 8, "k")]
+    postings = frame(spark, "id long, component long, size long, shareable long, key string", rows)
     assert values(pairs_across(postings, postings, ["key"], 0.75)) == [(3, 1), (3, 2)]
