@@ -162,9 +162,11 @@ def _best_matches(passages: DataFrame, templates: DataFrame, least_similarity: f
 
 def _nearest_declarations(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each ``directory`` (ending in a slash, or empty for the root) the match that it has ``inherited``."""
-    declared = license_files.dropna(subset="own").groupBy(F.col("directory").alias("ancestor")).agg(F.max("own").alias("own"))
+    stating = license_files.dropna(subset="own")
+    declared = stating.groupBy(F.col("directory").alias("ancestor")).agg(F.max("own").alias("own"))
     depth = F.explode(F.sequence(F.lit(0), F.regexp_count("directory", F.lit("/"))))
     cut = F.concat(F.call_function("substring_index", F.col("directory"), F.lit("/"), F.col("depth")), F.lit("/"))
-    ancestors = directories.withColumn("depth", depth).withColumn("ancestor", F.when(F.col("depth") > 0, cut).otherwise(""))
+    ancestor = F.when(F.col("depth") > 0, cut).otherwise("")
+    ancestors = directories.withColumn("depth", depth).withColumn("ancestor", ancestor)
     reached = salted_join(ancestors, declared, "ancestor", "inner", spread_by="directory")
     return reached.groupBy("directory").agg(F.max_by("own", "depth").alias("inherited"))

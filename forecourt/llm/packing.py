@@ -59,7 +59,8 @@ class DeficitRoundRobin:
         """For a queue's turn in a cycle: where it starts and ends in the queue, and where it starts in the stream."""
         everyone, turn = np.arange(len(self.totals)), np.arange(len(cycles))
         before, after = self.served(cycles[:, None] - 1, everyone), self.served(cycles[:, None], everyone)
-        return before[turn, queues], after[turn, queues], np.where(everyone < queues[:, None], after, before).sum(axis=1)
+        sent_so_far = np.where(everyone < queues[:, None], after, before).sum(axis=1)
+        return before[turn, queues], after[turn, queues], sent_so_far
 
     @cached_property
     def _credit_curve(self) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +105,8 @@ def pack(
     rows = docs.select(F.col("doc_id").cast("long"), "source", "text")
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1))
     schema = "doc_id long, source string, draw long, doc_tokens long, ids binary"
-    encoded = staged(map_slices(drawn, partial(_encode, vocabulary, end_id, stored_as), schema, limit=_TOKENISED_AT_ONCE))
+    encode = partial(_encode, vocabulary, end_id, stored_as)
+    encoded = staged(map_slices(drawn, encode, schema, limit=_TOKENISED_AT_ONCE))
 
     sources = sorted(name for name in mixture if name is not None) if mixture else _largest_sources(encoded)
     own_queue = looked_up("source", {name: queue for queue, name in enumerate(sources)}, "int")
@@ -149,7 +151,8 @@ def _with_positions(queued: DataFrame) -> DataFrame:
     stretches = _STRETCHES_PER_PARTITION * shuffle_width(queued)
     queued = queued.withColumn("stretch", F.floor(F.col("draw") / 2.0**63 * stretches))
     earlier_stretches = Window.partitionBy("queue").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("queue", "stretch").orderBy("draw", "source").rowsBetween(Window.unboundedPreceding, -1)
+    in_stretch = Window.partitionBy("queue", "stretch").orderBy("draw", "source")
+    earlier = in_stretch.rowsBetween(Window.unboundedPreceding, -1)
     subtotals = queued.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("tokens"))
     starts = subtotals.select("queue", "stretch", F.sum("tokens").over(earlier_stretches).alias("carried"))
     position = F.zeroifnull("carried") + F.zeroifnull(F.sum("doc_tokens").over(earlier))

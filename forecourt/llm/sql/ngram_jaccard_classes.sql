@@ -8,7 +8,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded
     WHERE len(words) > 0
 ),

@@ -1,6 +1,7 @@
 -- Each page's verdict: that of the longest rule for its host or a parent domain whose path starts the page's.
 WITH url_rules (host, path, verdict) AS (
-    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+        ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ),
 addresses AS (
     SELECT

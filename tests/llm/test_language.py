@@ -32,7 +32,8 @@ def predictions(spark, model, texts) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [*corpus(1, 900), *corpus(1, 5), (None, "ka lo", "north"), (901, None, "west"), (902, "ka", None), (903, "", "east")]
+    rows = [*corpus(1, 900), *corpus(1, 5)]
+    rows += [(None, "ka lo", "north"), (901, None, "west"), (902, "ka", None), (903, "", "east")]
     return fit_language_model(with_clashing(frame(spark, LABELLED, rows), "label target weight draw shard"))
 
 

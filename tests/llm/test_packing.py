@@ -43,7 +43,8 @@ def corpus(**sizes: int) -> list[tuple]:
 def assert_gapless(pieces: list, window: int) -> None:
     reached = 0
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        assert (piece.sequence_id, piece.offset) == divmod(reached, window) and 0 < piece.length <= window - piece.offset
+        assert (piece.sequence_id, piece.offset) == divmod(reached, window)
+        assert 0 < piece.length <= window - piece.offset
         reached += piece.length
 
 
@@ -92,7 +93,7 @@ def test_every_window_keeps_the_mixture_and_the_rest_share_a_dry_source_s_room(s
     windows = defaultdict(Counter)
     for piece in pieces:
         windows[piece.sequence_id][piece.source] += piece.length
-    steady = [held for number, held in list(windows.items()) if windows[number - 1].keys() == windows[number + 1].keys()]
+    steady = [held for n, held in list(windows.items()) if windows[n - 1].keys() == windows[n + 1].keys()]
     assert len(steady) > 200 and {len(held) for held in steady} == {1, 2, 3}
     for held in steady:
         for source, tokens in held.items():

@@ -20,7 +20,8 @@ def rated(seed: int, count: int) -> tuple[list[str], list[int]]:
     """Texts that earn fewer stars the more of their words are shouted."""
     rng = random.Random(seed)
     stars = rng.choices(list(SPOILED_SHARE), k=count)
-    words = ([f"{w.upper()}!!" if rng.random() < SPOILED_SHARE[n] else w for w in invented_words(rng, 120)] for n in stars)
+    shares = map(SPOILED_SHARE.get, stars)
+    words = ([f"{w.upper()}!!" if rng.random() < share else w for w in invented_words(rng, 120)] for share in shares)
     return [" ".join(of_text) for of_text in words], stars
 
 
@@ -61,7 +62,8 @@ def test_wordless_texts_get_the_lowest_grade_and_long_ones_are_read_whole(spark,
     clean, spoiled = texts[stars.index(5)], texts[stars.index(1)]
     assert graded(spark, model, [None, "", " \n"]) == [(1.0, 0.0)] * 3
 
-    docs = with_clashing(documents(spark, [None, f"{clean} " * 3_000, clean + f" {spoiled}" * 3_000]), "tail_probability")
+    long_texts = [f"{clean} " * 3_000, clean + f" {spoiled}" * 3_000]
+    docs = with_clashing(documents(spark, [None, *long_texts]), "tail_probability")
     kept = model.select(docs)
     assert kept.columns == docs.columns and values(kept, "doc_id") == [(1,)]
 

@@ -9,10 +9,11 @@ from tests.support.compare import values
 
 def test_rare_classes_stay_whole_and_weights_restore_the_shares(spark):
     label = F.when(F.col("id") < 30, "rare").when(F.col("id") >= 40, "common")
-    docs = spark.range(5040).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"), label.alias("kind"))
+    docs = spark.range(5040).withColumns({"doc_id": F.col("id"), "text": F.col("id").cast("string"), "kind": label})
     sample = labelled_sample(docs, docs, "kind", most_rows=500)
 
-    (_, common, common_weight), (_, rare, rare_weight) = values(sample.rows.groupBy("target").agg(F.count("*"), F.sum("weight")))
+    by_class = sample.rows.groupBy("target").agg(F.count("*"), F.sum("weight"))
+    (_, common, common_weight), (_, rare, rare_weight) = values(by_class)
     assert sample.classes == ["common", "rare"] and sample.size == common + rare <= 500
     assert rare == rare_weight >= 27 and common_weight == pytest.approx(5000, rel=0.15)
     assert values(labelled_sample(docs, docs.repartition(7), "kind", 500).rows) == values(sample.rows)

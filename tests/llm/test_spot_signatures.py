@@ -21,7 +21,8 @@ def spots_of(text: str | None, spots: SpotSignatures = SpotSignatures()) -> set[
     for word in words:
         passed += word not in common
         if word in spots.anchors or (has_few_anchors and word not in common):
-            chains.add((word, *content[passed + spots.distance - 1 : passed + spots.chain * spots.distance : spots.distance]))
+            reach = content[passed : passed + spots.chain * spots.distance]
+            chains.add((word, *reach[spots.distance - 1 :: spots.distance]))
     return chains
 
 
@@ -40,7 +41,8 @@ def test_the_same_story_in_another_frame_has_the_same_fingerprint(spark):
     story = "The harbour is closed for a week, and the ferry will sail from the northern pier instead."
     rows = [(story, f"Home | News | Log in\n{story.upper()}\nContact | Jobs")]
     spots = SpotSignatures()
-    both = frame(spark, "one string, other string", rows).select(*map(fingerprint, map(spots.signatures, ("one", "other"))))
+    texts = frame(spark, "one string, other string", rows)
+    both = texts.select(*[fingerprint(spots.signatures(name)) for name in texts.columns])
     ((one, other),) = values(both)
     assert one == other and regex.fullmatch("([0-9a-f]{16}){6}", one)
 

@@ -59,7 +59,8 @@ def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
 
 
 def test_an_innocent_word_with_the_stem_of_an_insult_is_no_evidence(spark, model):
-    innocent, inflected = scores(spark, model, [f"{word} {'ka ' * WINDOW_WORDS}" * 6 for word in ("blockhouse", "blockheads")])
+    texts = [f"{word} {'ka ' * WINDOW_WORDS}" * 6 for word in ("blockhouse", "blockheads")]
+    innocent, inflected = scores(spark, model, texts)
     assert innocent < 0.5 < inflected
 
 
@@ -75,6 +76,7 @@ def test_too_few_examples_condemn_nothing(spark, labels):
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
-    scored = toxicity_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    scored = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id")
     predicted, toxic = np.array(values(scored, "predicted", "toxic")).T
     assert predicted[toxic == 1].mean() > 0.6 and predicted[toxic == 0].mean() < 0.03

@@ -15,7 +15,8 @@ RULES = "host string, path string, verdict string"
 
 def test_worked_examples_and_odd_rows(spark):
     rules = [("Example.org", "/a", BLOCK), ("example.org", "/a/b/", ALLOW), ("test", None, BLOCK)]
-    rules += [("tie.example", "/", ALLOW), ("tie.example", "/", BLOCK), (None, "/", BLOCK), ("", "", BLOCK), ("org", "/", None)]
+    rules += [("tie.example", "/", ALLOW), ("tie.example", "/", BLOCK)]
+    rules += [(None, "/", BLOCK), ("", "", BLOCK), ("org", "/", None)]
     cases = {
         "https://WWW.Example.ORG/about?x=/a/b/": ("www.example.org", "/about", "example.org/a", BLOCK),
         "https://example.org/a/b/c#top": ("example.org", "/a/b/c", "example.org/a/b/", ALLOW),
@@ -41,12 +42,14 @@ def test_the_longest_fitting_rule_wins_however_many_hash_prefixes_collide(spark,
     rng = random.Random(10)
 
     def address(most: int) -> tuple[str, str]:
-        return ".".join(rng.choices("abc", k=rng.randint(1, most))), "/" + "".join(rng.choices("xy/", k=rng.randint(1, most)))
+        labels, path = (rng.choices(letters, k=rng.randint(1, most)) for letters in ("abc", "xy/"))
+        return ".".join(labels), "/" + "".join(path)
 
     rules = [(*address(4), rng.choice([ALLOW, BLOCK])) for _ in range(300)]
     addresses, expected = [address(6) for _ in range(500)], []
     for one, (host, path) in enumerate(addresses):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [(len(h + p), len(h), verdict, h + p) for h, p, verdict in on_host if path.startswith(p)]
         *_, verdict, rule = max(fitting, default=(BLOCK, None))
         expected.append((one, host, path, rule, verdict))
 
