@@ -37,6 +37,7 @@ TABLES = {
     "rentals": [HEADER],
     "rental_charges": [BASE],
     "vehicles": [{"vehicle_id": 3, "plate": "AB1", "branch_id": 5}],
+    "branches": [{"branch_id": 5}],
     "fx_feed": [rate_record(1, "4000", "2026-08-03")],
     "form_posts": [{"post_id": 1, "form_action": "create", "contract_text": "1", "counter_amount": "476000"}],
     "ops_logs": [{"entry_id": 1, "log_kind": "incident", "branch_id": 5}],
