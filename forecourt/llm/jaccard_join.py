@@ -8,6 +8,9 @@ shortest, and is sure to meet them all. Candidates are verified on their words.
 Most documents have H + 1 segments that nobody shares, which is an allocation without cost. They are recognised first,
 from whole segments alone, so that neighbourhoods are built only for the rest. Of those, the shingles that no other has
 are counted, which bounds their overlap with anyone and keeps heavily edited copies from being paired with each other.
+
+At the rim of a large group of near copies even a set's shortest lists hold a share of the group. Such a set finds its
+partners through its rarest shingles instead, which is just as exact and does not pair it with the whole group.
 """
 
 from functools import lru_cache, partial
@@ -22,14 +25,17 @@ from forecourt.functions.columns import is_true, named
 from forecourt.llm import links
 from forecourt.llm.segments import Shingling
 from forecourt.llm.shuffles import releasing_shuffles, shuffle_width
-from forecourt.llm.words import owners
+from forecourt.llm.words import offsets_of, owners
 from forecourt.llm.workers import Columns, map_slices
 from forecourt.operators.joins import broadcast_if_small
+from forecourt.operators.reuse import computed_unless_empty
 from forecourt.sources.folders import staged
 
 _HUB_SEGMENTS = 16
+_LONGEST_LIST = 16
+_PLACEMENT = ["id", "guest"]
 _POSTINGS = """id long, component long, size long, shareable long,
-    guest boolean, spare long, segment long, is_variant boolean, signature long"""
+    guest boolean, spare long, segment long, steps long, is_variant boolean, signature long"""
 # Hashes that are only counted are cut to 48 bits to save shuffle. A collision can only keep a document in the search.
 _UNUSED_BITS = 16
 
@@ -106,12 +112,8 @@ def _screen(docs: DataFrame, shingling: Shingling) -> _Corpus:
 
 def _able_to_link(texts: DataFrame, shingling: Shingling) -> DataFrame:
     """The texts with enough ``shareable`` shingles, those that some other of them has too, to reach the threshold."""
-
-    def postings(batch: pa.RecordBatch) -> Columns:
-        shingles, offsets = shingling.hashed_sets(batch["text"])
-        return {"id": batch["id"].take(owners(offsets)), "signature": shingles.view(np.int64) << _UNUSED_BITS}
-
-    own = _unshared(map_slices(texts, postings, "id long, signature long")).groupBy("id").count()
+    postings = _shingle_postings(texts.select("id", "text"), shingling).drop("size")
+    own = _unshared(postings.withColumn("signature", F.shiftleft("signature", _UNUSED_BITS))).groupBy("id").count()
     counted = texts.join(own, "id", "left").withColumn("shareable", F.col("size") - F.zeroifnull("count"))
     top, bottom = shingling.threshold.as_integer_ratio()
     return staged(counted.where(F.col("shareable") * bottom >= F.col("size") * top).select("id", "text", "shareable"))
@@ -152,70 +154,112 @@ def _hub_postings(shingling: Shingling, batch: pa.RecordBatch) -> Columns:
     return {"id": batch["id"].take(cut.rows[placements]), "signature": signatures}
 
 
-def _all_postings(shingling: Shingling, batch: pa.RecordBatch) -> Columns:
-    """Every segment, empty ones too, and every variant of one with a shingle deleted.
+def _shingle_postings(texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """For each shingle of each text: its ``signature``, the set's ``size``, and the text's integer columns."""
+    carried = texts.drop("text").columns
+
+    def postings(batch: pa.RecordBatch) -> Columns:
+        shingles, offsets = shingling.hashed_sets(batch["text"])
+        rows = owners(offsets)
+        own = {"size": np.diff(offsets)[rows], "signature": shingles.view(np.int64)}
+        return {name: batch[name].take(rows) for name in carried} | own
+
+    return map_slices(texts, postings, ", ".join(f"{name} long" for name in (*carried, "size", "signature")))
+
+
+def _segment_postings(shingling: Shingling, batch: pa.RecordBatch) -> Columns:
+    """Every segment, and every variant of one with a shingle deleted, unless it is empty and so matches too much.
 
-    ``spare`` is how many of the two steps per segment the set can leave out and still meet all smaller partners.
+    A segment thus offers two ``steps``, or one if it has a single shingle. ``spare`` is how many of all its steps a
+    set can leave out and still meet all smaller partners.
     """
     cut = shingling.segments(batch["text"])
-    segments = np.concatenate([np.arange(len(cut.signatures)), cut.holders])
+    steps = np.minimum(cut.lengths(), 2)
+    wholes, deletable = np.flatnonzero(steps), steps[cut.holders] == 2
+    segments = np.concatenate([wholes, cut.holders[deletable]])
     placements = owners(cut.offsets)[segments]
-    spare_steps = 2 * np.diff(cut.offsets) - (shingling.distance_to_smaller(cut.sizes) + 1)
+    spare = np.diff(offsets_of(steps)[cut.offsets]) - (shingling.distance_to_smaller(cut.sizes) + 1)
     return {
         **{name: batch[name].take(cut.rows[placements]) for name in ("id", "component", "shareable")},
         "size": cut.sizes[placements],
         "guest": cut.guests[placements],
-        "spare": spare_steps[placements],
+        "spare": spare[placements],
         "segment": segments - cut.offsets[placements],
-        "is_variant": np.arange(len(segments)) >= len(cut.signatures),
-        "signature": np.concatenate([cut.signatures, cut.one_deletion_signatures()]),
+        "steps": steps[segments],
+        "is_variant": np.arange(len(segments)) >= len(wholes),
+        "signature": np.concatenate([cut.signatures[wholes], cut.one_deletion_signatures()[deletable]]),
     }
 
 
 def _candidates(texts: DataFrame, shingling: Shingling) -> DataFrame:
-    """All pairs from different components that the pigeonhole principle cannot rule out."""
-    spread = texts.repartition(shuffle_width(texts), "id")
-    postings = map_slices(spread, partial(_all_postings, shingling), _POSTINGS)
+    """All pairs from different components that cannot be ruled out."""
+    texts = staged(texts.repartition(shuffle_width(texts), "id"))
+    contested = _contested(map_slices(texts, partial(_segment_postings, shingling), _POSTINGS))
+    costly_steps = F.sum(F.when(F.col("is_variant"), 1).otherwise(F.col("steps"))).alias("costly")
+    pressed = staged(contested.groupBy(*_PLACEMENT, "spare").agg(costly_steps).where(F.col("costly") > F.col("spare")))
+    lookups = staged(_allocated(contested.join(broadcast_if_small(pressed), _PLACEMENT, "left_semi")))
+
+    is_short, key = F.col("cost") <= _LONGEST_LIST, ["signature", "among_variants"]
+    index = contested.where(~F.col("guest")).withColumnRenamed("is_variant", "among_variants")
+    looked_up = index.join(broadcast_if_small(lookups.where(is_short).select(*key)), key, "left_semi")
+    pairs = links.pairs_across(lookups.where(is_short), looked_up, key, float(shingling.threshold))
+
+    short_of_steps = pressed.where(F.col("spare") < 0).select("id")
+    crowded = computed_unless_empty(lookups.where(~is_short).select("id").union(short_of_steps).distinct())
+    return pairs if crowded is None else pairs.union(_by_rarest_shingles(crowded, texts, shingling)).distinct()
+
+
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings on lists that can yield a candidate, with the number of ``wholes`` and ``variants`` indexed there.
+
+    A list of one component, or of variants only, cannot. A set whose shingles fell into too few segments is kept too.
+    """
     at_home, is_variant = ~F.col("guest"), F.col("is_variant")
     lists = postings.groupBy("signature").agg(
         F.count_if(at_home & ~is_variant).alias("wholes"),
         F.count_if(at_home & is_variant).alias("variants"),
         ((F.min("component") < F.max("component")) & F.bool_or(~is_variant)).alias("is_mixed"),
     )
-    # A list of one component, or of variants only, yields no candidate: it costs nothing and need not be kept.
     mixed = staged(lists.where("is_mixed").drop("is_mixed"))
-    contested = staged(postings.join(broadcast_if_small(mixed), "signature"))
-    lookups, key = staged(_allocated(contested)), ["signature", "among_variants"]
-    index = contested.where(at_home).withColumnRenamed("is_variant", "among_variants")
-    looked_up = index.join(broadcast_if_small(lookups.select(*key)), key, "left_semi")
-    return links.pairs_across(lookups, looked_up, key, float(shingling.threshold))
+    measured = postings.join(broadcast_if_small(mixed), "signature", "left")
+    return staged(measured.where(F.isnotnull("wholes") | (F.col("spare") < 0)))
 
 
 def _allocated(contested: DataFrame) -> DataFrame:
-    """The lookups that remain when each set leaves out its costliest steps, cost being the length of the lists.
+    """The lookups that remain when each set leaves out its costliest steps, ``cost`` being the length of the lists.
 
     A segment's first step looks it up among whole segments. Its second looks it up among variants, and its variants
     among whole segments. The second counts only after the first, so it is never ranked as the cheaper of the two.
     """
-    is_whole, placement = ~F.col("is_variant"), ["id", "guest"]
-    most_costly_steps = F.sum(F.when(is_whole, 2).otherwise(1)).alias("steps")
-    pressed = contested.groupBy(*placement, "spare").agg(most_costly_steps).where(F.col("steps") > F.col("spare"))
-    contested = contested.join(broadcast_if_small(staged(pressed)), placement, "left_semi").repartition(*placement)
-
+    is_whole, contested = ~F.col("is_variant"), contested.repartition(*_PLACEMENT)
     first_cost = F.sum(F.when(is_whole, F.col("wholes")).otherwise(0))
     second_cost = F.sum(F.when(is_whole, F.col("variants")).otherwise(F.col("wholes")))
-    costliest_first = Window.partitionBy(*placement).orderBy(F.desc("cost"), F.desc("step"), "segment")
+    costliest_first = Window.partitionBy(*_PLACEMENT).orderBy(F.desc("cost"), F.desc("step"), "segment")
     taken = (
-        contested.groupBy(*placement, "spare", "segment")
+        contested.groupBy(*_PLACEMENT, "spare", "segment", "steps")
         .agg(F.array(first_cost, F.greatest(first_cost, second_cost)).alias("costs"))
-        .select(*placement, "spare", "segment", F.posexplode("costs").alias("step", "cost"))
+        .select("*", F.posexplode("costs").alias("step", "cost"))
+        .where(F.col("step") < F.col("steps"))
         .withColumn("place", F.row_number().over(costliest_first))
         .where((F.col("place") > F.col("spare")) & (F.col("cost") > 0))
-        .select(*placement, "segment", "step")
+        .select(*_PLACEMENT, "segment", "step", "cost")
     )
-    lookups = contested.join(taken, [*placement, "segment"]).where(is_whole | (F.col("step") == 1))
+    lookups = contested.join(taken, [*_PLACEMENT, "segment"]).where(is_whole | (F.col("step") == 1))
     among_variants = (is_whole & (F.col("step") == 1)).alias("among_variants")
-    return lookups.select("id", "component", "size", "shareable", "signature", among_variants)
+    return lookups.select("id", "component", "size", "shareable", "cost", "signature", among_variants)
+
+
+def _by_rarest_shingles(crowded: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """The candidates of the `crowded` ids among all texts, by the shingles that fewest of those ids have."""
+
+    def of_crowded(rows: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(crowded), "id", "left_semi")
+
+    texts, threshold = texts.select("id", "component", "text"), float(shingling.threshold)
+    counts = staged(_shingle_postings(of_crowded(texts), shingling).groupBy("signature").count())
+    counted = _shingle_postings(texts, shingling).join(broadcast_if_small(counts), "signature")
+    index = staged(links.rarest_postings(counted, threshold))
+    return links.pairs_across(of_crowded(index), index, ["signature"], threshold)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:

@@ -7,7 +7,7 @@ square of its size, but a few of them already connect it. So the operators first
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
@@ -39,11 +39,22 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
     return _descending(chosen)
 
 
+def rarest_postings(postings: DataFrame, threshold: float) -> DataFrame:
+    """Of postings with a ``count`` for their ``signature``, those under which a set can first meet a similar one.
+
+    Taking signatures from rare to frequent, two sets that first meet under one can share only it and the later ones.
+    That number is added as ``shareable``. Signatures that are missing from the postings count as the rarest.
+    """
+    later = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "signature"))
+    ranked = postings.withColumn("shareable", later).drop("count")
+    return ranked.where(F.col("shareable") >= threshold * F.col("size") - 1e-6)
+
+
 def pairs_across(probes: DataFrame, index: DataFrame, key: Sequence[str], threshold: float) -> DataFrame:
     """The distinct pairs of a probe and a posting under the same key that belong to different components.
 
     Both sides have ``id``, ``component``, ``size`` and ``shareable``, the most elements that the set can have in common
-    with any other. The probe is the larger set, and both can share enough for a Jaccard similarity of `threshold`.
+    with one that it meets there. The probe is the larger, and both can share enough for a similarity of `threshold`.
     Probes meet a list's components before its members, so that those of their own component are never enumerated.
     """
 

@@ -39,9 +39,12 @@ class Segments(NamedTuple):
     shingles: np.ndarray
     holders: np.ndarray
 
+    def lengths(self) -> np.ndarray:
+        return np.bincount(self.holders, minlength=len(self.signatures))
+
     def leading(self, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The placements and signatures of each placement's first `counts` segments that are not empty."""
-        filled = np.flatnonzero(np.bincount(self.holders))
+        filled = np.flatnonzero(self.lengths())
         bounds = np.searchsorted(filled, self.offsets)
         taken = np.minimum(np.diff(bounds), counts)
         return owners(offsets_of(taken)), self.signatures[filled[ranges(bounds[:-1], taken)]]

@@ -8,7 +8,7 @@ length cannot be alike, so they are partitioned by length and compared only with
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName, named
@@ -121,12 +121,9 @@ class SpotSignatures:
         Two matching sets share one of those, so the long lists of frequent signatures are mostly never read.
         """
         postings = sets.select("id", "size", *named(partition=self.partition("set"), signature=F.explode("set")))
-        counted = salted_join(postings, postings.groupBy("signature").count(), "signature", "inner", spread_by="id")
-        rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "signature"))
-        may_lack = F.col("size") - F.ceil(self.threshold * F.col("size") - 1e-9)
-        shareable = F.count_if(F.col("count") > 1).over(Window.partitionBy("id"))
-        ranked = counted.withColumns({"rarity": rarity, "shareable": shareable})
-        return ranked.where((F.col("rarity") <= may_lack + 1) & (F.col("count") > 1)).drop("rarity", "count")
+        shared = postings.groupBy("signature").count().where(F.col("count") > 1)
+        counted = salted_join(postings, shared, "signature", "inner", spread_by="id")
+        return links.rarest_postings(counted, self.threshold)
 
 
 def fingerprint(signatures: ColumnOrName) -> Column:

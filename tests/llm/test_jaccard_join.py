@@ -50,8 +50,13 @@ def test_hashed_sets_have_the_sizes_of_the_exact_ones(texts, width):
     assert list(sizes) == [len(shingles(text, width)) for text in texts]
 
 
-@pytest.mark.parametrize("shingling", [Shingling(), Shingling(1, Fraction(1, 2)), Shingling(2, 0.9)], ids=str)
-def test_the_join_finds_exactly_the_links_between_different_texts(spark, shingling):
+@pytest.mark.parametrize(
+    ("shingling", "longest_list"),
+    [(Shingling(), 10**6), (Shingling(), 0), (Shingling(1, Fraction(1, 2)), 16), (Shingling(2, 0.9), 16)],
+    ids=["segments_only", "rarest_shingles_only", "half", "nine_tenths"],
+)
+def test_the_join_finds_exactly_the_links_between_different_texts(spark, monkeypatch, shingling, longest_list):
+    monkeypatch.setattr(jaccard_join, "_LONGEST_LIST", longest_list)
     texts = borderline_corpus(seed=shingling.width)
     first_with = {text: texts.index(text) for text in texts}
     pairs, membership = similar_pairs(documents(spark, texts), shingling)
