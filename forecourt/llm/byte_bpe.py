@@ -1,44 +1,27 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions, with the ids that tiktoken would give.
 
-A small helper splits a block of texts into words and lists each distinct word once. Higher-order functions then fold
-the ranked merges over the bytes of those words, looking pairs up in a literal rank map, and put each text's ids
-together again. Nothing is shuffled. Decoding concatenates the ids' binary pieces.
+`forecourt.llm.word_blocks` lists each distinct word of a block of texts once, with the merges that it could take in
+the order of their ranks. Higher-order functions fold those over the word's bytes, look the parts that are left up in a
+literal rank map, and put each text's ids together again. Nothing is shuffled. Decoding concatenates binary pieces.
 """
 
 import base64
-import heapq
-from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
 from pathlib import Path
 from typing import Self
 from zlib import crc32
 
-import numpy as np
-import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName, constant
 from forecourt.llm.expressions import let
-from forecourt.llm.words import is_space, text_bytes
-from forecourt.llm.workers import Columns, map_slices
+from forecourt.llm.word_blocks import LONGEST_FOLDED_WORD, BlockSplitter
+from forecourt.llm.workers import map_slices
 
-# How the GPT-2 family of vocabularies splits a text into words.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+BLOCK_BYTES = 1 << 23
 
-BLOCK_BYTES = 1 << 24
-LONGEST_FOLDED_WORD = 250
-
-# The first bytes of the white-space characters beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-# A byte that no UTF-8 text holds, so that it merges with nothing.
-_GUARD = "\xff"
 _RANK_BUCKETS = 1 << 15
-_START_BITS = 8
-_NO_MERGE = (1 << 31 - _START_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -63,8 +46,9 @@ class BytePairCodec:
         A null or empty ``text`` has no ids. The strings of special tokens are ordinary text. Other columns are ignored.
         """
         id_type = docs.select("doc_id").schema[0].dataType.simpleString()
-        schema = f"words array<binary>, texts array<struct<doc_id: {id_type}, words: array<int>>>"
-        blocks = map_slices(docs.select("doc_id", "text"), partial(_split, self.ranks), schema, limit=BLOCK_BYTES)
+        schema = f"""words array<struct<bytes: binary, merges: array<long>>>,
+            texts array<struct<doc_id: {id_type}, words: array<int>>>"""
+        blocks = map_slices(docs.select("doc_id", "text"), BlockSplitter(self.ranks).split, schema, limit=BLOCK_BYTES)
 
         def with_ids(ids_of_words: Column, text: Column) -> Column:
             token_ids = F.flatten(F.transform(text["words"], lambda word: ids_of_words[word]))
@@ -90,106 +74,36 @@ class BytePairCodec:
         buckets = [{} for _ in range(_RANK_BUCKETS)]
         for piece, rank in self.ranks.items():
             key = piece.decode("latin-1")
-            if _GUARD not in key:
-                buckets[crc32(key.encode()) % _RANK_BUCKETS][key] = rank
+            buckets[crc32(key.encode()) % _RANK_BUCKETS][key] = rank
         return constant(buckets, "array<map<string,int>>")
 
 
 def _encode_word(rank_map: Column, word: Column) -> Column:
-    """The ids of one word: its own rank if it has one, or else those of the parts that merging leaves.
-
-    The fold's state has an integer for each part: in the high bits the rank of merging it with the next, in the low
-    bits its start. The least of them is thus the best merge, and of equal ones the leftmost. A guard byte at either
-    end of the word saves the first and last part from being special cases.
-    """
-    length = F.length(word)
-
-    def start_of(part: Column) -> Column:
-        return part.bitwiseAND((1 << _START_BITS) - 1)
-
-    def encode(guarded: Column) -> Column:
-        def rank(start: Column, end: Column) -> Column:
-            piece = F.substring(guarded, start, end - start)
-            return let(piece, lambda key: rank_map[F.crc32(key).bitwiseAND(_RANK_BUCKETS - 1)][key])
-
-        def part(start: Column, end_of_next: Column) -> Column:
-            return F.shiftleft(F.coalesce(rank(start, end_of_next), F.lit(_NO_MERGE)), _START_BITS).bitwiseOR(start)
-
-        def merge_at(parts: Column, place: Column) -> Column:
-            before, merged = (part(start_of(parts[place + at]), start_of(parts[place + (at + 3)])) for at in (-2, -1))
-            rest = F.slice(parts, place + 2, 1 << _START_BITS)
-            return F.concat(F.slice(parts, 1, place - 2), F.array(before, merged), rest)
-
-        def merge_best(parts: Column, _: Column) -> Column:
-            def apply(best: Column) -> Column:
-                merged = let(F.array_position(parts, best).cast("int"), lambda place: merge_at(parts, place))
-                return F.when(best < _NO_MERGE << _START_BITS, merged).otherwise(parts)
-
-            return let(F.array_min(parts), apply)
-
-        def ids(parts: Column) -> Column:
-            inner = F.slice(parts, 2, F.size(parts) - 3)
-            return F.transform(inner, lambda own, at: rank(start_of(own), start_of(parts[at + 2])))
-
-        single_bytes = F.transform(F.sequence(F.lit(1), length + 3), lambda start: part(start, start + 2))
-        folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_best, ids)
-        return let(rank(F.lit(2), length + 2), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
-
-    return let(F.concat(F.lit(_GUARD), F.decode(word, "ISO-8859-1"), F.lit(_GUARD)), encode)
-
-
-def _split(ranks: dict[bytes, int], batch: pa.RecordBatch) -> Columns:
-    """One row for a block of texts: its distinct words, and each text as the numbers of its words.
-
-    No match of the pattern reaches over the last white space before a word. Texts are cut there first, so that the
-    pattern has to run only on the distinct chunks.
-    """
-    data, text_offsets = text_bytes(batch["text"])
-    is_inner_space = is_space(data)
-    is_inner_space[text_offsets[text_offsets > 0] - 1] = False
-    spaces = np.flatnonzero(is_inner_space).astype(np.int32)
-    following = data[spaces + 1]
-    cuts = spaces[~is_space(following) & ~np.isin(following, _WIDE_SPACE_LEADS)]
-    first_cuts = np.searchsorted(cuts, text_offsets.astype(np.int32))
-    cuts = np.insert(cuts, first_cuts, text_offsets)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-
-    numbers = defaultdict(count().__next__)
-    listed, ends = [], [0]
-    for chunk in chunks.dictionary.to_numpy(zero_copy_only=False):
-        for word in map(str.encode, SPLIT_PATTERN.findall(chunk)):
-            if len(word) <= LONGEST_FOLDED_WORD:
-                listed.append(numbers[word])
-            else:
-                listed.extend(numbers[piece] for piece in _pieces_of_long_word(ranks, word))
-        ends.append(len(listed))
-
-    words = pa.ListArray.from_arrays(ends, pa.array(listed, pa.int32())).take(chunks.indices)
-    by_text = pa.ListArray.from_arrays(words.offsets.take(first_cuts + np.arange(len(first_cuts))), words.values)
-    texts = pa.StructArray.from_arrays([batch["doc_id"], by_text], ["doc_id", "words"])
-    return {"words": [list(numbers)], "texts": pa.ListArray.from_arrays([0, len(texts)], texts)}
-
-
-def _pieces_of_long_word(ranks: dict[bytes, int], word: bytes) -> list[bytes]:
-    """The same merges through a heap, since the fold takes time in the square of a word's length."""
-    if word in ranks:
-        return [word]
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_before = {end: start for start, end in end_of.items()}
-    offers: list[tuple[int, int, int]] = []
-
-    def offer(start: int | None) -> None:
-        end = end_of.get(end_of.get(start))
-        if end and word[start:end] in ranks:
-            heapq.heappush(offers, (ranks[word[start:end]], start, end))
-
-    for start in range(len(word)):
-        offer(start)
-    while offers:
-        _, start, end = heapq.heappop(offers)
-        if end_of.get(end_of.get(start)) == end:
-            del end_of[end_of[start]]
-            end_of[start], start_before[end] = end, start
-            offer(start)
-            offer(start_before.get(start))
-    return [word[start:end] for start, end in end_of.items()]
+    """The ids of one word: its own rank if it has one, or else those of the parts that merging leaves."""
+    every_boundary = constant([list(range(ends + 1)) for ends in range(LONGEST_FOLDED_WORD + 1)], "array<array<int>>")
+
+    def rank(piece: Column) -> Column:
+        return rank_map[F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1)][piece]
+
+    def boundaries(cuts: Column) -> Column:
+        return F.filter(every_boundary[F.length(word["bytes"])], lambda boundary: F.getbit(cuts, boundary) == 1)
+
+    def ids(text: Column, bounds: Column) -> Column:
+        def part(end: Column, nth: Column) -> Column:
+            return let(F.substring(text, bounds[nth] + 1, end - bounds[nth]), rank)
+
+        return F.transform(F.filter(bounds, lambda end: end > 0), part)
+
+    def encode(text: Column) -> Column:
+        kept = F.aggregate(word["merges"], F.lit(-1).cast("long"), _merge, boundaries)
+        folded = let(kept, lambda bounds: ids(text, bounds))
+        return let(rank(text), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
+
+    return let(F.decode(word["bytes"], "ISO-8859-1"), encode)
+
+
+def _merge(cuts: Column, span: Column) -> Column:
+    """Join a span if it consists of exactly two parts. `cuts` has a bit for every boundary that is still cut."""
+    inside = F.shiftleft(span, 1).bitwiseAND(F.shiftright(span, 1))
+    is_two_parts = (F.bit_count(cuts.bitwiseAND(span)) == 3) & (F.bit_count(cuts.bitwiseAND(inside)) == 1)
+    return F.when(is_two_parts, cuts.bitwiseAND(F.bitwise_not(inside))).otherwise(cuts)

@@ -9,10 +9,10 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import byte_bpe
-from forecourt.llm.byte_bpe import LONGEST_FOLDED_WORD, SPLIT_PATTERN, BytePairCodec
+from forecourt.llm.byte_bpe import BytePairCodec
 from forecourt.llm.queries import BYTE_PAIR_RANKS, byte_pair_round_trip
 from forecourt.llm.tables import read_table, tokenizer_file
+from forecourt.llm.word_blocks import LONGEST_FOLDED_WORD, SPLIT_PATTERN, BlockSplitter
 from tests.llm.support import DOCS, ODD_TEXTS, documents, frame, with_clashing
 from tests.support.compare import values
 
@@ -32,8 +32,9 @@ def codec() -> BytePairCodec:
 @given(st.lists(st.none() | st.text(AWKWARD_CHARACTERS, max_size=30), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_splitting_by_chunks_gives_the_words_of_the_pattern(texts):
-    block = byte_bpe._split({}, pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())}))
-    found = [[block["words"][0][word].decode() for word in text["words"]] for text in block["texts"][0].as_py()]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    words, split = (column[0].as_py() for column in BlockSplitter(SINGLE_BYTES).split(batch).values())
+    found = [[words[word]["bytes"].decode() for word in text["words"]] for text in split]
     assert found == [SPLIT_PATTERN.findall(text or "") for text in texts]
 
 
