@@ -24,7 +24,7 @@ from forecourt.sources.folders import staged
 
 MOST_QUEUES = 64
 
-_TOKENISED_AT_ONCE = 1 << 22
+_TOKENISED_AT_ONCE = 1 << 20
 _STRETCHES_PER_PARTITION = 8
 
 

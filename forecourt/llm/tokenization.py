@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
-from forecourt.llm.words import find_words, offsets_of, ranges
+from forecourt.llm.words import Words, find_words, offsets_of, ranges
 
 _MOST_CACHED_IDS = 1 << 23
 _WORDS_PER_CALL = 200
@@ -66,15 +66,15 @@ class _WordCache:
         an_occurrence = np.empty(len(hashes), np.int64)
         an_occurrence[places] = np.arange(len(places))
         is_new = self.hashes.take(np.searchsorted(self.hashes, hashes), mode="clip") != hashes
-        self._learn(hashes[is_new], words.spelled(an_occurrence[is_new]))
+        self._learn(hashes[is_new], words, an_occurrence[is_new])
 
         entries = np.searchsorted(self.hashes, hashes)
         starts, counts = self.starts[entries][places], self.counts[entries][places]
         return self.ids[ranges(starts, counts)], offsets_of(counts)[words.offsets]
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        calls = ["\n".join(words[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(_ids(self.tokenizer, [call])[0] for call in calls), np.uint32)
+    def _learn(self, hashes: np.ndarray, words: Words, chosen: np.ndarray) -> None:
+        calls = (words.as_lines(chosen[at : at + _WORDS_PER_CALL]) for at in range(0, len(chosen), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(_ids(self.tokenizer, [call])[0] for call in calls), self.ids.dtype)
         bounds = np.append(0, np.flatnonzero(ids == self.end_of_word) + 1)
         entries = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, entries, hashes)
@@ -85,7 +85,7 @@ class _WordCache:
     def _clear(self) -> None:
         """Start from one entry without ids, so that a search always has somewhere to land."""
         self.hashes, self.starts, self.counts = np.zeros(1, np.uint64), np.zeros(1, np.int32), np.zeros(1, np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.min_scalar_type(self.tokenizer.get_vocab_size()))
 
 
 def _parse(definition: str) -> Tokenizer:

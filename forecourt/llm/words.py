@@ -22,9 +22,12 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends)
 
-    def spelled(self, chosen: np.ndarray) -> list[str]:
-        data = self.data.tobytes()
-        return [data[a:b].decode() for a, b in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+    def as_lines(self, chosen: np.ndarray) -> str:
+        """The chosen words, each followed by a line break."""
+        lengths = self.ends[chosen] - self.starts[chosen] + 1
+        lines = self.data[ranges(self.starts[chosen], lengths)]
+        lines[np.cumsum(lengths) - 1] = ord("\n")
+        return lines.tobytes().decode()
 
 
 def text_bytes(texts: pa.Array, ending: str = "") -> tuple[np.ndarray, np.ndarray]:

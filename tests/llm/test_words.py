@@ -16,7 +16,7 @@ TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x1f\x00é😀", max_size=60) |
 def test_words_are_the_runs_between_ascii_white_space_and_only_equal_ones_hash_alike(texts):
     words = find_words(pa.array([None, *texts], pa.string())[1:])
     expected = [[word.decode() for word in (text or "").encode().split()] for text in texts]
-    spelled = words.spelled(np.arange(len(words.starts)))
+    spelled = words.as_lines(np.arange(len(words.starts))).split("\n")[:-1]
 
     assert [spelled[a:b] for a, b in zip(words.offsets, words.offsets[1:])] == expected
     assert len(set(zip(spelled, words.hashes()))) == len(set(spelled)) == len(set(words.hashes()))
