@@ -80,10 +80,39 @@ def similar_pairs(docs: DataFrame, shingling: Shingling = Shingling()) -> tuple[
     return pairs, documents.select(F.col("id").alias("doc_id"), "representative")
 
 
+def linked_classes(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
+    """For each document: ``doc_id``, ``n_links`` (the others that it links with directly) and ``component_id``.
+
+    Copies are counted without being paired, but every link between different texts is verified, so a group of distinct
+    near copies costs the square of its size. Odd rows are treated as in `similarity_classes`.
+    """
+    pairs, membership = similar_pairs(docs, shingling)
+    pairs, members = staged(pairs.select("a", "b")), membership.withColumnRenamed("doc_id", "id")
+    counted = links.with_link_counts(members, pairs)
+    classed = links.with_components(counted, links.connected_components(pairs), "representative")
+    return classed.select(F.col("id").alias("doc_id"), "n_links", F.col("component").alias("component_id"))
+
+
 def without_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
-    """The rows, with all their columns, of the smallest ``doc_id`` of each class, and any that have no id."""
+    """One row, with all its columns, for the smallest ``doc_id`` of each class, and all rows that have no id.
+
+    Of rows that share an id, one with the text that `similarity_classes` judged stays.
+    """
     surplus = similarity_classes(docs, shingling).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(broadcast_if_small(staged(surplus)), "doc_id", "left_anti").select(docs["*"])
+    rows = _one_row_per_id(docs)
+    return rows.join(broadcast_if_small(staged(surplus)), "doc_id", "left_anti").select(rows["*"])
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Repeated ids are found from that column alone, so no text is shuffled but theirs."""
+    counted = docs.dropna(subset="doc_id").groupBy("doc_id").count()
+    repeated = computed_unless_empty(counted.where(F.col("count") > 1).select("doc_id"))
+    if repeated is None:
+        return docs
+    rows = docs.select("doc_id", *named(digest=F.sha2("text", 256), row=F.struct("*")))
+    single, several = (rows.join(broadcast_if_small(repeated), "doc_id", how) for how in ("left_anti", "left_semi"))
+    chosen = several.groupBy("doc_id").agg(F.max_by("row", F.struct("digest", F.md5(F.to_json("row")))).alias("row"))
+    return single.select("row.*").union(chosen.select("row.*"))
 
 
 def _screen(docs: DataFrame, shingling: Shingling) -> _Corpus:

@@ -97,6 +97,16 @@ def with_components(items: DataFrame, stars: DataFrame, by: str = "id") -> DataF
     return salted_join(items, centres, by, spread_by="id").withColumn("component", F.coalesce("component", by))
 
 
+def with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links`` to each ``id``: its own copies, and all copies of what its ``representative`` links with."""
+    copies = members.groupBy("representative").count()
+    both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("own", "representative")
+    neighbours = salted_join(both_ways, copies, "representative", "inner", spread_by="own").select("own", "count")
+    reached = copies.withColumn("count", F.col("count") - 1).union(neighbours)
+    counts = reached.groupBy("representative").agg(F.sum("count").alias("n_links"))
+    return salted_join(members, counts, "representative", "inner", spread_by="id")
+
+
 def _descending(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()

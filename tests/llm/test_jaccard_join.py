@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import jaccard_join
-from forecourt.llm.jaccard_join import similar_pairs, similarity_classes, without_near_duplicates
+from forecourt.llm.jaccard_join import linked_classes, similar_pairs, similarity_classes, without_near_duplicates
 from forecourt.llm.queries import ngram_jaccard_classes
 from forecourt.llm.segments import Shingling
 from tests.llm import support
@@ -74,6 +76,15 @@ def test_classes_are_the_components_of_all_links(spark):
     assert values(similarity_classes(docs)) == [(one, len(shingles(texts[one])), expected[one]) for one in texts]
 
 
+def test_link_counts_include_every_copy(spark):
+    distinct = borderline_corpus(seed=3)
+    texts = dict(enumerate([*distinct, *distinct[:60], *distinct[:20], *ODD_TEXTS]))
+    expected = true_links(texts)
+    counts, classes = Counter(chain(*expected)), support.components(texts, expected)
+    found = linked_classes(support.with_clashing(documents(spark, texts.values()), "own count n_links"))
+    assert values(found) == [(one, counts[one], classes[one]) for one in texts]
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     rng, compared = random.Random(2), []
     base = invented_words(rng, 150)
@@ -87,9 +98,11 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 def test_rows_without_an_id_stay_and_repeated_rows_are_one_document(spark):
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "A B C"), (3, None), (4, None), (5, "d"), (5, None)]
-    docs = frame(spark, DOCS, rows).selectExpr("text", "doc_id", "'kept' AS component_id")
+    docs = frame(spark, DOCS, rows).selectExpr("text", "doc_id", "map('seen', 1) AS `crawl.tags`")
+    docs = support.with_clashing(docs, "component_id count row digest")
     kept = without_near_duplicates(docs)
-    assert kept.columns == docs.columns and [row[0] for row in values(kept, "doc_id")] == [None, 1, 1, 3, 4, 5, 5]
+    assert kept.dtypes == docs.dtypes
+    assert values(kept, "doc_id", "text") == [(None, "a b c"), (1, "a b c"), (3, None), (4, None), (5, "d")]
 
 
 def test_an_empty_table_has_no_classes(spark):
