@@ -7,6 +7,7 @@ from forecourt.llm.byte_bpe import BytePairCodec
 from forecourt.llm.embedding_dedup import near_duplicate_vectors
 from forecourt.llm.jaccard_join import similarity_classes
 from forecourt.llm.language import fit_language_model
+from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.packing import pack
 from forecourt.llm.quality import fit_quality_model
 from forecourt.llm.spot_signatures import SpotSignatures
@@ -66,6 +67,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's licence: the one that it states, or else that of the nearest licence file above it."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
 def ngram_jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates: five-word shingles, a Jaccard similarity of 0.75 or more."""
     return similarity_classes(read_table(spark, data_dir, "documents"))

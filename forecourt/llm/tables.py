@@ -4,6 +4,7 @@
 - ``labels``: doc_id, quality, toxic
 - ``embeddings``: vec_id, embedding, label
 - ``pages``: page_id, url, html
+- ``files``: doc_id, path, text
 """
 
 import os
