@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import looked_up
 from forecourt.llm.shuffles import shuffle_width
-from forecourt.llm.tokenization import Vocabulary
+from forecourt.llm.tokenization import Vocabulary, release_tokenizers
 from forecourt.llm.words import offsets_of, owners, ranges, run_starts
 from forecourt.llm.workers import Columns, map_slices
 from forecourt.sources.folders import staged
@@ -57,10 +57,8 @@ class DeficitRoundRobin:
 
     def turns(self, cycles: np.ndarray, queues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For a queue's turn in a cycle: where it starts and ends in the queue, and where it starts in the stream."""
-        everyone, turn = np.arange(len(self.totals)), np.arange(len(cycles))
-        before, after = self.served(cycles[:, None] - 1, everyone), self.served(cycles[:, None], everyone)
-        sent_so_far = np.where(everyone < queues[:, None], after, before).sum(axis=1)
-        return before[turn, queues], after[turn, queues], sent_so_far
+        sent_so_far = sum(self.served(cycles - (other >= queues), other) for other in np.arange(len(self.totals)))
+        return self.served(cycles - 1, queues), self.served(cycles, queues), sent_so_far
 
     @cached_property
     def _credit_curve(self) -> tuple[np.ndarray, np.ndarray]:
@@ -161,6 +159,7 @@ def _with_positions(queued: DataFrame) -> DataFrame:
 
 def _cut(schedule: DeficitRoundRobin, stored_as: np.dtype, batch: pa.RecordBatch) -> Columns:
     """Cut each document where its queue's turn ends, and again where a window ends."""
+    release_tokenizers()
     queues, starts, lengths = (batch[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
     docs, packets = _overlapped(starts, starts + lengths, schedule.packet)
     cycles = schedule.cycle_of(packets, queues[docs])

@@ -48,6 +48,12 @@ class Vocabulary:
         return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of([len(ids) for ids in encoded])
 
 
+def release_tokenizers() -> None:
+    """Free this worker's tokenizers and cached words, which would otherwise stay through all later stages."""
+    _word_cache.cache_clear()
+    _whole_text_tokenizer.cache_clear()
+
+
 class _WordCache:
     """The ids of the words that a worker has met, by the words' 64-bit hashes, so that each is encoded once."""
 
