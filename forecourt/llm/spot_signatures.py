@@ -44,8 +44,10 @@ class SpotSignatures:
         stop_words: Further words that, like the anchors, are skipped within a chain.
         chain: The content words in a chain. The end of the text may cut one short.
         distance: A chain takes every so-manieth content word.
-        least_anchors: In a text with fewer anchors every content word starts a chain too, so that lists, short texts
+        least_anchors: A content word with fewer anchors within reach starts a chain too, so that lists, short texts
             and other languages are still told apart.
+        reach: How many content words an anchor reaches on either side. An edit changes no chain that starts further
+            off, unless the chain holds an edited word.
         threshold: The likeness from which two texts match, above 0 and below 1.
     """
 
@@ -53,8 +55,9 @@ class SpotSignatures:
     stop_words: tuple[str, ...] = STOP_WORDS
     chain: int = 2
     distance: int = 1
-    least_anchors: int = 4
+    least_anchors: int = 2
     threshold: float = 0.5
+    reach: int = 6
 
     def signatures(self, text: ColumnOrName) -> Column:
         """The whole text's distinct signatures as 64-bit hashes, ascending. None if it is null or has no word."""
@@ -106,10 +109,18 @@ class SpotSignatures:
                 steps = range(self.distance - 1, self.chain * self.distance, self.distance)
                 return F.xxhash64(first, *(F.get(content, following + step) for step in steps))
 
+            def from_content(nth: Column) -> Column:
+                """Chains from the words with too few anchors, up to where the reach of the nth anchor ends."""
+                nexts = [F.get(anchored, nth + step)["next"] for step in (-1, 0, self.least_anchors - 1)]
+                start = F.coalesce(nexts[0] + self.reach, F.lit(0))
+                end = F.least(nexts[1] + self.reach, nexts[2] - self.reach, F.size(content))
+                starts = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+                return F.transform(starts, lambda place: chain(content[place], place + 1))
+
             from_anchors = F.transform(anchored, lambda spot: chain(spot["word"], spot["next"]))
-            from_content = F.transform(content, lambda word, place: chain(word, place + 1))
-            has_few_anchors = F.size(anchored) < self.least_anchors
-            return F.concat(from_anchors, F.when(has_few_anchors, from_content).otherwise(F.array()))
+            if not self.least_anchors:
+                return from_anchors
+            return F.concat(from_anchors, F.flatten(F.transform(F.sequence(F.lit(0), F.size(anchored)), from_content)))
 
         anchored = F.filter(spots, lambda spot: spot["word"].isin(*self.anchors))
         content = F.filter(words, lambda word: ~word.isin(common))

@@ -1,6 +1,8 @@
 """Spot signatures against a plain restatement, and their matching against all pairs."""
 
 import random
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 import regex
@@ -17,10 +19,11 @@ from tests.support.compare import values
 def spots_of(text: str | None, spots: SpotSignatures = SpotSignatures()) -> set[tuple[str, ...]]:
     words, common = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), {*spots.anchors, *spots.stop_words}
     content = [word for word in words if word not in common]
-    has_few_anchors, passed, chains = sum(word in spots.anchors for word in words) < spots.least_anchors, 0, set()
-    for word in words:
-        passed += word not in common
-        if word in spots.anchors or (has_few_anchors and word not in common):
+    places, chains = list(zip(words, accumulate(int(word not in common) for word in words))), set()
+    anchors_at = Counter(passed for word, passed in places if word in spots.anchors)
+    for word, passed in places:
+        nearby = sum(anchors_at[place] for place in range(passed - spots.reach, passed + spots.reach))
+        if word in spots.anchors or (nearby < spots.least_anchors and word not in common):
             reach = content[passed : passed + spots.chain * spots.distance]
             chains.add((word, *reach[spots.distance - 1 :: spots.distance]))
     return chains
@@ -47,7 +50,27 @@ def test_the_same_story_in_another_frame_has_the_same_fingerprint(spark):
     assert one == other and regex.fullmatch("([0-9a-f]{16}){6}", one)
 
 
-@pytest.mark.parametrize("spots", [SpotSignatures(), SpotSignatures(chain=3, distance=2, threshold=0.7)])
+@pytest.mark.parametrize("spacing", [2, 20])
+def test_near_copies_match_when_one_has_an_anchor_more(spark, spacing):
+    def listing(anchors: int) -> str:
+        return " ".join("the " * (n % spacing == 0 and n < anchors * spacing) + f"item{n}" for n in range(120))
+
+    spots, rows = SpotSignatures(), [(anchors, listing(anchors), listing(anchors + 1)) for anchors in range(6)]
+    pairs = frame(spark, "anchors int, one string, other string", rows)
+    found = values(pairs.select("anchors", likeness(spots.signatures("one"), spots.signatures("other"))))
+    assert [anchors for anchors, alike in found if alike < 0.9] == []
+
+
+@pytest.mark.parametrize(
+    "spots",
+    [
+        SpotSignatures(),
+        SpotSignatures(chain=3, distance=2, threshold=0.7),
+        SpotSignatures(least_anchors=0),
+        SpotSignatures(least_anchors=1, reach=2),
+        SpotSignatures(least_anchors=4, reach=3),
+    ],
+)
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spots):
     rng = random.Random(8)
     pairs = [(text, other) for text in ODD_TEXTS for other in (text, "x")]
