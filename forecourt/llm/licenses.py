@@ -4,6 +4,7 @@ Notices anywhere in a file, and licence files as a whole, are compared with temp
 TF-IDF vectors. A file that states no licence inherits that of the nearest directory above it with a licence file.
 """
 
+import re
 import tomllib
 from pathlib import Path
 
@@ -25,10 +26,12 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|
 _SENTENCE_END = r"\n|(?<=[.!?]) "
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 _WIDEST_GAP = 6
+_LEAST_CUES_OF_FULL_TEXT = 10
+_FULL_TEXTS = Path(__file__).with_name("license_texts")
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the headers, short texts, one-line notices and SPDX tags of common licences."""
+    """``license`` and ``text`` of the full texts, headers, one-line notices and SPDX tags of common licences."""
     known = tomllib.loads(Path(__file__).with_suffix(".toml").read_text(encoding="utf-8"))
     rows = [
         {"license": identifier, "text": text}
@@ -37,6 +40,7 @@ def standard_templates(spark: SparkSession) -> DataFrame:
             f"SPDX-License-Identifier: {identifier}",
             *(phrasing.format(name=name) for name in entry.get("names", ()) for phrasing in known["phrasings"]),
             *entry.get("texts", ()),
+            *_full_texts(identifier, entry),
         )
     ]
     return literal_rows(spark, rows, "license string, text string")
@@ -82,20 +86,45 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_si
     )
 
 
+def _full_texts(identifier: str, entry: dict) -> list[str]:
+    """A long licence's text or its stand-in: alone, and followed by that of a licence which it supplements."""
+
+    def read(name: str) -> str:
+        return (_FULL_TEXTS / f"{name}.txt").read_text(encoding="utf-8")
+
+    if (_FULL_TEXTS / f"{identifier}.txt").exists():
+        text = read(identifier)
+    elif "like" in entry:
+        titles = {old.lower(): new for old, new in entry["renamed"].items()}
+        title = re.compile("|".join(r"\s+".join(map(re.escape, old.split())) for old in titles), re.IGNORECASE)
+        text = title.sub(lambda found: titles[" ".join(found[0].lower().split())], read(entry["like"]))
+    else:
+        return []
+    return [text, f"{text}\n{read(entry['supplements'])}"] if "supplements" in entry else [text]
+
+
 def _has_cue(text: Column) -> Column:
     return any_of(text.contains(cue) for cue in CUES)
 
 
 def _passages(text: Column, whole_too: Column) -> Column:
-    """In lower case: each sentence with a cue, each stretch of such sentences close together, and maybe the whole."""
+    """In lower case: each sentence with a cue, each stretch of such sentences close together, and maybe the whole.
+
+    Where the whole is not taken, many cues make one stretch from the first to the last, as they may be a full text.
+    """
 
     def notices(sentences: Column, cued: Column) -> Column:
         def is_far(place: Column, neighbour: Column) -> Column:
             return F.coalesce(F.abs(place - F.get(cued, neighbour)) > _WIDEST_GAP, F.lit(True))
 
+        def stretch(first: Column, last: Column) -> Column:
+            return F.array_join(F.slice(sentences, first + 1, last - first + 1), " ")
+
         firsts = F.filter(cued, lambda place, nth: is_far(place, nth - 1))
         lasts = F.filter(cued, lambda place, nth: is_far(place, nth + 1))
-        stretches = F.zip_with(firsts, lasts, lambda a, b: F.array_join(F.slice(sentences, a + 1, b - a + 1), " "))
+        is_long = (F.size(cued) >= _LEAST_CUES_OF_FULL_TEXT) & ~whole_too.eqNullSafe(True)
+        span = F.when(is_long, stretch(F.array_min(cued), F.array_max(cued)))
+        stretches = F.array_append(F.zip_with(firsts, lasts, stretch), span)
         return F.array_union(F.transform(cued, lambda place: sentences[place]), stretches)
 
     def in_sentences(sentences: Column) -> Column:

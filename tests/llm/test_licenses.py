@@ -1,5 +1,9 @@
 """Licence notices and their inheritance. The files and their copyright lines are made up for these tests."""
 
+import textwrap
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm.licenses import ALL_RIGHTS_RESERVED, scan_licenses, standard_templates
@@ -8,6 +12,7 @@ from tests.support.compare import values
 
 FILES = "doc_id long, path string, text string"
 CODE = "def area(width, height):\n    return width * height\n" * 20
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, files: dict[str, str | None], **options) -> dict[str, tuple]:
@@ -28,6 +33,20 @@ def test_every_template_is_recognised_as_a_comment_above_code(spark):
     assert len(found) > 100 and [row for row in found if row[0] != row[1]] == []
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's copies of the standard licence texts")
+def test_full_texts_are_recognised_as_they_are_and_edited(spark):
+    names = {"GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "BSD-3-Clause": "BSD"}
+    files = {}
+    for identifier in (*names, "LGPL-2.1", "Apache-2.0", "MPL-2.0", "CC0-1.0"):
+        text = (SYSTEM_LICENSES / names.get(identifier, identifier)).read_text(encoding="utf-8")
+        edited = textwrap.fill(text.split("END OF TERMS")[0].replace("shall", "will"), 60)
+        files[f"{identifier}/COPYING"] = text
+        files[f"{identifier}/LICENSE"] = f"Copyright 2026 Jo Example\n{edited}"
+        files[f"{identifier}/main.py"] = f"{CODE}\n{textwrap.indent(edited, '# ')}"
+    files["LGPL-3.0/both/LICENSE"] = files["LGPL-3.0/COPYING"] + files["GPL-3.0/COPYING"]
+    assert scanned(spark, files) == {path: (path.split("/")[0], "own", path) for path in files}
+
+
 def test_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
     notices = {
         "MIT": CODE * 2_000 + "Released under the MIT licence.",
