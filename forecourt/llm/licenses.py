@@ -1,7 +1,8 @@
 """Finding the licence of every file in a tree, in DataFrame functions only.
 
 Notices anywhere in a file, and licence files as a whole, are compared with templates by the cosine of their sparse
-TF-IDF vectors. A file that states no licence inherits that of the nearest directory above it with a licence file.
+TF-IDF vectors. A notice within a longer passage is compared as a window of the template's size. A file that states no
+licence inherits that of the nearest directory above it with a licence file.
 """
 
 import re
@@ -11,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import any_of
+from forecourt.functions.columns import any_of, looked_up
 from forecourt.llm.expressions import let
 from forecourt.operators.joins import broadcast_if_small, salted_join
 from forecourt.sources.folders import staged
@@ -59,7 +60,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_si
     Args:
         files: ``doc_id``, ``path`` (parts separated by ``/``) and ``text``.
         templates: ``license`` and ``text``, any number for a licence; by default `standard_templates`.
-        least_similarity: The cosine from which a passage counts as a template's licence.
+        least_similarity: The cosine from which a passage, or a window of it, counts as a template's licence.
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
@@ -138,23 +139,47 @@ def _passages(text: Column, whole_too: Column) -> Column:
     return let(F.lower(text), in_text)
 
 
+def _words(text: str) -> Column:
+    """In lower case, with both spellings of licence alike."""
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
+
+
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
-    """Damped counts, ``tf``, of each word and each pair of neighbouring words, with both spellings of licence alike."""
-    words = F.regexp_extract_all(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
+    """Damped counts, ``tf``, of each word and each pair of neighbouring words."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    terms = texts.select(*key, F.explode(let(words, with_pairs)).alias("term"))
+    terms = texts.select(*key, F.explode(let(_words("text"), with_pairs)).alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
+def _windows(passages: DataFrame, templates: DataFrame) -> DataFrame:
+    """As ``text``, each run of a passage's words that has the first word and the size of a one-sentence template.
+
+    The first word keeps a licence's bare name, as in a comparison of licences, from counting as a notice.
+    """
+    sentences = templates.where(~F.btrim("text", F.lit(" \n")).rlike(_SENTENCE_END)).withColumn("words", _words("text"))
+    shapes = sentences.groupBy(F.get("words", 0).alias("first")).agg(F.collect_set(F.size("words"))).dropna()
+    sizes = dict(shapes.collect())
+
+    def runs(words: Column) -> Column:
+        def starting_at(word: Column, place: Column) -> Column:
+            own_sizes = looked_up(word, sizes, "array<int>")
+            return F.transform(own_sizes, lambda size: F.array_join(F.slice(words, place + 1, size), " "))
+
+        return F.array_distinct(F.flatten(F.array_compact(F.transform(words, starting_at))))
+
+    return passages.select("passage", F.explode(let(_words("text"), runs)).alias("text"))
+
+
 def _best_matches(passages: DataFrame, templates: DataFrame, least_similarity: float) -> DataFrame:
     """The ``match`` of each passage that has one, as a struct that sorts by precedence.
 
     A term's IDF comes from the number of licences that use it, so the wording that all notices share weighs next to
-    nothing, and a term that no template has weighs most.
+    nothing, and a term that no template has weighs most. A passage matches as well as the best of its parts, which are
+    itself and its windows, so that names and other words around a notice do not hide it.
     """
     known = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
     terms = _term_frequencies(known, "license", "template")
@@ -171,22 +196,26 @@ def _best_matches(passages: DataFrame, templates: DataFrame, least_similarity: f
 
     rarity = staged(terms.groupBy("term").agg(idf(F.count_distinct("license")).alias("idf")))
     index = staged(unit_vectors(terms, "license", "template").withColumnRenamed("weight", "template_weight"))
+    passages = staged(passages)
+    parts = staged(passages.unionByName(_windows(passages, known)).withColumn("part", F.unhex(F.sha2("text", 256))))
     cosines = (
-        unit_vectors(_term_frequencies(passages, "passage"), "passage")
+        unit_vectors(_term_frequencies(parts.select("part", "text").distinct(), "part"), "part")
         .drop("length")
         .join(broadcast_if_small(index), "term")
-        .groupBy("passage", "license", "template", "length")
+        .groupBy("part", "license", "template", "length")
         .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("similarity"))
         .where(F.col("similarity") >= least_similarity)
     )
-    best = cosines.groupBy("passage").agg(F.max(F.struct("similarity", "license", "length")).alias("best"))
+    best = cosines.groupBy("part").agg(F.max(F.struct("similarity", "license", "length")).alias("best"))
     match = F.struct(
         (F.col("best.license") != ALL_RIGHTS_RESERVED).alias("grants"),
         F.round(F.col("best.similarity") * F.col("best.length"), 6).alias("evidence"),
         "best.license",
         "best.similarity",
     )
-    return best.select("passage", match.alias("match"))
+    matches = best.select("part", match.alias("match"))
+    matched = salted_join(parts.drop("text"), matches, "part", "inner", spread_by="passage")
+    return matched.groupBy("passage").agg(F.max("match").alias("match"))
 
 
 def _nearest_declarations(directories: DataFrame, license_files: DataFrame) -> DataFrame:

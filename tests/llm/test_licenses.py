@@ -61,6 +61,25 @@ def test_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
     }
 
 
+def test_other_words_in_the_sentence_do_not_hide_a_notice(spark):
+    notices = {
+        "This project is licensed under the MIT License.": "MIT",
+        "Copyright 2020 Acme Corp, all rights reserved.": ALL_RIGHTS_RESERVED,
+        "Photo by Jane Doe, licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Maps by Jo Example, released under CC BY-NC-SA 4.0 since May": "CC-BY-NC-SA-4.0",
+        "Our atlas is licensed under a Creative Commons Attribution 4.0 International License by Acme.": "CC-BY-4.0",
+        "Frobnicator is distributed under the Apache License, Version 2.0, see our wiki": "Apache-2.0",
+        "Acme Tools, licensed under the GNU Lesser General Public License version 3, ship weekly": "LGPL-3.0",
+        "Acme Tools, licensed under the GNU General Public License version 2, ship weekly": "GPL-2.0",
+        "Jo compared the MIT License with several others.": None,
+        "Taxis are licensed under the Harbour Act, and all rights to the pier are reserved for ferries.": None,
+    }
+    found = scanned(spark, {"LICENSE": "Licensed under the ISC License.", **{text: text for text in notices}})
+    assert {text: found[text][:2] for text in notices} == {
+        text: (stated, "own") if stated else ("ISC", "inherited") for text, stated in notices.items()
+    }
+
+
 def test_a_file_inherits_from_the_nearest_directory_with_a_licence_file(spark):
     files = {
         "app/LICENSE": "Licensed under the MIT License.",
