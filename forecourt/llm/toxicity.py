@@ -11,9 +11,9 @@ dictionary is trained on the words that set its class apart. For ordinary text t
 share their stem with an insult, so that the two matches cancel.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,6 @@ from forecourt.llm.workers import Columns, map_slices, per_text
 WINDOW_WORDS = 32
 PASSAGE_WINDOWS = 6
 STEM_BYTES = 6
-DICTIONARY_BYTES = 1 << 17
 
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Spaces and punctuation beyond ASCII: the Latin-1, general and CJK blocks.
@@ -41,10 +40,11 @@ _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _PADDING = bytes(64)
 _CALIBRATION_ONE_IN = 4
 _CHANCE_QUANTILE = 0.95
-_CODES_PER_TEXT = 4
-_MOST_TELLING_CODES = 100_000
 _LEAST_LIFT = 5
 _LEAST_G_STATISTIC = 12
+_SKETCH_BANDS = 16
+_BAND_HASHES = 4
+_NEAR_COPY_SIMILARITY = 0.7
 
 
 class Dictionaries(NamedTuple):
@@ -134,8 +134,9 @@ def _codes_by_text(texts: pa.Array) -> list[np.ndarray]:
 
 def _compressed_lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
     # Faster strategies keep one candidate per hash slot, and would overlook some of the dictionary's words.
+    log = max(18, len(dictionary).bit_length() + 1)
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=18, hash_log=18, chain_log=17, search_log=4, min_match=5
+        strategy=zstandard.STRATEGY_GREEDY, window_log=log, hash_log=log, chain_log=log - 1, search_log=4, min_match=5
     )
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=parameters)
@@ -154,47 +155,74 @@ def _evidence(dictionaries: Dictionaries, chance_gain: float, texts: pa.Array) -
 
 
 def _train_dictionaries(examples: DataFrame) -> Dictionaries:
-    """Train each class's dictionary on its texts, each cut down to its few most telling codes.
-
-    Taking only a few keeps the rare words of a text that was copied many times out of the dictionary.
-    """
+    """Each class's dictionary, with every code that tells it apart. A word's two codes stay side by side."""
     telling = _telling_codes(examples)
 
-    def cut_down(batch: pa.RecordBatch) -> Columns:
-        excerpts = []
-        for codes, target in zip(_codes_by_text(batch["text"]), batch["target"].to_pylist()):
-            places = telling[target]
-            chosen = sorted(places.keys() & codes.ravel().tolist(), key=places.get)[:_CODES_PER_TEXT]
-            if not target:
-                with_toxic_stem = codes[np.isin(codes[:, 0], list(telling[1].keys() & codes[:, 0].tolist())), 1]
-                innocent = (code for code in np.unique(with_toxic_stem).tolist() if code not in telling[1])
-                chosen += islice(innocent, _CODES_PER_TEXT)
-            excerpts.append(np.array(chosen, np.int64).tobytes())
-        return {"target": batch["target"], "draw": batch["draw"], "excerpt": excerpts}
-
-    found = sorted(map_slices(examples, cut_down, "target int, draw long, excerpt binary").collect())
-    return Dictionaries(*(_train([bytes(row[2]) for row in found if row[0] == side and row[2]]) for side in (0, 1)))
-
-
-def _train(excerpts: list[bytes]) -> bytes:
-    """A dictionary that covers the excerpts. If they fit in one as they are, there is nothing to choose."""
-    if sum(map(len, excerpts)) <= DICTIONARY_BYTES:
-        return b"".join(excerpts)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, excerpts, k=32, d=8, split_point=1.0).as_bytes()
-
-
-def _telling_codes(examples: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
-    """For each class, the codes that far more of its texts hold than of the other's, with their places by G-test."""
+    def entries(batch: pa.RecordBatch) -> Columns:
+        codes, offsets = _word_codes(batch["text"])
+        targets = batch["target"].to_numpy()[owners(offsets)]
+        is_ordinary, is_toxic = (pc.is_in(codes.ravel(), own).to_numpy(False).reshape(-1, 2) for own in telling)
+        is_ordinary[:, 1] |= is_toxic[:, 0] & ~is_toxic[:, 1]
+        kept = np.where(targets[:, None] == 1, is_toxic, is_ordinary)
+        found = np.unique(np.column_stack([targets, kept, codes * kept])[kept.any(axis=1)], axis=0)
+        return {"target": found[:, 0], "entry": [row[3:][row[1:3] == 1].tobytes() for row in found]}
+
+    found = sorted(map_slices(examples, entries, "target long, entry binary").distinct().collect())
+    return Dictionaries(*(b"".join(row.entry for row in found if row.target == side) for side in (0, 1)))
+
+
+def _sketches(batch: pa.RecordBatch) -> Columns:
+    """Each text's MinHash sketch of its runs of three words."""
+    seeds, sketches = mix(np.arange(1, _SKETCH_BANDS * _BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1), []
+    for codes in _codes_by_text(batch["text"]):
+        words = np.pad(codes[:, 1], (0, max(0, 3 - len(codes)))).astype(np.uint64)
+        runs = mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])
+        blocks = np.array_split(runs, 1 + len(runs) // 4096)
+        sketches.append(np.min([np.outer(seeds, block).min(axis=1) for block in blocks], axis=0).tobytes())
+    return {"target": batch["target"], "draw": batch["draw"], "sketch": sketches}
+
+
+def _copy_weights(examples: DataFrame) -> dict[tuple[int, int], float]:
+    """Each text's weight by ``target`` and ``draw``, such that near copies within a class weigh 1 together."""
+    rows = sorted(map_slices(examples, _sketches, "target int, draw long, sketch binary").collect())
+    sketches = [np.frombuffer(row.sketch, np.uint64).reshape(_SKETCH_BANDS, _BAND_HASHES) for row in rows]
+    parents = list(range(len(rows)))
+
+    def root(text: int) -> int:
+        while parents[text] != text:
+            parents[text] = parents[parents[text]]
+            text = parents[text]
+        return text
+
+    for band in range(_SKETCH_BANDS):
+        firsts = {}
+        for text, (row, sketch) in enumerate(zip(rows, sketches)):
+            first = firsts.setdefault((row.target, sketch[band].tobytes()), text)
+            if root(first) != root(text) and np.mean(sketch == sketches[first]) >= _NEAR_COPY_SIMILARITY:
+                parents[root(text)] = root(first)
+    copies = Counter(map(root, range(len(rows))))
+    return {(row.target, row.draw): 1 / copies[root(text)] for text, row in enumerate(rows)}
+
+
+def _telling_codes(examples: DataFrame) -> tuple[pa.Array, pa.Array]:
+    """For each class, the codes that far more of its texts hold than of the other's, and that pass a G-test.
+
+    Near copies count once, which keeps the rare words of a text that was copied many times from passing.
+    """
+    weights, texts = _copy_weights(examples), Counter()
+    for (target, _), weight in weights.items():
+        texts[target] += weight
 
     def count(batch: pa.RecordBatch) -> Columns:
         distinct = [np.unique_counts(of_text).values for of_text in _codes_by_text(batch["text"])]
         codes, places = np.unique(np.concatenate(distinct), return_inverse=True)
-        is_toxic = np.repeat(batch["target"].to_numpy(), [len(of_text) for of_text in distinct])
-        return {"code": codes, "ordinary": np.bincount(places, 1 - is_toxic), "toxic": np.bincount(places, is_toxic)}
+        targets, sizes = batch["target"].to_pylist(), [len(of_text) for of_text in distinct]
+        weight = np.repeat([weights[key] for key in zip(targets, batch["draw"].to_pylist())], sizes)
+        toxic = weight * np.repeat(targets, sizes)
+        return {"code": codes, "ordinary": np.bincount(places, weight - toxic), "toxic": np.bincount(places, toxic)}
 
-    texts = dict(examples.groupBy("target").count().collect())
     if len(texts) < 2:
-        return {}, {}
+        return pa.array([], pa.int64()), pa.array([], pa.int64())
     toxic_share = texts[1] / (texts[0] + texts[1])
     ordinary, toxic = F.sum("ordinary"), F.sum("toxic")
     g_statistic = 2 * sum(
@@ -204,16 +232,14 @@ def _telling_codes(examples: DataFrame) -> tuple[dict[int, int], dict[int, int]]
     side = F.when(toxic / texts[1] >= _LEAST_LIFT * ordinary / texts[0], 1).when(
         ordinary / texts[0] >= _LEAST_LIFT * toxic / texts[1], 0
     )
-    ranked = (
+    passed = (
         map_slices(examples, count, "code long, ordinary double, toxic double")
         .groupBy("code")
         .agg(side.alias("side"), g_statistic.alias("g"))
         .where(F.col("side").isNotNull() & (F.col("g") >= _LEAST_G_STATISTIC))
-        .orderBy(F.desc("g"), "code")
-        .limit(_MOST_TELLING_CODES)
         .collect()
     )
-    return tuple({row.code: place for place, row in enumerate(ranked) if row.side == wanted} for wanted in (0, 1))
+    return tuple(pa.array([row.code for row in passed if row.side == wanted], pa.int64()) for wanted in (0, 1))
 
 
 def _chance_gain(dictionaries: Dictionaries, ordinary: DataFrame) -> float:

@@ -64,6 +64,20 @@ def test_an_innocent_word_with_the_stem_of_an_insult_is_no_evidence(spark, model
     assert innocent < 0.5 < inflected
 
 
+def test_insults_that_only_occur_beside_commoner_ones_are_learnt_but_not_the_words_of_near_copies(spark):
+    rng, rarer = random.Random(5), INSULTS[3:]
+    texts = [" ".join(invented_words(rng, 100)) for _ in range(400)]
+    for one in range(80):
+        texts[one] += " " + " ".join(INSULTS if one % 2 else INSULTS[:3])
+    texts += [f"{texts[0]} quince medlar sorrel copy{one}" for one in range(30)]
+    labels = frame(spark, LABELS, [(one, int(not 80 <= one < 400)) for one in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, texts), labels)
+
+    words = [*rarer, "quince", "medlar", "sorrel"]
+    gains, _ = model.dictionaries.gains(pa.array([f"ka {word} ka" for word in words]))
+    assert [word for word, gain in zip(words, gains) if gain > model.chance_gain + 3] == rarer
+
+
 def test_odd_texts_score_low(spark, model):
     found = scores(spark, model, ODD_TEXTS)
     assert ((0 <= found) & (found < 0.1)).all() and not len(scores(spark, model, []))
