@@ -4,6 +4,9 @@ Every source is a queue of tokens, its documents in a seeded random order. Defic
 turn, and the stream that results is cut into windows. What a queue has been served, and so its deficit, follows from
 the number of turns alone. A task can therefore take up the schedule at any document with the deficits that all
 earlier windows left, and the packing is the same however the data is partitioned.
+
+A turn costs time in the number of queues, so many sources are served in levels: the stream of one round-robin is a
+queue of the next.
 """
 
 from collections.abc import Mapping
@@ -20,6 +23,7 @@ from forecourt.llm.shuffles import shuffle_width
 from forecourt.llm.tokenization import Vocabulary, release_tokenizers
 from forecourt.llm.words import offsets_of, owners, ranges, run_starts
 from forecourt.llm.workers import Columns, map_slices
+from forecourt.operators.joins import broadcast_if_small, join_null_safe
 from forecourt.sources.folders import staged
 
 MOST_QUEUES = 64
@@ -67,6 +71,36 @@ class DeficitRoundRobin:
         return np.minimum(per_weight[:, None] * self.weights, self.totals).sum(axis=1), per_weight
 
 
+@dataclass(frozen=True)
+class _Level:
+    """A schedule whose queues start at the sources numbered `firsts`. Those in `pools` are streams of a lower level."""
+
+    schedule: DeficitRoundRobin
+    firsts: np.ndarray
+    pools: Mapping[int, "_Level"]
+
+    def send(self, sources: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut ranges of the sources' tokens where turns end. In order: each part's range, and its ends in the stream."""
+        rows, queues = np.arange(len(sources)), np.searchsorted(self.firsts, sources, "right") - 1
+        if (pooled := np.isin(queues, list(self.pools))).any():
+            found = [(rows[~pooled], starts[~pooled], ends[~pooled])]
+            for pool in np.unique(queues[pooled]):
+                own = np.flatnonzero(queues == pool)
+                places, *sent = self.pools[pool].send(sources[own] - self.firsts[pool], starts[own], ends[own])
+                found.append((own[places], *sent))
+            joined = np.concatenate(found, axis=1)
+            rows, starts, ends = joined[:, np.argsort(joined[0], kind="stable")]
+            queues = queues[rows]
+
+        parts, packets = _overlapped(starts, ends, self.schedule.packet)
+        cycles = self.schedule.cycle_of(packets, queues[parts])
+        turns = run_starts(parts, cycles)
+        parts = parts[turns]
+        turn_starts, turn_ends, in_stream = self.schedule.turns(cycles[turns], queues[parts])
+        shift = in_stream - turn_starts
+        return rows[parts], np.maximum(turn_starts, starts[parts]) + shift, np.minimum(turn_ends, ends[parts]) + shift
+
+
 def pack(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -91,8 +125,8 @@ def pack(
         end_id: The id that ends each document.
         window: The tokens in a sequence.
         mixture: A positive weight for each source. Sources that it does not name, and the null source, share one queue
-            with the weight under the key None, by default the smallest. Without a mixture the `MOST_QUEUES` largest
-            sources have their own queues, and all weights are the shares in the corpus.
+            with the weight under the key None, by default the smallest, in which each keeps its share and its own
+            deficit. Without a mixture all weights are the shares in the corpus.
         packet: The tokens that a queue sends at a time. A window is within a few packets of its target for every
             source; larger packets cut the documents of rare sources less often.
         seed: Chooses the order of the documents.
@@ -114,9 +148,14 @@ def pack(
     weights = [mixture.get(name, min(mixture.values())) for name in (*sources, None)] if mixture else totals.clip(1)
 
     schedule = DeficitRoundRobin(totals, np.array(weights, float), window, packet)
+    pools = {}
+    if totals[-1]:
+        queued, pooled_totals = _with_pooled_queues(queued, len(sources))
+        pools[len(sources)] = _pool(pooled_totals, window * weights[-1] / sum(weights), packet)
+    top = _Level(schedule, np.arange(len(totals)), pools)
     pieces = "start long, length long, sequence_id long, offset long, token_ids binary"
     schema = f"doc_id long, source string, doc_tokens long, {pieces}"
-    return map_slices(_with_positions(queued), partial(_cut, schedule, stored_as), schema, "ids")
+    return map_slices(_with_positions(queued), partial(_cut, top, stored_as), schema, "ids")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -140,6 +179,27 @@ def _largest_sources(encoded: DataFrame) -> list[str]:
     return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(MOST_QUEUES).collect()]
 
 
+def _with_pooled_queues(queued: DataFrame, pool: int) -> tuple[DataFrame, np.ndarray]:
+    """Give each source in the last queue its own, numbered from `pool` on by falling size; and their totals."""
+    sizes = queued.where(F.col("queue") == pool).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    numbered = staged(sizes.withColumn("place", F.row_number().over(Window.orderBy(F.desc("tokens"), "source")) - 1))
+    totals = np.sort(numbered.select("tokens").toArrow()["tokens"].to_numpy())[::-1]
+    placed = join_null_safe(queued, broadcast_if_small(numbered.drop("tokens")), ["source"])
+    return placed.withColumn("queue", F.col("queue") + F.zeroifnull("place")).drop("place"), totals
+
+
+def _pool(totals: np.ndarray, room: float, packet: int) -> _Level:
+    """The levels, of at most `MOST_QUEUES` queues each, that share `room` tokens of a window by the sources' totals."""
+    firsts = np.arange(0, len(totals), -(-len(totals) // MOST_QUEUES))
+    sums = np.add.reduceat(totals, firsts)
+    pools = {
+        queue: _pool(group, room * sums[queue] / sums.sum(), packet)
+        for queue, group in enumerate(np.split(totals, firsts[1:]))
+        if len(group) > 1
+    }
+    return _Level(DeficitRoundRobin(sums, sums.astype(float), max(1, round(room)), packet), firsts, pools)
+
+
 def _with_positions(queued: DataFrame) -> DataFrame:
     """Add ``position``, the tokens ahead of each document in its queue.
 
@@ -157,19 +217,12 @@ def _with_positions(queued: DataFrame) -> DataFrame:
     return queued.join(starts, ["queue", "stretch"]).withColumn("position", position)
 
 
-def _cut(schedule: DeficitRoundRobin, stored_as: np.dtype, batch: pa.RecordBatch) -> Columns:
+def _cut(top: _Level, stored_as: np.dtype, batch: pa.RecordBatch) -> Columns:
     """Cut each document where its queue's turn ends, and again where a window ends."""
     release_tokenizers()
     queues, starts, lengths = (batch[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
-    docs, packets = _overlapped(starts, starts + lengths, schedule.packet)
-    cycles = schedule.cycle_of(packets, queues[docs])
-    turns = run_starts(docs, cycles)
-    docs = docs[turns]
-
-    turn_starts, turn_ends, in_stream = schedule.turns(cycles[turns], queues[docs])
-    shift = in_stream - turn_starts
-    sent_from = np.maximum(turn_starts, starts[docs]) + shift
-    sent_to = np.minimum(turn_ends, starts[docs] + lengths[docs]) + shift
+    schedule = top.schedule
+    docs, sent_from, sent_to = top.send(queues, starts, starts + lengths)
     turns, windows = _overlapped(sent_from, sent_to, schedule.window)
     piece_starts = np.maximum(sent_from[turns], windows * schedule.window)
     piece_lengths = np.minimum(sent_to[turns], (windows + 1) * schedule.window) - piece_starts
@@ -177,7 +230,7 @@ def _cut(schedule: DeficitRoundRobin, stored_as: np.dtype, batch: pa.RecordBatch
     ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), stored_as)
     return {
         **{name: batch[name].take(docs[turns]) for name in ("doc_id", "source", "doc_tokens")},
-        "start": piece_starts - (shift + starts[docs])[turns],
+        "start": offsets_of(piece_lengths)[:-1] - offsets_of(lengths)[docs[turns]],
         "length": piece_lengths,
         "sequence_id": windows,
         "offset": piece_starts % schedule.window,

@@ -100,6 +100,24 @@ def test_every_window_keeps_the_mixture_and_the_rest_share_a_dry_source_s_room(s
             assert tokens == pytest.approx(512 * mixture[source] / sum(map(mixture.get, held)), abs=6)
 
 
+def test_sources_beyond_one_level_of_queues_keep_their_share_of_every_window(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "MOST_QUEUES", 2)
+    rows = corpus(a=60, b=50, c=30, d=25, e=20, f=15, g=5)
+    pieces = pack(frame(spark, SOURCED, rows), vocabulary, END_OF_DOCUMENT, window=512, packet=2).collect()
+    assert_gapless(pieces, 512)
+
+    held, totals, ids = Counter(), Counter(), defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.doc_id, piece.sequence_id, piece.offset)):
+        assert piece.start == len(ids[piece.doc_id])
+        ids[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+        held[piece.sequence_id, piece.source] += piece.length
+        totals[piece.source] += piece.length
+    assert list(ids.values()) == [[*found, END_OF_DOCUMENT] for found in library_ids([row[1] for row in rows])]
+    for sequence in range(totals.total() // 512):
+        for source, tokens in totals.items():
+            assert held[sequence, source] == pytest.approx(512 * tokens / totals.total(), abs=10)
+
+
 def test_odd_rows_are_packed_whole_and_alike_under_any_partitioning(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(packing, "MOST_QUEUES", 2)
     rows = [*corpus(a=10, b=10, c=3), *((50 + one, text, None) for one, text in enumerate(ODD_TEXTS))]
