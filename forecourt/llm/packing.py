@@ -80,7 +80,7 @@ class _Level:
     pools: Mapping[int, "_Level"]
 
     def send(self, sources: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut ranges of the sources' tokens where turns end. In order: each part's range, and its ends in the stream."""
+        """Cut ranges of the sources' tokens where turns end. In order: each part's range and its ends in the stream."""
         rows, queues = np.arange(len(sources)), np.searchsorted(self.firsts, sources, "right") - 1
         if (pooled := np.isin(queues, list(self.pools))).any():
             found = [(rows[~pooled], starts[~pooled], ends[~pooled])]
