@@ -1,15 +1,17 @@
 """Joins that hold up when one key, or null, stands on a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import all_of, any_null
+from forecourt.operators.heavy_hitters import HeavyHitters
 from forecourt.operators.salting import SALT, Salting, hashed_salt
 
 JOIN_SALTS = 4096
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+MOST_HOT_KEYS = 256
 
 
 def salted_join(
@@ -39,6 +41,34 @@ def salted_join(
     return facts.withColumn(SALT, salt).join(salting.copies(table), [*key, SALT], how).drop(SALT)
 
 
+def split_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str,
+    *,
+    spread_by: str,
+    frequent: Callable[[str], HeavyHitters] | None = None,
+) -> DataFrame:
+    """Left join facts to a table with one row per key, without relying on adaptive execution to split a hot key.
+
+    The table's rows for the facts' most frequent keys, `MOST_HOT_KEYS` at most, are broadcast. The rest of the table
+    is shuffled, and the facts that were served by the broadcast pass through that shuffle evenly by `spread_by`. The
+    facts are thus read once. A table that `fits_broadcast` whole needs no split.
+
+    Args:
+        frequent: Gives the summary of a column of the facts, where one was kept. Otherwise they are scanned for it.
+    """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), on, "left").select(*facts.columns, *table.drop(on).columns)
+    is_hot = F.col(on).isin((frequent(on) if frequent else HeavyHitters.of(facts, on)).top(MOST_HOT_KEYS))
+    values = F.struct(*table.drop(on).columns)
+    hot = table.where(is_hot).select(on, values.alias("_hot"))
+    cold = table.where(~is_hot).select(F.col(on).alias("_cold_key"), values.alias("_cold"))
+    served = facts.join(F.broadcast(hot), on, "left").withColumn("_cold_key", F.when(~is_hot, F.col(on)))
+    joined = salted_join(served, cold, "_cold_key", spread_by=spread_by)
+    return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*facts.columns, "_found.*")
+
+
 def join_aligned(left: DataFrame, right: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join two frames that each have one row per key, and so are usually partitioned by it already.
 
@@ -50,8 +80,13 @@ def join_aligned(left: DataFrame, right: DataFrame, on: str, how: str = "left")
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Ask for a broadcast only if the table's size on storage allows it; else leave it to be shuffled."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= limit else table
+    return F.broadcast(table) if _size(table) <= limit else table
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size on storage is within this library's limit and within the session's."""
+    allowed = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size(table) <= min(allowed, BROADCAST_LIMIT_BYTES)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -59,3 +94,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_right_{name}" for name in on}
     same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _size(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
