@@ -20,6 +20,9 @@ JOBS = (
     queries.embedding_duplicates,
     queries.byte_pair_round_trip,
     queries.mixture_packing,
+    queries.whitened_embeddings,
+    queries.vector_codes,
+    queries.archived_pages,
 )
 
 
@@ -42,6 +45,8 @@ def _parser() -> ArgumentParser:
         command.add_argument("--data", dest="data_dir", required=True, help="folder of the corpus tables")
         if "tokenizer_dir" in signature(job).parameters:
             command.add_argument("--tokenizer-dir", help="folder of the vocabularies (default: $TOKENIZER_DIR)")
+        if "archive_dir" in signature(job).parameters:
+            command.add_argument("--archive-dir", help="new folder for the archives (default: scratch space)")
         output = command.add_mutually_exclusive_group()
         output.add_argument("--parquet", help="write the result to this new folder")
         output.add_argument("--rows", type=int, default=20, help="rows to print")

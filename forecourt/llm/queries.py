@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import constant, named
 from forecourt.llm.byte_bpe import BytePairCodec
+from forecourt.llm.capture_index import capture_histories
 from forecourt.llm.embedding_dedup import near_duplicate_vectors
 from forecourt.llm.jaccard_join import similarity_classes
 from forecourt.llm.language import fit_language_model
@@ -15,6 +17,11 @@ from forecourt.llm.tables import read_table, tokenizer_file
 from forecourt.llm.tokenization import Vocabulary
 from forecourt.llm.toxicity import fit_toxicity_model
 from forecourt.llm.url_filter import ALLOW, BLOCK, judge_urls
+from forecourt.llm.vector_codes import compress_vectors, with_label_errors
+from forecourt.llm.vectors import is_usable, on_grid, usual_dimensions
+from forecourt.llm.warc import read_archives, write_archives
+from forecourt.llm.whitening import fit_whitening, scaled_deviation
+from forecourt.sources.folders import scratch_folder, staged
 from forecourt.sources.readers import literal_rows
 
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -98,6 +105,51 @@ def mixture_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, steps: int = 64, offset: int = 1_000_000) -> DataFrame:
+    """Every usable vector's sixteen whitened components, one in each row, fitted on the distinct vectors.
+
+    Vectors are first put `on_grid`, so that near copies count once and ``deviation`` is exact. ``n`` is the number of
+    distinct vectors, ``explained`` a component's share of their variance, and ``identity_error`` that of the fit.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    rows = staged(embeddings.select("vec_id", on_grid("embedding", steps, offset).alias("x")))
+    usable = rows.where(is_usable("x", usual_dimensions(rows, "x")))
+    distinct = staged(usable.select("x").distinct())
+    whitening, (count, deviation) = fit_whitening(distinct, "x"), scaled_deviation(distinct, "x")
+    measured = usable.select("vec_id", deviation.alias("deviation"), whitening.apply("x").alias("components"))
+    return measured.select("*", F.posexplode("components").alias("place", "whitened")).select(
+        "vec_id",
+        *named(component=F.col("place") + 1, n=F.lit(count).cast("long")),
+        "deviation",
+        "whitened",
+        F.get(constant(whitening.explained.tolist(), "array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's four-byte code in hex, its error and that of its label, and the codebooks' digest."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    return with_label_errors(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive every page as WARC, read the archives back, and return the ordered index of what they hold.
+
+    Without `archive_dir` the archives go to shared scratch space.
+    """
+    archives = write_archives(read_table(spark, data_dir, "pages"), archive_dir or scratch_folder(spark, "warc").path)
+    index = capture_histories(read_archives(archives))
+    first = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select(*first, *index.drop(*first).columns)
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents packed with the standard vocabulary, each piece with its ids and their checksum."""
     pieces = pack(docs, Vocabulary.load(tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)), END_OF_DOCUMENT)

@@ -1,0 +1,12 @@
+-- What the archives hold for each page. A payload of 100 bytes or more is stored only for its smallest page_id.
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN is_revisit THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN is_revisit THEN first_id END AS refers_to
+FROM (
+    SELECT page_id,
+           strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id,
+           payload_bytes >= 100 AND page_id <> first_id AS is_revisit
+    FROM pages
+)

@@ -15,6 +15,8 @@ from tests.support.compare import assert_same_rows, values
 from tests.support.plans import assert_scalable, physical_plan
 
 DOCS = "doc_id long, text string"
+VECTORS = "vec_id long, embedding array<float>, label int"
+UNUSABLE_VECTORS = [None, [], [1, None, 0, 0], [1, float("nan"), 0, 0], [float("-inf"), 1, 0, 0]]
 ODD_TEXTS = [None, "", " \t\n", "?!", "12 345", "x", "\x00\x1f   ", "😀 漢字 é İß"]
 
 
