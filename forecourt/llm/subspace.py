@@ -13,8 +13,8 @@ import numpy as np
 
 # A filter that raised one direction by more than this would drown the others in its rounding errors.
 _MOST_GROWTH = 1e10
-# The damped interval ends at this share of the way to the last wanted eigenvalue, so that tied ones still grow.
-_MOST_DAMPED = 0.95
+# The damped interval ends far enough below the last wanted eigenvalue to raise it this much, even if spare ones tie.
+_LEAST_GROWTH = 1e3
 
 
 class Eigenpairs(NamedTuple):
@@ -71,15 +71,12 @@ def leading_eigenpairs(
             return Eigenpairs(values[:wanted], _oriented(vectors[:, :wanted]), residuals, probed.passes)
         if probed.passes >= most_passes:
             raise NotCertified(f"A residual of {residuals.max() / values[0]:.1e} is left after {probed.passes} passes")
-        low = min(probed.lower_bound(), values[-1])
-        high = min(values[-1], low + _MOST_DAMPED * (values[:wanted][-1] - low))
-        damped = Interval((low + high) / 2, max((high - low) / 2, values[0] / _MOST_GROWTH))
         # The first bounds are rough, so the first filters are short.
-        degree = min(
-            damped.degree_for(values[:wanted][-1], residuals.max() / (tolerance * values[0])) + 1,
-            damped.degree_for(values[0], _MOST_GROWTH),
-            probed.passes + 2,
-        )
+        longest, last_wanted, low = probed.passes + 4, values[:wanted][-1], min(probed.lower_bound(), values[-1])
+        radius = min((values[-1] - low) / 2, (last_wanted - low) / (1 + np.cosh(np.arccosh(_LEAST_GROWTH) / longest)))
+        damped = Interval(low + radius, max(radius, values[0] / _MOST_GROWTH))
+        needed = damped.degree_for(last_wanted, residuals.max() / (tolerance * values[0])) + 1
+        degree = min(needed, damped.degree_for(values[0], _MOST_GROWTH), longest)
         block = chebyshev_filter(probed, vectors, products, damped, int(degree))
 
 

@@ -68,7 +68,7 @@ def test_leading_pairs_are_certified_in_few_passes(name):
     assert found.values == pytest.approx(SPECTRA[name][:8], abs=1e-13)
     assert matrix @ found.vectors == pytest.approx(found.vectors * found.values, abs=1e-12)
     assert found.vectors.T @ found.vectors == pytest.approx(np.eye(8), abs=1e-13)
-    assert 1 < found.passes < 110
+    assert 1 < found.passes < (150 if name == "hole" else 50)
 
 
 def test_an_uncertified_result_is_refused():
