@@ -5,19 +5,22 @@ current rows of its greatest revision that have a bucket and a position.
 
 The lines are shuffled once, by document. Versions, revisions, the header join and the totals are then all
 settled within that partitioning. A few documents, such as a standing account, are too long for one task.
-These are found by counting beforehand, and each is dealt over as many salts as its length calls for.
+Each is dealt over as many salts as its length calls for. A mirror knows them from its loads; in an extract they are
+found by counting beforehand. Once stored in buckets, the lines are not shuffled at all.
 """
 
+from collections.abc import Callable
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.charge_codes import category
-from forecourt.functions.columns import all_of, named
+from forecourt.functions.columns import all_of, looked_up, named
 from forecourt.functions.money import usd_only
+from forecourt.operators.heavy_hitters import HeavyHitters
 from forecourt.operators.joins import broadcast_if_small
+from forecourt.operators.reshape import union_all
 from forecourt.operators.reuse import computed_unless_empty, shared
 from forecourt.operators.salting import SALT, for_every_salt, hashed_salt
 from forecourt.operators.versions import newest
@@ -27,6 +30,7 @@ from forecourt.sources.catalog import TableSpec
 MAIN = "M"
 SECONDARY = "S"
 IS_LIVE = "is_live"
+IS_CROWDED = "is_crowded"
 
 # How many salts a document gets that has just become crowded. Longer ones get more in proportion.
 _FEWEST_SALTS = 8
@@ -51,30 +55,38 @@ class ChargeDocuments:
         rows: The extract as delivered, or a stored result of `resolved`, which is taken as it is.
         spec: The table that the rows come from.
         crowded_above: The number of rows beyond which a document is salted. It never affects a result.
+        lengths: The summary of the documents that was kept while these rows were mirrored, if they were.
     """
 
-    def __init__(self, rows: DataFrame, spec: TableSpec, crowded_above: int = DEFAULTS.crowded_above):
+    def __init__(
+        self,
+        rows: DataFrame,
+        spec: TableSpec,
+        crowded_above: int = DEFAULTS.crowded_above,
+        lengths: HeavyHitters | None = None,
+    ):
         self.rows = rows
         self.spec = spec
         self.document = spec.document
         self.crowded_above = crowded_above
+        self.lengths = lengths
 
     def resolved(self) -> DataFrame:
         """The newest version of every line in every revision, with ``is_live``."""
-        return self.rows if IS_LIVE in self.rows.columns else self._resolved_with_salt.drop(SALT)
+        return self.rows if IS_LIVE in self.rows.columns else self.for_storage().drop(IS_CROWDED)
 
-    def stored_as(self, resolved: DataFrame) -> Self:
-        """The same documents read back from storage, without looking for the crowded ones again."""
-        documents = type(self)(resolved, self.spec, self.crowded_above)
-        documents._crowded = self._crowded
-        return documents
+    def for_storage(self) -> DataFrame:
+        """The `resolved` lines with ``is_crowded``, by which `BucketedDocuments` sets the long documents apart."""
+        return self._resolved_with_salt.drop(SALT)
 
-    def live_once(self, *columns: str) -> Self:
+    def live_once(self, *columns: str) -> "ChargeDocuments":
         """For a query that reads the live lines twice: only those, with the given columns, resolved once."""
         if IS_LIVE in self.rows.columns:
             return self
         live = self.resolved().where(IS_LIVE).select(*self.spec.key, IS_LIVE, "charge_code", "currency", *columns)
-        return self.stored_as(shared(live))
+        documents = ChargeDocuments(shared(live), self.spec, self.crowded_above)
+        documents._crowded = self._crowded
+        return documents
 
     def current_lines(self) -> DataFrame:
         """The resolved lines with their ``category`` and ``amount_usd``."""
@@ -88,7 +100,7 @@ class ChargeDocuments:
         lines = _decoded(self._resolved_with_salt.where(IS_LIVE))
         if self._crowded is not None:
             headers = for_every_salt(self._with_crowding(headers), _salts()).drop(_SALTS, _LAST_REVISION)
-        return lines.join(headers, self._partitioning, how).drop(SALT)
+        return lines.join(headers, self._partitioning, how).drop(SALT, IS_CROWDED)
 
     def live_totals(self, *measures: Column) -> DataFrame:
         """Aggregates over the live lines of each document that has any."""
@@ -113,9 +125,14 @@ class ChargeDocuments:
     @cached_property
     def _crowded(self) -> DataFrame | None:
         """The crowded documents with their salts and greatest revision, which no single salt can know."""
-        length = F.count("*")
+        rows, length = self.rows, F.count("*")
+        if self.lengths is not None:
+            if not (known := self.lengths.above(self.crowded_above)):
+                return None
+            rows = rows.where(F.col(self.document).isin(list(known)))
+            length = looked_up(F.col(self.document).cast("string"), known, "bigint")
         salts = F.when(length > self.crowded_above, (_FEWEST_SALTS * length / self.crowded_above).cast("int"))
-        documents = self.rows.groupBy(self.document).agg(salts.alias(_SALTS), F.max("revision").alias(_LAST_REVISION))
+        documents = rows.groupBy(self.document).agg(salts.alias(_SALTS), F.max("revision").alias(_LAST_REVISION))
         return computed_unless_empty(documents.dropna(subset=[self.document, _SALTS]))
 
     @property
@@ -129,13 +146,15 @@ class ChargeDocuments:
     def _resolved_with_salt(self) -> DataFrame:
         is_resolved = IS_LIVE in self.rows.columns
         if self._crowded is None:
-            return self.rows if is_resolved else self._resolve(self.rows, F.lit(None))
+            rows = self.rows if is_resolved else self._resolve(self.rows, F.lit(None))
+            return rows.withColumn(IS_CROWDED, F.lit(False))
         rows = self._with_crowding(self.rows).withColumn(SALT, hashed_salt(_salts(), *self.spec.key))
-        if not is_resolved:
-            # No salt can part the versions and copies of one line, so those are reduced beforehand.
+        if not is_resolved and self.lengths is None:
+            # No salt can part the versions and copies of one line, so those are reduced first. A mirror has none.
             reduced = newest(rows.where(F.isnotnull(_SALTS)), self.spec.key)
-            rows = self._resolve(rows.where(F.isnull(_SALTS)).unionByName(reduced), F.col(_LAST_REVISION))
-        return rows.drop(_SALTS, _LAST_REVISION)
+            rows = rows.where(F.isnull(_SALTS)).unionByName(reduced)
+        rows = rows if is_resolved else self._resolve(rows, F.col(_LAST_REVISION))
+        return rows.withColumn(IS_CROWDED, F.isnotnull(_SALTS)).drop(_SALTS, _LAST_REVISION)
 
     def _resolve(self, rows: DataFrame, known_revision: Column) -> DataFrame:
         line_key = ["revision", *[name for name in self.spec.key if name not in (self.document, "revision")]]
@@ -147,6 +166,44 @@ class ChargeDocuments:
         return rows.withColumns(flags).where(~F.col("superseded")).drop("superseded")
 
 
+class BucketedDocuments(ChargeDocuments):
+    """A stored fact table of charges, whose lines are joined to headers and summed by document where they lie.
+
+    One task reads a bucket, so the crowded documents, which have partitions of their own, are read by size instead.
+
+    Args:
+        rows: The table as split by size.
+        by_bucket: The table as read by bucket.
+    """
+
+    def __init__(
+        self, rows: DataFrame, by_bucket: DataFrame, spec: TableSpec, crowded_above: int, lengths: HeavyHitters | None
+    ):
+        super().__init__(rows, spec, crowded_above, lengths)
+        self.by_bucket = by_bucket
+
+    def live_lines_of(self, headers: DataFrame, how: str = "inner") -> DataFrame:
+        return self._of_both_kinds(lambda documents: documents.live_lines_of(headers, how))
+
+    def live_totals(self, *measures: Column) -> DataFrame:
+        return self._of_both_kinds(lambda documents: documents.live_totals(*measures))
+
+    def live_sums_by_code(self, amount: str, name: str) -> DataFrame:
+        return self._of_both_kinds(lambda documents: documents.live_sums_by_code(amount, name))
+
+    def revenue(self) -> DataFrame:
+        return self._of_both_kinds(ChargeDocuments.revenue)
+
+    def _of_both_kinds(self, work: Callable[[ChargeDocuments], DataFrame]) -> DataFrame:
+        return union_all(map(work, self._kinds))
+
+    @cached_property
+    def _kinds(self) -> list[ChargeDocuments]:
+        ordinary = ChargeDocuments(self.by_bucket.where(~F.col(IS_CROWDED)), self.spec, lengths=HeavyHitters())
+        crowded = ChargeDocuments(self.rows.where(IS_CROWDED), self.spec, self.crowded_above, self.lengths)
+        return [ordinary] if crowded.rows.isEmpty() else [ordinary, crowded]
+
+
 def _salts() -> Column:
     return F.coalesce(_SALTS, F.lit(1))
 

@@ -1,5 +1,7 @@
 """Contract headers, plain and joined to everything that describes them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from forecourt.functions.columns import is_true, named
 from forecourt.functions.money import pesos, to_pesos, usd_only
 from forecourt.functions.numbers import rounded_ratio
 from forecourt.functions.vehicle_class import class_change, class_label
+from forecourt.operators.heavy_hitters import HeavyHitters
 from forecourt.operators.joins import join_aligned
 
 WHOLESALER = "Wholesaler"
@@ -101,9 +104,17 @@ def enrich_rentals(headers: DataFrame, branches: DataFrame, vehicles: DataFrame)
 
 
 def describe_contracts(
-    headers: DataFrame, reservations: DataFrame, vehicles: DataFrame, branches: DataFrame, parties: DataFrame
+    headers: DataFrame,
+    reservations: DataFrame,
+    vehicles: DataFrame,
+    branches: DataFrame,
+    parties: DataFrame,
+    frequent: Callable[[str], HeavyHitters],
 ) -> DataFrame:
-    """Add to each header who booked it, through whom, what they got and who collects."""
+    """Add to each header who booked it, through whom, what they got and who collects.
+
+    `frequent` summarises a column of the rentals, and so tells the few partners and agencies that hold many of them.
+    """
     rows = with_reservation(
         headers,
         reservations,
@@ -116,8 +127,8 @@ def describe_contracts(
     )
     rows = with_vehicle(rows, vehicles, "plate", "brand", "model_name")
     partner = {"partner_name": "party_name", "partner_group": "parent_name", "partner_country": "country"}
-    rows = with_party(rows, parties, "partner", "customer_id", "contract_id", **partner, is_b2b=F.lit(True))
-    rows = with_party(rows, parties, "agency", "agency_id", "contract_id", agency_name="party_name")
+    rows = with_party(rows, parties, "partner", "customer_id", "contract_id", frequent, **partner, is_b2b=F.lit(True))
+    rows = with_party(rows, parties, "agency", "agency_id", "contract_id", frequent, agency_name="party_name")
     collection_channel = (
         F.when(F.col("prepaid") == 1, "CENTRAL_PREPAY")
         .when(F.col("agency_type") == WHOLESALER, "WHOLESALER")

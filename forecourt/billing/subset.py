@@ -1,7 +1,8 @@
 """The billing of some contracts, from their own rows alone.
 
 An id is part of the key of every header and line, so rows can be picked by id before versions and revisions
-are resolved, and the result is the same as picking them afterwards.
+are resolved, and the result is the same as picking them afterwards. They are picked in the scan, so the rows
+that are shuffled follow the number of contracts and not the size of the tables.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from forecourt.billing import lines, summary
 from forecourt.billing.documents import ChargeDocuments
 from forecourt.billing.headers import contract_headers
-from forecourt.operators.joins import salted_join
+from forecourt.operators.id_sets import IdSet
 from forecourt.operators.versions import newest
 from forecourt.settings import Settings
 from forecourt.sources.catalog import RENTAL_CHARGES, RENTALS, RESERVATION_CHARGES, TableSpec
@@ -27,13 +28,13 @@ class ContractSubset:
     """Some contracts.
 
     Attributes:
-        ids: Their ``contract_id``, each once.
+        ids: Their ``contract_id``. The few strangers that the set lets in are billed as well, and as completely.
         read_near: Given a table and ids for the first column of its key, at least the rows with those ids.
         settings: The business parameters.
     """
 
-    ids: DataFrame
-    read_near: Callable[[TableSpec, DataFrame], DataFrame]
+    ids: IdSet
+    read_near: Callable[[TableSpec, IdSet], DataFrame]
     settings: Settings
 
     @cached_property
@@ -45,13 +46,13 @@ class ContractSubset:
         return summary.contract_totals(self._documents(RENTAL_CHARGES, self.ids), self.headers)
 
     def charge_detail(self) -> DataFrame:
-        booked = self._documents(RESERVATION_CHARGES, self.headers.select("reservation_id").dropna().distinct())
+        booked = self._documents(RESERVATION_CHARGES, IdSet.of(self.headers, "reservation_id"))
         rented = self._documents(RENTAL_CHARGES, self.ids)
         return lines.charge_detail(rented, booked, self.headers, self.settings.vat_pct)
 
-    def _documents(self, spec: TableSpec, ids: DataFrame) -> ChargeDocuments:
+    def _documents(self, spec: TableSpec, ids: IdSet) -> ChargeDocuments:
         rows = staged(self._rows_of(spec, ids).select(*spec.key, *LINE_COLUMNS))
         return ChargeDocuments(rows, spec, self.settings.crowded_above)
 
-    def _rows_of(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
-        return salted_join(self.read_near(spec, ids), ids, spec.key[0], "left_semi", spread_by=spec.watermark)
+    def _rows_of(self, spec: TableSpec, ids: IdSet) -> DataFrame:
+        return self.read_near(spec, ids).where(ids.may_hold(spec.key[0]))

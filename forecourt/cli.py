@@ -10,17 +10,19 @@ from inspect import Parameter, getdoc, signature
 from pyspark.sql import SparkSession
 
 from forecourt.functions.dates import Period, utc_now
-from forecourt.ingest.load_log import LoadLog
+from forecourt.ingest.key_sync import KeySyncLoader
+from forecourt.ingest.load_log import LoadLog, require_success
 from forecourt.operations.reports import LogFilter
 from forecourt.plans.desk import take_in_submissions
 from forecourt.plans.model import warehouse_model
-from forecourt.plans.refresh import refresh, refresh_billing, repair_charges
+from forecourt.plans.refresh import MIRRORED, refresh, refresh_billing, repair_charges
 from forecourt.plans.registry import all_queries
+from forecourt.plans.updates import change_log
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.session import start_session
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.csv_export import export_csv
-from forecourt.sources.folders import Folder
+from forecourt.sources.folders import Folder, staged
 from forecourt.sources.readers import ParquetExtracts
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.charge_detail import ChargeDetailStream
@@ -35,7 +37,7 @@ STREAMS = {
     "contract-billing": lambda model: ContractBillingStream(model.output),
     "charge-detail": lambda model: ChargeDetailStream(model.output, model.settings),
     "reservation-demand": lambda model: ReservationDemandStream(model.output),
-    "invoice-matching": lambda model: InvoiceMatchingStream(model.output, model.daily_fx_rates, model.settings),
+    "invoice-matching": lambda model: InvoiceMatchingStream(model.output, staged(model.daily_fx_rates), model.settings),
 }
 
 # How the text after --set is read, by the type of the query's parameter.
@@ -83,6 +85,14 @@ def _refresh_billing(arguments: Namespace) -> None:
     refresh_billing(_source(arguments), _warehouse(arguments), _settings(arguments))
 
 
+def _sync(arguments: Namespace) -> None:
+    """Compare each mirror's keys with the source's, and repair missed, stale and deleted rows."""
+    loader = KeySyncLoader(_warehouse(arguments), _settings(arguments))
+    results = loader.load(_source(arguments), MIRRORED)
+    loader.log.last_run().show(truncate=40)
+    require_success(results)
+
+
 def _desk(arguments: Namespace) -> None:
     """Apply new invoice forms, vehicle status forms and log entries, and count the rejected ones."""
     rejected = take_in_submissions(_source(arguments), _warehouse(arguments), _settings(arguments))
@@ -103,19 +113,12 @@ def _stream(arguments: Namespace) -> None:
 
 
 def _status(arguments: Namespace) -> None:
-    """Show each table's load health and the latest loads."""
+    """Show each table's load health, the latest loads, and what the last update changed in each mart."""
     log = LoadLog(_warehouse(arguments))
     log.store_health().orderBy("table_name").show(100, truncate=False)
     log.latest().show(truncate=40)
-
-
-def _compact(arguments: Namespace) -> None:
-    """Fold each table's batches together, and print the folders that are no longer read."""
-    warehouse = _warehouse(arguments)
-    for table in map(warehouse.table, warehouse.table_names()):
-        table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+    if last_run := (changes := change_log(log.warehouse)).version():
+        changes.read().where(f"run_no = {last_run}").orderBy("table_name").show(100, truncate=False)
 
 
 def _session() -> SparkSession:
@@ -209,11 +212,11 @@ def _parser() -> ArgumentParser:
     scheduled.add_argument("--skip-rates", action="store_true")
     scheduled.add_argument("--skip-marts", action="store_true")
     command("refresh-billing", _refresh_billing, "source", "warehouse")
+    command("sync", _sync, "source", "warehouse")
     command("desk", _desk, "source", "warehouse")
     command("repair-charges", _repair, "source", "warehouse")
     stream = command("stream", _stream, "landing", "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="time between batches, such as '5 minutes'")
     command("status", _status, "warehouse")
-    command("compact", _compact, "warehouse")
     return parser

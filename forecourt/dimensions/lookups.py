@@ -4,11 +4,14 @@ Branches are few and are broadcast once their size is checked. Vehicles, parties
 with the business, so they are joined with salts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName, named
-from forecourt.operators.joins import broadcast_if_small, salted_join
+from forecourt.operators.heavy_hitters import HeavyHitters
+from forecourt.operators.joins import broadcast_if_small, salted_join, split_join
 from forecourt.sources.catalog import PLACEHOLDER_VEHICLE
 
 # The party number that contracts carry when they have no agency or an anonymous customer.
@@ -52,10 +55,18 @@ def vehicle_name() -> Column:
 
 
 def with_party(
-    rows: DataFrame, parties: DataFrame, kind: str, on: str, spread_by: str, **columns: ColumnOrName
+    rows: DataFrame,
+    parties: DataFrame,
+    kind: str,
+    on: str,
+    spread_by: str,
+    frequent: Callable[[str], HeavyHitters] | None = None,
+    **columns: ColumnOrName,
 ) -> DataFrame:
-    """Add columns of the party of the given kind that `on` names."""
+    """Add columns of the party of the given kind that `on` names. The `frequent` parties are broadcast, if known."""
     table = parties.where(F.col("party_kind") == kind).select(*named(**{on: "party_id"}, **columns))
+    if frequent:
+        return split_join(rows, table, on, spread_by=spread_by, frequent=frequent)
     return salted_join(rows, table, on, spread_by=spread_by, crowded=[NO_PARTY])
 
 

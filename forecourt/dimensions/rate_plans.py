@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import named
 from forecourt.functions.numbers import or_zero
 from forecourt.operators.hierarchy import trace_roots
-from forecourt.operators.joins import broadcast_if_small, salted_join
+from forecourt.operators.interval_join import interval_join
+from forecourt.operators.joins import salted_join
 from forecourt.operators.versions import newest
 from forecourt.sources.folders import staged
 
@@ -16,13 +17,11 @@ def plan_at_booking(reservations: DataFrame, plans: DataFrame) -> DataFrame:
 
     A version runs from ``valid_from`` up to, but not including, ``next_from``.
     """
-    versions = broadcast_if_small(plans.drop("refers_to"))
-    pairs = reservations.select("reservation_id", "rate_plan", "booked_at").join(versions, "rate_plan")
-    booked = F.col("booked_at")
-    in_force = (F.col("valid_from") <= booked) & (F.isnull("next_from") | (booked < F.col("next_from")))
-    return pairs.where(in_force).select(
-        "reservation_id", "valid_from", "rate_plan", "booked_at", "plan_kind", "plan_name"
+    bookings, versions = reservations.select("reservation_id", "rate_plan", "booked_at"), plans.drop("refers_to")
+    in_force = interval_join(
+        bookings, versions, "rate_plan", "booked_at", "valid_from", "next_from", spread_by="reservation_id"
     )
+    return in_force.select("reservation_id", "valid_from", "rate_plan", "booked_at", "plan_kind", "plan_name")
 
 
 def plan_families(plans: DataFrame, reservations: DataFrame) -> DataFrame:

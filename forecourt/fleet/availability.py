@@ -48,7 +48,7 @@ def availability_grid(
         )
     )
     booked = (
-        by_day(_open_bookings(reservations, period))
+        by_day(open_bookings(reservations, period))
         .groupBy("branch_id", F.col("vehicle_class").alias("fleet_class"), "day")
         .agg(F.min("reservation_id").alias("booked_as"))
     )
@@ -101,7 +101,7 @@ def is_free() -> Column:
 
 def supply_and_demand(grid: DataFrame, reservations: DataFrame, period: Period) -> DataFrame:
     """Open reservations against free vehicles for each branch, class and day that has either."""
-    demand = count_by_day(_open_bookings(reservations, period), ["branch_id", "vehicle_class"], "reserved")
+    demand = count_by_day(open_bookings(reservations, period), ["branch_id", "vehicle_class"], "reserved")
     supply = (
         grid.dropna(subset=["branch_id", "fleet_class"])
         .groupBy("branch_id", F.col("fleet_class").alias("vehicle_class"), "day")
@@ -111,6 +111,6 @@ def supply_and_demand(grid: DataFrame, reservations: DataFrame, period: Period)
     return both.withColumn("shortfall", at_least(F.col("reserved") - F.col("free_vehicles"), 0))
 
 
-def _open_bookings(reservations: DataFrame, period: Period) -> DataFrame:
+def open_bookings(reservations: DataFrame, period: Period) -> DataFrame:
     still_open = reservations.where(F.col("status") == "Open").dropna(subset=["branch_id", "vehicle_class"])
     return clip(still_open, period)

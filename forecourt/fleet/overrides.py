@@ -7,12 +7,13 @@ from forecourt.dimensions.lookups import with_vehicle
 from forecourt.functions.columns import is_true, named
 from forecourt.functions.dates import Period
 from forecourt.functions.text import tidy
+from forecourt.operators.differences import REMOVE
 from forecourt.operators.intervals import by_day, by_month, clip
 from forecourt.operators.joins import salted_join
 from forecourt.operators.versions import first_per_key
-from forecourt.sources.folders import staged
 from forecourt.sources.journal import ACCEPTED, Journal
-from forecourt.sources.warehouse import DELETED, Layout, Warehouse
+from forecourt.sources.layout import ranged
+from forecourt.sources.warehouse import Warehouse
 
 SET = "set_status"
 CLEAR = "clear_status"
@@ -58,7 +59,7 @@ def screen_status_posts(posts: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def status_changes(screened: DataFrame, stored: DataFrame) -> DataFrame:
-    """The outcome of the accepted posts for each vehicle-day they touch; ``_deleted`` marks a cleared one.
+    """The outcome of the accepted posts for each vehicle-day they touch; `REMOVE` marks a cleared one.
 
     Applied in time order, a set overwrites everything but the branch of an existing row, and a clear
     removes the row. That needs no replay: the last post gives the status, and the branch is that of the
@@ -75,7 +76,7 @@ def status_changes(screened: DataFrame, stored: DataFrame) -> DataFrame:
     since_clear = salted_join(events, clears, VEHICLE_DAY, spread_by="post_id").where(
         F.isnull("last_clear") | (F.col("turn") >= F.col("last_clear"))
     )
-    entry = F.struct("manual_status", tidy("note").alias("note"), "posted_by", "posted_at", is_clear.alias(DELETED))
+    entry = F.struct("manual_status", tidy("note").alias("note"), "posted_by", "posted_at", is_clear.alias(REMOVE))
     outcomes = since_clear.groupBy(*VEHICLE_DAY).agg(
         *named(
             entry=F.max_by(entry, "turn"),
@@ -106,7 +107,7 @@ class StatusBoard:
     """The stored table of manual statuses, unique on vehicle and day, and the journal of its form posts."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("desk/manual_status", Layout(key=VEHICLE_DAY, sort_by=("day",)))
+        self.table = warehouse.table("desk/manual_status", ranged(VEHICLE_DAY, sort_by=("day",)))
         self.journal = Journal(warehouse, "status_posts", "post_id")
 
     def create(self) -> None:
@@ -114,8 +115,8 @@ class StatusBoard:
 
     def merge(self, posts: DataFrame, vehicles: DataFrame) -> None:
         """Apply the posts that the journal has not seen, and record each one's verdict."""
-        self.create()
-        label = self.journal.pending_label()
-        screened = staged(screen_status_posts(self.journal.unseen(posts), vehicles))
-        self.table.upsert(status_changes(screened, self.table.read(before=label)), label)
-        self.journal.record(screened)
+        with self.table.warehouse.unit_of_work("statuses") as work:
+            self.create()
+            screened = work.keep(screen_status_posts(self.journal.unseen(posts), vehicles))
+            self.table.upsert(status_changes(screened, self.table.read()), work)
+            self.journal.record(screened, work)

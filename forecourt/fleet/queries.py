@@ -9,6 +9,7 @@ from forecourt.demand.outcomes import demand_over_years
 from forecourt.fleet import (
     availability,
     close,
+    history,
     lifetime,
     matrices,
     rebalancing,
@@ -20,7 +21,7 @@ from forecourt.fleet import (
 from forecourt.fleet.overrides import VEHICLE_DAY, StatusBoard
 from forecourt.functions.dates import Period
 from forecourt.operators.ordering import top_rows
-from forecourt.plans.model import open_model
+from forecourt.plans.model import Model, open_model
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
 
@@ -43,6 +44,36 @@ def branch_ranking(spark: SparkSession, data_dir: str, selection: Selection = EV
     return close.rank_branches(model.fact_rentals, model.rental_charges.revenue(), model.vehicles, branches)
 
 
+def fleet_history(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Store at which branch each vehicle was stationed from when to when; return the stays at the chosen branches."""
+    return selection.by_branch_only(_stored_history(open_model(spark, data_dir, settings, warehouse_dir)))
+
+
+def historical_occupancy(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Store daily occupancy per branch and category against the fleet stationed there then; return the days chosen."""
+    model = open_model(spark, data_dir, settings, warehouse_dir)
+    days = history.historical_occupancy(_stored_history(model), model.vehicles, model.fact_rentals, model.observed)
+    return selection.apply(model.store_report("historical_occupancy", days, history.OCCUPANCY_LAYOUT), "day")
+
+
+def _stored_history(model: Model) -> DataFrame:
+    seen = history.sightings(model.fact_rentals, model.ops_logs, model.settings.today)
+    stays = history.fleet_history(model.vehicles, seen, model.observed)
+    return model.store_report("fleet_history", stays, history.HISTORY_LAYOUT)
+
+
 def manual_status_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the posted vehicle status ranges into the stored vehicle-day overrides, and return those."""
     model = open_model(spark, data_dir, warehouse_dir=warehouse_dir)

@@ -23,7 +23,7 @@ NO_DATE = date(1899, 12, 31)
 # What the annual figures read from a contract header.
 ANNUAL_COLUMNS = ("contract_id", "handover_date", "rental_days", "rental_currency", "discount", "net", "vat")
 
-_AMOUNTS = ("base_usd", "extras_usd", "discount_usd", "net_usd")
+AMOUNTS = ("base_usd", "extras_usd", "discount_usd", "net_usd")
 
 
 def in_service(vehicles: DataFrame) -> DataFrame:
@@ -39,17 +39,23 @@ def annual_kpis(rentals: DataFrame, contracts: DataFrame, vehicles: DataFrame) -
 
     A year's capacity runs to 31 December, also in the current year.
     """
+    return against_yearly_fleet(yearly_activity(rentals, contracts), vehicles)
+
+
+def yearly_activity(rentals: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Rows that add up to each year's rentals, rented days and dollar amounts."""
     year = F.year("handover_date").alias("year")
-    activity = [
-        rentals.groupBy(year).agg(*named(rentals=F.count("*"), rented_days=F.sum("rental_days"))),
-        contracts.where(in_dollars()).groupBy(year).agg(*cent_totals(*_AMOUNTS)),
-        _entries_and_exits(in_service(vehicles)),
-    ]
+    rented = rentals.groupBy(year).agg(*named(rentals=F.count("*"), rented_days=F.sum("rental_days")))
+    return union_all([rented, contracts.where(in_dollars()).groupBy(year).agg(*cent_totals(*AMOUNTS))])
+
+
+def against_yearly_fleet(activity: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """`annual_kpis` from `yearly_activity`."""
     years = (
-        union_all(activity)
+        union_all([activity, _entries_and_exits(in_service(vehicles))])
         .where(F.isnotnull("year"))
         .groupBy("year")
-        .agg(*totals("rentals", "rented_days", "entries", "exits", "days_absent"), *cent_totals(*_AMOUNTS))
+        .agg(*totals("rentals", "rented_days", "entries", "exits", "days_absent"), *cent_totals(*AMOUNTS))
     )
     fleet = F.sum(F.col("entries") - F.col("exits")).over(Window.orderBy("year")) + F.col("exits")
     capacity = fleet * days_spanned(year_start("year"), year_end("year")) - F.col("days_absent")
@@ -69,7 +75,7 @@ def _with_all_years(years: DataFrame) -> DataFrame:
     sums = (
         union_all([periods, even_without_years])
         .groupBy("period")
-        .agg(F.max("fleet").alias("fleet"), *totals("fleet_days", "rentals", "rented_days"), *cent_totals(*_AMOUNTS))
+        .agg(F.max("fleet").alias("fleet"), *totals("fleet_days", "rentals", "rented_days"), *cent_totals(*AMOUNTS))
     )
     return sums.select(
         "period",
@@ -78,23 +84,31 @@ def _with_all_years(years: DataFrame) -> DataFrame:
         "rentals",
         "rented_days",
         rounded_percent("rented_days", "fleet_days").alias("occupancy_pct"),
-        *_AMOUNTS,
+        *AMOUNTS,
         rounded_ratio("net_usd", "rented_days").alias("net_per_day"),
     )
 
 
 def monthly_utilization(rentals: DataFrame, vehicles: DataFrame, observed: Period) -> DataFrame:
     """Rented days per month, branch and class over that class's days in service in all branches."""
+    return against_monthly_fleet(monthly_rentals(rentals), vehicles, observed)
+
+
+def monthly_rentals(rentals: DataFrame) -> DataFrame:
+    return (
+        rentals.dropna(subset=["handover_date", "vehicle_class"])
+        .groupBy(month_of("handover_date").alias("month"), "branch_id", "vehicle_class")
+        .agg(*named(rentals=F.count("*"), rented_days=F.sum("rental_days")))
+    )
+
+
+def against_monthly_fleet(rented: DataFrame, vehicles: DataFrame, observed: Period) -> DataFrame:
+    """`monthly_utilization` from `monthly_rentals`."""
     capacity = (
         by_month(clip(in_service(vehicles), observed, "in_date", "out_date"))
         .groupBy("month", "vehicle_class")
         .agg(*named(class_fleet=F.count("*"), class_days=total(covered_days())))
     )
-    rented = (
-        rentals.dropna(subset=["handover_date", "vehicle_class"])
-        .groupBy(month_of("handover_date").alias("month"), "branch_id", "vehicle_class")
-        .agg(*named(rentals=F.count("*"), rented_days=F.sum("rental_days")))
-    )
     return rented.join(capacity, ["month", "vehicle_class"], "left").select(
         month_label("month").alias("month"),
         "branch_id",

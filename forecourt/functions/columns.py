@@ -1,7 +1,7 @@
 """Small helpers for writing projections."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -30,6 +30,11 @@ def looked_up(key: ColumnOrName, table: Mapping, value_type: str = "string") ->
     return F.try_element_at(constant(table, f"map<string,{value_type}>"), as_column(key))
 
 
+def is_among(value: ColumnOrName, values: Collection, value_type: str) -> Column:
+    """Like ``isin``, with the values as one literal."""
+    return F.array_contains(constant(sorted(values), f"array<{value_type}>"), as_column(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
@@ -11,21 +11,32 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import named
 from forecourt.operators.ordering import top_rows
+from forecourt.sources.layout import Layout
 from forecourt.sources.readers import literal_rows
+from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-FULL, INCREMENTAL, ARRIVAL, STREAM = "FULL", "INCREMENTAL", "ARRIVAL", "STREAM"
+# The job to which every unit of work on mirrors and their log belongs.
+LOADS = "loads"
+
+FULL, INCREMENTAL, ARRIVAL, SYNC, STREAM = "FULL", "INCREMENTAL", "ARRIVAL", "SYNC", "STREAM"
 SUCCESS, EMPTY, FAILED = "SUCCESS", "EMPTY", "FAILED"
 
 LOG_SCHEMA = """run_no int, run_at timestamp_ntz, table_name string, load_mode string, status string,
-    rows_loaded bigint, watermark timestamp_ntz, mirror_rows bigint, duration_sec double, error string"""
+    rows_loaded bigint, watermark timestamp_ntz, mirror_rows bigint, duration_sec double, error string,
+    id_ranges array<bigint>"""
+LOG_LAYOUT = Layout(partition_by=("_thousand",), derived={"_thousand": "run_no DIV 1000"})
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one load of one table did. ``mirror_rows`` is the table's size afterwards, where it was counted."""
+    """What one load of one table did.
+
+    ``mirror_rows`` is the table's size afterwards, where it was counted. ``id_ranges`` are those that the load rewrote;
+    without them it may have changed any row.
+    """
 
     table_name: str
     load_mode: str
@@ -35,6 +46,7 @@ class LoadResult:
     mirror_rows: int | None = None
     duration_sec: float = 0.0
     error: str | None = None
+    id_ranges: Sequence[int] | None = None
 
 
 class LoadFailed(RuntimeError):
@@ -63,19 +75,22 @@ class LoadLog:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("control/load_log").ensure(LOG_SCHEMA)
+        self.table = warehouse.table("control/load_log", LOG_LAYOUT).ensure(LOG_SCHEMA)
 
-    def record(self, results: Sequence[LoadResult], run_at: datetime, label: str | None = None) -> DataFrame:
-        run = {"run_no": self.table.last_batch() + 1, "run_at": run_at}
+    def next_run(self) -> int:
+        return self.table.version() + 1
+
+    def record(self, results: Sequence[LoadResult], run_at: datetime, work: UnitOfWork) -> None:
+        run = {"run_no": self.next_run(), "run_at": run_at}
         rows = literal_rows(self.warehouse.spark, (run | asdict(result) for result in results), LOG_SCHEMA)
-        return self.table.append(rows, label)
+        self.table.append(rows, work)
 
     def read(self) -> DataFrame:
         """The log, with ``marts_allowed`` false throughout a run in which any table failed."""
         clean_run = F.bool_and(F.col("status") != FAILED).over(Window.partitionBy("run_no"))
         return self.table.read().withColumn("marts_allowed", clean_run)
 
-    def marks(self, modes: Sequence[str] = (FULL, INCREMENTAL)) -> dict[str, datetime]:
+    def marks(self, modes: Collection[str] = (FULL, INCREMENTAL)) -> dict[str, datetime]:
         """Each table's watermark from its latest good load in these modes, which need not be its greatest.
 
         Streamed batches do not count: they say nothing about what else the source holds up to their mark.
@@ -84,6 +99,12 @@ class LoadLog:
         good = pulled.where((F.col("status") != FAILED) & F.isnotnull("watermark"))
         return dict(good.groupBy("table_name").agg(F.max_by("watermark", "run_no")).collect())
 
+    def ranges_since(self, table_name: str, first_run: int) -> list[int] | None:
+        """The id ranges of a mirror that a run and later ones rewrote; None if one of them may have changed any."""
+        is_own = (F.col("table_name") == table_name) & (F.col("run_no") >= first_run) & (F.col("status") != FAILED)
+        loads = [row.id_ranges for row in self.table.read(is_own).select("id_ranges").collect()]
+        return None if None in loads else sorted(set().union(*loads))
+
     def last_run(self) -> DataFrame:
         log = self.table.read()
         return log.where(F.col("run_no") == log.agg(F.max("run_no")).scalar())

@@ -1,28 +1,42 @@
 """Mirrors: local copies of the source tables, reloaded in full or kept fresh by a mark."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import all_of
+from forecourt.functions.columns import all_of, is_true
 from forecourt.functions.dates import clock_time, utc_now
-from forecourt.ingest.load_log import ARRIVAL, EMPTY, FULL, INCREMENTAL, SUCCESS, LoadLog, LoadResult, attempt
+from forecourt.ingest.load_log import (
+    ARRIVAL,
+    EMPTY,
+    FAILED,
+    FULL,
+    INCREMENTAL,
+    LOADS,
+    SUCCESS,
+    LoadLog,
+    LoadResult,
+    attempt,
+)
+from forecourt.operators.differences import REMOVE
+from forecourt.operators.heavy_hitters import HeavyHitters
 from forecourt.operators.parallel import side_by_side
+from forecourt.operators.tally import Tally
 from forecourt.operators.versions import newest
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.catalog import LANDED_AT, TENANT, TableSpec
-from forecourt.sources.folders import staged
-from forecourt.sources.id_ranges import ID_RANGE, ranged, ranges_of, with_id_range
+from forecourt.sources.layout import Layout, id_range, ranged
 from forecourt.sources.readers import Source
-from forecourt.sources.warehouse import Layout, Table, Warehouse
+from forecourt.sources.unit_of_work import UnitOfWork
+from forecourt.sources.warehouse import Table, Warehouse
 
 LOADED_AT = "_loaded_at"
 SOURCE_TABLE = "_source_table"
-MIRROR_COLUMNS = (LOADED_AT, SOURCE_TABLE, ID_RANGE)
+MIRROR_COLUMNS = (LOADED_AT, SOURCE_TABLE)
 
 
 def with_lineage(rows: DataFrame, source_table: str, loaded_at: datetime) -> DataFrame:
@@ -34,28 +48,93 @@ def of_tenant(rows: DataFrame, tenant_code: int | None) -> DataFrame:
     return rows.where(F.col(TENANT) == tenant_code) if tenant_code is not None and TENANT in rows.columns else rows
 
 
-def mirror_of(warehouse: Warehouse, spec: TableSpec) -> Table:
-    """A row with a null in its key matches no stored row, so it is appended."""
-    layout = ranged if _grows(spec) else Layout
-    return warehouse.table(f"mirrors/{spec.name}", layout(spec.key, nulls_match=False))
+class Mirror(Table):
+    """The copy of one source table. A row with a null in its key matches no stored row, so it is appended.
 
+    Whatever a load has to know about its batch is observed while the batch is written: the count, mark and id ranges
+    for the log, and for later jobs the keys that stand on very many rows.
+    """
 
-def as_mirrored(rows: DataFrame, spec: TableSpec, loaded_at: datetime) -> DataFrame:
-    stamped = with_lineage(rows, spec.name, loaded_at)
-    return with_id_range(stamped, spec.key[0]) if _grows(spec) else stamped
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, crowded_above: int = DEFAULTS.crowded_above):
+        if spec.key:
+            layout = (ranged if spec.versioned else Layout)(spec.key, nulls_match=False)
+        else:
+            layout = Layout(partition_by=("_load_day",), derived={"_load_day": f"to_date({LOADED_AT})"})
+        super().__init__(warehouse, f"mirrors/{spec.name}", layout)
+        self.spec = spec
+        self.crowded_above = crowded_above
+
+    def frequent(self, column: str) -> HeavyHitters:
+        """The summary of one of the table's skewed columns, over all batches since the last full load."""
+        return HeavyHitters.from_pairs(self.properties().get("frequent", {}).get(column, ()))
+
+    def codes(self) -> list[str]:
+        """Every value that the table's coded column has been delivered with, also in versions that were not kept."""
+        return self.properties().get("codes", [])
+
+    def code_tally(self, tenant_code: int | None) -> Tally:
+        """What to observe on the rows as delivered, and then hand to `store`."""
+        if not self.spec.coded:
+            return Tally()
+        is_own = F.lit(True) if tenant_code is None else F.col(TENANT) == tenant_code
+        return Tally(codes=F.collect_set(F.when(is_own, F.col(self.spec.coded))))
+
+    def store(self, batch: DataFrame, mode: str, work: UnitOfWork, delivered: Tally) -> LoadResult:
+        """Write a batch that comes `with_lineage`; that of a `FULL` load replaces the mirror."""
+        tally = self._tally(batch)
+        if mode == FULL:
+            written = self.replace(batch, work, tally)
+        else:
+            written = (self.upsert if self.spec.key else self.append)(tally.on(batch), work)
+        count = tally.get("rows", 0)
+
+        def summary(column: str) -> HeavyHitters:
+            # In a very large batch, such as a first load, a crowded key could be lost among the sketch's errors.
+            is_sharp = HeavyHitters.blind_below(count) <= self.crowded_above
+            own = HeavyHitters.from_pairs(tally.get(column, ())) if is_sharp else HeavyHitters.counted(written, column)
+            return own if mode == FULL else own.merged(self.frequent(column))
+
+        codes = {*delivered.get("codes", ()), *(() if mode == FULL else self.codes())}
+        frequent = {column: summary(column).pairs() for column in self.spec.skewed}
+        self.set_properties(work, frequent=frequent, codes=sorted(codes))
+        ranges = None if mode == FULL or not self.layout.range_of else sorted(tally.get("ranges", ()))
+        return LoadResult(self.spec.name, mode, SUCCESS, count, tally.get("mark"), id_ranges=ranges)
+
+    def _tally(self, batch: DataFrame) -> Tally:
+        stays = ~is_true(REMOVE) if REMOVE in batch.columns else F.lit(True)
+        measures = {column: HeavyHitters.sketch(column) for column in self.spec.skewed}
+        if self.spec.watermark:
+            measures["mark"] = F.max(F.when(stays, F.col(self.spec.watermark))).cast("timestamp_ntz")
+        if self.layout.range_of:
+            measures["ranges"] = F.collect_set(id_range(self.layout.range_of))
+        return Tally(rows=F.count_if(stays), **measures)
+
+
+class Load(NamedTuple):
+    """One table's part in a run. `delivered` observes the rows before versions are resolved."""
+
+    mirror: Mirror
+    run_at: datetime
+    work: UnitOfWork
+    delivered: Tally
+
+    def store(self, batch: DataFrame, mode: str) -> LoadResult:
+        stamped = with_lineage(batch, self.mirror.spec.name, self.run_at)
+        return self.mirror.store(stamped, mode, self.work, self.delivered)
 
 
 class MirrorLoader:
-    """Loads source tables into their mirrors. Only each batch's count and mark leave the executors.
+    """Loads source tables into their mirrors, reading each batch from the source once.
 
     Args:
         warehouse: Where the mirrors and the load log are kept.
         settings: Gives the tenant, and the look-back of a table's first incremental load.
-        count_mirrors: Whether to log each mirror's size after an incremental load, which scans its keys.
+        count_mirrors: Whether to log each mirror's size after an incremental load.
         start_in_full: Whether a table that was never loaded is taken whole, and not just for the look-back.
     """
 
     mode = INCREMENTAL
+    marked_by: Collection[str] = (FULL, INCREMENTAL)
 
     def __init__(
         self,
@@ -75,20 +154,26 @@ class MirrorLoader:
     ) -> list[LoadResult]:
         """Run one load of the tables, side by side, and log it. A table that fails does not stop the others.
 
-        With `as_of`, the run sees only the rows that had landed by then, which replays a past run.
+        The batches and their marks are one unit of work, so a run that stops stores both or neither. With `as_of`, the
+        run sees only the rows that had landed by then, which replays a past run.
         """
         run_at = as_of or utc_now()
-        marks = {} if full else self._marks()
 
         def load_table(spec: TableSpec) -> LoadResult:
-            rows, mark = partial(_landed, source, spec, as_of), marks.get(spec.name)
-            if full or not spec.watermark or self._starts_in_full(spec, mark):
-                return attempt(spec.name, FULL, lambda: self._reload(rows(), spec, run_at))
-            result = attempt(spec.name, self.mode, lambda: self._advance(rows(), spec, run_at, mark))
-            return replace(result, mirror_rows=self._size(spec)) if self.count_mirrors else result
-
-        results = side_by_side(self.warehouse.spark, load_table, specs)
-        self.log.record(results, run_at)
+            mirror, mark = Mirror(self.warehouse, spec, self.settings.crowded_above), marks.get(spec.name)
+            load = Load(mirror, run_at, work, mirror.code_tally(self.settings.tenant_code))
+            if in_full := full or self._needs_full_load(mirror, mark):
+                result = attempt(spec.name, FULL, lambda: self._reload(_landed(source, spec, as_of), load))
+            else:
+                result = attempt(spec.name, self.mode, lambda: self._advance(_landed(source, spec, as_of), load, mark))
+            if result.status == FAILED:
+                work.withdraw(mirror.folder)
+            return replace(result, mirror_rows=_size(load)) if self.count_mirrors and not in_full else result
+
+        with self.warehouse.unit_of_work(LOADS) as work:
+            marks = {} if full else self.log.marks(self.marked_by)
+            results = side_by_side(self.warehouse.spark, load_table, specs)
+            self.log.record(results, run_at, work)
         return results
 
     def replay(self, runs: Sequence[tuple[datetime, Source]], specs: Sequence[TableSpec]) -> DataFrame:
@@ -98,40 +183,25 @@ class MirrorLoader:
         self.log.store_health()
         return self.log.read()
 
-    def _marks(self) -> dict[str, datetime]:
-        return self.log.marks()
-
-    def _starts_in_full(self, spec: TableSpec, mark: datetime | None) -> bool:
-        return self.start_in_full and not (mark and mirror_of(self.warehouse, spec).exists())
+    def _needs_full_load(self, mirror: Mirror, mark: datetime | None) -> bool:
+        return not mirror.spec.watermark or (self.start_in_full and not (mark and mirror.exists()))
 
-    def _reload(self, rows: DataFrame, spec: TableSpec, run_at: datetime) -> LoadResult:
-        stored = mirror_of(self.warehouse, spec).replace(self._batch(rows, spec, run_at))
-        count, mark = _count_and_mark(stored, spec)
-        return LoadResult(spec.name, FULL, SUCCESS if count else EMPTY, count, mark, mirror_rows=count)
+    def _reload(self, rows: DataFrame, load: Load) -> LoadResult:
+        result = load.store(self._current(load.delivered.on(rows), load.mirror.spec), FULL)
+        return replace(result, status=SUCCESS if result.rows_loaded else EMPTY, mirror_rows=result.rows_loaded)
 
-    def _advance(self, rows: DataFrame, spec: TableSpec, run_at: datetime, mark: datetime | None) -> LoadResult:
-        """Store the rows after the mark, or those of the look-back if the table has no mark yet.
+    def _advance(self, rows: DataFrame, load: Load, mark: datetime | None) -> LoadResult:
+        """Store the rows after the mark, or those of the look-back if the table has no mark yet."""
+        spec, mark = load.mirror.spec, mark or load.run_at - timedelta(self.settings.lookback_days)
+        later = load.delivered.on(rows.where(F.col(spec.watermark) > clock_time(mark)))
+        result = load.store(self._current(later, spec), self.mode)
+        return replace(result, watermark=result.watermark or mark)
 
-        The batch is labelled with the mark that it starts from. If the run stops before the new mark is
-        logged, the next one starts from the same mark and its batch takes this one's place.
-        """
-        label = f"after-{mark.isoformat()}" if mark else "first-load"
-        mark = mark or run_at - timedelta(self.settings.lookback_days)
-        mirror = mirror_of(self.warehouse, spec)
-        batch = self._batch(rows.where(F.col(spec.watermark) > clock_time(mark)), spec, run_at)
-        store = mirror.upsert if spec.key else mirror.append
-        count, new_mark = _count_and_mark(store(batch, label), spec)
-        return LoadResult(spec.name, INCREMENTAL, SUCCESS, count, new_mark or mark)
-
-    def _size(self, spec: TableSpec) -> int:
-        mirror = mirror_of(self.warehouse, spec)
-        return mirror.read().count() if mirror.exists() else 0
-
-    def _batch(self, rows: DataFrame, spec: TableSpec, run_at: datetime) -> DataFrame:
+    def _current(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         # The tenant is that of the current version, so it is tested after the versions are resolved.
         if spec.versioned and spec.key:
             rows = newest(rows, spec.key, spec.watermark)
-        return as_mirrored(of_tenant(rows, self.settings.tenant_code), spec, run_at)
+        return of_tenant(rows, self.settings.tenant_code)
 
 
 class ArrivalLoader(MirrorLoader):
@@ -142,30 +212,20 @@ class ArrivalLoader(MirrorLoader):
     """
 
     mode = ARRIVAL
+    marked_by = (ARRIVAL,)
 
-    def _marks(self) -> dict[str, datetime]:
-        return self.log.marks([ARRIVAL])
-
-    def _starts_in_full(self, spec: TableSpec, mark: datetime | None) -> bool:
-        return not (_grows(spec) and mirror_of(self.warehouse, spec).exists())
+    def _needs_full_load(self, mirror: Mirror, mark: datetime | None) -> bool:
+        return not (mirror.layout.range_of and mirror.exists())
 
-    def _advance(self, rows: DataFrame, spec: TableSpec, run_at: datetime, mark: datetime | None) -> LoadResult:
-        mirror, label = mirror_of(self.warehouse, spec), f"landed-since-{mark.isoformat() if mark else 'full-load'}"
-        mark = mark or _last_landing(mirror.read(before=label))
-        arrived = staged(self._batch(rows.where(F.col(LANDED_AT) >= clock_time(mark)) if mark else rows, spec, run_at))
-        stored = mirror.read(label, ranges_of(arrived, spec.key[0]))
+    def _advance(self, rows: DataFrame, load: Load, mark: datetime | None) -> LoadResult:
+        spec, mark = load.mirror.spec, mark or load.mirror.read().agg(F.max(LANDED_AT)).first()[0]
+        landed = load.delivered.on(rows.where(F.col(LANDED_AT) >= clock_time(mark)) if mark else rows)
+        tally = Tally(mark=F.max(LANDED_AT), ranges=F.collect_set(id_range(spec.key[0])))
+        arrived = load.work.keep(tally.on(self._current(landed, spec)))
+        stored = load.mirror.read(ranges=tally.get("ranges", ()))
         same_key = all_of(arrived[name].eqNullSafe(stored[name]) for name in spec.key)
         news = arrived.join(stored, same_key & (stored[spec.watermark] >= arrived[spec.watermark]), "left_anti")
-        count = mirror.upsert(news, label).count()
-        return LoadResult(spec.name, ARRIVAL, SUCCESS, count, _last_landing(arrived) or mark)
-
-
-def _grows(spec: TableSpec) -> bool:
-    return spec.versioned and bool(spec.key)
-
-
-def _last_landing(rows: DataFrame) -> datetime | None:
-    return rows.agg(F.max(LANDED_AT)).first()[0]
+        return replace(load.store(news, self.mode), watermark=tally.get("mark") or mark)
 
 
 def _landed(source: Source, spec: TableSpec, as_of: datetime | None) -> DataFrame:
@@ -173,6 +233,6 @@ def _landed(source: Source, spec: TableSpec, as_of: datetime | None) -> DataFram
     return rows.where(F.col(LANDED_AT) <= clock_time(as_of)) if as_of and LANDED_AT in rows.columns else rows
 
 
-def _count_and_mark(stored: DataFrame, spec: TableSpec) -> tuple[int, datetime | None]:
-    mark = F.max(spec.watermark) if spec.watermark else F.lit(None)
-    return tuple(stored.agg(F.count("*"), mark.cast("timestamp_ntz")).first())
+def _size(load: Load) -> int:
+    is_there = load.work.output_for(load.mirror.folder) or load.mirror.exists()
+    return load.mirror.read(after=load.work).count() if is_there else 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.ingest.load_log import require_success
-from forecourt.ingest.mirrors import LOADED_AT, MirrorLoader, mirror_of
+from forecourt.ingest.mirrors import LOADED_AT, Mirror, MirrorLoader
 from forecourt.ingest.rate_feed import RateLoader
 from forecourt.ingest.staging import TYPED_RESERVATIONS, conform_table
 from forecourt.operators.versions import newest
@@ -46,7 +46,7 @@ def bronze_incremental_upsert(
     loader = MirrorLoader(warehouse, settings)
     for run_at in run_times:
         require_success(loader.load(ParquetExtracts(spark, data_dir), [RENTAL_CHARGES], as_of=run_at))
-    mirror = mirror_of(warehouse, RENTAL_CHARGES).read()
+    mirror = Mirror(warehouse, RENTAL_CHARGES).read()
     return mirror.select(
         *RENTAL_CHARGES.key, "updated_at", "charge_code", "currency", "amount", F.col(LOADED_AT).alias("loaded_at")
     )

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from forecourt.exchange.feed import RATE_COLUMNS, parse_feed, published_rates
 from forecourt.functions.dates import Period, utc_now
-from forecourt.ingest.load_log import EMPTY, FULL, INCREMENTAL, SUCCESS, LoadLog, LoadResult, attempt
+from forecourt.ingest.load_log import EMPTY, FULL, INCREMENTAL, LOADS, SUCCESS, LoadLog, LoadResult, attempt
 from forecourt.ingest.mirrors import LOADED_AT, SOURCE_TABLE, with_lineage
+from forecourt.operators.tally import Tally
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.catalog import FX_FEED
-from forecourt.sources.warehouse import Layout, Warehouse
+from forecourt.sources.layout import Layout
+from forecourt.sources.unit_of_work import UnitOfWork
+from forecourt.sources.warehouse import Warehouse
 
 RATES = "fx_rates"
 DELIVERY = "delivery-"
@@ -46,19 +49,21 @@ class RateLoader:
 
         A full load, or any load into an empty table, takes all rates from the configured first day.
         """
-        self.create()
         run_at = utc_now()
-        stored_until = None if full else self.table.read().agg(F.max("valid_from")).first()[0]
-        mode = INCREMENTAL if stored_until else FULL
-        period = Period(stored_until + timedelta(1) if stored_until else self.settings.rates_from, until)
-        result = attempt(RATES, mode, lambda: self._store(landed, period, mode, run_at))
-        LoadLog(self.warehouse).record([result], run_at)
+        with self.warehouse.unit_of_work(LOADS) as work:
+            self.create()
+            stored_until = None if full else self.table.read().agg(F.max("valid_from")).first()[0]
+            mode = INCREMENTAL if stored_until else FULL
+            period = Period(stored_until + timedelta(1) if stored_until else self.settings.rates_from, until)
+            result = attempt(RATES, mode, lambda: self._store(landed, period, mode, run_at, work))
+            LoadLog(self.warehouse).record([result], run_at, work)
         return result
 
-    def _store(self, landed: str, period: Period, mode: str, run_at: datetime) -> LoadResult:
+    def _store(self, landed: str, period: Period, mode: str, run_at: datetime, work: UnitOfWork) -> LoadResult:
         reader = self.warehouse.spark.read.schema(FX_FEED.schema).option("mode", "FAILFAST")
         records = parse_feed(reader.json(landed))
-        self.quarantine.upsert(records.where(F.isnotnull("fault")).select("record_no", "body", "fault"))
-        stored = self.table.upsert(with_lineage(published_rates(records, period), FX_FEED.name, run_at))
-        count, mark = stored.agg(F.count("*"), F.max("valid_from").cast("timestamp_ntz")).first()
-        return LoadResult(RATES, mode, SUCCESS if count else EMPTY, count, mark)
+        self.quarantine.upsert(records.where(F.isnotnull("fault")).select("record_no", "body", "fault"), work)
+        tally = Tally(rows=F.count("*"), mark=F.max("valid_from").cast("timestamp_ntz"))
+        self.table.upsert(tally.on(with_lineage(published_rates(records, period), FX_FEED.name, run_at)), work)
+        count = tally.get("rows", 0)
+        return LoadResult(RATES, mode, SUCCESS if count else EMPTY, count, tally.get("mark"))

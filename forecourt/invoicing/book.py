@@ -1,5 +1,8 @@
 """The stored invoice table, and the jobs that change it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,10 @@ from forecourt.invoicing.forms import (
 from forecourt.operators.ordering import number_rows
 from forecourt.operators.reshape import union_all
 from forecourt.settings import DEFAULTS, Settings
-from forecourt.sources.folders import staged
 from forecourt.sources.journal import ACCEPTED, Journal
-from forecourt.sources.warehouse import Layout, Warehouse
+from forecourt.sources.layout import ranged
+from forecourt.sources.unit_of_work import UnitOfWork
+from forecourt.sources.warehouse import Warehouse
 
 DELIVERED, CREATED = "DELIVERED", "CREATED"
 
@@ -36,7 +40,7 @@ class InvoiceBook:
     """
 
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS):
-        self.table = warehouse.table("desk/invoices", Layout(key=("invoice_id",)))
+        self.table = warehouse.table("desk/invoices", ranged(("invoice_id",)))
         self.deliveries = Journal(warehouse, "invoice_deliveries", "invoice_id")
         self.intake = Journal(warehouse, "invoice_intake", "post_id")
         self.changes = Journal(warehouse, "invoice_changes", "post_id")
@@ -50,41 +54,38 @@ class InvoiceBook:
 
         An invoice that comes again is ignored, so a delivery neither undoes a change nor revives a deleted one.
         """
-        self.create()
-        unseen = self.deliveries.unseen(invoices).withColumns(
-            {"reviewed": is_true("reviewed"), "origin": F.lit(DELIVERED), "source_id": F.col("invoice_id")}
-        )
-        stored = self._store(unseen, self.deliveries.pending_label())
-        self.deliveries.record(stored.select("invoice_id", F.lit(ACCEPTED).alias("verdict")))
+        with self._changing() as work:
+            unseen = self.deliveries.unseen(invoices).withColumns(
+                {"reviewed": is_true("reviewed"), "origin": F.lit(DELIVERED), "source_id": F.col("invoice_id")}
+            )
+            stored = self._store(unseen, work)
+            self.deliveries.record(stored.select("invoice_id", F.lit(ACCEPTED).alias("verdict")), work)
 
     def apply_posts(self, posts: DataFrame) -> None:
         """Apply the unseen invoice forms of all kinds in one time order, so that a delete can free a contract."""
-        self.create()
-        label = self.changes.pending_label()
-        invoices = self.table.read(before=label)
-        changes = staged(screen_changes(self.changes.unseen(posts), invoices))
-        drafts = staged(screen_new_invoices(self.intake.unseen(posts, label), invoices, self.settings.vat_pct, changes))
-        self._store(union_all([changed_invoices(changes, invoices), self._issued(drafts, posts, invoices)]), label)
-        self.intake.record(drafts, label)
-        self.changes.record(changes)
+        with self._changing() as work:
+            invoices = self.table.read()
+            changes = work.keep(screen_changes(self.changes.unseen(posts), invoices))
+            drafts = work.keep(screen_new_invoices(self.intake.unseen(posts), invoices, self.settings.vat_pct, changes))
+            self._store(union_all([changed_invoices(changes, invoices), self._issued(drafts, posts, invoices)]), work)
+            self.intake.record(drafts, work)
+            self.changes.record(changes, work)
 
     def admit(self, posts: DataFrame) -> None:
         """Turn the unseen 'create' posts that pass the checks into open invoices, and leave the other forms."""
-        self.create()
-        label = self.intake.pending_label()
-        invoices = self.table.read(before=label)
-        drafts = staged(screen_new_invoices(self.intake.unseen(posts), invoices, self.settings.vat_pct))
-        self._store(self._issued(drafts, posts, invoices), label)
-        self.intake.record(drafts)
+        with self._changing() as work:
+            invoices = self.table.read()
+            drafts = work.keep(screen_new_invoices(self.intake.unseen(posts), invoices, self.settings.vat_pct))
+            self._store(self._issued(drafts, posts, invoices), work)
+            self.intake.record(drafts, work)
 
     def apply_changes(self, posts: DataFrame) -> None:
-        """Merge the unseen edit, finalize, review, reopen and delete posts. Only touched invoices are written."""
-        self.create()
-        label = self.changes.pending_label()
-        invoices = self.table.read(before=label)
-        screened = staged(screen_changes(self.changes.unseen(posts), invoices))
-        self._store(changed_invoices(screened, invoices), label)
-        self.changes.record(screened)
+        """Merge the unseen edit, finalize, review, reopen and delete posts into the invoices that they name."""
+        with self._changing() as work:
+            invoices = self.table.read()
+            screened = work.keep(screen_changes(self.changes.unseen(posts), invoices))
+            self._store(changed_invoices(screened, invoices), work)
+            self.changes.record(screened, work)
 
     def with_change_counts(self) -> DataFrame:
         """The invoices with the number of change posts that were ``applied`` to them and ``refused``."""
@@ -97,8 +98,14 @@ class InvoiceBook:
         )
         return self.table.read().join(counts, "invoice_id", "left").fillna(0, ["applied", "refused"])
 
-    def _store(self, invoices: DataFrame, label: str) -> DataFrame:
-        return self.table.upsert(invoices.withColumns(vat_columns(self.settings.vat_pct)), label)
+    @contextmanager
+    def _changing(self) -> Iterator[UnitOfWork]:
+        with self.table.warehouse.unit_of_work("invoices") as work:
+            self.create()
+            yield work
+
+    def _store(self, invoices: DataFrame, work: UnitOfWork) -> DataFrame:
+        return self.table.upsert(invoices.withColumns(vat_columns(self.settings.vat_pct)), work)
 
     def _issued(self, drafts: DataFrame, posts: DataFrame, invoices: DataFrame) -> DataFrame:
         """The accepted drafts as open invoices, with ids below any that an invoice has had or a post has named."""

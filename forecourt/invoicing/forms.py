@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import is_true, named
 from forecourt.functions.numbers import or_zero, rounded_ratio
 from forecourt.functions.text import cast_if_matches, tidy
+from forecourt.operators.differences import REMOVE
 from forecourt.operators.joins import salted_join
 from forecourt.operators.ordering import fold_preceding, max_of, sum_of
 from forecourt.operators.reshape import stacked, union_all
 from forecourt.operators.versions import first_per_key
 from forecourt.sources.journal import ACCEPTED
-from forecourt.sources.warehouse import DELETED
 
 CHANGE_ACTIONS = ("edit", "finalize", "review", "unreview", "reopen", "delete")
 TIME_ORDER = ("posted_at", "post_id")
@@ -85,7 +85,7 @@ def screen_changes(posts: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def changed_invoices(screened: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The new state of each invoice that an accepted post touched; ``_deleted`` marks a removed one."""
+    """The new state of each invoice that an accepted post touched; `REMOVE` marks a deleted one."""
     action = F.col("form_action")
     finalizing = action == "finalize"
     effects = (
@@ -95,7 +95,7 @@ def changed_invoices(screened: DataFrame, invoices: DataFrame) -> DataFrame:
             F.max(_turn_if(action == "edit", **{name: name for name in _EDITED})).alias("edit"),
             F.max(_turn_if(action.isin("finalize", "reopen"), finalized=finalizing)).alias("switch"),
             F.max(_turn_if(action.isin("review", "unreview"), reviewed=action == "review")).alias("review"),
-            F.bool_or(action == "delete").alias(DELETED),
+            F.bool_or(action == "delete").alias(REMOVE),
         )
     )
     finalized_at = F.when(F.isnull("switch"), F.col("finalized_at")).when(
@@ -109,7 +109,7 @@ def changed_invoices(screened: DataFrame, invoices: DataFrame) -> DataFrame:
             "reviewed": is_true(F.coalesce("review.reviewed", "reviewed")),
         }
     )
-    return updated.select(*invoices.columns, DELETED)
+    return updated.select(*invoices.columns, REMOVE)
 
 
 def _while_contract_is_free(drafts: DataFrame, invoices: DataFrame, changes: DataFrame) -> DataFrame:

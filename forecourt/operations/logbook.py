@@ -9,12 +9,18 @@ from forecourt.operations.kinds import LOG_KINDS, SHARED_COLUMNS, is_kind
 from forecourt.operators.parallel import side_by_side
 from forecourt.operators.reshape import union_all
 from forecourt.sources.catalog import OPS_LOGS
-from forecourt.sources.folders import staged
 from forecourt.sources.journal import Journal
-from forecourt.sources.warehouse import Layout, Warehouse
+from forecourt.sources.layout import Layout, ranged
+from forecourt.sources.warehouse import Warehouse
 
+# The job to which every unit of work on the logs belongs.
+LOGBOOK = "logbook"
 STORED = "STORED"
 
+# The log that is followed up daily, and the column that only the follow-up fills.
+MISSING_DOCUMENT = "missing_document"
+ESCALATED_ON = "escalated_on"
+
 # Values entered in columns that are not the log's own are kept here, as JSON.
 OTHER_FIELDS = "other_fields"
 
@@ -41,33 +47,34 @@ class Logbook:
     """The six stored logs, the quarantine for entries that fit none, and a receipt for every entry."""
 
     def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.logs = {name: warehouse.table(f"desk/{name}_log", Layout(sort_by=("entry_date",))) for name in LOG_KINDS}
-        self.quarantine = warehouse.table("quarantine/ops_logs")
+        self.warehouse = warehouse
+        layout = ranged(OPS_LOGS.key, sort_by=("entry_date",))
+        self.logs = {name: warehouse.table(f"desk/{name}_log", layout) for name in LOG_KINDS}
+        self.quarantine = warehouse.table("quarantine/ops_logs", Layout(range_of="entry_id"))
         self.receipts = Journal(warehouse, "ops_logs", "entry_id", accepted=STORED)
 
     def create(self) -> None:
         declared = StructType.fromDDL(OPS_LOGS.schema)
         for name, table in self.logs.items():
             table.ensure(StructType([declared[column] for column in _columns(name)]).add(OTHER_FIELDS, "string"))
+        self.logs[MISSING_DOCUMENT].ensure(f"{ESCALATED_ON} date")
 
     def load(self, entries: DataFrame) -> None:
         """Append the entries that have no receipt yet, each to its own log or to the quarantine."""
-        self.create()
-        label = self.receipts.pending_label()
-        screened = staged(screen_entries(self.receipts.unseen(entries)).sortWithinPartitions("log_kind"))
-        is_valid = F.col("verdict") == STORED
-        writes = [(table, _typed(screened.where(is_valid), name)) for name, table in self.logs.items()]
-        writes.append((self.quarantine, screened.where(~is_valid)))
-        side_by_side(self.spark, lambda write: write[0].append(write[1], label), writes)
-        self.receipts.record(
-            screened.select("entry_id", "log_kind", "entry_date", "branch_id", "status", "breached", "verdict")
-        )
+        with self.warehouse.unit_of_work(LOGBOOK) as work:
+            self.create()
+            screened = work.keep(screen_entries(self.receipts.unseen(entries)).sortWithinPartitions("log_kind"))
+            is_valid = F.col("verdict") == STORED
+            writes = [(table, _typed(screened.where(is_valid), name)) for name, table in self.logs.items()]
+            writes.append((self.quarantine, screened.where(~is_valid)))
+            side_by_side(self.warehouse.spark, lambda write: write[0].append(write[1], work), writes)
+            receipt = ("entry_id", "log_kind", "entry_date", "branch_id", "status", "breached", "verdict")
+            self.receipts.record(screened.select(*receipt), work)
 
     def entries(self) -> DataFrame:
         """All stored entries in one frame, as the reports read them."""
         logs = (table.read().withColumn("log_kind", F.lit(name)) for name, table in self.logs.items())
-        return union_all(logs).drop(OTHER_FIELDS)
+        return union_all(logs).drop(OTHER_FIELDS, ESCALATED_ON)
 
 
 def _columns(name: str) -> tuple[str, ...]:
@@ -76,4 +83,5 @@ def _columns(name: str) -> tuple[str, ...]:
 
 def _typed(entries: DataFrame, name: str) -> DataFrame:
     others = F.to_json(F.struct(*entries.drop(*_columns(name), "log_kind", "verdict").columns))
-    return entries.where(is_kind(name)).select(*_columns(name), F.when(others != "{}", others).alias(OTHER_FIELDS))
+    typed = entries.where(is_kind(name)).select(*_columns(name), F.when(others != "{}", others).alias(OTHER_FIELDS))
+    return typed.withColumn(ESCALATED_ON, F.lit(None)) if name == MISSING_DOCUMENT else typed

@@ -1,5 +1,6 @@
 """Operational log jobs and reports, from a folder of extracts or a built warehouse."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from forecourt.dimensions.lookups import airports
 from forecourt.functions.dates import Period
-from forecourt.operations import reports
-from forecourt.operations.logbook import Logbook
+from forecourt.operations import followup, reports
+from forecourt.operations.kinds import is_kind
+from forecourt.operations.logbook import MISSING_DOCUMENT, Logbook
 from forecourt.operations.reports import ALL_ENTRIES, LogFilter
 from forecourt.plans.model import open_model
 from forecourt.selection import EVERYTHING, Selection
@@ -65,6 +67,28 @@ def missing_document_aging(spark: SparkSession, data_dir: str, log_filter: LogFi
     return reports.document_aging(log_filter.apply(open_model(spark, data_dir).ops_logs))
 
 
+def missing_document_followup(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    settings: Settings = DEFAULTS,
+    warehouse_dir: str | None = None,
+    earlier_runs: Sequence[date] = (date(2026, 7, 1),),
+) -> DataFrame:
+    """Age and escalate the stored missing-document cases, and list the unresolved ones with whom to chase.
+
+    The follow-up runs for each of the `earlier_runs` that a new log has missed, and then for today.
+    """
+    model = open_model(spark, data_dir, settings, warehouse_dir)
+    logbook = Logbook(model.output)
+    missed = [] if logbook.receipts.table.exists() else [day for day in earlier_runs if day < settings.today]
+    for day in (*missed, settings.today):
+        logbook.load(model.ops_logs.where(is_kind(MISSING_DOCUMENT) & (F.col("entry_date") <= day)))
+        followup.follow_up(logbook, day, settings.document_age_limit)
+    cases = selection.by_branch_only(logbook.logs[MISSING_DOCUMENT].read(followup.is_unresolved()))
+    return followup.with_contacts(cases, model.rentals_among(cases), model.parties, model.branches)
+
+
 def latest_log_entries(
     spark: SparkSession, data_dir: str, log_filter: LogFilter | None = None, limit: int = 500
 ) -> DataFrame:

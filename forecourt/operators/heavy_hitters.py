@@ -41,6 +41,16 @@ class HeavyHitters:
         """Summarise rows for which no summary was kept. This scans the one column and shuffles only sketches."""
         return cls.from_pairs(rows.agg(cls.sketch(column)).first()[0])
 
+    @classmethod
+    def counted(cls, rows: DataFrame, column: str) -> Self:
+        """The exact counts of the most frequent keys, at the price of shuffling one row for each key."""
+        return cls.from_pairs(rows.groupBy(column).count().orderBy(F.desc("count")).limit(COUNTERS).collect())
+
+    @staticmethod
+    def blind_below(rows: int) -> int:
+        """The count under which the `sketch` of so many rows may overlook a key: twice its greatest error."""
+        return rows // 500
+
     def pairs(self) -> list[tuple[Key, int]]:
         return sorted(self.counts.items())
 

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import any_null
-from forecourt.operators.joins import join_null_safe
-
 _RANK = "_rank"
 
 
@@ -25,21 +22,3 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
 def newest(rows: DataFrame, key: Sequence[str], version: str = "updated_at") -> DataFrame:
     """The row with the greatest version for each key, once. Nulls in a key count as equal."""
     return first_per_key(rows, key, F.desc(version))
-
-
-def apply_upserts(
-    target: DataFrame, batches: DataFrame, key: Sequence[str], batch_no: str, nulls_match: bool = True
-) -> DataFrame:
-    """The target after numbered batches, each of which replaces the rows that share a key with it.
-
-    Only the batches are ranked. The target goes through an anti join, which does not shuffle it while
-    the batches' keys are under Spark's broadcast threshold.
-    """
-    identity = [F.col(name) for name in key]
-    if nulls_match:
-        untouched = join_null_safe(target, batches.select(*key), key, "left_anti")
-    else:
-        untouched = target.join(batches.select(*key), list(key), "left_anti")
-        identity.append(F.when(any_null(key), F.col(batch_no)))
-    rank = F.rank().over(Window.partitionBy(*identity).orderBy(F.desc(batch_no)))
-    return untouched.unionByName(batches.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK))

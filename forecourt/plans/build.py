@@ -13,7 +13,7 @@ ALL_MARTS = tuple(DERIVATIONS)
 
 
 def build_marts(model: Model) -> dict[str, DataFrame]:
-    """Store every fact table and mart in dependency order, each replacing its predecessor once it is whole."""
+    """Store every fact table and mart in dependency order, replacing the earlier ones once all are whole."""
     built = model.build(ALL_MARTS)
     require_one_rate_per_day(built["daily_fx_rates"])
     return built

@@ -6,13 +6,14 @@ other is derived on the spot, so the same report runs on raw extracts and on a b
 
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.billing import headers, lines, summary
-from forecourt.billing.documents import ChargeDocuments
+from forecourt.billing.documents import BucketedDocuments, ChargeDocuments
 from forecourt.billing.subset import ContractSubset
 from forecourt.commercial import performance
 from forecourt.demand import outcomes
@@ -20,41 +21,36 @@ from forecourt.dimensions import calendar, codes
 from forecourt.dimensions.lookups import with_vehicle
 from forecourt.exchange import feed, rates
 from forecourt.fleet import availability, close, overrides, segments, utilization
-from forecourt.functions.dates import Period, month_of
-from forecourt.ingest.mirrors import MIRROR_COLUMNS, mirror_of
+from forecourt.functions.dates import Period
+from forecourt.ingest.mirrors import MIRROR_COLUMNS, Mirror
 from forecourt.ingest.rate_feed import RateLoader
 from forecourt.invoicing.book import InvoiceBook
 from forecourt.operations.logbook import Logbook
+from forecourt.operators.heavy_hitters import HeavyHitters
+from forecourt.operators.id_sets import IdSet
 from forecourt.operators.intervals import clip
 from forecourt.operators.joins import salted_join
 from forecourt.operators.parallel import side_by_side
 from forecourt.operators.reuse import shared
 from forecourt.operators.versions import newest
+from forecourt.plans.layouts import FACTS, LAYOUTS
 from forecourt.selection import EVERYTHING, Selection
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources import catalog
 from forecourt.sources.catalog import TableSpec
 from forecourt.sources.folders import staged
-from forecourt.sources.id_ranges import ranges_of
 from forecourt.sources.journal import Journal
-from forecourt.sources.readers import ParquetExtracts, Source
-from forecourt.sources.warehouse import PLAIN, Layout, Table, Warehouse, open_warehouse
+from forecourt.sources.layout import PLAIN, Layout
+from forecourt.sources.readers import ParquetExtracts, Source, literal_rows
+from forecourt.sources.unit_of_work import UnitOfWork
+from forecourt.sources.warehouse import Table, Warehouse, open_warehouse
 
 MARTS = "marts"
 
-# How the tables that reports filter are laid out; a partitioned one is sorted by a date first. The billing marts
-# have a key, by which an update replaces all rows of a contract. The other tables are stored as they come.
-LAYOUTS = {
-    "availability_grid": Layout(partition_by=("branch_id",), sort_by=("day",)),
-    "charge_detail": Layout(("contract_id",), partition_by=("line_source",), sort_by=("handover_date", "contract_id")),
-    "contract_360": Layout(sort_by=("branch_id", "handover_date")),
-    "contract_summary": Layout(("contract_id",), partition_by=("branch_id",), sort_by=("handover_date",)),
-    "daily_close": Layout(partition_by=("branch_id",), sort_by=("day",)),
-    "fact_rentals": Layout(sort_by=("handover_date",)),
-    "fact_reservations": Layout(sort_by=("handover_date",)),
-}
+# In a mart that updates keep current: the last run after which a row was new or had another value.
+CHANGED_RUN = "changed_run"
 
-# The settings that shape a mart's rows. Their values are kept in the metadata of its first stored column.
+# The settings that shape a mart's rows. Their values are kept among the stored table's properties.
 SETTINGS_USED = {
     "advisor_days": ("today",),
     "availability_grid": ("today",),
@@ -76,14 +72,6 @@ def mart(derive: Callable[["Model"], DataFrame]) -> property:
     return property(lambda model: model.read_stored(name) if name in model.stored else derive(model))
 
 
-def clustered(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Deal a partitioned mart's rows out by folder and month, so that files are few and each covers few dates."""
-    if not layout.partition_by:
-        return rows
-    dated = rows.withColumn("_month", month_of(layout.sort_by[0]))
-    return dated.hint("rebalance", *layout.partition_by, "_month").drop("_month")
-
-
 class Model:
     """The analytical model over one set of source tables.
 
@@ -108,6 +96,7 @@ class Model:
         self.settings = settings
         self.warehouse = warehouse
         self.stored = set(stored)
+        self.work: UnitOfWork | None = None
         self._writes: dict[str, Future[DataFrame]] = {}
         self._charge_extracts: dict[TableSpec, ChargeDocuments] = {}
         self._charge_facts: dict[TableSpec, ChargeDocuments] = {}
@@ -120,48 +109,70 @@ class Model:
     def build(self, names: Collection[str]) -> dict[str, DataFrame]:
         """Store the named marts that this model does not read from storage yet, replacing an earlier build's.
 
-        They are all started at once. A mart that reads another waits until that one is stored, so they are
-        written in dependency order, and a mart whose input failed is not written at all.
+        They are one unit of work, so if one of them fails, all keep their old rows.
         """
-        wanted = [name for name in names if name not in self.stored]
-        self._writes.update({name: Future() for name in wanted})
-        self.stored.update(wanted)
-        side_by_side(self.output.spark, self._write, wanted)
-        return {name: self.read_stored(name) for name in names}
+        if wanted := [name for name in names if name not in self.stored]:
+            with self.output.unit_of_work(MARTS) as work:
+                self.stage(wanted, work)
+            self.work, self._writes, self._charge_facts = None, {}, {}
+        return dict(zip(names, side_by_side(self.spark, self.read_stored, list(names))))
+
+    def stage(self, names: Collection[str], work: UnitOfWork) -> None:
+        """Start on all the marts at once. One that reads another waits for it, which puts them in dependency order."""
+        self.work = work
+        self._writes.update({name: Future() for name in names})
+        self.stored.update(names)
+
+        def write(name: str) -> None:
+            try:
+                self._writes[name].set_result(self._store(name).drop(CHANGED_RUN))
+            except BaseException as error:
+                self._writes[name].set_exception(error)
+                raise
+
+        side_by_side(self.spark, write, list(names))
 
     def store(self, name: str) -> DataFrame:
         return self.build([name])[name]
 
+    def wait_for(self, name: str) -> None:
+        if name in self._writes:
+            self._writes[name].result()
+
     def read_stored(self, name: str) -> DataFrame:
-        rows = self._writes[name].result() if name in self._writes else self.mart_table(name).read()
-        return rows.withMetadata(rows.columns[0], {}) if name in SETTINGS_USED else rows
+        if name in self._writes:
+            return self._writes[name].result()
+        return self.mart_table(name).read(by_bucket=True).drop(CHANGED_RUN)
+
+    def rows_of(self, name: str, ids: IdSet) -> DataFrame:
+        """A stored table's rows for some values of the id that it is partitioned by."""
+        self.wait_for(name)
+        table = self.mart_table(name)
+        return table.read(ids.may_hold(table.layout.range_of), ranges=ids.ranges, after=self.work).drop(CHANGED_RUN)
 
     def fits_stored(self, name: str) -> bool:
         """Whether a stored mart was built under the conditions that this model would build it under."""
-        return name not in SETTINGS_USED or self.mart_table(name).schema()[0].metadata == self._conditions(name)
-
-    def mart_table(self, name: str) -> Table:
-        return self.output.table(f"{MARTS}/{name}", LAYOUTS.get(name, PLAIN))
+        return self.mart_table(name).properties().get("conditions") == self.conditions(name)
 
-    def _conditions(self, name: str) -> dict[str, str]:
-        conditions = {setting: str(getattr(self.settings, setting)) for setting in SETTINGS_USED[name]}
+    def conditions(self, name: str) -> dict[str, str]:
+        conditions = {setting: str(getattr(self.settings, setting)) for setting in SETTINGS_USED.get(name, ())}
         if name == "availability_grid":
-            entered = overrides.StatusBoard(self.output).table
-            conditions["manual_statuses"] = str(entered.last_batch() if entered.exists() else 0)
+            conditions["manual_statuses"] = str(overrides.StatusBoard(self.output).table.version())
         return conditions
 
-    def _write(self, name: str) -> None:
-        try:
-            table, rows = self.mart_table(name), DERIVATIONS[name](self)
-            if name in SETTINGS_USED:
-                rows = rows.withMetadata(rows.columns[0], self._conditions(name))
-            self._writes[name].set_result(table.replace(clustered(rows, table.layout)))
-        except BaseException as error:
-            self._writes[name].set_exception(error)
-            raise
+    def mart_table(self, name: str) -> Table:
+        """The facts get as many buckets as a shuffle has partitions, so that they also meet other rows in place."""
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if name in FACTS else 0
+        return self.output.table(f"{MARTS}/{name}", replace(LAYOUTS[name], buckets=buckets))
+
+    def store_report(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
+        return self.output.table(f"reports/{name}", layout).replace(rows)
 
-    def store_report(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.output.table(f"reports/{name}").replace(rows)
+    def _store(self, name: str) -> DataFrame:
+        table = self.mart_table(name)
+        rows = table.replace(DERIVATIONS[name](self), self.work)
+        table.set_properties(self.work, conditions=self.conditions(name))
+        return table.read(after=self.work, by_bucket=True) if name in FACTS else rows
 
     # Master data and hand-entered tables
 
@@ -205,11 +216,11 @@ class Model:
 
     @mart
     def fact_rental_charges(self) -> DataFrame:
-        return self._delivered(catalog.RENTAL_CHARGES).resolved()
+        return self._delivered(catalog.RENTAL_CHARGES).for_storage()
 
     @mart
     def fact_reservation_charges(self) -> DataFrame:
-        return self._delivered(catalog.RESERVATION_CHARGES).resolved()
+        return self._delivered(catalog.RESERVATION_CHARGES).for_storage()
 
     def _current(self, spec: TableSpec) -> DataFrame:
         """A header's mirror already has one row for each key, so only an extract needs the shuffle."""
@@ -224,7 +235,8 @@ class Model:
 
     @mart
     def vehicle_class_decode(self) -> DataFrame:
-        return codes.decode_classes(*map(self.source.read, (catalog.RENTALS, catalog.RESERVATIONS, catalog.VEHICLES)))
+        delivered = self.source.codes if isinstance(self.source, WarehouseSource) else self.source.read
+        return codes.decode_classes(delivered(catalog.RENTALS), delivered(catalog.RESERVATIONS), self.vehicles)
 
     @mart
     def daily_fx_rates(self) -> DataFrame:
@@ -248,37 +260,50 @@ class Model:
 
     @property
     def rental_charges(self) -> ChargeDocuments:
-        return self._documents(catalog.RENTAL_CHARGES)
+        return self._all_documents(catalog.RENTAL_CHARGES)
 
     @property
     def reservation_charges(self) -> ChargeDocuments:
-        return self._documents(catalog.RESERVATION_CHARGES)
+        return self._all_documents(catalog.RESERVATION_CHARGES)
 
-    def _documents(self, spec: TableSpec) -> ChargeDocuments:
+    def _all_documents(self, spec: TableSpec) -> ChargeDocuments:
         fact = f"fact_{spec.name}"
         if fact not in self.stored:
             return self._delivered(spec)
         if spec not in self._charge_facts:
-            rows = self.read_stored(fact)
-            self._charge_facts[spec] = (
-                self._charge_extracts[spec].stored_as(rows)
-                if spec in self._charge_extracts
-                else ChargeDocuments(rows, spec, self.settings.crowded_above)
-            )
+            by_bucket, rows = self.read_stored(fact), self.mart_table(fact).read(after=self.work).drop(CHANGED_RUN)
+            crowding = self.settings.crowded_above, self._lengths(spec)
+            self._charge_facts[spec] = BucketedDocuments(rows, by_bucket, spec, *crowding)
         return self._charge_facts[spec]
 
     def _delivered(self, spec: TableSpec) -> ChargeDocuments:
         """One instance for each table, so that its crowded documents are looked for only once."""
         if spec not in self._charge_extracts:
-            self._charge_extracts[spec] = ChargeDocuments(self.source.read(spec), spec, self.settings.crowded_above)
+            self._charge_extracts[spec] = self.documents(self.source.read(spec), spec)
         return self._charge_extracts[spec]
 
+    def documents(self, rows: DataFrame, spec: TableSpec) -> ChargeDocuments:
+        """Some or all of a charge table's documents."""
+        return ChargeDocuments(rows, spec, self.settings.crowded_above, self._lengths(spec))
+
+    def _lengths(self, spec: TableSpec) -> HeavyHitters | None:
+        return self.frequent(spec, spec.document) if isinstance(self.source, WarehouseSource) else None
+
     @mart
     def rentals_enriched(self) -> DataFrame:
         return headers.enrich_rentals(self.headers, self.branches, self.vehicles)
 
-    def described(self, contracts: DataFrame) -> DataFrame:
-        return headers.describe_contracts(contracts, self.fact_reservations, self.vehicles, self.branches, self.parties)
+    def described(self, contracts: DataFrame, reservations: DataFrame | None = None) -> DataFrame:
+        """Headers with all that describes them. If `reservations` are given, they must include the headers' own."""
+        reservations = self.fact_reservations if reservations is None else reservations
+        frequent = partial(self.frequent, catalog.RENTALS)
+        return headers.describe_contracts(contracts, reservations, self.vehicles, self.branches, self.parties, frequent)
+
+    def frequent(self, spec: TableSpec, column: str) -> HeavyHitters:
+        """The most frequent values of a source table's column: as its loads have summarised them, else by a scan."""
+        if isinstance(self.source, WarehouseSource):
+            return Mirror(self.source.warehouse, spec).frequent(column)
+        return HeavyHitters.of(self.source.read(spec), column)
 
     @mart
     def contract_360(self) -> DataFrame:
@@ -328,10 +353,19 @@ class Model:
 
     def contracts_among(self, rows: DataFrame) -> DataFrame:
         """At least those `contracts` that the rows' ``contract_id`` names. The others' lines are not resolved."""
+        ids = IdSet.of(rows, "contract_id")
         if "contract_summary" in self.stored:
-            return self.contract_summary
-        ids = rows.select("contract_id").dropna().distinct()
-        return ContractSubset(ids, lambda spec, _: self.source.read(spec), self.settings).totals()
+            return self.rows_of("contract_summary", ids)
+        return ContractSubset(ids, self._read_near, self.settings).totals()
+
+    def rentals_among(self, rows: DataFrame) -> DataFrame:
+        """At least those current rentals that the rows' ``contract_id`` names."""
+        ids = IdSet.of(rows, "contract_id")
+        return newest(self._read_near(catalog.RENTALS, ids).where(ids.may_hold("contract_id")), catalog.RENTALS.key)
+
+    def _read_near(self, spec: TableSpec, ids: IdSet) -> DataFrame:
+        is_ranged = isinstance(self.source, WarehouseSource)
+        return self.source.read(spec, ids.ranges) if is_ranged else self.source.read(spec)
 
     def contracts(self, plates: bool = False) -> DataFrame:
         """The contract summary for reports that do not need its prepaid split, which is costly to derive."""
@@ -371,16 +405,28 @@ class Model:
         rentals = self.headers_once(*close.RENTAL_COLUMNS)
         return close.daily_close(rentals, self.fact_reservations, self.vehicles, today, bounds, revenue)
 
+    @property
+    def planning_period(self) -> Period:
+        """Last, this and next month."""
+        return Period.months_around(self.settings.today, 1)
+
     @mart
     def availability_grid(self) -> DataFrame:
-        return self.availability(Period.months_around(self.settings.today, 1))
+        return self.availability(self.planning_period)
 
-    def availability(self, period: Period) -> DataFrame:
-        """The availability grid of any period, with the manual statuses as they stand now."""
+    @property
+    def manual_statuses(self) -> DataFrame:
+        return self._manual_statuses(self.planning_period)
+
+    def _manual_statuses(self, period: Period) -> DataFrame:
         posts, entered = self.form_posts, None
         if self.warehouse and (board := overrides.StatusBoard(self.warehouse)).table.exists():
             posts, entered = board.journal.unseen(posts), board.table.read()
-        manual = overrides.statuses_in(period, overrides.screen_status_posts(posts, self.vehicles), entered)
+        return overrides.statuses_in(period, overrides.screen_status_posts(posts, self.vehicles), entered)
+
+    def availability(self, period: Period) -> DataFrame:
+        """The availability grid of any period, with the manual statuses as they stand now."""
+        manual = self._manual_statuses(period)
         rentals = clip(self.headers, period, open_until=self.settings.today)
         return availability.availability_grid(self.vehicles, rentals, self.fact_reservations, manual, period)
 
@@ -428,7 +474,8 @@ class WarehouseSource:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, ranges: Collection[int] | None = None) -> DataFrame:
+        """The table, or of a mirrored extract just some id `ranges`."""
         if spec is catalog.INVOICES:
             book = InvoiceBook(self.warehouse)
             _require_delivery(book.deliveries, spec)
@@ -437,13 +484,14 @@ class WarehouseSource:
             logbook = Logbook(self.warehouse)
             _require_delivery(logbook.receipts, spec)
             return logbook.entries()
-        return mirror_of(self.warehouse, spec).read().drop(*MIRROR_COLUMNS)
+        return Mirror(self.warehouse, spec).read(ranges=ranges).drop(*MIRROR_COLUMNS)
 
     discover = read
 
-    def read_near(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
-        """The id ranges of a mirrored extract in which the given values of its first key column lie."""
-        return mirror_of(self.warehouse, spec).read(where=ranges_of(ids, spec.key[0])).drop(*MIRROR_COLUMNS)
+    def codes(self, spec: TableSpec) -> DataFrame:
+        """A table's coded column with every value that was ever delivered, which its current rows may not have."""
+        rows = ({spec.coded: code} for code in Mirror(self.warehouse, spec).codes())
+        return literal_rows(self.warehouse.spark, rows, f"{spec.coded} string")
 
 
 def _require_delivery(journal: Journal, spec: TableSpec) -> None:
@@ -453,7 +501,7 @@ def _require_delivery(journal: Journal, spec: TableSpec) -> None:
 
 
 def stored_marts(warehouse: Warehouse) -> set[str]:
-    return {name for name in (warehouse.folder / MARTS).names() if warehouse.table(f"{MARTS}/{name}").exists()}
+    return DERIVATIONS.keys() & (warehouse.folder / MARTS).names()
 
 
 def warehouse_model(warehouse: Warehouse, settings: Settings = DEFAULTS, outdated: Iterable[str] = ()) -> Model:

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.ingest.queries import ALL_TENANTS
-from forecourt.plans.billing_updates import BillingUpdates
 from forecourt.plans.build import build_marts, row_counts
 from forecourt.plans.desk import create_desk_tables
 from forecourt.plans.model import open_model, warehouse_model
-from forecourt.plans.refresh import MART_INPUTS, control_totals, refresh, refresh_billing
+from forecourt.plans.refresh import MART_INPUTS, control_totals, refresh, refresh_billing, with_last_billing_run
+from forecourt.plans.updates import change_log
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.readers import ParquetExtracts
 from forecourt.sources.warehouse import open_warehouse
@@ -53,6 +53,20 @@ def incremental_billing_refresh(
     source, warehouse = ParquetExtracts(spark, data_dir), open_warehouse(spark, warehouse_dir)
     for as_of in (*earlier_runs, None):
         refresh_billing(source, warehouse, settings, as_of)
-    contracts = BillingUpdates(warehouse, settings).with_last_run(warehouse_model(warehouse, settings).contract_summary)
+    contracts = with_last_billing_run(warehouse_model(warehouse, settings).contract_summary, warehouse)
     amounts = (f"{part}_usd" for part in ("base", "extras", "gross", "net", "total", "prepaid", "counter"))
     return contracts.select("contract_id", "last_run", "currency", "branch_id", "handover_date", "plate", *amounts)
+
+
+def incremental_silver_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = ALL_TENANTS,
+    warehouse_dir: str | None = None,
+    earlier_runs: Sequence[datetime] = (datetime(2026, 8, 15, 12), datetime(2026, 8, 15, 18)),
+) -> DataFrame:
+    """Keep every fact table and mart current through past runs and one more, and return what each run changed."""
+    source, warehouse = ParquetExtracts(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    for as_of in (*earlier_runs, None):
+        refresh(source, warehouse, settings, by_arrival=True, as_of=as_of, specs=MART_INPUTS)
+    return change_log(warehouse).read().drop("run_at")

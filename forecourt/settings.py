@@ -23,6 +23,7 @@ class Settings:
         match_tolerance: Pesos by which an invoice may miss its contract and still match.
         severe_difference: Pesos beyond which such a difference is severe.
         monthly_target: The 24-hour rental blocks that a branch should sell in a month.
+        document_age_limit: The days after which a missing document is escalated.
         crowded_above: The rows beyond which a charge document is split over tasks. It changes no result.
     """
 
@@ -37,6 +38,7 @@ class Settings:
     match_tolerance: int = 500
     severe_difference: int = 5000
     monthly_target: int = 500
+    document_age_limit: int = 7
     crowded_above: int = 20_000
 
 

@@ -22,6 +22,8 @@ class TableSpec:
         versioned: Whether the source delivers several versions, or repeats, of a key.
         document: For charge lines, the column naming the document that a correction reissues.
         parent: The table that rows refer to by its key.
+        skewed: The ids of which a few may stand on very many rows. Loads keep a summary of each.
+        coded: A column of codes whose every delivered value is remembered, that of a superseded version too.
     """
 
     name: str
@@ -31,6 +33,8 @@ class TableSpec:
     versioned: bool = False
     document: str | None = None
     parent: "TableSpec | None" = None
+    skewed: tuple[str, ...] = ()
+    coded: str | None = None
 
 
 RESERVATIONS = TableSpec(
@@ -42,6 +46,7 @@ RESERVATIONS = TableSpec(
     key=("reservation_id",),
     watermark=UPDATED_AT,
     versioned=True,
+    coded="vehicle_class",
 )
 RENTALS = TableSpec(
     "rentals",
@@ -58,6 +63,8 @@ RENTALS = TableSpec(
     watermark=UPDATED_AT,
     versioned=True,
     parent=RESERVATIONS,
+    skewed=("customer_id", "agency_id"),
+    coded="vehicle_class",
 )
 RENTAL_CHARGES = TableSpec(
     "rental_charges",
@@ -69,6 +76,7 @@ RENTAL_CHARGES = TableSpec(
     versioned=True,
     document="contract_id",
     parent=RENTALS,
+    skewed=("contract_id",),
 )
 RESERVATION_CHARGES = TableSpec(
     "reservation_charges",
@@ -80,6 +88,7 @@ RESERVATION_CHARGES = TableSpec(
     versioned=True,
     document="reservation_id",
     parent=RESERVATIONS,
+    skewed=("reservation_id",),
 )
 VEHICLES = TableSpec(
     "vehicles",

@@ -1,8 +1,9 @@
 """Folders on any file system that the session can reach, and the shared scratch space."""
 
+import json
 import tempfile
 from functools import cache
-from typing import Self
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,13 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def absolute(self) -> "Folder":
+        """The same folder under a path that means the same to the catalog and from any working directory."""
+        file_system, path = self._resolve()
+        return self if path.isAbsolute() else Folder(self.spark, file_system.makeQualified(path).toString())
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -47,20 +53,36 @@ class Folder:
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """A small file's value; None if it is missing, or was left empty by a job that stopped."""
+        return json.loads(self.read_text(name) or "null") if (self / name).exists() else None
+
+    def write_json(self, name: str, value: Any) -> None:
+        (self / name)._write(json.dumps(value).encode())
+
     def publish_text(self, name: str, text: str) -> None:
         self.publish_bytes(name, text.encode())
 
     def publish_bytes(self, name: str, content: bytes) -> None:
         """Write a new file under a hidden name and rename it, so that nobody reads half of it."""
-        file_system, draft = (self / f".{uuid4().hex}")._resolve()
-        stream = file_system.create(draft, False)
+        draft = self / f".{uuid4().hex}"
+        draft._write(content)
+        draft.move_to(self / name)
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this file or folder a name that nothing has yet."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise FileExistsError(f"{target.path} was written by another job")
+
+    def _write(self, content: bytes) -> None:
+        file_system, path = self._resolve()
+        stream = file_system.create(path, True)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        _, target = (self / name)._resolve()
-        if file_system.exists(target) or not file_system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
@@ -70,6 +92,17 @@ class Folder:
         return getattr(self.spark._jvm, class_name)
 
 
+class OwnFolder(Folder):
+    """A folder under a name that this run has just drawn, so that all it holds is this run's to remove."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/{uuid4().hex}")
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused folder inside the shared one that ``spark.checkpoint.dir`` names.
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import salted_join
+from forecourt.sources.layout import Layout
+from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Warehouse
 
 ACCEPTED = "ACCEPTED"
@@ -12,29 +14,24 @@ ACCEPTED = "ACCEPTED"
 class Journal:
     """One row for each form post, log entry or delivered invoice ever seen, with the ``verdict`` it was given.
 
-    A job takes the `unseen` submissions, writes their effects under `pending_label`, and calls `record`
-    last. If it stops before that, the next run finds the same label and replaces those effects, so no
+    A job takes the `unseen` submissions, and stores their effects and their `record` in one unit of work, so no
     submission is lost or takes effect twice.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, identifier: str, accepted: str = ACCEPTED):
-        self.table = warehouse.table(f"journals/{name}")
+        self.table = warehouse.table(f"journals/{name}", Layout(range_of=identifier))
         self.name = name
         self.identifier = identifier
         self.accepted = accepted
 
-    def pending_label(self) -> str:
-        return f"{self.name}-after-{self.table.last_batch() if self.table.exists() else 0}"
-
-    def unseen(self, submissions: DataFrame, before: str | None = None) -> DataFrame:
+    def unseen(self, submissions: DataFrame) -> DataFrame:
         if not self.table.exists():
             return submissions
-        seen = self.table.read(before).select(self.identifier)
+        seen = self.table.read().select(self.identifier)
         return salted_join(submissions, seen, self.identifier, "left_anti", spread_by=self.identifier)
 
-    def record(self, verdicts: DataFrame, label: str | None = None) -> DataFrame:
-        """A job that keeps two journals records in the first under the pending label of the second."""
-        return self.table.append(verdicts, label)
+    def record(self, verdicts: DataFrame, work: UnitOfWork) -> None:
+        self.table.append(verdicts, work)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -2,15 +2,17 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from numbers import Number
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
 from forecourt.functions.columns import constant
 from forecourt.operators.conform import align
 from forecourt.sources.catalog import TableSpec
+from forecourt.sources.key_ranges import Cut, part_conditions, quantile_cuts
 
 
 class Source(Protocol):
@@ -42,13 +44,14 @@ class ParquetExtracts:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A database whose tables are read over several connections, in ranges of their leading key.
+    """A database whose tables are read over several connections, in parts of equal size along their key.
 
     Attributes:
         url: The JDBC address.
         options: Further options of Spark's JDBC reader, such as credentials.
         tables: The database's name for each table that is called something else there.
         connections: The most connections that one table is read over.
+        nth_row: The database's clause for the one row that follows a number of others; by default the standard one.
     """
 
     spark: SparkSession
@@ -56,30 +59,41 @@ class JdbcSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
+    nth_row: str = "OFFSET {} ROWS FETCH FIRST 1 ROWS ONLY"
 
     def read(self, spec: TableSpec) -> DataFrame:
         return align(self.discover(spec), StructType.fromDDL(spec.schema))
 
     def discover(self, spec: TableSpec) -> DataFrame:
         table = self.tables.get(spec.name, spec.name)
-        whole = self._load(dbtable=table)
-        if not spec.key or not isinstance(whole.select(spec.key[0]).schema[0].dataType, NumericType):
-            return whole
-        column = spec.key[0]
-        low, high = self._load(query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
-        if low is None:
-            return whole
-        return self._load(
-            dbtable=table,
-            partitionColumn=column,
-            lowerBound=int(low),
-            upperBound=int(high),
-            numPartitions=self.connections,
-        )
-
-    def _load(self, **options: str | int) -> DataFrame:
-        defaults = {"url": self.url, "fetchsize": 50_000, "preferTimestampNTZ": "true"}
-        return self.spark.read.format("jdbc").options(**{**defaults, **self.options, **options}).load()
+        return self.spark.read.jdbc(self.url, table, predicates=self.parts(spec), properties=self._options)
+
+    def parts(self, spec: TableSpec) -> list[str]:
+        """The condition that each connection reads the table under. A table without a key has just one."""
+        if not spec.key:
+            return part_conditions((), ())
+        table, key = self.tables.get(spec.name, spec.name), ", ".join(spec.key)
+
+        def nth_key(condition: str, skipped: int) -> Cut | None:
+            in_order = f"SELECT {key} FROM {table} WHERE {condition} ORDER BY {key}"
+            found = self._row(f"{in_order} {self.nth_row.format(skipped)}")
+            return found and list(map(self._literal, found))
+
+        (rows,) = self._row(f"SELECT COUNT(*) AS n FROM {table}")
+        return part_conditions(spec.key, quantile_cuts(spec.key, int(rows), self.connections, nth_key))
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return {"fetchsize": "50000", "preferTimestampNTZ": "true", **self.options}
+
+    def _row(self, query: str) -> Row | None:
+        return next(iter(self.spark.read.jdbc(self.url, f"({query}) q", properties=self._options).collect()), None)
+
+    def _literal(self, value: Any) -> str | None:
+        """Text and times are quoted by Spark's dialect for the database, which knows what has to be escaped."""
+        if value is None or isinstance(value, Number):
+            return None if value is None else str(value)
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).compileValue(str(value))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -1,216 +1,150 @@
-"""Stored Parquet tables that can be replaced, appended to and upserted into safely.
+"""Stored tables, each a plain folder of partitioned Parquet files.
 
-Plain Parquet has no MERGE and no atomic overwrite. So every write goes to a new ``_batch=N`` folder
-and counts only once a small manifest lists it. An upsert therefore costs its batch and not the
-table, a stopped job leaves no half-written table, and a job can read the table it is writing.
-Nothing is ever deleted here. A table takes one writer at a time.
+Reading a table is a scan. An upsert is an anti join and a union over the partitions that its batch touches, which are
+then stored by dynamic partition overwrite; the other partitions are neither read nor written.
 """
 
-import json
-from dataclasses import asdict, dataclass, field
-from typing import Self
+from collections.abc import Collection, Sequence
+from contextlib import nullcontext
+from dataclasses import replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.functions.columns import is_true
+from forecourt.functions.columns import any_null, is_true
 from forecourt.operators.conform import align
-from forecourt.operators.versions import apply_upserts
+from forecourt.operators.differences import REMOVE
+from forecourt.operators.joins import join_null_safe
+from forecourt.operators.tally import Tally
+from forecourt.sources.datasets import DESCRIPTION, Dataset
 from forecourt.sources.folders import Folder, scratch_folder
+from forecourt.sources.layout import PLAIN, Layout
+from forecourt.sources.unit_of_work import Output, UnitOfWork
 
-DELETED = "_deleted"
-BATCH = "_batch"
-MANIFEST = "version-"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are identified and arranged on storage.
-
-    Attributes:
-        key: The columns on which a later batch replaces earlier rows.
-        nulls_match: Whether null is a key value like any other. If not, a row with a null in its
-            key replaces nothing.
-        partition_by: Columns with few values that become folders, so that filters skip them.
-        sort_by: Columns that files are ordered on, so that filters skip row groups and pages.
-    """
-
-    key: tuple[str, ...] = ()
-    nulls_match: bool = True
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-
-
-PLAIN = Layout()
 
+class Warehouse:
+    """A folder of tables named ``<area>/<table>``, such as ``mirrors/rentals`` or ``marts/daily_close``."""
 
-@dataclass
-class _Manifest:
-    """One version of a table. ``batches`` maps folder numbers to labels, oldest first."""
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path).absolute()
 
-    schema: StructType
-    layout: Layout
-    version: int = 0
-    batches: dict[int, str | None] = field(default_factory=dict)
+    def table(self, name: str, layout: Layout = PLAIN) -> "Table":
+        return Table(self, name, layout)
 
-    def without(self, label: str | None) -> dict[int, str | None]:
-        return {number: own for number, own in self.batches.items() if label is None or own != label}
+    def unit_of_work(self, job: str, label: str | None = None) -> UnitOfWork:
+        return UnitOfWork(self.folder / f"_work/{job}", label)
 
 
 class Table:
-    """A stored table. The writing methods return the rows they wrote, read back from storage.
+    """A stored table. `layout` applies when it is created or replaced; until then it keeps the one that it has.
 
-    A batch may carry a label that names its unit of work. Writing a label again replaces the earlier
-    attempt, and ``read(before=label)`` shows the table without it. A job that labels its writes can
-    thus be repeated after a stop at any point, even one between two tables, with the same outcome.
+    A change belongs to a unit of `work`. Until that unit ends the table stays as it was, and only a reader that passes
+    the unit as `after` sees the change.
     """
 
-    def __init__(self, folder: Folder, layout: Layout = PLAIN):
-        self.folder = folder
+    def __init__(self, warehouse: Warehouse, name: str, layout: Layout = PLAIN):
+        self.warehouse = warehouse
+        self.name = name
         self.layout = layout
-        self._manifests = folder / "_manifests"
+        self.folder = warehouse.folder / name
 
     def exists(self) -> bool:
-        return bool(self._manifests.numbers(MANIFEST))
+        return self._find() is not None
 
     def ensure(self, schema: str | StructType) -> Self:
         """Create the table empty if it is missing, and add declared columns that it lacks."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        manifest = self._load() or _Manifest(StructType(), self.layout)
-        missing = [column for column in declared if column.name not in manifest.schema.names]
-        if missing:
-            manifest.schema = StructType([*manifest.schema, *missing])
-            self._publish(manifest)
+        if not (stored := self._find()):
+            typed = self.warehouse.spark.range(0).select(F.lit(None).cast(declared).alias("row")).select("row.*")
+            Dataset(self.folder, self.layout.with_folders(typed).schema.toNullable(), self.layout).describe()
+        elif missing := [column for column in declared if column.name not in stored.schema.names]:
+            replace(stored, schema=StructType([*stored.schema, *missing])).describe()
         return self
 
-    def schema(self) -> StructType:
-        return self._require().schema
-
-    def read(self, before: str | None = None, where: Column | None = None) -> DataFrame:
-        """The table's rows. `where` filters the scans of all batches, so it must follow from the key alone."""
-        manifest = self._require()
-        return self._merged(manifest, list(manifest.without(before)), where)
-
-    def last_batch(self) -> int:
-        """A number that grows with every completed write."""
-        return next(reversed(self._require().batches), 0)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        version = self._manifests.next_number(MANIFEST) - 1
-        return self._commit(_Manifest(rows.schema, self.layout, version), rows, None)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        if self.layout.key:
-            raise ValueError(f"{self.folder.path} has a key: upsert into it")
-        return self._add(rows, label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Replace the stored rows that share a key with these. A true ``_deleted`` removes the key."""
+    def stored(self) -> Dataset:
+        if not (found := self._find()):
+            raise FileNotFoundError(f"No table is stored at {self.folder.path}")
+        return found
+
+    def version(self) -> int:
+        """How often the rows have been changed; 0 for a table that is missing."""
+        return stored.version if (stored := self._find()) else 0
+
+    def properties(self) -> dict[str, Any]:
+        return dict(stored.properties) if (stored := self._find()) else {}
+
+    def read(
+        self,
+        where: Column | None = None,
+        *,
+        ranges: Collection[int] | None = None,
+        after: UnitOfWork | None = None,
+        by_bucket: bool = False,
+    ) -> DataFrame:
+        """The rows, or those in some id `ranges`. `where` may also name the derived partition columns."""
+        state = self._state(after)
+        rows = state.scan(by_bucket)
+        if ranges is not None:
+            rows = rows.where(state.target.layout.in_ranges(ranges))
+        columns = (f"`{name}`" for name in state.target.visible.names)
+        return (rows if where is None else rows.where(where)).selectExpr(*columns)
+
+    def replace(self, rows: DataFrame, work: UnitOfWork | None = None, tally: Tally | None = None) -> DataFrame:
+        """Replace rows, schema and properties, at once if no `work` is given, and return the rows as stored."""
+        rows = self.layout.with_folders(rows)
+        with nullcontext(work) if work else self.warehouse.unit_of_work(self.name) as unit:
+            stored = self._find()
+            target = Dataset(self.folder, rows.schema.toNullable(), self.layout, stored.version + 1 if stored else 1)
+            unit.stage(Output(target, is_new=not stored), rows, tally)
+        return self.read(after=work)
+
+    def append(self, rows: DataFrame, work: UnitOfWork) -> DataFrame:
+        """Add rows, and return them as computed once. Rewriting their partitions keeps small batches in few files."""
+        return self._merge(rows, (), work)
+
+    def upsert(self, rows: DataFrame, work: UnitOfWork) -> DataFrame:
+        """Replace the stored rows that share a key with these, and return these as computed once.
+
+        A row with a true `REMOVE` only takes its key out of the table. That is also how a key leaves a partition that
+        does not follow from the key alone.
+        """
         if not self.layout.key:
             raise ValueError(f"{self.folder.path} has no key: append to it")
-        return self._add(rows, label)
-
-    def compact(self, most_batches: int = 2) -> None:
-        """If there are more batches, fold all but the last, which may still be repeated, into one."""
-        manifest = self._require()
-        if len(manifest.batches) <= most_batches:
-            return
-        *settled, last = manifest.batches
-        folded = self._write(self._merged(manifest, settled), manifest.layout, even_files=True)
-        manifest.batches = {folded: None, last: manifest.batches[last]}
-        self._publish(manifest)
-
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned batches, which a retention policy may remove."""
-        unused = set(self.folder.numbers(f"{BATCH}=")) - set(self._require().batches)
-        return [self._batch_path(number) for number in sorted(unused)]
-
-    def _add(self, rows: DataFrame, label: str | None) -> DataFrame:
-        manifest = self._load() or _Manifest(rows.drop(DELETED).schema, self.layout)
-        flags = [column for column in rows.schema if column.name == DELETED]
-        return self._commit(manifest, align(rows, StructType([*manifest.schema, *flags])), label)
-
-    def _commit(self, manifest: _Manifest, rows: DataFrame, label: str | None) -> DataFrame:
-        number = self._write(rows, manifest.layout)
-        manifest.batches = {**manifest.without(label), number: label}
-        self._publish(manifest)
-        return self._merged(manifest, [number])
-
-    def _write(self, rows: DataFrame, layout: Layout, even_files: bool = False) -> int:
-        number = self.folder.next_number(f"{BATCH}=")
-        folders = list(layout.partition_by)
-        if even_files:
-            rows = rows.hint("rebalance", *folders)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *layout.sort_by)
-        rows.write.parquet(self._batch_path(number), partitionBy=folders)
-        return number
-
-    def _merged(self, manifest: _Manifest, numbers: list[int], where: Column | None = None) -> DataFrame:
-        def scan(batches: list[int]) -> DataFrame:
-            stored = self._scan(manifest, batches)
-            return stored if where is None else stored.where(where)
-
-        layout = manifest.layout
-        if layout.key and len(numbers) > 1:
-            rows = apply_upserts(scan(numbers[:1]), scan(numbers[1:]), layout.key, BATCH, layout.nulls_match)
-        else:
-            rows = scan(numbers)
-        return rows.where(~is_true(DELETED)).select(*manifest.schema.names)
-
-    def _scan(self, manifest: _Manifest, numbers: list[int]) -> DataFrame:
-        spark = self.folder.spark
-        schema = StructType(list(manifest.schema)).add(DELETED, "boolean").add(BATCH, "integer")
-        if not numbers:
-            return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self._batch_path, numbers))
-
-    def _batch_path(self, number: int) -> str:
-        return (self.folder / f"{BATCH}={number}").path
-
-    def _load(self) -> _Manifest | None:
-        versions = self._manifests.numbers(MANIFEST)
-        if not versions:
-            return None
-        stored = json.loads(self._manifests.read_text(f"{MANIFEST}{versions[-1]}"))
-        schema = StructType.fromJson(stored["schema"])
-        return _Manifest(schema, Layout(**stored["layout"]), versions[-1], dict(stored["batches"]))
-
-    def _require(self) -> _Manifest:
-        manifest = self._load()
-        if manifest is None:
-            raise FileNotFoundError(f"No table is stored at {self.folder.path}")
-        return manifest
-
-    def _publish(self, manifest: _Manifest) -> None:
-        stored = {
-            "schema": manifest.schema.jsonValue(),
-            "layout": asdict(manifest.layout),
-            "batches": list(manifest.batches.items()),
-        }
-        self._manifests.publish_text(f"{MANIFEST}{manifest.version + 1}", json.dumps(stored))
-
-
-def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """A batch after which the keys have exactly these rows, also those keys that have none."""
-    return rows.unionByName(keys.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-
-
-class Warehouse:
-    """A folder of tables named ``<area>/<table>``, such as ``mirrors/rentals`` or ``marts/daily_close``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-
-    def table(self, name: str, layout: Layout = PLAIN) -> Table:
-        return Table(self.folder / name, layout)
-
-    def table_names(self) -> list[str]:
-        names = (f"{area}/{name}" for area in self.folder.names() for name in (self.folder / area).names())
-        return [name for name in names if self.table(name).exists()]
+        return self._merge(rows, self.layout.key, work)
+
+    def set_properties(self, work: UnitOfWork, **properties: Any) -> None:
+        state = self._state(work)
+        work.amend(replace(state, target=replace(state.target, properties={**state.target.properties, **properties})))
+
+    def _merge(self, rows: DataFrame, key: Sequence[str], work: UnitOfWork) -> DataFrame:
+        stored = self._find()
+        layout, visible = (stored.layout, stored.visible) if stored else (self.layout, rows.drop(REMOVE).schema)
+        flagged = rows.withColumn(REMOVE, is_true(REMOVE) if REMOVE in rows.columns else F.lit(False))
+        aligned = align(flagged, StructType([*visible]).add(REMOVE, "boolean"))
+        touched = Tally(partitions=F.collect_set(layout.partition()))
+        batch = work.keep(touched.on(layout.with_folders(aligned)))
+        added, partitions = batch.where(~F.col(REMOVE)).drop(REMOVE), sorted(touched.get("partitions", ()))
+
+        if not stored:
+            work.stage(Output(Dataset(self.folder, added.schema, layout, version=1), is_new=True), added)
+        elif partitions:
+            kept = stored.scan().where(layout.in_partitions(partitions))
+            if key:
+                leaving = batch if layout.nulls_match else batch.where(F.col(REMOVE) | ~any_null(key))
+                kept = join_null_safe(kept, leaving.select(*key), key, "left_anti")
+            target = replace(stored, version=stored.version + 1)
+            work.stage(Output(target, partitions=partitions if layout.folders else None), kept.unionByName(added))
+        return batch.drop(*layout.hidden, *{REMOVE}.difference(rows.columns))
+
+    def _find(self) -> Dataset | None:
+        described = self.folder.read_json(DESCRIPTION)
+        return Dataset.from_json(self.folder, described) if described else None
+
+    def _state(self, after: UnitOfWork | None) -> Output:
+        return (after and after.output_for(self.folder)) or Output(self.stored())
 
 
 def open_warehouse(spark: SparkSession, path: str | None) -> Warehouse:

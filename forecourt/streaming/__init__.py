@@ -1,5 +1,5 @@
 """Streams that keep stored tables up to date as extract files land.
 
 Corrections rewrite contracts of any age, so no row is ever too late and there is no event-time watermark.
-Each micro-batch is compared with the stored rows of its own id ranges, and only what changed is written.
+Each micro-batch is compared with the stored rows of its own id ranges, and only ranges that it changes are written.
 """

@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from forecourt.billing.lines import DETAIL_COLUMNS
 from forecourt.billing.subset import ContractSubset
+from forecourt.operators.differences import replacing
+from forecourt.operators.id_sets import IdSet, ranges_of
 from forecourt.operators.joins import salted_join
 from forecourt.operators.parallel import side_by_side
 from forecourt.operators.reshape import union_all
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.catalog import RENTAL_CHARGES, RENTALS, RESERVATION_CHARGES, TableSpec
-from forecourt.sources.folders import staged
-from forecourt.sources.id_ranges import ID_RANGE, ID_RANGE_COLUMN, ranged, ranges_of, with_id_range
-from forecourt.sources.warehouse import Warehouse, replacing
+from forecourt.sources.layout import ranged
+from forecourt.sources.unit_of_work import UnitOfWork
+from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import newer_than_stored
 
 INPUTS = (RENTALS, RENTAL_CHARGES, RESERVATION_CHARGES)
 BOOKING = ("reservation_id", "contract_id")
-DETAIL_SCHEMA = f"""contract_id bigint, line_source string, bucket string, line_pos int, serial_no bigint,
+DETAIL_SCHEMA = """contract_id bigint, line_source string, bucket string, line_pos int, serial_no bigint,
     charge_code string, category string, currency string, amount_usd decimal(18,2), prepaid_usd decimal(28,2),
-    counter_usd decimal(28,2), with_vat_usd decimal(28,2), matches_reservation int, origin string, payer string,
-    {ID_RANGE_COLUMN}"""
+    counter_usd decimal(28,2), with_vat_usd decimal(28,2), matches_reservation int, origin string, payer string"""
 
 
 class ChargeDetailStream:
@@ -36,9 +37,9 @@ class ChargeDetailStream:
         self.settings = settings
         self.versions = {spec: warehouse.table(f"streams/detail_{spec.name}", ranged(spec.key)) for spec in INPUTS}
         for spec, table in self.versions.items():
-            table.ensure(f"{spec.schema}, {ID_RANGE_COLUMN}")
+            table.ensure(spec.schema)
         self.bookings = warehouse.table("streams/detail_bookings", ranged(BOOKING))
-        self.bookings.ensure(f"reservation_id bigint, contract_id bigint, {ID_RANGE_COLUMN}")
+        self.bookings.ensure("reservation_id bigint, contract_id bigint")
         self.detail = warehouse.table("streams/charge_detail", ranged(RENTALS.key)).ensure(DETAIL_SCHEMA)
 
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
@@ -47,30 +48,28 @@ class ChargeDetailStream:
             file_stream(self.warehouse.spark, landing_dir, spec, pace).select(F.struct("*").alias(spec.name))
             for spec in INPUTS
         )
-        tables = [*self.versions.values(), self.bookings, self.detail]
-        run_stream(stream, self.warehouse, "charge_detail", self.process, tables, pace)
+        run_stream(stream, self.warehouse, "charge_detail", self.process, pace)
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, work: UnitOfWork) -> None:
         """Take a batch in which each row fills the struct column that is named after its table."""
 
         def store_news(spec: TableSpec) -> DataFrame:
             rows = batch.where(F.isnotnull(spec.name)).select(f"{spec.name}.*")
-            table, identifier = self.versions[spec], spec.key[0]
-            newer = newer_than_stored(rows, table.read(label, ranges_of(rows, identifier)), spec.key)
-            return table.upsert(with_id_range(newer, identifier), label)
+            stored = self.versions[spec].read(ranges=ranges_of(rows, spec.key[0]))
+            return self.versions[spec].upsert(newer_than_stored(rows, stored, spec.key), work)
+
+        def read_near(spec: TableSpec, ids: IdSet) -> DataFrame:
+            return self.versions[spec].read(ranges=ids.ranges, after=work)
 
         headers, rental_lines, booked_lines = side_by_side(self.warehouse.spark, store_news, INPUTS)
-        self.bookings.upsert(with_id_range(headers.where(F.col("reservation_id") > 0), "reservation_id"), label)
+        self.bookings.upsert(headers.where(F.col("reservation_id") > 0), work)
         reservations = booked_lines.select("reservation_id").distinct()
-        bookings = self.bookings.read(where=ranges_of(reservations, "reservation_id"))
+        bookings = self.bookings.read(ranges=ranges_of(reservations, "reservation_id"), after=work)
         rebooked = salted_join(bookings, reservations, "reservation_id", "left_semi", spread_by="contract_id")
 
-        touched = staged(union_all(rows.select("contract_id") for rows in (headers, rental_lines, rebooked)).distinct())
-        detail = ContractSubset(touched, self._read_near, self.settings).charge_detail()
-        self.detail.upsert(with_id_range(replacing(touched, detail), "contract_id"), label)
+        touched = union_all(rows.select("contract_id") for rows in (headers, rental_lines, rebooked)).distinct()
+        detail = ContractSubset(IdSet.of(touched, "contract_id"), read_near, self.settings).charge_detail()
+        self.detail.upsert(replacing(touched, detail), work)
 
     def result(self) -> DataFrame:
         return self.detail.read().select(*DETAIL_COLUMNS)
-
-    def _read_near(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
-        return self.versions[spec].read(where=ranges_of(ids, spec.key[0])).drop(ID_RANGE)

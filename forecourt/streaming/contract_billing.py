@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from forecourt.billing.documents import is_placed
 from forecourt.functions.charge_codes import category, if_base, if_extra
 from forecourt.functions.numbers import totals
+from forecourt.operators.id_sets import ranges_of
 from forecourt.operators.versions import newest
 from forecourt.sources.catalog import RENTAL_CHARGES, UPDATED_AT
-from forecourt.sources.id_ranges import ID_RANGE, ID_RANGE_COLUMN, ranged, ranges_of, with_id_range
+from forecourt.sources.layout import ranged
+from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import absorb, net_change, net_count
 
-TOTALS_SCHEMA = f"""contract_id bigint, revision int, lines bigint, gross decimal(28,2), base decimal(28,2),
-    extras decimal(28,2), gross_local decimal(30,5), {ID_RANGE_COLUMN}"""
+TOTALS_SCHEMA = """contract_id bigint, revision int, lines bigint, gross decimal(28,2), base decimal(28,2),
+    extras decimal(28,2), gross_local decimal(30,5)"""
 
 
 class ContractBillingStream:
@@ -32,23 +34,22 @@ class ContractBillingStream:
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
         landed = file_stream(self.warehouse.spark, landing_dir, RENTAL_CHARGES, pace)
         stream = landed.select(*RENTAL_CHARGES.key, UPDATED_AT, "charge_code", "amount", "amount_local")
-        run_stream(stream, self.warehouse, "contract_billing", self.process, [self.lines, self.totals], pace)
+        run_stream(stream, self.warehouse, "contract_billing", self.process, pace)
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, work: UnitOfWork) -> None:
         nearby = ranges_of(batch, "contract_id")
-        changes = _changes_by_revision(absorb(self.lines, batch, nearby, label))
-        before = self.totals.read(label, nearby).join(changes.select("contract_id"), "contract_id", "left_semi")
+        changes = _changes_by_revision(absorb(self.lines, batch, nearby, work))
+        before = self.totals.read(ranges=nearby).join(changes.select("contract_id"), "contract_id", "left_semi")
         # A revision above the stored one has had no lines before, so its changes are its totals.
         revisions = (
-            before.drop(ID_RANGE)
-            .unionByName(changes)
+            before.unionByName(changes)
             .groupBy("contract_id", "revision")
             .agg(*totals("lines", "gross", "base", "extras", "gross_local"))
         )
-        self.totals.upsert(with_id_range(newest(revisions, ["contract_id"], "revision"), "contract_id"), label)
+        self.totals.upsert(newest(revisions, ["contract_id"], "revision"), work)
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop(ID_RANGE)
+        return self.totals.read()
 
 
 def _changes_by_revision(versions: DataFrame) -> DataFrame:

@@ -1,24 +1,26 @@
 """Checking invoices against their contracts as both stream in, in either order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.exchange.rates import with_rate
 from forecourt.functions.money import to_pesos, usd_only
 from forecourt.invoicing.reconciliation import checked_against
+from forecourt.operators.id_sets import ranges_of
 from forecourt.operators.joins import salted_join
 from forecourt.operators.reshape import union_all
 from forecourt.operators.versions import newest
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.catalog import INVOICES, RENTALS, UPDATED_AT
-from forecourt.sources.id_ranges import ID_RANGE, ID_RANGE_COLUMN, ranged, ranges_of, with_id_range
+from forecourt.sources.layout import ranged
+from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import newer_than_stored
 
-CONTRACT_SCHEMA = f"contract_id bigint, updated_at timestamp_ntz, expected_cop decimal(28,0), {ID_RANGE_COLUMN}"
-VERDICT_SCHEMA = f"""invoice_id bigint, contract_id bigint, total decimal(18,2), expected_cop decimal(28,0),
-    difference decimal(28,2), verdict string, {ID_RANGE_COLUMN}"""
+CONTRACT_SCHEMA = "contract_id bigint, updated_at timestamp_ntz, expected_cop decimal(28,0)"
+VERDICT_SCHEMA = """invoice_id bigint, contract_id bigint, total decimal(18,2), expected_cop decimal(28,0),
+    difference decimal(28,2), verdict string"""
 VERDICT_KEY = ("contract_id", "invoice_id")
 
 
@@ -50,14 +52,14 @@ class InvoiceMatchingStream:
                 rentals.select("contract_id", UPDATED_AT, "handover_date", "currency", "net", "vat"),
             ]
         )
-        run_stream(stream, self.warehouse, "invoice_matching", self.process, [self.contracts, self.verdicts], pace)
+        run_stream(stream, self.warehouse, "invoice_matching", self.process, pace)
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, work: UnitOfWork) -> None:
         """Take a batch of rentals and invoices. The invoices are the rows with an ``invoice_id``."""
         nearby = ranges_of(batch, "contract_id")
-        changed = self._update_contracts(batch.where(F.isnull("invoice_id")), label, nearby)
+        changed = self._update_contracts(batch.where(F.isnull("invoice_id")), work, nearby)
         affected = salted_join(
-            self.verdicts.read(label, nearby).select("invoice_id", "contract_id", "total"),
+            self.verdicts.read(ranges=nearby).select("invoice_id", "contract_id", "total"),
             changed.select("contract_id"),
             "contract_id",
             "left_semi",
@@ -65,16 +67,16 @@ class InvoiceMatchingStream:
         )
         arrived = batch.where(F.isnotnull("invoice_id")).select(*affected.columns, "captured_at")
         due = newest(union_all([affected, arrived]), VERDICT_KEY, "captured_at")
-        contracts = self.contracts.read(where=nearby)
+        contracts = self.contracts.read(ranges=nearby, after=work)
         matched = salted_join(due, contracts, "contract_id", spread_by="invoice_id")
         checks = checked_against(F.col("expected_cop"), F.isnotnull(UPDATED_AT), self.settings)
-        self.verdicts.upsert(with_id_range(matched.withColumns(checks), "contract_id"), label)
+        self.verdicts.upsert(matched.withColumns(checks), work)
 
     def result(self) -> DataFrame:
-        return self.verdicts.read().drop("total", ID_RANGE)
+        return self.verdicts.read().drop("total")
 
-    def _update_contracts(self, rentals: DataFrame, label: str, nearby: Column) -> DataFrame:
+    def _update_contracts(self, rentals: DataFrame, work: UnitOfWork, nearby: list[int]) -> DataFrame:
         expected = to_pesos(usd_only(F.col("net") + F.col("vat")))
         values = with_rate(rentals, self.daily_rates).select("contract_id", UPDATED_AT, expected.alias("expected_cop"))
-        newer = newer_than_stored(values, self.contracts.read(label, nearby), RENTALS.key)
-        return self.contracts.upsert(with_id_range(newer, "contract_id"), label)
+        newer = newer_than_stored(values, self.contracts.read(ranges=nearby), RENTALS.key)
+        return self.contracts.upsert(newer, work)

@@ -1,13 +1,17 @@
 """A mirror that follows landed extract files instead of a high-water mark, and so misses no late row."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import utc_now
-from forecourt.ingest.load_log import EMPTY, FAILED, STREAM, SUCCESS, LoadLog, LoadResult, attempt, require_success
-from forecourt.ingest.mirrors import as_mirrored, mirror_of, of_tenant
+from forecourt.ingest.load_log import EMPTY, LOADS, STREAM, SUCCESS, LoadLog, LoadResult, attempt, require_success
+from forecourt.ingest.mirrors import Load, Mirror, of_tenant, with_lineage
+from forecourt.operators.tally import Tally
 from forecourt.sources.catalog import RENTALS, UPDATED_AT
-from forecourt.sources.id_ranges import ID_RANGE, ranges_of
+from forecourt.sources.layout import id_range
+from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import REPLACED, newer_than_stored
@@ -19,25 +23,31 @@ class RentalMirrorStream:
     def __init__(self, warehouse: Warehouse, tenant_code: int | None = None):
         self.warehouse = warehouse
         self.tenant_code = tenant_code
-        self.mirror = mirror_of(warehouse, RENTALS)
+        self.mirror = Mirror(warehouse, RENTALS)
         self.log = LoadLog(warehouse)
 
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
         stream = of_tenant(file_stream(self.warehouse.spark, landing_dir, RENTALS, pace), self.tenant_code)
-        run_stream(stream, self.warehouse, "rental_mirror", self.process, [self.mirror, self.log.table], pace)
+        run_stream(stream, self.warehouse, "rental_mirror", self.process, pace, job=LOADS)
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, work: UnitOfWork) -> None:
         """Upsert a batch and log it. A failure is logged and raised, so the stream does not move past it."""
-        run_at = utc_now()
-        result = attempt(RENTALS.name, STREAM, lambda: self._upsert(as_mirrored(batch, RENTALS, run_at), label))
-        self.log.record([result], run_at, None if result.status == FAILED else label)
+        load = Load(self.mirror, utc_now(), work, self.mirror.code_tally(self.tenant_code))
+        result = attempt(RENTALS.name, STREAM, lambda: self._upsert(batch, load))
+        if result.error:
+            with self.warehouse.unit_of_work(LOADS) as only_the_log:
+                self.log.record([result], load.run_at, only_the_log)
         require_success([result])
+        self.log.record([result], load.run_at, work)
 
     def result(self) -> DataFrame:
-        return self.mirror.read().drop(ID_RANGE)
-
-    def _upsert(self, batch: DataFrame, label: str) -> LoadResult:
-        stored = self.mirror.ensure(batch.schema).read(label, ranges_of(batch, "contract_id"))
-        self.mirror.upsert(newer_than_stored(batch, stored, RENTALS.key).drop(REPLACED), label)
-        rows, mark = batch.agg(F.count("*"), F.max(UPDATED_AT)).first()
-        return LoadResult(RENTALS.name, STREAM, SUCCESS if rows else EMPTY, rows, mark)
+        return self.mirror.read()
+
+    def _upsert(self, batch: DataFrame, load: Load) -> LoadResult:
+        """The log counts a batch as it was delivered, with its repeats and outdated versions."""
+        tally = Tally(rows=F.count("*"), mark=F.max(UPDATED_AT), ranges=F.collect_set(id_range("contract_id")))
+        delivered = load.work.keep(tally.on(load.delivered.on(batch)))
+        self.mirror.ensure(with_lineage(delivered, RENTALS.name, load.run_at).schema.toNullable())
+        news = newer_than_stored(delivered, self.mirror.read(ranges=tally.get("ranges", ())), RENTALS.key)
+        result, rows = load.store(news.drop(REPLACED), STREAM), tally.get("rows", 0)
+        return replace(result, status=SUCCESS if rows else EMPTY, rows_loaded=rows, watermark=tally.get("mark"))

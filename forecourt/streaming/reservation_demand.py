@@ -7,10 +7,13 @@ from forecourt.demand.outcomes import LOST, SERVED, STILL_OPEN
 from forecourt.functions.columns import named
 from forecourt.functions.dates import month_label
 from forecourt.functions.numbers import totals
+from forecourt.operators.differences import REMOVE
+from forecourt.operators.id_sets import ranges_of
 from forecourt.operators.reshape import union_all
 from forecourt.sources.catalog import RESERVATIONS, UPDATED_AT
-from forecourt.sources.id_ranges import ranged, ranges_of
-from forecourt.sources.warehouse import DELETED, Layout, Warehouse
+from forecourt.sources.layout import Layout, ranged
+from forecourt.sources.unit_of_work import UnitOfWork
+from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
 from forecourt.streaming.state import absorb, net_count
 
@@ -29,10 +32,10 @@ class ReservationDemandStream:
     def run(self, landing_dir: str, pace: Pace = CATCH_UP) -> None:
         landed = file_stream(self.warehouse.spark, landing_dir, RESERVATIONS, pace)
         stream = landed.select("reservation_id", UPDATED_AT, "branch_id", "handover_date", "outcome")
-        run_stream(stream, self.warehouse, "reservation_demand", self.process, [self.bookings, self.counts], pace)
+        run_stream(stream, self.warehouse, "reservation_demand", self.process, pace)
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        versions = absorb(self.bookings, batch, ranges_of(batch, "reservation_id"), label)
+    def process(self, batch: DataFrame, work: UnitOfWork) -> None:
+        versions = absorb(self.bookings, batch, ranges_of(batch, "reservation_id"), work)
         outcome = F.col("outcome")
         measures = {
             "reservations": net_count(F.lit(True)),
@@ -46,11 +49,11 @@ class ReservationDemandStream:
             .agg(*named(**measures, touched=F.lit(True)))
         )
         updated = (
-            union_all([self.counts.read(before=label), changes])
+            union_all([self.counts.read(), changes])
             .groupBy(*GROUP)
             .agg(*totals(*measures), F.bool_or("touched").alias("touched"))
         )
-        self.counts.upsert(updated.where("touched").withColumn(DELETED, F.col("reservations") == 0), label)
+        self.counts.upsert(updated.where("touched").withColumn(REMOVE, F.col("reservations") == 0), work)
 
     def result(self) -> DataFrame:
         return self.counts.read()

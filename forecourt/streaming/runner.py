@@ -1,12 +1,13 @@
 """Reading landed files as a stream and running a job on each micro-batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.catalog import TableSpec
-from forecourt.sources.warehouse import Table, Warehouse
+from forecourt.sources.unit_of_work import UnitOfWork
+from forecourt.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -17,12 +18,10 @@ class Pace:
         interval: The time between batches, such as '5 minutes'. Without one, the stream works off
             what has landed and stops.
         files_per_batch: The most files that one batch takes.
-        compact_every: After how many batches the stream's tables are compacted.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
-    compact_every: int = 100
 
 
 CATCH_UP = Pace()
@@ -38,23 +37,23 @@ def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    process: Callable[[DataFrame, str], None],
-    tables: Sequence[Table],
+    process: Callable[[DataFrame, UnitOfWork], None],
     pace: Pace = CATCH_UP,
+    job: str | None = None,
 ) -> None:
-    """Call `process` with each micro-batch and its label, resuming from the progress saved in the warehouse.
+    """Call `process` with each micro-batch and a unit of work, resuming from the progress saved in the warehouse.
 
-    Spark repeats a batch that did not finish, under the same label. A job that reads its tables as they
-    were before that label and writes under it therefore takes effect exactly once. The label holds the
-    checkpoint's query id, so a stream that starts afresh cannot displace an earlier stream's batches.
+    Spark repeats a batch that it did not see finish. If that batch's unit had been completed it is skipped, so each
+    takes effect exactly once. Its label holds the checkpoint's query id, so a stream that starts afresh skips nothing.
+    `job` names the units of work where other jobs write the same tables.
     """
     context = warehouse.spark.sparkContext
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        process(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_no}")
-        if (batch_no + 1) % pace.compact_every == 0:
-            for table in tables:
-                table.compact()
+        label = f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_no}"
+        with warehouse.unit_of_work(job or f"streams/{name}", label) as work:
+            if not work.is_done:
+                process(batch, work)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

@@ -11,7 +11,7 @@ from forecourt.operators.joins import join_null_safe
 from forecourt.operators.reshape import stacked
 from forecourt.operators.versions import newest
 from forecourt.sources.catalog import UPDATED_AT
-from forecourt.sources.id_ranges import with_id_range
+from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Table
 
 REPLACED = "replaced"
@@ -24,17 +24,17 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -
     return paired.where(F.isnull(REPLACED) | (F.col(UPDATED_AT) > F.col(f"{REPLACED}.{UPDATED_AT}")))
 
 
-def absorb(state: Table, batch: DataFrame, nearby: Column, label: str) -> DataFrame:
+def absorb(state: Table, batch: DataFrame, ranges: Sequence[int], work: UnitOfWork) -> DataFrame:
     """Upsert a batch's newer versions into a state table, and return what that changes.
 
     Each new version comes back with ``sign`` 1, and the version that it replaced with -1. Repeats and
-    versions that arrive after a newer one change nothing and are not returned. `nearby` picks the
+    versions that arrive after a newer one change nothing and are not returned. `ranges` are the
     id ranges of the batch.
     """
     key = state.layout.key
     values = [name for name in batch.columns if name not in key]
-    state.ensure(with_id_range(batch.withColumn(REPLACED, F.struct(*values)), key[0]).schema.toNullable())
-    written = state.upsert(with_id_range(newer_than_stored(batch, state.read(label, nearby), key), key[0]), label)
+    state.ensure(batch.withColumn(REPLACED, F.struct(*values)).schema.toNullable())
+    written = state.upsert(newer_than_stored(batch, state.read(ranges=ranges), key), work)
     versions = stacked({"sign": F.lit(1), "version": F.struct(*values)}, {"sign": F.lit(-1), "version": REPLACED})
     return written.select(*key, versions).where(F.isnotnull("version")).select(*key, "sign", "version.*")
 
