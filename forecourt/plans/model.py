@@ -115,7 +115,7 @@ class Model:
             with self.output.unit_of_work(MARTS) as work:
                 self.stage(wanted, work)
             self.work, self._writes, self._charge_facts = None, {}, {}
-        return dict(zip(names, side_by_side(self.spark, self.read_stored, list(names))))
+        return dict(zip(names, side_by_side(self.spark, partial(self.read_stored, by_bucket=False), list(names))))
 
     def stage(self, names: Collection[str], work: UnitOfWork) -> None:
         """Start on all the marts at once. One that reads another waits for it, which puts them in dependency order."""
@@ -139,10 +139,10 @@ class Model:
         if name in self._writes:
             self._writes[name].result()
 
-    def read_stored(self, name: str) -> DataFrame:
+    def read_stored(self, name: str, by_bucket: bool = True) -> DataFrame:
         if name in self._writes:
             return self._writes[name].result()
-        return self.mart_table(name).read(by_bucket=True).drop(CHANGED_RUN)
+        return self.mart_table(name).read(by_bucket=by_bucket).drop(CHANGED_RUN)
 
     def rows_of(self, name: str, ids: IdSet) -> DataFrame:
         """A stored table's rows for some values of the id that it is partitioned by."""

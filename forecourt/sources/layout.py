@@ -53,10 +53,15 @@ class Layout:
         return rows.withColumns(columns) if columns else rows
 
     def dealt_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each file's rows, which keeps files few. Adaptive execution splits a file that would be too large."""
+        """Gather each file's rows, which keeps files few. Adaptive execution splits a file that would be too large.
+
+        Where no shuffle has more partitions than a range is to have files, there is nothing to gather.
+        """
         if not self.range_of:
             return rows.hint("rebalance", *self.folders) if self.folders else rows
         files = self.buckets or (1 if self.partition_by else _FILES_PER_RANGE)
+        if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= min(files, _FILES_PER_RANGE):
+            return rows
         numbered = rows.withColumn("_file", F.pmod(F.hash(self.range_of), F.lit(files)))
         return numbered.hint("rebalance", *self.folders, "_file").drop("_file")
 

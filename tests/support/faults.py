@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,17 @@ def stopping_at(owner: object, method: str) -> Iterator[None]:
         yield
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The rows, from tasks whose first attempt fails after it has passed all of them on."""
+
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(dies_once, rows.schema)
+
+
 @dataclass(frozen=True)
 class BreaksWhileReading(ParquetExtracts):
     """Extracts of which one table fails in the middle of a Spark job."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +34,26 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def scans_run(frame: DataFrame, table: str) -> int:
+def scans_run(frame: DataFrame, table: str, ending: str = ".parquet") -> int:
     """Run a query and count the scans of a source table in the plan that it ended with."""
     with configured(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
         frame.collect()
-        return physical_plan(frame).partition("== Initial Plan ==")[0].count(f"/{table}.parquet")
+        return physical_plan(frame).partition("== Initial Plan ==")[0].count(f"/{table}{ending}")
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the rows which each stage of the block wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        counts += [stages.lastStageAttempt(stage).shuffleWriteRecords() for stage in tracker.getJobInfo(job).stageIds]
 
 
 def assert_scalable(frame: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Writing small source tables from Python rows."""
+"""Writing small source tables from Python rows, and looking at the files of stored ones."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.sources.catalog import ALL_TABLES, TableSpec
+from forecourt.sources.warehouse import Table
 
 Rows = Sequence[Mapping[str, Any]]
 
@@ -62,3 +63,12 @@ def write_extracts(folder: Path, **tables: Rows) -> str:
 def rate_record(record_no: int, rate: str, first_day: str, last_day: str | None = None) -> dict[str, Any]:
     days = f'"vigenciadesde": "{first_day}T00:00:00.000", "vigenciahasta": "{last_day or first_day}T00:00:00.000"'
     return {"record_no": record_no, "body": f'{{"valor": "{rate}", {days}}}'}
+
+
+def data_files(table: Table) -> set[Path]:
+    """Spark gives every file that it writes a new name."""
+    return set(Path(table.folder.path).rglob("*.parquet"))
+
+
+def rewritten_partitions(table: Table, earlier_files: set[Path]) -> set[str]:
+    return {str(file.parent.relative_to(table.folder.path)) for file in earlier_files ^ data_files(table)}

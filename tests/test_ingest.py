@@ -1,18 +1,20 @@
 from dataclasses import replace
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 
 from forecourt.definitions import load_definitions
 from forecourt.ingest import queries
-from forecourt.ingest.load_log import LoadFailed, LoadLog, LoadResult, require_success
-from forecourt.ingest.mirrors import MIRROR_COLUMNS, MirrorLoader, mirror_of
+from forecourt.ingest.key_sync import KeySyncLoader, repaired_keys
+from forecourt.ingest.load_log import LOADS, LoadFailed, LoadLog, LoadResult, require_success
+from forecourt.ingest.mirrors import LOADED_AT, MIRROR_COLUMNS, Mirror, MirrorLoader
 from forecourt.ingest.rate_feed import RateLoader
-from forecourt.sources.catalog import EXTRACTS, FX_FEED, RENTAL_CHARGES, RENTALS, RESERVATIONS
+from forecourt.sources.catalog import EXTRACTS, FX_FEED, RENTAL_CHARGES, RENTALS, RESERVATIONS, VEHICLES
 from forecourt.sources.readers import ParquetExtracts
 from tests.support.compare import assert_matches_sql, sql_rows, values
-from tests.support.faults import BreaksWhileReading, stopping_at
-from tests.support.tables import rate_record
+from tests.support.faults import BreaksWhileReading, dying_once, stopping_at
+from tests.support.tables import data_files, rate_record
 
 
 def on(day: int) -> datetime:
@@ -31,7 +33,7 @@ def test_full_load_mirrors_one_tenants_current_rows_and_can_be_repeated(spark, a
     assert (logged["branches"], logged["vehicles"], logged["rate_plans"][0]) == ((4, None), (40, None), 120)
     for spec in EXTRACTS:
         own_rows = f"({load_definitions()[f'current_{spec.name}']}) WHERE tenant_code = 71"
-        mirror = mirror_of(warehouse, spec).read()
+        mirror = Mirror(warehouse, spec).read()
         plain = [name for name in mirror.columns if name not in ("channels", *MIRROR_COLUMNS)]
         assert_matches_sql(mirror.select(*plain), awkward_dir, f"SELECT {', '.join(plain)} FROM {own_rows}")
         (expected,) = sql_rows(awkward_dir, f"SELECT count(*), max(updated_at) FROM {own_rows}")
@@ -42,7 +44,7 @@ def test_full_load_mirrors_one_tenants_current_rows_and_can_be_repeated(spark, a
 def test_an_empty_source_gives_a_typed_mirror(spark, empty_dir, warehouse):
     log = queries.bronze_full_load(spark, empty_dir, warehouse_dir=warehouse.folder.path)
     assert set(values(log, "load_mode", "status", "rows_loaded", "watermark")) == {("FULL", "EMPTY", 0, None)}
-    assert ("net", "decimal(18,2)") in mirror_of(warehouse, RENTALS).read().dtypes
+    assert ("net", "decimal(18,2)") in Mirror(warehouse, RENTALS).read().dtypes
 
 
 def test_incremental_load_reads_strictly_after_the_mark_and_keeps_other_lines(spark, extracts, warehouse):
@@ -54,7 +56,7 @@ def test_incremental_load_reads_strictly_after_the_mark_and_keeps_other_lines(sp
     ]
     source, loader = ParquetExtracts(spark, extracts(rental_charges=charges)), MirrorLoader(warehouse)
     log = loader.replay([(on(day), source) for day in (2, 4, 5)], [RENTAL_CHARGES])
-    assert values(mirror_of(warehouse, RENTAL_CHARGES).read(), "line_pos", "quantity") == [(1, 1), (2, 2)]
+    assert values(Mirror(warehouse, RENTAL_CHARGES).read(), "line_pos", "quantity") == [(1, 1), (2, 2)]
     assert values(log, "run_no", "rows_loaded", "watermark") == [(1, 2, on(1)), (2, 1, on(3)), (3, 0, on(3))]
 
 
@@ -68,7 +70,7 @@ def test_a_run_that_stopped_before_logging_doubles_no_row(spark, extracts, wareh
         with stopping_at(loader.log, "record"):
             loader.load(source, [spec], as_of=on(day))
         loader.load(source, [spec], as_of=on(day + 2))
-    assert values(mirror_of(warehouse, spec).read(), "line_pos") == [(1,), (3,), (5,), (7,)]
+    assert values(Mirror(warehouse, spec).read(), "line_pos") == [(1,), (3,), (5,), (7,)]
 
 
 def test_a_failed_table_is_logged_spares_the_others_and_catches_up(spark, extracts, warehouse):
@@ -89,12 +91,59 @@ def test_a_failed_table_is_logged_spares_the_others_and_catches_up(spark, extrac
     assert values(health) == [("rentals", on(6), "SUCCESS", 3, 3, 0), ("reservations", on(6), "SUCCESS", 3, 3, 1)]
 
 
+@pytest.mark.parametrize("full", [True, False], ids=["full", "incremental"])
+def test_a_load_passes_over_its_batch_once_and_counts_it_right_after_retried_tasks(spark, extracts, warehouse, full):
+    spec, passed = replace(RENTALS, versioned=False), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    rentals = [change(1 + number % 3, contract_id=number, customer_id=number % 2) for number in range(50)]
+    rows = ParquetExtracts(spark, extracts(rentals=rentals)).read(spec)
+    source = SimpleNamespace(read=lambda _: dying_once(rows.mapInArrow(counting, rows.schema)))
+    (result,) = MirrorLoader(warehouse).load(source, [spec], full, as_of=on(9))
+    assert (result.rows_loaded, result.watermark, passed.value) == (50, on(3), 50)
+    assert Mirror(warehouse, spec).frequent("customer_id").counts == {0: 25, 1: 25}
+
+
+def test_a_sync_repairs_missed_stale_and_deleted_rows_and_spares_the_rest(spark, extracts, warehouse):
+    agreed, stale, deleted = (change(1, line_pos=position, quantity=1) for position in (1, None, 3))
+    vehicles = [{"vehicle_id": number, "plate": "OLD"} for number in (1, 2)]
+    drifted = extracts(rental_charges=[agreed, stale, deleted], vehicles=vehicles)
+    upstream = extracts(
+        rentals=[change(1)],
+        rental_charges=[agreed, stale, change(2, line_pos=None, quantity=2), change(1, line_pos=4, quantity=4)],
+        vehicles=[vehicles[0], vehicles[1] | {"plate": "NEW"}],
+    )
+    specs, lines = [RENTALS, RENTAL_CHARGES, VEHICLES], Mirror(warehouse, RENTAL_CHARGES)
+    sync, source = KeySyncLoader(warehouse), BreaksWhileReading(spark, upstream, RENTALS)
+    sync.load(ParquetExtracts(spark, drifted), specs, as_of=on(5))
+    with stopping_at(sync.log, "record"):
+        sync.load(source, specs[1:2], as_of=on(6))
+    assert [result.status for result in sync.load(source, specs, as_of=on(7))] == ["FAILED", "SUCCESS", "SUCCESS"]
+
+    files = data_files(lines)
+    sync.load(source, specs[1:], as_of=on(8))
+    assert data_files(lines) == files
+    assert values(lines.read(), "line_pos", "quantity", LOADED_AT) == [(None, 2, on(7)), (1, 1, on(5)), (4, 4, on(7))]
+    assert values(Mirror(warehouse, VEHICLES).read(), "plate", LOADED_AT) == [("NEW", on(7)), ("OLD", on(5))]
+    assert values(repaired_keys(warehouse, specs[1:]), "table_name", "line_pos", "action", "new_updated_at") == [
+        ("rental_charges", None, "UPDATE", on(2)),
+        ("rental_charges", 3, "DELETE", None),
+        ("rental_charges", 4, "INSERT", on(1)),
+        ("vehicles", None, "UPDATE", None),
+    ]
+
+
 def test_the_mark_is_the_latest_good_one_and_not_the_greatest(warehouse):
     log = LoadLog(warehouse)
     results = [LoadResult("t", "FULL", "SUCCESS", 1, on(9)), LoadResult("t", "FULL", "SUCCESS", 1, on(3))]
     results.append(LoadResult("t", "FULL", "FAILED", error="no route"))
     for day, result in enumerate(results, start=1):
-        log.record([result], on(day))
+        with warehouse.unit_of_work(LOADS) as work:
+            log.record([result], on(day), work)
     assert log.marks() == {"t": on(3)}
     with pytest.raises(LoadFailed, match="no route"):
         require_success(results)

@@ -16,10 +16,10 @@ from forecourt.fleet.queries import availability_grid
 from forecourt.functions.dates import Period
 from forecourt.ingest.load_log import LoadFailed
 from forecourt.invoicing.queries import uninvoiced_contracts
-from forecourt.plans.billing_updates import BILLING_MARTS, BillingUpdates
+from forecourt.plans import updates
 from forecourt.plans.build import ALL_MARTS
 from forecourt.plans.model import Model, open_model, stored_marts
-from forecourt.plans.refresh import MART_INPUTS, refresh, refresh_billing, repair_charges
+from forecourt.plans.refresh import BILLING_MARTS, MART_INPUTS, refresh, refresh_billing, repair_charges
 from forecourt.selection import Selection
 from forecourt.settings import DEFAULTS
 from forecourt.sources.catalog import RENTAL_CHARGES, RENTALS
@@ -92,7 +92,7 @@ def test_report_filters_reach_the_scans_of_stored_marts(spark, refreshed):
     def scan(report, mart: str) -> str:
         with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             result = report(spark, refreshed.folder.path, Selection(Period(date(2026, 8, 1)), branches=[5]))
-            (line,) = [line for line in physical_plan(result).splitlines() if f"marts/{mart}/" in line]
+            (line,) = [line for line in physical_plan(result).splitlines() if f"marts/{mart}]" in line]
         assert result.count() == 1
         return line
 
@@ -115,10 +115,10 @@ def test_a_filter_that_a_report_cannot_honour_is_refused(refreshed):
         run("run", "vehicle_state", "--since", "2026-01-01", data=refreshed.folder.path)
 
 
-def test_housekeeping_commands(refreshed, tmp_path, capsys):
+def test_housekeeping_commands(source_dir, refreshed, tmp_path, capsys):
     write_file(tmp_path / "rental_charges/one.parquet", RENTAL_CHARGES, [BASE])
     run("stream", "contract-billing", landing=tmp_path, warehouse=refreshed.folder.path)
-    run("compact", warehouse=refreshed.folder.path)
+    run("sync", source=source_dir, warehouse=refreshed.folder.path)
     run("status", warehouse=refreshed.folder.path)
     run("list")
     printed = capsys.readouterr().out
@@ -127,10 +127,10 @@ def test_housekeeping_commands(refreshed, tmp_path, capsys):
 
 
 def test_a_failed_reload_stops_the_repair_before_any_mart_changes(spark, source_dir, refreshed):
-    before = refreshed.table("marts/charge_detail").last_batch()
+    before = refreshed.table("marts/charge_detail").version()
     with pytest.raises(LoadFailed, match="rental_charges"):
         repair_charges(BreaksWhileReading(spark, source_dir, RENTAL_CHARGES), refreshed)
-    assert refreshed.table("marts/charge_detail").last_batch() == before
+    assert refreshed.table("marts/charge_detail").version() == before
 
 
 def test_an_incremental_refresh_takes_changes_and_a_repair_takes_late_lines(source_dir, extracts, warehouse):
@@ -147,7 +147,7 @@ def test_an_incremental_refresh_takes_changes_and_a_repair_takes_late_lines(sour
     assert values(summary.read(), "net_usd", "gross_usd") == [(200, 100)]
     assert values(close.read().where("handovers > 0"), "revenue_local") == [(1000,)]
     assert values(warehouse.table("reports/charge_repair").read(), "charge_code", "was_lost") == [("BF", True)]
-    assert warehouse.table("marts/contract_360").last_batch() == 1
+    assert warehouse.table("marts/contract_360").version() == 1
 
 
 def test_a_first_refresh_takes_all_history_and_later_ones_give_what_the_extracts_give(spark, extracts, warehouse):
@@ -165,7 +165,7 @@ def test_a_first_refresh_takes_all_history_and_later_ones_give_what_the_extracts
     run("refresh", "--by-arrival", source=second, warehouse=stored)
     assert uninvoiced_contracts(spark, stored).isEmpty()
     assert values(closing_totals(spark, stored)) == values(closing_totals(spark, second))
-    assert values(BillingUpdates(warehouse).contracts.read()) == [(2, 2)]
+    assert values(warehouse.table("marts/contract_summary").read(), "contract_id", "changed_run") == [(1, 1), (2, 2)]
 
 
 def test_reports_refuse_invoices_that_were_never_taken_in(spark, source_dir, warehouse):
@@ -180,7 +180,7 @@ def test_a_stored_mart_is_derived_again_for_another_day_or_a_new_status(spark, s
     november = replace(DEFAULTS, today=date(2026, 11, 15))
     for settings, first_day, builds in ((DEFAULTS, 7, 1), (DEFAULTS, 7, 1), (november, 10, 2)):
         days = values(availability_grid(spark, stored, settings=settings), "day")
-        assert (days[0], grid.last_batch()) == ((date(2026, first_day, 1),), builds)
+        assert (days[0], grid.version()) == ((date(2026, first_day, 1),), builds)
 
     post = {"post_id": 2, "form_action": "set_status", "vehicle_id": 3, "manual_status": "TALLER"}
     entered = open_model(spark, extracts(form_posts=[post | {"from_day": "2026-11-02", "to_day": "2026-11-02"}]))
@@ -211,15 +211,15 @@ def test_a_billing_refresh_rewrites_only_the_touched_contracts_and_equals_a_full
         vehicles=[{"vehicle_id": n, "plate": "NEW" if n == replated else "OLD"} for n in contracts],
     )
     run("refresh-billing", source=extracts(**before), warehouse=warehouse.folder.path)
-    with stopping_at(BillingUpdates, "finish"):
+    with stopping_at(updates, "literal_rows"):
         refresh_billing(ParquetExtracts(spark, after), warehouse)
     refresh_billing(ParquetExtracts(spark, after), warehouse)
 
     for name in BILLING_MARTS:
-        table = warehouse.table(f"marts/{name}")
-        assert values(table.read()) == values(getattr(open_model(spark, after), name))
-        written = spark.read.parquet(f"{table.folder.path}/_batch={table.last_batch()}")
-        assert values(written.select("contract_id").distinct()) == [(corrected,), (rebooked,), (replated,), (emptied,)]
+        stored = warehouse.table(f"marts/{name}").read()
+        assert values(stored.drop("changed_run")) == values(getattr(open_model(spark, after), name))
+        rewritten = {contract for (contract,) in values(stored.where("changed_run = 2"), "contract_id")}
+        assert rewritten == {corrected, rebooked, *([replated] if name == "contract_summary" else [])}
     summaries = values(warehouse.table("marts/contract_summary").read(), "contract_id", "gross_usd", "prepaid_usd")
     assert summaries[:2] == [(corrected, 70, 0), (rebooked, 100, 50)]
     assert summaries[2:] == [(contract, 100, 0) for contract in (replated, outdated, untouched)]
@@ -235,12 +235,12 @@ def test_no_mart_is_built_after_a_failed_load(spark, source_dir, warehouse):
     assert [step.status for step in retried] == ["SUCCESS", "SKIPPED", "SKIPPED"]
 
 
-def test_a_mart_whose_input_fails_is_not_written_and_keeps_its_old_rows(spark, source_dir, warehouse):
+def test_a_build_in_which_an_input_fails_leaves_every_mart_its_old_rows(spark, source_dir, warehouse):
     names = ["contract_summary", "charge_detail", "fact_rental_charges", "fact_rentals"]
     Model(spark, ParquetExtracts(spark, source_dir), warehouse=warehouse).build(names)
     with pytest.raises(SparkRuntimeException, match="connection lost"):
         Model(spark, BreaksWhileReading(spark, source_dir, RENTAL_CHARGES), warehouse=warehouse).build(names)
-    assert [warehouse.table(f"marts/{name}").last_batch() for name in names] == [1, 1, 1, 2]
+    assert [warehouse.table(f"marts/{name}").version() for name in names] == [1, 1, 1, 1]
     assert values(warehouse.table("marts/contract_summary").read(), "gross_usd") == [(80,)]
 
 

@@ -34,7 +34,10 @@ def business_of(branch: int, delivered: str) -> dict[str, list[dict]]:
         "reservations": [stay | booking | {"vehicle_class": "MBMN", "outcome": "served"}, own | coming],
         "invoices": [own | contract | {"invoice_id": n * branch, "total": "5", "prepaid_amount": "0"} for n in (1, 7)],
         "form_posts": [own | car | post | {"from_day": "2026-08-10", "to_day": "2026-08-10"}],
-        "ops_logs": [own | {"entry_id": branch, "log_kind": "incident", "status": "ABIERTO"}],
+        "ops_logs": [
+            own | {"entry_id": branch, "log_kind": "incident", "status": "ABIERTO"},
+            own | contract | {"entry_id": 10 * branch, "log_kind": "missing_document"},
+        ],
     }
 
 

@@ -1,27 +1,21 @@
+import sqlite3
 from datetime import datetime
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark import TaskContext
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from forecourt.ingest.mirrors import MirrorLoader, mirror_of
-from forecourt.operators.ordering import number_rows
+from forecourt.ingest.mirrors import Mirror, MirrorLoader
 from forecourt.sources.catalog import TableSpec
 from forecourt.sources.csv_export import export_csv, flatten_cells, read_export
 from forecourt.sources.folders import Folder, scratch_folder, staged
-from forecourt.sources.id_ranges import ranged, ranges_of, with_id_range
+from forecourt.sources.key_ranges import part_conditions, quantile_cuts
 from forecourt.sources.readers import JdbcSource, literal_rows
-from forecourt.sources.warehouse import DELETED, Layout
 from tests.support.awkward import TEXTS
 from tests.support.compare import values
-from tests.support.plans import AS_IF_LARGE, configured, physical_plan
-
-KEYED = Layout(key=("id",))
+from tests.support.plans import largest_task_share, physical_plan
 
 
 @pytest.fixture
@@ -29,79 +23,6 @@ def rows(spark):
     return lambda *pairs: literal_rows(spark, [{"id": id_, "v": v} for id_, v in pairs], "id bigint, v string")
 
 
-def test_upsert_replaces_by_key_and_deletes(warehouse, rows):
-    table = warehouse.table("area/t", KEYED)
-    table.upsert(rows((1, "a"), (2, "a"), (3, "a"), (None, "a")))
-    table.upsert(rows((2, "b"), (4, "b"), (None, "b")))
-    table.upsert(rows((3, "gone"), (4, "c")).withColumn(DELETED, F.col("v") == "gone"))
-    assert values(table.read()) == [(None, "b"), (1, "a"), (2, "b"), (4, "c")]
-
-
-def test_a_null_key_can_be_made_to_replace_nothing(warehouse, rows):
-    table = warehouse.table("area/t", Layout(key=("id",), nulls_match=False))
-    for text in "abc":
-        table.upsert(rows((None, text), (1, text)))
-    assert values(table.read()) == [(None, "a"), (None, "b"), (None, "c"), (1, "c")]
-
-
-def test_a_repeated_label_replaces_its_earlier_attempt(warehouse, rows):
-    table = warehouse.table("area/t")
-    table.append(rows((1, "kept")), "first")
-    table.append(rows((2, "attempt")), "second")
-    table.append(rows((3, "retry")), "second")
-    assert values(table.read()) == [(1, "kept"), (3, "retry")]
-    assert values(table.read(before="second")) == [(1, "kept")]
-
-
-def test_a_failed_write_leaves_the_table_as_it_was(warehouse, rows):
-    table = warehouse.table("area/t")
-    table.replace(rows((1, "old")))
-    with pytest.raises(SparkRuntimeException):
-        table.replace(rows((2, "new")).withColumn("v", F.raise_error("v").cast("string")))
-    assert values(table.read()) == [(1, "old")]
-    table.replace(table.read().withColumn("v", F.upper("v")))
-    assert values(table.read()) == [(1, "OLD")]
-
-
-def test_tasks_that_die_halfway_and_are_retried_lose_and_double_nothing(spark, warehouse):
-    def dies_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    with configured(spark, AS_IF_LARGE):
-        numbered = number_rows(spark.range(0, 400, 1, 4).mapInArrow(dies_once, "id bigint"), [F.desc("id")])
-        stored = warehouse.table("area/t").append(numbered.mapInArrow(dies_once, numbered.schema))
-    assert values(stored) == [(number, 400 - number) for number in range(400)]
-
-
-def test_compaction_keeps_the_rows_and_deletes_nothing(warehouse, rows):
-    table = warehouse.table("area/t", KEYED)
-    for number in range(4):
-        table.upsert(rows((0, str(number)), (number + 1, "x")), f"batch-{number}")
-    before, replayable = values(table.read()), values(table.read(before="batch-3"))
-    warehouse.table("area/t").compact()
-    assert (values(table.read()), values(table.read(before="batch-3"))) == (before, replayable)
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True] * 3
-    assert warehouse.table_names() == ["area/t"]
-
-
-def test_reading_some_id_ranges_prunes_every_scan(warehouse, rows):
-    table = warehouse.table("area/t", ranged(("id",)))
-    for text in "ab":
-        table.upsert(with_id_range(rows((5, text), (6, text), (5 + 2**28, text), (-5, text)), "id"))
-    wanted = table.read(where=ranges_of(rows((5, "")), "id"))
-    assert values(wanted, "id", "v") == [(5, "b"), (6, "b")]
-    assert "PartitionFilters: []" not in physical_plan(wanted)
-
-
-def test_a_missing_table_is_created_empty_and_gains_new_columns(warehouse, rows):
-    table = warehouse.table("area/t", Layout(partition_by=("id",))).ensure("id bigint, v string")
-    assert table.read().dtypes == [("id", "bigint"), ("v", "string")] and table.read().isEmpty()
-    table.append(rows((1, "a"), (None, "b")))
-    assert values(table.ensure("id bigint, extra boolean").read()) == [(None, "b", None), (1, "a", None)]
-
-
 def test_csv_export_round_trips_awkward_text_and_replaces_the_last_one(spark, rows, tmp_path):
     folder = Folder(spark, tmp_path)
     texts = rows(*enumerate([text for text in TEXTS if text] + [None, '"', "\\", "x" * 10_000]))
@@ -148,4 +69,43 @@ def test_a_database_table_is_mirrored_over_several_connections(spark, warehouse,
 
     assert "numPartitions=4" in physical_plan(source.read(spec))
     MirrorLoader(warehouse).load(source, [spec], full=True)
-    assert values(mirror_of(warehouse, spec).read(), "depot_id") == [(number,) for number in range(1, 100, 2)]
+    assert values(Mirror(warehouse, spec).read(), "depot_id") == [(number,) for number in range(1, 100, 2)]
+
+
+def test_skewed_text_and_null_keys_are_read_once_and_evenly(spark, tmp_path):
+    """The database is an in-memory one inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = "jdbc:derby:memory:upstream;create=true"
+    name = F.when(F.col("id") % 3 == 0, "O'Hare").when(F.col("id") % 3 == 1, F.concat(F.lit("depot-"), F.col("id")))
+    upstream = spark.range(400).select(name.alias("DEPOT"), F.nullif(F.col("id") * F.col("id"), F.lit(9)).alias("LINE"))
+    upstream.fillna("").coalesce(1).write.option("createTableColumnTypes", "DEPOT VARCHAR(20)").jdbc(url, "DEPOT_LINES")
+    database = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
+    database.executeUpdate("UPDATE DEPOT_LINES SET DEPOT = NULL WHERE DEPOT = ''")
+    spec = TableSpec("depot_lines", "depot string, line bigint", key=("depot", "line"))
+    read = JdbcSource(spark, url, connections=5).read(spec)
+    assert values(read) == values(upstream) and largest_task_share(read) == 1 / 5
+
+
+KEYS = st.lists(st.tuples(st.sampled_from([None, "", "a", "a", "b"]), st.none() | st.integers(-20, 20)), unique=True)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(KEYS, KEYS, st.integers(1, 6))
+def test_key_ranges_are_even_and_hold_every_row_once_also_those_added_later(keys, added, parts):
+    database = sqlite3.connect(":memory:")
+    database.execute("CREATE TABLE t (a, b)")
+    database.executemany("INSERT INTO t VALUES (?, ?)", keys)
+
+    def nth_key(condition: str, skipped: int) -> list | None:
+        order = f"ORDER BY a NULLS LAST, b NULLS LAST LIMIT 1 OFFSET {skipped}"
+        found = database.execute(f"SELECT a, b FROM t WHERE {condition} {order}").fetchone()
+        return found and [None if value is None else repr(value) for value in found]
+
+    def rows_of(condition: str) -> list[int]:
+        return [row for (row,) in database.execute(f"SELECT rowid FROM t WHERE {condition}")]
+
+    conditions = part_conditions("ab", quantile_cuts("ab", len(keys), parts, nth_key))
+    assert len(conditions) <= parts and max(len(rows_of(one)) for one in conditions) == -(-len(keys) // parts)
+    database.executemany("INSERT INTO t VALUES (?, ?)", added)
+    assert sorted(sum(map(rows_of, conditions), [])) == rows_of("1 = 1")
+    database.close()

@@ -6,7 +6,6 @@ from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from forecourt.definitions import load_definitions
 from forecourt.functions.charge_codes import CHARGE_CODES
@@ -14,6 +13,7 @@ from forecourt.ingest.mirrors import MirrorLoader
 from forecourt.plans.model import open_model
 from forecourt.sources.catalog import INVOICES, RENTAL_CHARGES, RENTALS, RESERVATIONS, TableSpec
 from forecourt.sources.readers import ParquetExtracts
+from forecourt.sources.unit_of_work import Output
 from forecourt.streaming.charge_detail import INPUTS, ChargeDetailStream
 from forecourt.streaming.contract_billing import ContractBillingStream
 from forecourt.streaming.invoice_matching import InvoiceMatchingStream
@@ -48,7 +48,21 @@ def deliver_with_a_stop(stream, landing: Path, specs: list[TableSpec], last_writ
             with stopping_at(*last_write):
                 stream.run(str(landing))
         else:
-            stream.run(str(landing), Pace(compact_every=3))
+            stream.run(str(landing))
+
+
+def process(stream, batch) -> None:
+    with stream.warehouse.unit_of_work("by-hand") as work:
+        stream.process(batch, work)
+
+
+def test_a_batch_that_stopped_while_publishing_is_completed_and_not_taken_again(warehouse, tmp_path):
+    write_file(tmp_path / "rentals/one.parquet", RENTALS, [{"contract_id": 1}])
+    stream = RentalMirrorStream(warehouse)
+    with stopping_at(Output, "publish"):
+        stream.run(str(tmp_path))
+    stream.run(str(tmp_path))
+    assert (values(stream.result(), "contract_id"), values(stream.log.read(), "rows_loaded")) == ([(1,)], [(1,)])
 
 
 def test_the_mirror_holds_the_newest_version_of_each_contract(warehouse, tmp_path):
@@ -107,13 +121,13 @@ def test_a_batch_reads_no_id_range_but_its_own(spark, extracts, warehouse):
 
     stream = ContractBillingStream(warehouse)
     for amount, updated in (("1", "2026-08-01"), ("2", "2026-08-02")):
-        stream.process(batch(amount, updated, 5, 5 + 2**28, 5 + 2**40), updated)
+        process(stream, batch(amount, updated, 5, 5 + 2**28, 5 + 2**40))
     others = [file for file in Path(warehouse.folder.path).rglob("*.parquet") if file.parent.name != "_id_range=0"]
     # The other ranges' files are spoiled on purpose, so that opening any of them fails the batch.
     for file in others:
         file.write_bytes(b"not Parquet")
-    stream.process(batch("3", "2026-08-03", 5), "third")
-    assert len(others) >= 8 and values(stream.totals.read(where=F.col("_id_range") == 0), "gross") == [(3,)]
+    process(stream, batch("3", "2026-08-03", 5))
+    assert len(others) >= 4 and values(stream.totals.read(ranges=[0]), "gross") == [(3,)]
 
 
 def test_demand_counts_equal_a_recount_of_the_current_reservations(warehouse, tmp_path):
@@ -136,9 +150,9 @@ def test_a_moved_reservation_empties_its_group_and_a_replay_changes_nothing(spar
         return ParquetExtracts(spark, folder).read(RESERVATIONS)
 
     stream = ReservationDemandStream(warehouse)
-    stream.process(batch("2026-08-30", "2026-08-01"), "first")
+    process(stream, batch("2026-08-30", "2026-08-01"))
     for _ in range(2):
-        stream.process(batch("2026-09-02", "2026-08-02"), "second")
+        process(stream, batch("2026-09-02", "2026-08-02"))
         assert values(stream.result(), "month", "reservations") == [("2026-09", 1)]
 
 
@@ -169,10 +183,10 @@ def test_batches_run_with_adaptive_execution_which_splits_crowded_keys(spark, wa
     write_file(tmp_path / "rentals/one.parquet", RENTALS, [{"contract_id": 1}])
     plans = []
 
-    def explain(batch, label: str) -> None:
+    def explain(batch, work) -> None:
         plans.append(physical_plan(batch.groupBy("contract_id").count()))
 
-    run_stream(file_stream(spark, str(tmp_path), RENTALS), warehouse, "plans", explain, tables=[])
+    run_stream(file_stream(spark, str(tmp_path), RENTALS), warehouse, "plans", explain)
     assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True]
 
 
