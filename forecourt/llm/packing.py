@@ -5,25 +5,29 @@ turn, and the stream that results is cut into windows. What a queue has been ser
 the number of turns alone. A task can therefore take up the schedule at any document with the deficits that all
 earlier windows left, and the packing is the same however the data is partitioned.
 
-A turn costs time in the number of queues, so many sources are served in levels: the stream of one round-robin is a
-queue of the next.
+A turn costs time in the number of queues, so sources are served in pools, and the stream of one pool is a queue of a
+pool above it. Each document is joined to the totals of just the pools that it passes through, so neither the driver nor
+a task ever holds a row for every source.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import looked_up
+from forecourt.functions.columns import looked_up, named
 from forecourt.llm.shuffles import shuffle_width
 from forecourt.llm.tokenization import Vocabulary, release_tokenizers
 from forecourt.llm.words import offsets_of, owners, ranges, run_starts
 from forecourt.llm.workers import Columns, map_slices
-from forecourt.operators.joins import broadcast_if_small, join_null_safe
+from forecourt.operators.heavy_hitters import HeavyHitters
+from forecourt.operators.joins import split_join
+from forecourt.operators.ordering import number_rows
 from forecourt.sources.folders import staged
 
 MOST_QUEUES = 64
@@ -31,6 +35,9 @@ MOST_QUEUES = 64
 _TOKENISED_AT_ONCE = 1 << 20
 _STRETCHES_PER_PARTITION = 8
 
+# For some pools of sources, by their number: the totals of the queues of every pool from the topmost down to that one.
+Lineages = Mapping[int, list[list[int]]]
+
 
 @dataclass(frozen=True)
 class DeficitRoundRobin:
@@ -140,22 +147,21 @@ def pack(
     encode = partial(_encode, vocabulary, end_id, stored_as)
     encoded = staged(map_slices(drawn, encode, schema, limit=_TOKENISED_AT_ONCE))
 
-    sources = sorted(name for name in mixture if name is not None) if mixture else _largest_sources(encoded)
-    own_queue = looked_up("source", {name: queue for queue, name in enumerate(sources)}, "int")
-    queued = encoded.withColumn("queue", F.coalesce(own_queue, F.lit(len(sources))))
-    counted = dict(queued.groupBy("queue").sum("doc_tokens").collect())
-    totals = np.array([counted.get(queue, 0) for queue in range(len(sources) + 1)])
-    weights = [mixture.get(name, min(mixture.values())) for name in (*sources, None)] if mixture else totals.clip(1)
-
-    schedule = DeficitRoundRobin(totals, np.array(weights, float), window, packet)
-    pools = {}
-    if totals[-1]:
-        queued, pooled_totals = _with_pooled_queues(queued, len(sources))
-        pools[len(sources)] = _pool(pooled_totals, window * weights[-1] / sum(weights), packet)
-    top = _Level(schedule, np.arange(len(totals)), pools)
+    names = sorted(name for name in mixture or () if name is not None)
+    queued, lineages = _with_queues(encoded, names)
+    mixing = None
+    if mixture:
+        counted = dict(queued.groupBy(F.least("queue", F.lit(len(names)))).sum("doc_tokens").collect())
+        totals = np.array([counted.get(queue, 0) for queue in range(len(names) + 1)])
+        weights = np.array([mixture.get(name, min(mixture.values())) for name in (*names, None)], float)
+        mixing = DeficitRoundRobin(totals, weights, window, packet)
+
+    frequent = partial(HeavyHitters.of, queued)
+    routed = split_join(_with_positions(queued), lineages, "pool", spread_by="draw", frequent=frequent)
+    levels_for = partial(_levels, mixing, window, packet, MOST_QUEUES)
     pieces = "start long, length long, sequence_id long, offset long, token_ids binary"
     schema = f"doc_id long, source string, doc_tokens long, {pieces}"
-    return map_slices(_with_positions(queued), partial(_cut, top, stored_as), schema, "ids")
+    return map_slices(routed, partial(_cut, levels_for, stored_as), schema, "ids")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -174,30 +180,53 @@ def _encode(vocabulary: Vocabulary, end_id: int, stored_as: np.dtype, batch: pa.
     return {**{name: batch[name] for name in ("doc_id", "source", "draw")}, "doc_tokens": lengths, "ids": ended}
 
 
-def _largest_sources(encoded: DataFrame) -> list[str]:
-    sizes = encoded.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(MOST_QUEUES).collect()]
-
-
-def _with_pooled_queues(queued: DataFrame, pool: int) -> tuple[DataFrame, np.ndarray]:
-    """Give each source in the last queue its own, numbered from `pool` on by falling size; and their totals."""
-    sizes = queued.where(F.col("queue") == pool).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    numbered = staged(sizes.withColumn("place", F.row_number().over(Window.orderBy(F.desc("tokens"), "source")) - 1))
-    totals = np.sort(numbered.select("tokens").toArrow()["tokens"].to_numpy())[::-1]
-    placed = join_null_safe(queued, broadcast_if_small(numbered.drop("tokens")), ["source"])
-    return placed.withColumn("queue", F.col("queue") + F.zeroifnull("place")).drop("place"), totals
+def _with_queues(encoded: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Add each source's ``queue`` and ``pool``, and return the pools' `_lineages` too.
 
-
-def _pool(totals: np.ndarray, room: float, packet: int) -> _Level:
-    """The levels, of at most `MOST_QUEUES` queues each, that share `room` tokens of a window by the sources' totals."""
-    firsts = np.arange(0, len(totals), -(-len(totals) // MOST_QUEUES))
-    sums = np.add.reduceat(totals, firsts)
-    pools = {
-        queue: _pool(group, room * sums[queue] / sums.sum(), packet)
-        for queue, group in enumerate(np.split(totals, firsts[1:]))
-        if len(group) > 1
-    }
-    return _Level(DeficitRoundRobin(sums, sums.astype(float), max(1, round(room)), packet), firsts, pools)
+    The named sources come first and are in no pool. The others follow by falling size.
+    """
+    named_queue = looked_up("source", {name: queue for queue, name in enumerate(names)}, "bigint")
+    keyed = encoded.withColumn("key", F.to_json(F.struct("source")))
+    sizes = staged(keyed.where(named_queue.isNull()).groupBy("key").agg(F.sum("doc_tokens").alias("tokens")))
+    places = staged(number_rows(sizes, [F.desc("tokens"), "key"]).withColumn("place", F.col("place") - 1))
+    placed = split_join(keyed, places.drop("tokens"), "key", spread_by="draw")
+    queues = {"queue": F.coalesce(named_queue, F.col("place") + len(names)), "pool": _pool_of("place")}
+    return placed.withColumns(queues).drop("key", "place"), staged(_lineages(places, places.count()))
+
+
+def _lineages(queues: DataFrame, count: int) -> DataFrame:
+    """``pool`` and ``lineage``, as in `Lineages`, for so many queues with ``place`` and ``tokens``."""
+    totals = F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"]
+    pools = queues.groupBy(_pool_of("place").alias("pool")).agg(*named(tokens=F.sum("tokens"), totals=totals))
+    if count <= MOST_QUEUES:
+        return pools.select("pool", F.array("totals").alias("lineage"))
+    above = _lineages(pools.selectExpr("pool AS place", "tokens"), -(-count // MOST_QUEUES))
+    nested = pools.withColumn("parent", _pool_of("pool")).join(above.withColumnRenamed("pool", "parent"), "parent")
+    return nested.select("pool", F.array_append("lineage", F.col("totals")).alias("lineage"))
+
+
+def _pool_of(place: str) -> Column:
+    return F.expr(f"{place} DIV {MOST_QUEUES}")
+
+
+def _levels(mixing: DeficitRoundRobin | None, window: int, packet: int, pool_size: int, lineages: Lineages) -> _Level:
+    """As much of the whole schedule as the documents of some pools, and those of named sources, pass through."""
+
+    def pool(lineages: Lineages, room: float) -> _Level:
+        """Its queues share `room` tokens of a window by their totals."""
+        own, *lower = next(iter(lineages.values()))
+        totals, sources_per_queue, by_queue = np.array(own), pool_size ** len(lower), defaultdict(dict)
+        for number, lineage in lineages.items() if lower else ():
+            queue, within = divmod(number, sources_per_queue // pool_size)
+            by_queue[queue][within] = lineage[1:]
+        pools = {queue: pool(below, room * totals[queue] / totals.sum()) for queue, below in by_queue.items()}
+        schedule = DeficitRoundRobin(totals, totals.astype(float), max(1, round(room)), packet)
+        return _Level(schedule, np.arange(len(totals)) * sources_per_queue, pools)
+
+    if not mixing:
+        return pool(lineages, window)
+    queues, pooled_share = np.arange(len(mixing.totals)), mixing.weights[-1] / mixing.weights.sum()
+    return _Level(mixing, queues, {queues[-1]: pool(lineages, window * pooled_share)} if lineages else {})
 
 
 def _with_positions(queued: DataFrame) -> DataFrame:
@@ -217,10 +246,12 @@ def _with_positions(queued: DataFrame) -> DataFrame:
     return queued.join(starts, ["queue", "stretch"]).withColumn("position", position)
 
 
-def _cut(top: _Level, stored_as: np.dtype, batch: pa.RecordBatch) -> Columns:
+def _cut(levels_for: Callable[[Lineages], _Level], stored_as: np.dtype, batch: pa.RecordBatch) -> Columns:
     """Cut each document where its queue's turn ends, and again where a window ends."""
     release_tokenizers()
     queues, starts, lengths = (batch[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
+    pools, rows = np.unique(batch["pool"].fill_null(-1).to_numpy(), return_index=True)
+    top = levels_for({pool: batch["lineage"][row].as_py() for pool, row in zip(pools, rows) if pool >= 0})
     schedule = top.schedule
     docs, sent_from, sent_to = top.send(queues, starts, starts + lengths)
     turns, windows = _overlapped(sent_from, sent_to, schedule.window)

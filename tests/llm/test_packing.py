@@ -118,6 +118,36 @@ def test_sources_beyond_one_level_of_queues_keep_their_share_of_every_window(spa
             assert held[sequence, source] == pytest.approx(512 * tokens / totals.total(), abs=10)
 
 
+def test_pooled_sources_are_sent_as_by_nested_step_by_step_loops():
+    def interleaved(streams: list[list], room: int) -> list:
+        total, deficits, sent = sum(map(len, streams)), [0] * len(streams), []
+        quanta = [Fraction(room * len(stream), total) for stream in streams]
+        while len(sent) < total:
+            for queue, stream in enumerate(streams):
+                deficits[queue] += quanta[queue]
+                while stream and deficits[queue] >= len(packet := stream[:3]):
+                    deficits[queue] -= len(packet)
+                    sent += packet
+                    del stream[:3]
+        return sent
+
+    totals = [288, 96, 112, 16]
+    a, b, c, d = ([(source, token) for token in range(total)] for source, total in enumerate(totals))
+    expected = interleaved([interleaved([a, b], 24), interleaved([c, d], 8)], 32)
+    top = packing._levels(None, 32, 3, 2, {0: [[384, 128], totals[:2]], 1: [[384, 128], totals[2:]]})
+    _, starts, ends = top.send(np.arange(4), np.zeros(4, int), np.array(totals))
+    assert [token for start, end in zip(starts, ends) for token in expected[start:end]] == sorted(expected)
+
+
+def test_a_hundred_thousand_sources_share_what_a_named_one_leaves(spark, vocabulary):
+    docs = spark.range(150_000).selectExpr("id doc_id", "'ka lo' text", "IF(id % 3 = 0, 'web', string(id)) source")
+    pieces = pack(docs, vocabulary, END_OF_DOCUMENT, mixture={"web": 1, None: 2}).drop("token_ids").toPandas()
+    assert_gapless(list(pieces.itertuples()), 4096)
+    assert pieces.source.nunique() == 100_001 and pieces.length.sum() == 150_000 * pieces.doc_tokens[0]
+    from_the_web = pieces[pieces.source == "web"].groupby("sequence_id").length.sum()
+    assert from_the_web.iloc[:-1].between(4096 / 3 - 48, 4096 / 3 + 48).all()
+
+
 def test_odd_rows_are_packed_whole_and_alike_under_any_partitioning(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(packing, "MOST_QUEUES", 2)
     rows = [*corpus(a=10, b=10, c=3), *((50 + one, text, None) for one, text in enumerate(ODD_TEXTS))]
