@@ -6,12 +6,13 @@ that reach a count are verified, and the count is the greatest that still gives
 
 A window takes a fixed share of what it is laid over, so counting across a whole label would grow with its square.
 Labels are therefore dealt into cells of about one block by the signs of further projections, often enough that a
-close pair shares a cell, and collisions are counted within cells.
+close pair shares a cell, and collisions are counted within cells. Embeddings often share a direction, which would put
+most of them in a few cells, so the signs are taken from the label's centre.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache
-from math import acos, ceil, comb, erf, log, pi, sqrt
+from math import comb, erf, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import links
+from forecourt.llm.vectors import as_matrix
 from forecourt.llm.workers import Columns, map_groups, ship_package
 from forecourt.operators.joins import salted_join
 from forecourt.sources.folders import staged
@@ -26,6 +28,9 @@ from forecourt.sources.folders import staged
 _SPACE = ["label", "dimensions"]
 _CELL = [*_SPACE, "deal", "cell"]
 _VERIFIED_AT_ONCE = 1 << 20
+# Vectors so near their centre that a close one may lie at a wider angle than this also share a cell of their own.
+_WIDEST_ANGLE = pi / 3
+_NO_CELL = -1
 
 
 @dataclass(frozen=True)
@@ -62,16 +67,27 @@ class CollisionCounter:
                 return count
         return self.projections
 
-    def deals(self, sign_bits: int) -> int:
-        """How often vectors are dealt into cells, so that being parted every time takes the other half."""
-        together = (1 - acos(self.threshold) / pi) ** sign_bits
-        return ceil(log((1 - self.recall) / 2) / log(1 - together)) if sign_bits else 1
-
-    def cells(self, vectors: np.ndarray, sign_bits: int) -> np.ndarray:
-        """Each vector's cell in each deal."""
-        deals = self.deals(sign_bits)
-        signs = vectors @ _directions(self.seed + 1, vectors.shape[1], deals * sign_bits) > 0
-        return signs.reshape(len(vectors), deals, sign_bits) @ (1 << np.arange(sign_bits))
+    def deals(self, angles: np.ndarray, sign_bits: int) -> np.ndarray:
+        """How often vectors at these angles must be dealt, so that being parted every time takes the other half."""
+        together = (1 - angles / pi) ** sign_bits
+        return np.ceil(log((1 - self.recall) / 2) / np.log1p(-together)).astype(int)
+
+    def cells(self, centred: np.ndarray, sign_bits: int) -> np.ndarray:
+        """The cell of each unit vector, less its label's centre, in each deal; `_NO_CELL` where it is not dealt.
+
+        Seen from the centre, all that is close to a vector lies within an angle that narrows with the vector's
+        distance, and each is dealt as often as its own angle asks for. The first deal has a single cell, for the
+        vectors that are too near the centre to bound their angle with one another.
+        """
+        if not sign_bits:
+            return np.zeros((len(centred), 1), np.int32)
+        reach, distances = sqrt(2 - 2 * self.threshold), np.linalg.norm(centred, axis=1)
+        angles = np.arcsin(reach / np.maximum(distances, reach))
+        own, most = self.deals(np.minimum(angles, _WIDEST_ANGLE), sign_bits), self.deals(_WIDEST_ANGLE, sign_bits)
+        directions = _directions(self.seed + 1, centred.shape[1], int(most) * sign_bits)[:, : own.max() * sign_bits]
+        signed = (centred @ directions > 0).reshape(len(centred), -1, sign_bits) @ (1 << np.arange(sign_bits))
+        dealt = np.where(np.arange(own.max()) < own[:, None], signed, _NO_CELL)
+        return np.column_stack([np.where(angles > _WIDEST_ANGLE, 0, _NO_CELL), dealt]).astype(np.int32)
 
     def candidates(self, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the pairs of unit vectors that collide often enough."""
@@ -133,20 +149,27 @@ def _tiles(vectors: DataFrame, counter: CollisionCounter) -> DataFrame:
     """Each vector once for every deal, and in a crowded cell once for every block that its own is held against."""
     ship_package(vectors.sparkSession)
 
-    @F.arrow_udf("array<long>")
-    def cells(embeddings: pa.Array, sign_bits: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<int>")
+    def cells(embeddings: pa.Array, centres: pa.Array, sign_bits: pa.Array) -> pa.Array:
         shapes = np.stack([embeddings.value_lengths().to_numpy(), sign_bits.to_numpy()], axis=1)
         dealt = {}
-        for shape in np.unique(shapes, axis=0):
-            alike = np.flatnonzero((shapes == shape).all(axis=1))
-            dealt.update(zip(alike, counter.cells(_matrix(embeddings.take(alike)), int(shape[1]))))
-        return pa.array([dealt[row] for row in range(len(shapes))], pa.list_(pa.int64()))
-
+        for dimensions, bits in np.unique(shapes, axis=0).tolist():
+            alike = np.flatnonzero((shapes == (dimensions, bits)).all(axis=1))
+            vectors = _matrix(embeddings.take(alike))
+            centred = vectors / np.linalg.norm(vectors, axis=1)[:, None] - as_matrix(centres.take(alike), dimensions)
+            dealt.update(zip(alike, counter.cells(centred, bits)))
+        return pa.array([dealt[row] for row in range(len(shapes))], pa.list_(pa.int32()))
+
+    # Cells are meant to be a little smaller than a block, since one that is just larger doubles its vectors' copies.
     blocks = F.count("*") / counter.block_rows
-    spaces = vectors.groupBy(*_SPACE).agg(F.ceil(F.log2(F.ceil(blocks))).alias("sign_bits"))
-    sized = salted_join(vectors, spaces, _SPACE, "inner", spread_by="id")
-    with_cells = staged(sized.withColumn("cells", cells("embedding", "sign_bits")))
-    dealt = with_cells.select(*sized.columns, F.posexplode("cells").alias("deal", "cell"))
+    sizes = vectors.groupBy(*_SPACE).agg(F.ceil(F.log2(F.ceil(1.25 * blocks))).alias("sign_bits"))
+    sized = salted_join(vectors, staged(sizes.join(_centres(vectors), _SPACE)), _SPACE, "inner", spread_by="id")
+    with_cells = staged(sized.withColumn("cells", cells("embedding", "centre", "sign_bits")).drop("centre"))
+    dealt = (
+        with_cells.select("*", F.posexplode("cells").alias("deal", "cell"))
+        .where(F.col("cell") != _NO_CELL)
+        .select(*vectors.columns, "deal", "cell", F.slice("cells", 1, F.col("deal")).alias("earlier"))
+    )
 
     crowding = dealt.groupBy(*_CELL).agg(F.ceil(blocks).alias("blocks"))
     blocked = salted_join(dealt, crowding, _CELL, "inner", spread_by="id").withColumns(
@@ -155,6 +178,16 @@ def _tiles(vectors: DataFrame, counter: CollisionCounter) -> DataFrame:
     return blocked.withColumn("tile", F.least("block", "facing") * F.col("blocks") + F.greatest("block", "facing"))
 
 
+def _centres(vectors: DataFrame) -> DataFrame:
+    """The mean unit vector of each space. It only steers the dealing, so a vector whose length overflows is skipped."""
+    squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    measured = vectors.withColumn("length", F.sqrt(squares))
+    components = measured.select(*_SPACE, "length", F.posexplode("embedding").alias("place", "component"))
+    mean = F.zeroifnull(F.avg(F.try_divide("component", "length")))
+    means = components.groupBy(*_SPACE, "place").agg(mean.alias("x"))
+    return means.groupBy(*_SPACE).agg(F.sort_array(F.collect_list(F.struct("place", "x")))["x"].alias("centre"))
+
+
 def _link(counter: CollisionCounter, tile: pa.Table) -> Columns:
     """For each vector ``a`` with links in the tile: their number, copies included, and the least id ``b`` reached."""
     tile = tile.sort_by("id")
@@ -169,8 +202,8 @@ def _link(counter: CollisionCounter, tile: pa.Table) -> Columns:
     if block[0] == facing[0]:
         pairs = pairs[:, pairs[0] < pairs[1]]
     # A pair belongs to the first deal in which it shares a cell.
-    for earlier in counter.cells(vectors, tile["sign_bits"][0].as_py()).T[: tile["deal"][0].as_py()]:
-        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+    for earlier in tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).T:
+        pairs = pairs[:, (earlier[pairs[0]] != earlier[pairs[1]]) | (earlier[pairs[0]] == _NO_CELL)]
 
     portions = np.array_split(pairs, 1 + pairs.shape[1] * vectors.shape[1] // _VERIFIED_AT_ONCE, axis=1)
     cosines = [np.einsum("ij,ij->i", vectors[a], vectors[b]) / (lengths[a] * lengths[b]) for a, b in portions]

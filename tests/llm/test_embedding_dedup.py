@@ -3,15 +3,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.llm.embedding_dedup import CollisionCounter, near_duplicate_vectors
 from forecourt.llm.queries import embedding_duplicates
-from tests.llm.support import assert_matches_definition, components, frame, with_clashing
+from tests.llm.support import VECTORS, assert_matches_definition, components, frame, with_clashing
 from tests.support.compare import values
 
-VECTORS = "vec_id long, embedding array<float>, label int"
-
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -26,15 +25,37 @@ def clustered(count: int) -> tuple[np.ndarray, np.ndarray]:
     return vectors, (rng.random(count) < 0.2).astype(int)
 
 
+def at_the_threshold(rng: np.random.Generator, vectors: np.ndarray) -> np.ndarray:
+    other = rng.standard_normal(vectors.shape)
+    sideways = unit(other - (other * vectors).sum(axis=1, keepdims=True) * vectors)
+    return 0.930001 * vectors + np.sqrt(1 - 0.930001**2) * sideways
+
+
+def sharing_a_direction(rng: np.random.Generator, count: int, mean_cosine: float) -> np.ndarray:
+    return unit(np.sqrt(mean_cosine) + np.sqrt(1 - mean_cosine) * rng.standard_normal((count, 64)))
+
+
+def share_a_cell(counter: CollisionCounter, first: np.ndarray, second: np.ndarray, sign_bits: int) -> np.ndarray:
+    own, other = np.split(counter.cells(np.vstack([first, second]) - first.mean(axis=0), sign_bits), 2)
+    return ((own == other) & (own >= 0)).any(axis=1)
+
+
+@pytest.mark.parametrize("mean_cosine", [0.7, 0.85])
+def test_vectors_that_share_a_direction_fill_their_cells_evenly_and_keep_their_recall(mean_cosine):
+    rng, counter = np.random.default_rng(2), CollisionCounter()
+    vectors = sharing_a_direction(rng, 16_000, mean_cosine)
+    assert share_a_cell(counter, vectors, at_the_threshold(rng, vectors), 4).mean() >= 0.999
+    first_by_signs = counter.cells(vectors - vectors.mean(axis=0), 4)[:, 1]
+    assert np.bincount(first_by_signs).max() < 1.5 * 16_000 / 2**4
+
+
 def test_pairs_exactly_at_the_threshold_are_found_as_often_as_promised():
     rng, counter = np.random.default_rng(1), CollisionCounter(recall=0.98)
-    first, other = unit(rng.standard_normal((3000, 256))), rng.standard_normal((3000, 256))
-    sideways = unit(other - (other * first).sum(axis=1, keepdims=True) * first)
-    second = counter.threshold * first + np.sqrt(1 - counter.threshold**2) * sideways
+    first = unit(rng.standard_normal((3000, 256)))
+    second = at_the_threshold(rng, first)
 
     queries, found = counter.candidates(first, second)
-    share_a_cell = (counter.cells(first, 8) == counter.cells(second, 8)).any(axis=1)
-    assert share_a_cell[queries[queries == found]].sum() >= 0.975 * 3000
+    assert share_a_cell(counter, first, second, 8)[queries[queries == found]].sum() >= 0.975 * 3000
     assert len(found) < 0.001 * 3000**2
 
 
@@ -67,3 +88,13 @@ def test_an_empty_table_has_no_classes(spark):
 
 def test_the_query_matches_its_definition(spark, sample_dir):
     assert_matches_definition(embedding_duplicates(spark, sample_dir), "embedding_duplicates", sample_dir, "embeddings")
+
+
+def test_the_query_finds_planted_links_among_vectors_that_share_a_direction(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    vectors = sharing_a_direction(rng, 2400, 0.7)
+    vectors = np.vstack([vectors, vectors[:200] + at_the_threshold(rng, vectors[:200])]).astype(np.float32)
+    table = frame(spark, VECTORS, ((one, vector, 1) for one, vector in enumerate(vectors)))
+    pq.write_table(table.toArrow(), tmp_path / "embeddings.parquet")
+    result = embedding_duplicates(spark, str(tmp_path))
+    assert values(result.where("NOT kept"), "component_id") == [(one,) for one in range(200)]
