@@ -3,34 +3,83 @@
 Notices anywhere in a file, and licence files as a whole, are compared with templates by the cosine of their sparse
 TF-IDF vectors. A notice within a longer passage is compared as a window of the template's size. A file that states no
 licence inherits that of the nearest directory above it with a licence file.
+
+Which passages are compared follows from the templates alone: every sentence with a word without which no one-sentence
+template can reach the threshold, and every stretch of sentences that are written in the templates' vocabulary.
 """
 
 import re
 import tomllib
+from collections import defaultdict
+from dataclasses import dataclass
 from pathlib import Path
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import any_of, looked_up
+from forecourt.functions.columns import is_among, is_true, looked_up, named
 from forecourt.llm.expressions import let
+from forecourt.llm.shuffles import shuffle_width
 from forecourt.operators.joins import broadcast_if_small, salted_join
 from forecourt.sources.folders import staged
 from forecourt.sources.readers import literal_rows
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
-
-# Parts of the words that licence notices are made of. A sentence with one of them is compared with the templates.
-CUES = ("licen", "right", "permi", "distribut", "warrant", "liab", "damage", "public domain", "released under", "cc by")
+UNKNOWN = "unknown"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 _SENTENCE_END = r"\n|(?<=[.!?]) "
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
-_WIDEST_GAP = 6
-_LEAST_CUES_OF_FULL_TEXT = 10
+_SPDX_TAG = r"spdx-license-identifier:[\s(]*([\w.-]*?\w)(?:-only|-or-later)?\.?(?![\w.-])"
+_DENIAL = r"(?:\bnot|\bnever|\bno longer|n['’]t)\s+(?:\w+\s+){1,3}under\b"
+# A stretch runs over sentences of so many words, this share of them from the templates, and over so many between them.
+_LEAST_WORDS, _LEAST_KNOWN_SHARE, _WIDEST_GAP = 5, 0.85, 6
 _FULL_TEXTS = Path(__file__).with_name("license_texts")
 
 
+@dataclass(frozen=True)
+class _Templates:
+    """The templates as sparse vectors.
+
+    A term's IDF comes from the number of licences that use it, so the wording that all notices share weighs next to
+    nothing, and a term that no template has weighs most.
+
+    Attributes:
+        licenses: Their identifiers.
+        rarity: ``term`` and ``idf``.
+        index: Each ``template`` with its ``license``, ``length`` and ``is_notice``, and its terms' ``unit_weight``.
+        vocabulary: All their words.
+        cues: Words of which a text needs one to match a notice, that is, a template of one sentence.
+        sizes: The numbers of words of the notices, by their first word.
+    """
+
+    licenses: list[str]
+    rarity: DataFrame
+    index: DataFrame
+    vocabulary: list[str]
+    cues: list[str]
+    sizes: dict[str, list[int]]
+
+    @classmethod
+    def of(cls, templates: DataFrame, least_similarity: float) -> Self:
+        is_notice = ~F.btrim("text", F.lit(" \n")).rlike(_SENTENCE_END)
+        distinct = templates.select("license", "text").dropna().distinct()
+        known = staged(distinct.withColumns({"template": F.xxhash64("license", "text"), "is_notice": is_notice}))
+        licenses = [row.license for row in known.select("license").distinct().collect()]
+        terms = staged(_term_frequencies(known, "template", "license", "is_notice"))
+        rarity = staged(terms.groupBy("term").agg(_idf(F.count_distinct("license"), len(licenses)).alias("idf")))
+        weighed = terms.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+        measured = weighed.join(_lengths(weighed, "template"), "template")
+        index = staged(measured.withColumn("unit_weight", F.expr("weight / length")).drop("tf", "idf", "weight"))
+
+        vocabulary = [row.term for row in rarity.where(~F.col("term").contains(" ")).collect()]
+        notices = known.where("is_notice").select(_words(F.lower("text")).alias("words"))
+        sizes = notices.groupBy(F.get("words", 0)).agg(F.collect_set(F.size("words"))).dropna().collect()
+        cues = _cues(index.where("is_notice").select("template", "term", "unit_weight").collect(), least_similarity)
+        return cls(licenses, rarity, index, vocabulary, cues, dict(sizes))
+
+
 def standard_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of the full texts, headers, one-line notices and SPDX tags of common licences."""
     known = tomllib.loads(Path(__file__).with_suffix(".toml").read_text(encoding="utf-8"))
@@ -54,7 +103,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_si
     several notices in a file, or licence files in a directory, the one that matches most text wins, and of equals the
     last identifier in alphabetical order. "All rights reserved" counts only where nothing else is granted.
 
-    A null or empty text states nothing but inherits. A null path inherits nothing. Repeated rows give one, and other
+    A file's licence is `UNKNOWN`, with a null similarity, if it is a licence file that matches no template, has an SPDX
+    tag of a licence without one, or denies a notice ("not licensed under ..."), and grants nothing else. Such a file
+    inherits nothing, and if it is a licence file, the files below it inherit `UNKNOWN`.
+
+    A null or blank text states nothing but inherits. A null path inherits nothing. Repeated rows give one, and other
     columns are ignored.
 
     Args:
@@ -62,15 +115,20 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, least_si
         templates: ``license`` and ``text``, any number for a licence; by default `standard_templates`.
         least_similarity: The cosine from which a passage, or a window of it, counts as a template's licence.
     """
-    templates = standard_templates(files.sparkSession) if templates is None else templates
-    is_license_file = F.col("path").rlike(_LICENSE_FILE)
+    known = _Templates.of(standard_templates(files.sparkSession) if templates is None else templates, least_similarity)
+    is_license_file = is_true(F.col("path").rlike(_LICENSE_FILE))
+    # Licence files are mostly copies of a few texts, so they are cut into passages only once they are distinct.
+    lowered = files.select("doc_id", "path", *named(text=F.lower("text"), is_whole=is_license_file))
+    passages, whole = _passages(F.col("text"), known), F.when(F.col("text").rlike(r"\S"), F.array("text"))
     notices = staged(
-        files.select("doc_id", "path", F.explode_outer(_passages(F.col("text"), is_license_file)).alias("text"))
-        .withColumn("passage", F.unhex(F.sha2("text", 256)))
+        lowered.withColumn("text", F.explode_outer(F.when(F.col("is_whole"), whole).otherwise(passages)))
+        .withColumn("passage", F.concat(F.unhex(F.sha2("text", 256)), F.col("is_whole").cast("string").cast("binary")))
     )
-    matches = _best_matches(notices.select("passage", "text").dropna().distinct(), templates, least_similarity)
+    distinct = notices.select("passage", "is_whole", "text").dropna().distinct()
+    in_pieces = F.concat(F.array("text"), F.when(F.col("is_whole"), passages).otherwise(F.array()))
+    pieces = distinct.repartition(shuffle_width(files), "passage").withColumn("text", F.explode(in_pieces))
     own = staged(
-        salted_join(notices.drop("text"), matches, "passage", spread_by="path")
+        salted_join(notices.drop("text"), _best_matches(pieces, known, least_similarity), "passage", spread_by="path")
         .groupBy("doc_id", "path")
         .agg(F.max(F.col("match").withField("stated_in", F.col("path"))).alias("own"))
         .withColumn("directory", F.regexp_extract("path", r"(?s)^.*/", 0))
@@ -104,44 +162,52 @@ def _full_texts(identifier: str, entry: dict) -> list[str]:
     return [text, f"{text}\n{read(entry['supplements'])}"] if "supplements" in entry else [text]
 
 
-def _has_cue(text: Column) -> Column:
-    return any_of(text.contains(cue) for cue in CUES)
+def _cues(notice_terms: list[tuple[int, str, float]], least_similarity: float) -> list[str]:
+    """Each notice's weightiest words, until its terms without any of them are too light to reach the threshold."""
+    notices, cues = defaultdict(dict), set()
+    for template, term, weight in sorted(notice_terms):
+        notices[template][term] = weight
+    for weights in notices.values():
+        words = sorted((term for term in weights if " " not in term), key=weights.get)
+        while sum(weights[term] ** 2 for term in weights if cues.isdisjoint(term.split())) >= least_similarity**2 > 0:
+            cues.add(words.pop())
+    return sorted(cues)
 
 
-def _passages(text: Column, whole_too: Column) -> Column:
-    """In lower case: each sentence with a cue, each stretch of such sentences close together, and maybe the whole.
+def _passages(lowered: Column, known: _Templates) -> Column:
+    """Each sentence with a cue or an SPDX tag, and each stretch of sentences in the templates' vocabulary."""
 
-    Where the whole is not taken, many cues make one stretch from the first to the last, as they may be a full text.
-    """
+    def judged(words: Column) -> Column:
+        familiar = F.size(F.filter(words, lambda word: word.isin(known.vocabulary)))
+        is_worded = (F.size(words) >= _LEAST_WORDS) & (familiar >= _LEAST_KNOWN_SHARE * F.size(words))
+        is_cued = F.exists(words, lambda word: word.isin("spdx", *known.cues))
+        return F.struct(*named(is_worded=is_worded, is_cued=is_cued))
 
-    def notices(sentences: Column, cued: Column) -> Column:
+    def stretches(sentences: Column, worded: Column) -> Column:
         def is_far(place: Column, neighbour: Column) -> Column:
-            return F.coalesce(F.abs(place - F.get(cued, neighbour)) > _WIDEST_GAP, F.lit(True))
+            return F.coalesce(F.abs(place - F.get(worded, neighbour)) > _WIDEST_GAP, F.lit(True))
 
         def stretch(first: Column, last: Column) -> Column:
             return F.array_join(F.slice(sentences, first + 1, last - first + 1), " ")
 
-        firsts = F.filter(cued, lambda place, nth: is_far(place, nth - 1))
-        lasts = F.filter(cued, lambda place, nth: is_far(place, nth + 1))
-        is_long = (F.size(cued) >= _LEAST_CUES_OF_FULL_TEXT) & ~whole_too.eqNullSafe(True)
-        span = F.when(is_long, stretch(F.array_min(cued), F.array_max(cued)))
-        stretches = F.array_append(F.zip_with(firsts, lasts, stretch), span)
-        return F.array_union(F.transform(cued, lambda place: sentences[place]), stretches)
+        firsts = F.filter(worded, lambda place, nth: is_far(place, nth - 1))
+        return F.zip_with(firsts, F.filter(worded, lambda place, nth: is_far(place, nth + 1)), stretch)
 
-    def in_sentences(sentences: Column) -> Column:
-        cued = F.array_compact(F.transform(sentences, lambda sentence, place: F.when(_has_cue(sentence), place)))
-        return let(cued, lambda cued: notices(sentences, cued))
+    def chosen(sentences: Column, marks: Column) -> Column:
+        worded = F.array_compact(F.transform(marks, lambda mark, place: F.when(mark["is_worded"], place)))
+        cued = F.filter(sentences, lambda _, place: marks[place]["is_cued"])
+        return F.array_union(cued, let(worded, lambda worded: stretches(sentences, worded)))
 
-    def in_text(lowered: Column) -> Column:
-        found = F.when(_has_cue(lowered), let(F.split(lowered, _SENTENCE_END), in_sentences)).otherwise(F.array())
-        return F.array_compact(F.array_append(found, F.when(whole_too, lowered)))
+    def in_sentences(sentences: Column) -> Column:
+        marks = F.transform(sentences, lambda sentence: let(_words(sentence), judged))
+        return let(marks, lambda marks: chosen(sentences, marks))
 
-    return let(F.lower(text), in_text)
+    return let(F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: sentence.rlike(_TERM)), in_sentences)
 
 
-def _words(text: str) -> Column:
-    """In lower case, with both spellings of licence alike."""
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
+def _words(lowered: Column) -> Column:
+    """With both spellings of licence alike."""
+    return F.regexp_extract_all(F.replace(lowered, F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
@@ -151,71 +217,78 @@ def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
         pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    terms = texts.select(*key, F.explode(let(_words("text"), with_pairs)).alias("term"))
+    terms = texts.select(*key, F.explode(let(_words(F.lower("text")), with_pairs)).alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _windows(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """As ``text``, each run of a passage's words that has the first word and the size of a one-sentence template.
+def _idf(users: Column, licenses: int) -> Column:
+    return F.log((licenses + 1) / (users + 0.5))
+
+
+def _lengths(weighed: DataFrame, key: str) -> DataFrame:
+    return weighed.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+
+
+def _windows(words: Column, known: _Templates) -> Column:
+    """Each run of the words that has the first word and the size of a notice.
 
     The first word keeps a licence's bare name, as in a comparison of licences, from counting as a notice.
     """
-    sentences = templates.where(~F.btrim("text", F.lit(" \n")).rlike(_SENTENCE_END)).withColumn("words", _words("text"))
-    shapes = sentences.groupBy(F.get("words", 0).alias("first")).agg(F.collect_set(F.size("words"))).dropna()
-    sizes = dict(shapes.collect())
-
-    def runs(words: Column) -> Column:
-        def starting_at(word: Column, place: Column) -> Column:
-            own_sizes = looked_up(word, sizes, "array<int>")
-            return F.transform(own_sizes, lambda size: F.array_join(F.slice(words, place + 1, size), " "))
 
-        return F.array_distinct(F.flatten(F.array_compact(F.transform(words, starting_at))))
+    def starting_at(word: Column, place: Column) -> Column:
+        own_sizes = looked_up(word, known.sizes, "array<int>")
+        return F.transform(own_sizes, lambda size: F.array_join(F.slice(words, place + 1, size), " "))
 
-    return passages.select("passage", F.explode(let(_words("text"), runs)).alias("text"))
+    return F.flatten(F.array_compact(F.transform(words, starting_at)))
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, least_similarity: float) -> DataFrame:
-    """The ``match`` of each passage that has one, as a struct that sorts by precedence.
+def _best_matches(pieces: DataFrame, known: _Templates, least_similarity: float) -> DataFrame:
+    """The ``match`` of each ``passage`` that has one, as a struct that sorts by precedence.
 
-    A term's IDF comes from the number of licences that use it, so the wording that all notices share weighs next to
-    nothing, and a term that no template has weighs most. A passage matches as well as the best of its parts, which are
-    itself and its windows, so that names and other words around a notice do not hide it.
+    A passage matches as well as the best of its parts, which are its pieces and their windows, so that names and other
+    words around a notice do not hide it.
     """
-    known = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
-    terms = _term_frequencies(known, "license", "template")
-    licenses = known.select("license").distinct().count()
-
-    def idf(users: Column) -> Column:
-        return F.log((licenses + 1) / (users + 0.5))
-
-    def unit_vectors(rows: DataFrame, *key: str) -> DataFrame:
-        weight = F.col("tf") * F.coalesce("idf", idf(F.lit(0)))
-        length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))
-        weighed = rows.join(broadcast_if_small(rarity), "term", "left")
-        return weighed.select(*key, "term", (weight / length).alias("weight"), length.alias("length"))
-
-    rarity = staged(terms.groupBy("term").agg(idf(F.count_distinct("license")).alias("idf")))
-    index = staged(unit_vectors(terms, "license", "template").withColumnRenamed("weight", "template_weight"))
-    passages = staged(passages)
-    parts = staged(passages.unionByName(_windows(passages, known)).withColumn("part", F.unhex(F.sha2("text", 256))))
-    cosines = (
-        unit_vectors(_term_frequencies(parts.select("part", "text").distinct(), "part"), "part")
-        .drop("length")
-        .join(broadcast_if_small(index), "term")
-        .groupBy("part", "license", "template", "length")
-        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= least_similarity)
+    is_foreign = ~is_among(F.regexp_extract("text", _SPDX_TAG, 1), ["", *map(str.lower, known.licenses)], "string")
+    flags = {"disowns": is_foreign | F.col("text").rlike(_DENIAL), "states_terms": is_foreign | F.col("is_whole")}
+    with_windows = F.array_union(F.array("text"), let(_words(F.col("text")), lambda words: _windows(words, known)))
+    cut = pieces.withColumns(flags).withColumn("text", F.explode(with_windows))
+    parts = staged(cut.withColumn("part", F.unhex(F.sha2("text", 256))))
+    best = _best_templates(parts.select("part", "text").distinct(), known, least_similarity)
+
+    def match(grants: Column, evidence: Column, license: Column, similarity: Column) -> Column:
+        return F.struct(*named(grants=grants, evidence=evidence, license=license, similarity=similarity))
+
+    license, similarity = F.col("best.license"), F.col("best.similarity")
+    found = match(license != ALL_RIGHTS_RESERVED, F.round(similarity * F.col("best.length"), 6), license, similarity)
+    unknown = match(F.lit(False), F.lit(0.0), F.lit(UNKNOWN), F.lit(None).cast("double"))
+    verdict = (
+        F.when(F.isnull("best"), F.when(F.col("states_terms"), unknown))
+        .when(F.col("disowns") & F.col("best.is_notice"), unknown)
+        .otherwise(found)
     )
-    best = cosines.groupBy("part").agg(F.max(F.struct("similarity", "license", "length")).alias("best"))
-    match = F.struct(
-        (F.col("best.license") != ALL_RIGHTS_RESERVED).alias("grants"),
-        F.round(F.col("best.similarity") * F.col("best.length"), 6).alias("evidence"),
-        "best.license",
-        "best.similarity",
+    matched = salted_join(parts.drop("text"), best, "part", spread_by="passage").withColumn("match", verdict)
+    return staged(matched.dropna(subset="match").groupBy("passage").agg(F.max("match").alias("match")))
+
+
+def _best_templates(parts: DataFrame, known: _Templates, least_similarity: float) -> DataFrame:
+    """For each ``part`` that reaches the threshold, the ``best`` cosine with what is known of its template."""
+    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(known.licenses)))
+    terms = _term_frequencies(parts, "part").join(broadcast_if_small(known.rarity), "term", "left")
+    weighed = staged(terms.select("part", "term", weight.alias("weight")))
+    products = (
+        weighed.join(broadcast_if_small(known.index), "term")
+        .groupBy("part", "template", "license", "length", "is_notice")
+        .agg(
+            F.sum(F.col("weight") * F.col("unit_weight")).alias("product"),
+            F.sum(F.col("unit_weight") * F.col("unit_weight")).alias("shared"),
+        )
+        # A cosine cannot pass the length of the part of the template that is shared, which rules out nearly all pairs.
+        .where(F.round(F.sqrt("shared"), 6) >= least_similarity)
     )
-    matches = best.select("part", match.alias("match"))
-    matched = salted_join(parts.drop("text"), matches, "part", "inner", spread_by="passage")
-    return matched.groupBy("passage").agg(F.max("match").alias("match"))
+    measured = products.join(_lengths(weighed, "part").withColumnRenamed("length", "own_length"), "part")
+    cosines = measured.withColumn("similarity", F.round(F.col("product") / F.col("own_length"), 6))
+    best = F.max(F.struct("similarity", "license", "length", "is_notice")).alias("best")
+    return staged(cosines.where(F.col("similarity") >= least_similarity).groupBy("part").agg(best))
 
 
 def _nearest_declarations(directories: DataFrame, license_files: DataFrame) -> DataFrame:

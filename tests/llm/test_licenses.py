@@ -1,12 +1,15 @@
 """Licence notices and their inheritance. The files and their copyright lines are made up for these tests."""
 
+import math
 import textwrap
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm.licenses import ALL_RIGHTS_RESERVED, scan_licenses, standard_templates
+from forecourt.llm.licenses import ALL_RIGHTS_RESERVED, UNKNOWN, scan_licenses, standard_templates
 from tests.llm.support import ODD_TEXTS, assert_native, frame, with_clashing
 from tests.support.compare import values
 
@@ -87,7 +90,11 @@ def test_a_file_inherits_from_the_nearest_directory_with_a_licence_file(spark):
         "app/src/own.py": "# SPDX-License-Identifier: ISC",
         "app/vendor/COPYING.txt": "This work is licensed under the GPLv3.",
         "app/vendor/lib/empty.py": None,
-        "app/vendor/lib/LICENSE": "Ask us.",
+        "app/vendor/lib/LICENSE": " ",
+        "app/bought/LICENSE": "Proprietary and confidential. No use without a written agreement.",
+        "app/bought/main.py": CODE,
+        **{f"app/{tag}.py": f"# SPDX-License-Identifier: {tag}\n{CODE}" for tag in ("BUSL-1.1", "EPL-2.0", "MIT-0")},
+        "app/denied.py": "This file is not licensed under the MIT License.",
         "app/vendors.py": "",
         "application/main.py": CODE,
     }
@@ -98,6 +105,9 @@ def test_a_file_inherits_from_the_nearest_directory_with_a_licence_file(spark):
         "app/vendor/COPYING.txt": ("GPL-3.0", "own", "app/vendor/COPYING.txt"),
         "app/vendor/lib/empty.py": ("GPL-3.0", "inherited", "app/vendor/COPYING.txt"),
         "app/vendor/lib/LICENSE": ("GPL-3.0", "inherited", "app/vendor/COPYING.txt"),
+        "app/bought/LICENSE": (UNKNOWN, "own", "app/bought/LICENSE"),
+        "app/bought/main.py": (UNKNOWN, "inherited", "app/bought/LICENSE"),
+        **{f"app/{name}.py": (UNKNOWN, "own", f"app/{name}.py") for name in ("BUSL-1.1", "EPL-2.0", "MIT-0", "denied")},
         "app/vendors.py": ("MIT", "inherited", "app/LICENSE"),
         "application/main.py": (None, "none", None),
     }
@@ -114,7 +124,35 @@ def test_own_templates_ties_nulls_and_repeated_rows(spark):
     ]
 
 
+def test_headers_are_found_by_the_templates_own_words_and_scored_as_by_a_plain_cosine(spark):
+    terms = {
+        "A": "share the apples kindly",
+        "B": "pick the berries in the morning. leave the green berries on the bush for the birds",
+    }
+    headers = [("A", "please share the apples kindly"), ("A", "apples kindly"), ("B", terms["B"].replace("green ", ""))]
+
+    def counted(text: str) -> Counter:
+        words = text.replace(".", "").split()
+        return Counter([*words, *pairwise(words)])
+
+    def unit_vector(text: str) -> dict:
+        users = Counter(term for template in terms.values() for term in counted(template))
+        weights = {term: (1 + math.log(n)) * math.log(3 / (users[term] + 0.5)) for term, n in counted(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def cosine(text: str, name: str) -> float:
+        template = unit_vector(terms[name])
+        return sum(weight * template.get(term, 0) for term, weight in unit_vector(text.removeprefix("please")).items())
+
+    files = frame(spark, FILES, [(one, f"{one}.py", f"# {text}\n{CODE}") for one, (_, text) in enumerate(headers)])
+    result = scan_licenses(files, frame(spark, "license string, text string", terms.items()))
+    assert values(result, "doc_id", "license", "similarity") == [
+        (one, name, pytest.approx(cosine(text, name), abs=1e-6)) for one, (name, text) in enumerate(headers)
+    ]
+
+
 def test_empty_tables(spark):
     assert scanned(spark, {}) == {}
     no_templates = frame(spark, "license string, text string", [])
-    assert scanned(spark, {"LICENSE": "MIT License"}, templates=no_templates) == {"LICENSE": (None, "none", None)}
+    found = scanned(spark, {"LICENSE": "MIT License"}, templates=no_templates)
+    assert found == {"LICENSE": (UNKNOWN, "own", "LICENSE")}
