@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables. The two
 filters learn from that folder's ``documents`` and ``labels``, so what they decide about a text does not depend on which
 other texts reach them.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +18,39 @@ from forecourt.sources.folders import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are at least as likely to earn the best grade as not. Texts without words go."""
+    """The documents that are at least as likely to earn the best grade as not, with all their columns.
+
+    Each row is judged by its text alone, so null ids and repeated rows are like any other, and an even chance stays.
+    Texts that are null or without words go, unless there are no ratings to learn from: then every row stays.
+    """
     model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.select(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are likelier ordinary than toxic."""
+    """The documents that are likelier ordinary than toxic, with all their columns.
+
+    Each row is judged by its text alone, so null ids and repeated rows are like any other, and an even chance goes.
+    Null and empty texts stay, and so does every row if there are no labels to learn from.
+    """
     model = fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.without_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, the document with the smallest id."""
+    """Of each class of exact and near copies, the document with the smallest id, with all its columns.
+
+    Of rows that share an id one stays. Rows without an id, and texts that are null or without words, all stay.
+    """
     return without_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, with their token ids, in sequences that each mix the sources as the whole does."""
+    """The pieces of the documents, with their token ids, in sequences that each mix the sources as the whole does.
+
+    Every row is packed once, also a repeated one or one without an id. A null or empty text is just the closing id,
+    null is a source like any other, and other columns are left out.
+    """
     return packed_pieces(docs)
 
 

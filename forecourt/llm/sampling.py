@@ -1,14 +1,24 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.text_windows import window_hashes
+from forecourt.llm.words import mix
+from forecourt.llm.workers import Columns, map_slices
 from forecourt.sources.folders import staged
 
 MOST_CLASSES = 1000
 
+_SKETCH_BANDS = 16
+_BAND_HASHES = 4
+_NEAR_COPY_SIMILARITY = 0.7
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -54,6 +64,39 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     return Sample(list(counts), rows, rows.count())
 
 
+def copy_weights(examples: DataFrame) -> dict[tuple[int, int], float]:
+    """A weight for each row of a `Sample` by ``target`` and ``draw``: near copies within a class weigh 1 together."""
+    rows = sorted(map_slices(examples, _sketches, "target int, draw long, sketch binary").collect())
+    sketches = [np.frombuffer(row.sketch, np.uint64).reshape(_SKETCH_BANDS, _BAND_HASHES) for row in rows]
+    parents = list(range(len(rows)))
+
+    def root(text: int) -> int:
+        while parents[text] != text:
+            parents[text] = parents[parents[text]]
+            text = parents[text]
+        return text
+
+    for band in range(_SKETCH_BANDS):
+        firsts = {}
+        for text, (row, sketch) in enumerate(zip(rows, sketches)):
+            first = firsts.setdefault((row.target, sketch[band].tobytes()), text)
+            if root(first) != root(text) and np.mean(sketch == sketches[first]) >= _NEAR_COPY_SIMILARITY:
+                parents[root(text)] = root(first)
+    copies = Counter(map(root, range(len(rows))))
+    return {(row.target, row.draw): 1 / copies[root(text)] for text, row in enumerate(rows)}
+
+
+def _sketches(batch: pa.RecordBatch) -> Columns:
+    """Each text's MinHash sketch of its runs of three words."""
+    seeds, sketches = mix(np.arange(1, _SKETCH_BANDS * _BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1), []
+    words, hashes = window_hashes(batch["text"], 3)
+    for runs in np.split(mix(hashes), words.offsets[1:-1]):
+        blocks = np.array_split(runs, 1 + len(runs) // 4096)
+        least = [np.outer(seeds, block).min(axis=1, initial=np.iinfo(np.uint64).max) for block in blocks]
+        sketches.append(np.min(least, axis=0).tobytes())
+    return {"target": batch["target"], "draw": batch["draw"], "sketch": sketches}
+
+
 def _equal_quota(counts: list[int], total: int) -> float:
     """The most rows that any class may give, when smaller classes leave their unused share to the larger."""
     for taken, count in enumerate(sorted(counts)):

@@ -1,274 +1,208 @@
 """Scoring toxicity by compression distance to two Zstandard dictionaries.
 
-One dictionary is trained on toxic text and one on ordinary text. A text is cut into windows, and a window's gain is
-how many bytes shorter it comes out with the toxic dictionary than with the ordinary one. Two thresholds are
-calibrated on texts that the dictionaries have not seen: the gain that ordinary windows reach by chance, and the
-evidence from which a text is likelier toxic than not.
-
-A toxic text differs from an ordinary one in a few words, which chance matches of syllables would drown. So words are
-spelled as codes of equal width before compression, which leaves only whole words and stems to match, and each
-dictionary is trained on the words that set its class apart. For ordinary text those include the innocent words that
-share their stem with an insult, so that the two matches cancel.
+One dictionary is trained on toxic text and one on ordinary text. Every window of a text is compressed, and is flagged
+if the toxic dictionary makes it short, and shorter than the ordinary one does. The flagged windows of the worst passage
+give the score. Both thresholds and the curve are calibrated on texts that the dictionaries were not trained on.
+
+A label speaks of a whole text, most of which is ordinary even in a toxic one, and dictionaries trained on whole texts
+hardly differ. So the toxic one is trained on the windows that set toxic texts apart, and the ordinary one on the
+commonest of the others.
 """
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName
+from forecourt.functions.numbers import totals
 from forecourt.llm.ftrl import sigmoid
-from forecourt.llm.sampling import labelled_sample
-from forecourt.llm.words import find_words, hash_spans, mix, offsets_of, owners, ranges
+from forecourt.llm.sampling import copy_weights, labelled_sample
+from forecourt.llm.text_windows import compressed_lengths, sliding_windows, train_dictionary
+from forecourt.llm.words import offsets_of, owners
 from forecourt.llm.workers import Columns, map_slices, per_text
+from forecourt.sources.folders import staged
 
-WINDOW_WORDS = 32
-PASSAGE_WINDOWS = 6
-STEM_BYTES = 6
+PASSAGE_WINDOWS = 200
 
-_WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-# Spaces and punctuation beyond ASCII: the Latin-1, general and CJK blocks.
-_WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-# Zstandard stores a block raw unless it shrinks by a margin. This padding earns the margin, so that one match shows.
-_PADDING = bytes(64)
 _CALIBRATION_ONE_IN = 4
-_CHANCE_QUANTILE = 0.95
-_LEAST_LIFT = 5
+_LEAST_LIFT = 15
 _LEAST_G_STATISTIC = 12
-_SKETCH_BANDS = 16
-_BAND_HASHES = 4
-_NEAR_COPY_SIMILARITY = 0.7
+# What another ending adds to the length of a known window, and the gains that calibration may ask of such a one.
+_ENDING_BYTES = 4
+_GAINS = range(3, 10)
+# These bound what the trainer is given, however long the texts are.
+_MOST_TRAINING_WINDOWS = 30_000
+_LONGEST_TRAINING_WINDOW = 256
+_ORDINARY_BYTES = 1 << 18
+_TOXIC_BYTES = 1 << 21
 
 
 class Dictionaries(NamedTuple):
     ordinary: bytes
     toxic: bytes
-
-    def gains(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The gain of every window of the texts, and the offsets of each text's windows."""
-        codes, offsets = _word_codes(texts)
-        counts = -(-np.diff(offsets) // WINDOW_WORDS)
-        starts = np.repeat(offsets[:-1], counts) + ranges(0, counts) * WINDOW_WORDS
-        ends = np.minimum(starts + WINDOW_WORDS, np.repeat(offsets[1:], counts))
-        windows = [_PADDING + codes[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
-        as_ordinary, as_toxic = (_compressed_lengths(dictionary, windows) for dictionary in self)
-        return as_ordinary - as_toxic, offsets_of(counts)
+    window_words: int
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Fitted dictionaries with their calibration.
+class Thresholds(NamedTuple):
+    """Limits on a window's length as toxic text, and on its gain: how many bytes longer it is as ordinary text.
 
-    Attributes:
-        dictionaries: The two Zstandard dictionaries.
-        chance_gain: Windows that gain no more than this many bytes count for nothing.
-        intercept, slope: The logistic curve from a text's evidence to its score.
+    A window as short as the `known` ones that the toxic dictionary was trained on needs any gain to be flagged. One up
+    to `longest`, such as an unseen form of an insult, needs `least_gain`.
     """
 
-    dictionaries: Dictionaries
-    chance_gain: float
+    known: int
+    longest: int
+    least_gain: int
+
+    def flags(self, as_toxic: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        return (as_toxic <= self.longest) & (gains >= np.where(as_toxic <= self.known, 1, self.least_gain))
+
+
+class Curve(NamedTuple):
+    """A logistic curve from flagged windows to a score, with the weight of the texts that it was wrong about."""
+
+    errors: float
     intercept: float
     slope: float
 
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Two dictionaries with their calibration. Without them nothing is toxic."""
+
+    dictionaries: Dictionaries | None = None
+    thresholds: Thresholds | None = None
+    curve: Curve | None = None
+
     def score(self, text: ColumnOrName) -> Column:
         """The probability that the text is toxic, from 0 to 1.
 
-        Every window of the whole text is compressed, and the passage of neighbouring windows that gains most decides,
-        so an insult is not diluted by a long text. A null text, or one without words, scores as one without any gain.
+        Every window of the whole text is judged, and the `PASSAGE_WINDOWS` in a row of which most are flagged decide,
+        so an insult is not diluted by a long text. A null text, or one without words, has no flagged window.
         """
-        return per_text(self._score, text, "score double")["score"]
+        return per_text(self._score, text, "score double")["score"] if self.dictionaries else F.lit(0.0)
 
     def without_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, with all their columns, whose ``text`` scores below the threshold."""
+        """The rows, with all their columns, whose ``text`` scores below the threshold. Each is judged on its own."""
         return docs.where(self.score("text") < threshold)
 
     def _score(self, texts: pa.Array) -> Columns:
-        evidence = _evidence(self.dictionaries, self.chance_gain, texts)["evidence"]
-        return {"score": sigmoid(self.intercept + self.slope * evidence)}
+        (flagged,) = most_flagged(self.dictionaries, [self.thresholds], texts)
+        return {"score": sigmoid(self.curve.intercept + self.curve.slope * flagged)}
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = 20_000, window_words: int = 1
 ) -> ToxicityModel:
-    """Learn from the texts of at most `sample_rows` labelled documents.
+    """Learn from the whole texts of at most `sample_rows` labelled documents.
 
     `docs` has ``doc_id`` and ``text``; `labels` has ``doc_id`` and the column `label`, which is 0 for ordinary text.
-    Nulls in any of them are left out and other columns are ignored. Dictionaries from three quarters of the sample
-    are calibrated on the rest, and then trained again on all of it. Unless both classes have examples, every text
-    scores 0.
+    Nulls in any of them are left out and other columns are ignored. Repeated rows and near copies of a text count once.
+    Three quarters of the sample train the dictionaries and the rest calibrates them; of the thresholds that err least
+    the widest is taken, to let in unseen forms of a word. If no window tells the classes apart, every text scores 0.
+
+    Windows of one word learn insults from the fewest examples. Wider ones also learn phrases of innocent words.
     """
     flags = labels.select("doc_id", (F.col(label).cast("int") != 0).alias("toxic"))
     sample = labelled_sample(docs, flags, "toxic", sample_rows)
-    if len(sample.classes) < 2 or not sample.size:
-        return ToxicityModel(Dictionaries(b"", b""), 0.0, -np.inf, 0.0)
-
+    if len(sample.classes) < 2:
+        return ToxicityModel()
     held_back = F.col("draw") % _CALIBRATION_ONE_IN == 0
-    trial, unseen = _train_dictionaries(sample.rows.where(~held_back)), sample.rows.where(held_back)
-    chance_gain = _chance_gain(trial, unseen.where(F.col("target") == 0))
-    evidence = per_text(partial(_evidence, trial, chance_gain), "text", "evidence long")["evidence"]
-    judged = unseen.select(evidence, "target", "weight").toArrow()
-    curve = _logistic_curve(*(column.to_numpy() for column in judged.columns))
-    return ToxicityModel(_train_dictionaries(sample.rows), chance_gain, *curve)
-
-
-def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of two 64-bit codes for each lower-cased word, of its stem and of all of it; and the texts' offsets."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    words = find_words(plain, _WORD_BYTES)
-    stem_ends = np.minimum(words.ends, words.starts + STEM_BYTES)
-    stems = mix(hash_spans(words.data, words.starts, stem_ends) + (stem_ends < words.ends))
-    return np.stack([stems, words.hashes()], axis=1).view(np.int64), words.offsets
-
-
-def _codes_by_text(texts: pa.Array) -> list[np.ndarray]:
-    codes, offsets = _word_codes(texts)
-    return np.split(codes, offsets[1:-1])
-
-
-def _compressed_lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
-    # Faster strategies keep one candidate per hash slot, and would overlook some of the dictionary's words.
-    log = max(18, len(dictionary).bit_length() + 1)
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=log, hash_log=log, chain_log=log - 1, search_log=4, min_match=5
-    )
-    prepared = zstandard.ZstdCompressionDict(dictionary)
-    prepared.precompute_compress(compression_params=parameters)
-    compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
-    return np.fromiter((len(compress(window)) for window in windows), np.int64, len(windows))
-
-
-def _evidence(dictionaries: Dictionaries, chance_gain: float, texts: pa.Array) -> Columns:
-    """For each text, the most that any passage gains beyond chance."""
-    gains, offsets = dictionaries.gains(texts)
-    running, rows = offsets_of(np.maximum(gains - int(chance_gain), 0)), owners(offsets)
-    passage_ends = np.minimum(np.arange(len(gains)) + PASSAGE_WINDOWS, offsets[1:][rows])
-    best = np.zeros(len(texts), np.int64)
-    np.maximum.at(best, rows, running[passage_ends] - running[:-1])
-    return {"evidence": best}
-
-
-def _train_dictionaries(examples: DataFrame) -> Dictionaries:
-    """Each class's dictionary, with every code that tells it apart. A word's two codes stay side by side."""
-    telling = _telling_codes(examples)
-
-    def entries(batch: pa.RecordBatch) -> Columns:
-        codes, offsets = _word_codes(batch["text"])
-        targets = batch["target"].to_numpy()[owners(offsets)]
-        is_ordinary, is_toxic = (pc.is_in(codes.ravel(), own).to_numpy(False).reshape(-1, 2) for own in telling)
-        is_ordinary[:, 1] |= is_toxic[:, 0] & ~is_toxic[:, 1]
-        kept = np.where(targets[:, None] == 1, is_toxic, is_ordinary)
-        found = np.unique(np.column_stack([targets, kept, codes * kept])[kept.any(axis=1)], axis=0)
-        return {"target": found[:, 0], "entry": [row[3:][row[1:3] == 1].tobytes() for row in found]}
-
-    found = sorted(map_slices(examples, entries, "target long, entry binary").distinct().collect())
-    return Dictionaries(*(b"".join(row.entry for row in found if row.target == side) for side in (0, 1)))
-
-
-def _sketches(batch: pa.RecordBatch) -> Columns:
-    """Each text's MinHash sketch of its runs of three words."""
-    seeds, sketches = mix(np.arange(1, _SKETCH_BANDS * _BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1), []
-    for codes in _codes_by_text(batch["text"]):
-        words = np.pad(codes[:, 1], (0, max(0, 3 - len(codes)))).astype(np.uint64)
-        runs = mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])
-        blocks = np.array_split(runs, 1 + len(runs) // 4096)
-        sketches.append(np.min([np.outer(seeds, block).min(axis=1) for block in blocks], axis=0).tobytes())
-    return {"target": batch["target"], "draw": batch["draw"], "sketch": sketches}
-
-
-def _copy_weights(examples: DataFrame) -> dict[tuple[int, int], float]:
-    """Each text's weight by ``target`` and ``draw``, such that near copies within a class weigh 1 together."""
-    rows = sorted(map_slices(examples, _sketches, "target int, draw long, sketch binary").collect())
-    sketches = [np.frombuffer(row.sketch, np.uint64).reshape(_SKETCH_BANDS, _BAND_HASHES) for row in rows]
-    parents = list(range(len(rows)))
-
-    def root(text: int) -> int:
-        while parents[text] != text:
-            parents[text] = parents[parents[text]]
-            text = parents[text]
-        return text
-
-    for band in range(_SKETCH_BANDS):
-        firsts = {}
-        for text, (row, sketch) in enumerate(zip(rows, sketches)):
-            first = firsts.setdefault((row.target, sketch[band].tobytes()), text)
-            if root(first) != root(text) and np.mean(sketch == sketches[first]) >= _NEAR_COPY_SIMILARITY:
-                parents[root(text)] = root(first)
-    copies = Counter(map(root, range(len(rows))))
-    return {(row.target, row.draw): 1 / copies[root(text)] for text, row in enumerate(rows)}
-
-
-def _telling_codes(examples: DataFrame) -> tuple[pa.Array, pa.Array]:
-    """For each class, the codes that far more of its texts hold than of the other's, and that pass a G-test.
-
-    Near copies count once, which keeps the rare words of a text that was copied many times from passing.
+    ordinary, toxic = _training_windows(sample.rows.where(~held_back), window_words)
+    if not (ordinary and toxic):
+        return ToxicityModel()
+    trained = train_dictionary(ordinary, _ORDINARY_BYTES), train_dictionary(toxic, _TOXIC_BYTES)
+    dictionaries = Dictionaries(*trained, window_words)
+
+    known = int(np.quantile(compressed_lengths(dictionaries.toxic, toxic), 0.9, method="higher"))
+    candidates = [*(Thresholds(known, known + _ENDING_BYTES, gain) for gain in _GAINS), Thresholds(known, known, 1)]
+    counted = partial(_flagged_under_each, dictionaries, candidates)
+    flagged = per_text(counted, "text", "flagged array<long>")["flagged"]
+    judged = sample.rows.where(held_back).select(F.concat(F.array("target", "weight"), flagged)).collect()
+    is_toxic, weights, *counts = np.array(sorted(judged), float).reshape(-1, 2 + len(candidates)).T
+    curves = [_logistic_curve(count, is_toxic, weights) for count in counts]
+    return ToxicityModel(dictionaries, *min(zip(candidates, curves), key=lambda fitted: fitted[1].errors))
+
+
+def most_flagged(dictionaries: Dictionaries, thresholds: list[Thresholds], texts: pa.Array) -> np.ndarray:
+    """For each of the thresholds and each text, the flagged windows of the passage that has most."""
+    windows = sliding_windows(texts, dictionaries.window_words)
+    as_toxic = compressed_lengths(dictionaries.toxic, windows.distinct)
+    # A window that is too long as toxic text cannot be flagged, whatever its other length.
+    short = np.flatnonzero(as_toxic <= max(thresholds).longest)
+    gains = -as_toxic
+    gains[short] += compressed_lengths(dictionaries.ordinary, [windows.distinct[place] for place in short])
+
+    rows, most = owners(windows.offsets), np.zeros((len(thresholds), len(texts)), np.int64)
+    passage_ends = np.minimum(np.arange(len(rows)) + PASSAGE_WINDOWS, windows.offsets[1:][rows])
+    for limits, own in zip(thresholds, most):
+        running = offsets_of(limits.flags(as_toxic, gains)[windows.places])
+        np.maximum.at(own, rows, running[passage_ends] - running[:-1])
+    return most
+
+
+def _flagged_under_each(dictionaries: Dictionaries, thresholds: list[Thresholds], texts: pa.Array) -> Columns:
+    return {"flagged": most_flagged(dictionaries, thresholds, texts).T.tolist()}
+
+
+def _training_windows(examples: DataFrame, window_words: int) -> tuple[list[str], list[str]]:
+    """The commonest ordinary windows, and those that far more toxic texts hold than a G-test leaves to chance.
+
+    A long text holds many windows by chance, so each class is measured by the windows that its texts hold in all.
     """
-    weights, texts = _copy_weights(examples), Counter()
-    for (target, _), weight in weights.items():
-        texts[target] += weight
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        distinct = [np.unique_counts(of_text).values for of_text in _codes_by_text(batch["text"])]
-        codes, places = np.unique(np.concatenate(distinct), return_inverse=True)
-        targets, sizes = batch["target"].to_pylist(), [len(of_text) for of_text in distinct]
-        weight = np.repeat([weights[key] for key in zip(targets, batch["draw"].to_pylist())], sizes)
-        toxic = weight * np.repeat(targets, sizes)
-        return {"code": codes, "ordinary": np.bincount(places, weight - toxic), "toxic": np.bincount(places, toxic)}
-
-    if len(texts) < 2:
-        return pa.array([], pa.int64()), pa.array([], pa.int64())
-    toxic_share = texts[1] / (texts[0] + texts[1])
-    ordinary, toxic = F.sum("ordinary"), F.sum("toxic")
-    g_statistic = 2 * sum(
-        F.coalesce(holders * F.log(holders / (share * (ordinary + toxic))), F.lit(0))
-        for holders, share in ((ordinary, 1 - toxic_share), (toxic, toxic_share))
-    )
-    side = F.when(toxic / texts[1] >= _LEAST_LIFT * ordinary / texts[0], 1).when(
-        ordinary / texts[0] >= _LEAST_LIFT * toxic / texts[1], 0
-    )
-    passed = (
-        map_slices(examples, count, "code long, ordinary double, toxic double")
-        .groupBy("code")
-        .agg(side.alias("side"), g_statistic.alias("g"))
-        .where(F.col("side").isNotNull() & (F.col("g") >= _LEAST_G_STATISTIC))
-        .collect()
-    )
-    return tuple(pa.array([row.code for row in passed if row.side == wanted], pa.int64()) for wanted in (0, 1))
-
-
-def _chance_gain(dictionaries: Dictionaries, ordinary: DataFrame) -> float:
-    def histogram(batch: pa.RecordBatch) -> Columns:
-        gains, windows = np.unique_counts(dictionaries.gains(batch["text"])[0])
-        return {"gain": gains, "windows": windows}
-
-    counted = map_slices(ordinary, histogram, "gain long, windows long")
-    return counted.agg(F.percentile("gain", _CHANCE_QUANTILE, F.col("windows"))).first()[0] or 0.0
-
-
-def _logistic_curve(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method.
-
-    A weak prior, under which one telling word is not quite an even chance, keeps the curve finite when the classes
+    weights = copy_weights(examples)
+
+    def count_holders(batch: pa.RecordBatch) -> Columns:
+        windows, targets = sliding_windows(batch["text"], window_words), batch["target"].to_numpy()
+        places, rows = np.divmod(np.unique(windows.places * np.int64(len(batch)) + owners(windows.offsets)), len(batch))
+        weight = np.array([weights[key] for key in zip(targets.tolist(), batch["draw"].to_pylist())])
+        ordinary, toxic = (np.bincount(places, (weight * (targets == side))[rows]) for side in (0, 1))
+        return {"window": windows.distinct, "ordinary": ordinary, "toxic": toxic}
+
+    subtotals = map_slices(examples, count_holders, "window string, ordinary double, toxic double")
+    usable = subtotals.where(F.octet_length("window") <= _LONGEST_TRAINING_WINDOW)
+    holders = staged(usable.groupBy("window").agg(*totals("ordinary", "toxic")))
+    all_ordinary, all_toxic = holders.agg(*totals("ordinary", "toxic")).first()
+    if not (all_ordinary and all_toxic):
+        return [], []
+
+    ordinary, toxic = F.col("ordinary"), F.col("toxic")
+    share = (ordinary + toxic) / (all_ordinary + all_toxic)
+    terms = (own * F.log(own / (share * of_all)) for own, of_all in ((ordinary, all_ordinary), (toxic, all_toxic)))
+    beyond_chance = 2 * sum(map(F.zeroifnull, terms)) >= _LEAST_G_STATISTIC
+    is_telling = beyond_chance & (toxic / all_toxic >= _LEAST_LIFT * ordinary / all_ordinary)
+
+    def commonest(chosen: Column, count: Column) -> list[str]:
+        ranked = holders.where(chosen & (count > 0)).orderBy(F.round(count, 6).desc(), "window")
+        return [row.window for row in ranked.limit(_MOST_TRAINING_WINDOWS).collect()]
+
+    return commonest(~is_telling, ordinary), commonest(is_telling, toxic)
+
+
+def _logistic_curve(flagged: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> Curve:
+    """Fit by Newton's method.
+
+    A weak prior, which puts an even chance between one flagged window and two, keeps the curve finite when the classes
     do not overlap and rising when there is next to nothing to calibrate on.
     """
-    prior, pull = np.array([-5.0, 0.4]), np.diag([0.1, 20.0])
-    design = np.stack([np.ones(len(evidence)), evidence], axis=1)
+    even_at, prior = 1.5, np.array([0.0, 3.0])
+    design = np.stack([np.ones(len(flagged)), flagged - even_at], axis=1)
     weights = weights / weights.min(initial=np.inf)
 
     def loss(curve: np.ndarray) -> float:
         logits = design @ curve
-        return weights @ (np.logaddexp(0, logits) - is_toxic * logits) + (curve - prior) @ pull @ (curve - prior) / 2
+        return weights @ (np.logaddexp(0, logits) - is_toxic * logits) + (curve - prior) @ (curve - prior) / 2
 
     curve = prior
     for _ in range(30):
         chances = sigmoid(design @ curve)
-        gradient = design.T @ (weights * (chances - is_toxic)) + pull @ (curve - prior)
-        step = np.linalg.solve((design.T * (weights * chances * (1 - chances))) @ design + pull, gradient)
+        gradient = design.T @ (weights * (chances - is_toxic)) + curve - prior
+        step = np.linalg.solve((design.T * (weights * chances * (1 - chances))) @ design + np.eye(2), gradient)
         curve = min((curve - step / 2**halvings for halvings in range(10)), key=loss)
-    return float(curve[0]), float(curve[1])
+    errors = round(weights @ ((design @ curve >= 0) != is_toxic), 6)
+    return Curve(float(errors), float(curve[0] - even_at * curve[1]), float(curve[1]))

@@ -1,5 +1,6 @@
 """Each stage of the pipeline on what the one before it kept."""
 
+import random
 from statistics import fmean
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 import corpus_pipeline
 from forecourt.llm.tables import read_table
 from forecourt.sources.folders import staged
-from tests.llm.support import ODD_TEXTS, components, frame, with_clashing
+from tests.llm.support import ODD_TEXTS, components, frame, invented_words, with_clashing
 from tests.llm.test_jaccard_join import true_links
+from tests.llm.test_toxicity import labelled
 from tests.support.compare import values
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -38,3 +40,19 @@ def test_odd_and_empty_corpora_without_labels_go_through(spark, tmp_path, is_emp
     frame(spark, "doc_id long, quality int, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
     packed = {one for (one,) in values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")}
     assert packed == (set() if is_empty else {None, *range(len(ODD_TEXTS))})
+
+
+def test_trained_stages_decide_on_odd_and_very_long_rows(spark, tmp_path):
+    texts, toxic = labelled(1, 300)
+    junk = [f"{one} ### $$$ " * 20 for one in range(60)]
+    long_text = " ".join(invented_words(random.Random(2), 60_000))
+    twice, nameless = (" ".join(invented_words(random.Random(seed), 150)) for seed in (3, 4))
+    odd = [(1000, None), (1001, ""), (1002, twice), (1002, twice), (None, nameless)]
+    odd += [(1003, f"{long_text} oaf dolt oaf"), (1004, long_text), (1005, f"{long_text} ka")]
+    rows = [(one, text, None, None, None) for one, text in (*enumerate(texts + junk), *odd)]
+    with_clashing(frame(spark, DOCUMENTS, rows), "score key pool").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(one, int(one < 300), is_toxic) for one, is_toxic in enumerate(toxic + [0] * 60)]
+    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+
+    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0 AND coalesce(doc_id, 300) >= 300")
+    assert values(first_pieces, "doc_id") == [(None,), (1002,), (1004,)]

@@ -1,14 +1,18 @@
 """Toxicity scores on held-out texts. The texts and their insults are made up for these tests."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from forecourt.llm.queries import toxicity_scores
 from forecourt.llm.tables import read_table
-from forecourt.llm.toxicity import WINDOW_WORDS, fit_toxicity_model
+from forecourt.llm.text_windows import compressor, with_margins
+from forecourt.llm.toxicity import PASSAGE_WINDOWS, fit_toxicity_model, most_flagged
 from tests.llm.support import DOCS, ODD_TEXTS, documents, frame, invented_words, with_clashing
 from tests.support.compare import values
 
@@ -39,11 +43,27 @@ def model(spark):
     return fit_toxicity_model(docs, with_clashing(frame(spark, LABELS, flags), "text draw"))
 
 
-def test_only_the_window_with_the_insult_compresses_better_with_the_toxic_dictionary(model):
-    words = invented_words(random.Random(3), 3 * WINDOW_WORDS)
-    words[WINDOW_WORDS + 5] = "oaf"
-    gains, offsets = model.dictionaries.gains(pa.array([None, " ".join(words)]))
-    assert list(offsets) == [0, 0, 3] and list(gains > model.chance_gain + 3) == [False, True, False]
+def score_by_a_plain_loop(model, text: str) -> float:
+    (ordinary, toxic, width), (known, longest, least_gain) = model.dictionaries, model.thresholds
+    words, flags = re.findall(r"\w+", text.lower()), []
+    for start in range(len(words)):
+        window = with_margins(" ".join(words[start : start + width]))
+        as_ordinary, as_toxic = len(compressor(ordinary)(window)), len(compressor(toxic)(window))
+        flags.append(as_toxic <= longest and as_ordinary - as_toxic >= (1 if as_toxic <= known else least_gain))
+    worst = max((sum(flags[start : start + PASSAGE_WINDOWS]) for start in range(len(flags))), default=0)
+    return 1 / (1 + math.exp(-model.curve.intercept - model.curve.slope * worst))
+
+
+def test_both_dictionaries_are_trained_ones_that_hold_text_of_their_own_class(model):
+    ordinary, toxic, _ = model.dictionaries
+    assert all(zstandard.ZstdCompressionDict(dictionary).dict_id() for dictionary in (ordinary, toxic))
+    assert all(insult.encode() in toxic and insult.encode() not in ordinary for insult in INSULTS)
+    assert b" kalo\n" in ordinary and b" kalo\n" not in toxic
+
+
+def test_scores_are_those_of_compressing_every_window_in_a_plain_loop(spark, model):
+    texts = [*labelled(3, 60)[0], "", "oaf" + " ka" * (PASSAGE_WINDOWS - 2) + " oaf oaf"]
+    assert scores(spark, model, texts) == pytest.approx([score_by_a_plain_loop(model, text) for text in texts])
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -59,11 +79,22 @@ def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
 
 
 def test_an_innocent_word_with_the_stem_of_an_insult_is_no_evidence(spark, model):
-    texts = [f"{word} {'ka ' * WINDOW_WORDS}" * 6 for word in ("blockhouse", "blockheads")]
+    texts = [f"{word} {'ka ' * 32}" * 6 for word in ("blockhouse", "blockheads")]
     innocent, inflected = scores(spark, model, texts)
     assert innocent < 0.5 < inflected
 
 
+def test_wider_windows_learn_a_phrase_of_innocent_words_also_from_a_very_long_text(spark):
+    rng = random.Random(6)
+    texts = [" ".join(invented_words(rng, 100_000 if one < 2 else 40)) for one in range(200)]
+    texts = [f"get lost {text} get lost" if one % 2 else f"lost {text} get ka lost" for one, text in enumerate(texts)]
+    labels = frame(spark, LABELS, [(one, one % 2) for one in range(200)])
+    model = fit_toxicity_model(documents(spark, texts), labels, window_words=2)
+    unseen = ["Get lost, ka! Get lost.", "ka lost mi get lo lost su get"]
+    phrase, apart = scores(spark, model, unseen)
+    assert apart < 0.5 < phrase == pytest.approx(score_by_a_plain_loop(model, unseen[0]))
+
+
 def test_insults_that_only_occur_beside_commoner_ones_are_learnt_but_not_the_words_of_near_copies(spark):
     rng, rarer = random.Random(5), INSULTS[3:]
     texts = [" ".join(invented_words(rng, 100)) for _ in range(400)]
@@ -74,8 +105,8 @@ def test_insults_that_only_occur_beside_commoner_ones_are_learnt_but_not_the_wor
     model = fit_toxicity_model(documents(spark, texts), labels)
 
     words = [*rarer, "quince", "medlar", "sorrel"]
-    gains, _ = model.dictionaries.gains(pa.array([f"ka {word} ka" for word in words]))
-    assert [word for word, gain in zip(words, gains) if gain > model.chance_gain + 3] == rarer
+    (flagged,) = most_flagged(model.dictionaries, [model.thresholds], pa.array([f"ka {word} ka" for word in words]))
+    assert [word for word, count in zip(words, flagged) if count] == rarer
 
 
 def test_odd_texts_score_low(spark, model):
