@@ -78,8 +78,9 @@ def test_skewed_text_and_null_keys_are_read_once_and_evenly(spark, tmp_path):
     url = "jdbc:derby:memory:upstream;create=true"
     name = F.when(F.col("id") % 3 == 0, "O'Hare").when(F.col("id") % 3 == 1, F.concat(F.lit("depot-"), F.col("id")))
     upstream = spark.range(400).select(name.alias("DEPOT"), F.nullif(F.col("id") * F.col("id"), F.lit(9)).alias("LINE"))
-    upstream.fillna("").coalesce(1).write.option("createTableColumnTypes", "DEPOT VARCHAR(20)").jdbc(url, "DEPOT_LINES")
     database = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
+    database.executeUpdate("CREATE TABLE DEPOT_LINES (DEPOT VARCHAR(20), LINE BIGINT)")
+    upstream.fillna("").coalesce(1).write.jdbc(url, "DEPOT_LINES", "append")
     database.executeUpdate("UPDATE DEPOT_LINES SET DEPOT = NULL WHERE DEPOT = ''")
     spec = TableSpec("depot_lines", "depot string, line bigint", key=("depot", "line"))
     read = JdbcSource(spark, url, connections=5).read(spec)
