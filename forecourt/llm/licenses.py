@@ -33,6 +33,8 @@ _SENTENCE_END = r"\n|(?<=[.!?]) "
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 _SPDX_TAG = r"spdx-license-identifier:[\s(]*([\w.-]*?\w)(?:-only|-or-later)?\.?(?![\w.-])"
 _DENIAL = r"(?:\bnot|\bnever|\bno longer|n['’]t)\s+(?:\w+\s+){1,3}under\b"
+# Names this short, such as MIT, are everyday words in some language, and alone they state no licence.
+_LONGEST_CHANCE_WORD = 4
 # A stretch runs over sentences of so many words, this share of them from the templates, and over so many between them.
 _LEAST_WORDS, _LEAST_KNOWN_SHARE, _WIDEST_GAP = 5, 0.85, 6
 _FULL_TEXTS = Path(__file__).with_name("license_texts")
@@ -51,6 +53,7 @@ class _Templates:
         index: Each ``template`` with its ``license``, ``length`` and ``is_notice``, and its terms' ``unit_weight``.
         vocabulary: All their words.
         cues: Words of which a text needs one to match a notice, that is, a template of one sentence.
+        firm: The notices' words that are long or are cues with a digit. A short cue needs one of them beside it.
         sizes: The numbers of words of the notices, by their first word.
     """
 
@@ -59,6 +62,7 @@ class _Templates:
     index: DataFrame
     vocabulary: list[str]
     cues: list[str]
+    firm: list[str]
     sizes: dict[str, list[int]]
 
     @classmethod
@@ -76,8 +80,11 @@ class _Templates:
         vocabulary = [row.term for row in rarity.where(~F.col("term").contains(" ")).collect()]
         notices = known.where("is_notice").select(_words(F.lower("text")).alias("words"))
         sizes = notices.groupBy(F.get("words", 0)).agg(F.collect_set(F.size("words"))).dropna().collect()
-        cues = _cues(index.where("is_notice").select("template", "term", "unit_weight").collect(), least_similarity)
-        return cls(licenses, rarity, index, vocabulary, cues, dict(sizes))
+        notice_terms = index.where("is_notice").select("template", "term", "unit_weight").collect()
+        cues = _cues(notice_terms, least_similarity)
+        long_words = {term for _, term, _ in notice_terms if " " not in term and len(term) > _LONGEST_CHANCE_WORD}
+        firm = sorted(long_words.union(cue for cue in cues if not cue.isalpha())) or cues
+        return cls(licenses, rarity, index, vocabulary, cues, firm, dict(sizes))
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -181,7 +188,8 @@ def _passages(lowered: Column, known: _Templates) -> Column:
         familiar = F.size(F.filter(words, lambda word: word.isin(known.vocabulary)))
         is_worded = (F.size(words) >= _LEAST_WORDS) & (familiar >= _LEAST_KNOWN_SHARE * F.size(words))
         is_cued = F.exists(words, lambda word: word.isin("spdx", *known.cues))
-        return F.struct(*named(is_worded=is_worded, is_cued=is_cued))
+        is_firm = F.exists(words, lambda word: word.isin("spdx", *known.firm))
+        return F.struct(*named(is_worded=is_worded, is_cued=is_cued & is_firm))
 
     def stretches(sentences: Column, worded: Column) -> Column:
         def is_far(place: Column, neighbour: Column) -> Column:
