@@ -62,15 +62,16 @@ def with_margins(window: str) -> bytes:
     return f"  {window}\n\n\n\n\n\n\n\n\n\n".encode()
 
 
-def train_dictionary(windows: Sequence[str], most_bytes: int) -> bytes:
-    """What Zstandard's trainer makes of some windows. If they all fit, it is allowed to keep them in one piece."""
-    # The trainer trims what it has seen before off the end of a piece, so an empty window protects the last margin.
+def train_dictionary(windows: Sequence[str]) -> bytes:
+    """What Zstandard's trainer makes of some windows.
+
+    It may keep them in one segment, since shorter segments cut through windows, which then compress like unknown ones.
+    """
+    # The trainer trims what it has seen before off the end of a segment, so an empty window protects the last margin.
     samples = [with_margins(window) for window in (*windows, "")]
-    size = sum(map(len, samples))
-    if 2 * size + _TABLE_BYTES > most_bytes:
-        return zstandard.train_dictionary(most_bytes, samples, k=64, d=8, split_point=1.0).as_bytes()
-    repeated = samples * _LEAST_SAMPLES
-    return zstandard.train_dictionary(2 * size + _TABLE_BYTES, repeated, k=2 * size, d=8, split_point=1.0).as_bytes()
+    room = 2 * sum(map(len, samples))
+    trained = zstandard.train_dictionary(room + _TABLE_BYTES, samples * _LEAST_SAMPLES, k=room, d=8, split_point=1.0)
+    return trained.as_bytes()
 
 
 def compressed_lengths(dictionary: bytes, windows: Sequence[str]) -> np.ndarray:

@@ -36,10 +36,9 @@ _LEAST_G_STATISTIC = 12
 _ENDING_BYTES = 4
 _GAINS = range(3, 10)
 # These bound what the trainer is given, however long the texts are.
-_MOST_TRAINING_WINDOWS = 30_000
+_MOST_ORDINARY_WINDOWS = 12_000
+_MOST_TOXIC_WINDOWS = 30_000
 _LONGEST_TRAINING_WINDOW = 256
-_ORDINARY_BYTES = 1 << 18
-_TOXIC_BYTES = 1 << 21
 
 
 class Dictionaries(NamedTuple):
@@ -116,8 +115,7 @@ def fit_toxicity_model(
     ordinary, toxic = _training_windows(sample.rows.where(~held_back), window_words)
     if not (ordinary and toxic):
         return ToxicityModel()
-    trained = train_dictionary(ordinary, _ORDINARY_BYTES), train_dictionary(toxic, _TOXIC_BYTES)
-    dictionaries = Dictionaries(*trained, window_words)
+    dictionaries = Dictionaries(train_dictionary(ordinary), train_dictionary(toxic), window_words)
 
     known = int(np.quantile(compressed_lengths(dictionaries.toxic, toxic), 0.9, method="higher"))
     candidates = [*(Thresholds(known, known + _ENDING_BYTES, gain) for gain in _GAINS), Thresholds(known, known, 1)]
@@ -177,11 +175,11 @@ def _training_windows(examples: DataFrame, window_words: int) -> tuple[list[str]
     beyond_chance = 2 * sum(map(F.zeroifnull, terms)) >= _LEAST_G_STATISTIC
     is_telling = beyond_chance & (toxic / all_toxic >= _LEAST_LIFT * ordinary / all_ordinary)
 
-    def commonest(chosen: Column, count: Column) -> list[str]:
+    def commonest(chosen: Column, count: Column, most: int) -> list[str]:
         ranked = holders.where(chosen & (count > 0)).orderBy(F.round(count, 6).desc(), "window")
-        return [row.window for row in ranked.limit(_MOST_TRAINING_WINDOWS).collect()]
+        return [row.window for row in ranked.limit(most).collect()]
 
-    return commonest(~is_telling, ordinary), commonest(is_telling, toxic)
+    return commonest(~is_telling, ordinary, _MOST_ORDINARY_WINDOWS), commonest(is_telling, toxic, _MOST_TOXIC_WINDOWS)
 
 
 def _logistic_curve(flagged: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> Curve:
