@@ -113,7 +113,8 @@ def test_spellings_of_an_address_share_a_key(spark):
 
 @pytest.mark.parametrize("run_rows", [7, 200_000])
 def test_the_index_is_that_of_one_sort_although_a_url_spans_many_ranges(spark, run_rows):
-    rng, times = random.Random(2), [None, datetime(2025, 1, 1), datetime(2025, 1, 1, 0, 0, 0, 500), datetime(2026, 1, 1)]
+    rng = random.Random(2)
+    times = [None, datetime(2025, 1, 1), datetime(2025, 1, 1, 0, 0, 0, 500), datetime(2026, 1, 1)]
     urls = ["hot"] * 20 + ["", "a", "a\0", "a b", "é", "😀", "\uffff", *(f"page-{one}" for one in range(30))]
     rows = [
         (rng.choice([None, -5, 3, 16]), rng.choice(urls), rng.choice(times), *[None] * 4, rng.choice("ab"), one)
