@@ -1,13 +1,16 @@
 """Language identification on held-out texts. The languages of the small tests are made up from syllables."""
 
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from forecourt.llm import language
-from forecourt.llm.ftrl import Ftrl
+from forecourt.llm.ftrl import FEATURE_BITS, Ftrl
 from forecourt.llm.language import UNDETERMINED, fit_language_model
 from forecourt.llm.queries import language_predictions
 from forecourt.llm.tables import read_table
@@ -43,6 +46,33 @@ def test_ngrams_stay_within_a_text_and_ignore_case_and_punctuation():
     assert first == last and sorted(first.values()) == [1, 2, 2, 2, 2, 2, 2, 2, 3]
 
 
+def test_a_model_that_met_a_very_long_text_predicts_as_a_plain_loop_over_ngrams(spark):
+    def ngrams(text: str) -> Counter:
+        letters, found = re.sub(r"[\W\d_]+", " ", f" {text.lower()} "), Counter()
+        for start in range(len(letters)):
+            hashed = 0
+            for letter in letters[start : start + 3]:
+                hashed = ((hashed ^ hashed >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+                found[hashed >> 32 - FEATURE_BITS] += 1
+        return found
+
+    rows = [*corpus(3, 150), (150, "ka ter an su " * 15_000, "north")]
+    model = fit_language_model(frame(spark, LABELLED, rows))
+    holders = Counter(feature for _, text, _ in rows for feature in ngrams(text))
+    idf = {feature: 1 + np.log((1 + len(rows)) / (1 + count)) for feature, count in holders.items()}
+
+    texts, expected = [text for _, text, _ in corpus(4, 30, most_words=3)] + ["Ka-lo, 12 МИ!"], []
+    for text in texts:
+        vector = {feature: (1 + np.log(count)) * idf.get(feature, 0) for feature, count in ngrams(text).items()}
+        scores = model.weights[:, list(vector)] @ list(vector.values()) / np.linalg.norm(list(vector.values()))
+        odds = np.exp((scores + model.intercepts) / model.temperature)
+        expected.append((model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4)))
+    assert predictions(spark, model, texts) == expected
+
+    undecided = replace(model, weights=0 * model.weights, intercepts=0 * model.intercepts)
+    assert predictions(spark, undecided, ["ka"]) == [("east", pytest.approx(1 / 3))]
+
+
 def test_scores_are_calibrated_on_unseen_texts(spark, model):
     _, texts, langs = zip(*corpus(2, 2000, most_words=12))
     found, scores = map(np.array, zip(*predictions(spark, model, texts)))

@@ -1,14 +1,18 @@
 """Ordinal quality grades on held-out texts. The spoiled texts are made up for these tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forecourt.llm import quality
+from forecourt.llm.ftrl import FEATURE_BITS
 from forecourt.llm.quality import fit_quality_model
 from forecourt.llm.queries import quality_grades
 from forecourt.llm.tables import read_table
+from forecourt.llm.words import find_words, mix
 from tests.llm.support import DOCS, documents, frame, invented_words, with_clashing
 from tests.support.compare import values
 
@@ -38,6 +42,23 @@ def model(spark):
     return fit_quality_model(docs, with_clashing(frame(spark, RATINGS, ratings), "text draw"), grade="stars")
 
 
+def test_grades_are_those_of_a_plain_loop_over_words_and_their_shapes(spark, model):
+    lower_case, shouted = 0b000001, 0b100010
+    texts, expected = [*rated(5, 12)[0], "ka ka KA!! KA!!"], []
+    for text in texts:
+        features, previous_word, previous_shape = Counter(), None, 0
+        for word in text.split():
+            shape = (shouted if word.isupper() else lower_case) << 1 | (word == previous_word)
+            shapes = mix(np.array([shape, previous_shape + 1 << 16 | shape], np.uint64))
+            features.update(int(one) >> 64 - FEATURE_BITS for one in (*find_words(pa.array([word])).hashes(), *shapes))
+            previous_word, previous_shape = word, shape
+        score = sum(model.weights[0, one] * (count / features.total()) ** 0.5 for one, count in features.items())
+        reaching = [1, *(1 / (1 + np.exp(threshold - score)) for threshold in model.thresholds), 0]
+        mean = sum(grade * (reaching[nth] - reaching[nth + 1]) for nth, grade in enumerate(model.grades))
+        expected.append(pytest.approx((mean, reaching[2]), abs=1e-5))
+    assert graded(spark, model, texts, at_least=3) == expected
+
+
 def test_the_gradient_is_that_of_the_cumulative_link_likelihood():
     targets, point = np.arange(4), np.array([0.3, -1.0, 0.2, -0.5])
 
