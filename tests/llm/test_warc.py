@@ -139,4 +139,5 @@ def test_an_empty_table_gives_no_archive_and_no_index(spark, tmp_path):
 
 
 def test_the_query_matches_its_definition(spark, sample_dir):
-    assert_matches_definition(archived_pages(spark, sample_dir).select(*SUMMARY), "archived_pages", sample_dir, "pages")
+    payloads = archived_pages(spark, sample_dir).select(*SUMMARY)
+    assert_matches_definition(payloads, "archived_payloads", sample_dir, "pages")
