@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import links
 from forecourt.llm.vectors import as_matrix
+from forecourt.llm.window_counts import colliding_pairs
 from forecourt.llm.workers import Columns, map_groups, ship_package
 from forecourt.operators.joins import salted_join
 from forecourt.sources.folders import staged
@@ -93,15 +94,7 @@ class CollisionCounter:
         """The positions of the pairs of unit vectors that collide often enough."""
         directions = _directions(self.seed, queries.shape[1], self.projections)
         reach = self.window * sqrt(2 - 2 * self.threshold)
-        rank_type = np.min_scalar_type(len(others))
-        collisions, ranks = np.zeros((len(queries), len(others)), np.uint8), np.empty(len(others), rank_type)
-        for centres, values in zip((queries @ directions).T, (others @ directions).T):
-            order = np.argsort(values)
-            ranks[order] = np.arange(len(others))
-            first, end = np.searchsorted(values[order], [centres - reach, centres + reach]).astype(rank_type)
-            # A rank before the window wraps around in unsigned arithmetic, so one comparison tests both ends.
-            collisions += (ranks - first[:, None] < (end - first)[:, None]).view(np.uint8)
-        return np.nonzero(collisions >= self.least_collisions)
+        return colliding_pairs(queries @ directions, others @ directions, reach, self.least_collisions)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, counter: CollisionCounter = CollisionCounter()) -> DataFrame:
