@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import ColumnOrName, named
 from forecourt.llm import links
 from forecourt.llm.expressions import let
+from forecourt.llm.succession import Succession, of_next
 from forecourt.operators.joins import salted_join
 from forecourt.sources.folders import staged
 
@@ -73,6 +74,28 @@ class SpotSignatures:
         shorter, longer = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
         return (shorter >= F.floor(self.threshold * longer)) & (likeness(one, other) >= self.threshold)
 
+    def compare_edits(self, docs: Succession) -> DataFrame:
+        """How alike each whole ``text`` is to its ``edited_text`` and, as a yardstick, to the next document.
+
+        A good threshold lies between the two. Each row of the ring gives one row, with the fingerprints of both its
+        texts. A null text counts as empty, and two texts without words are wholly alike.
+        """
+        signed = docs.with_column("own", self.signatures("text")).with_column("next", of_next("own")).rows()
+        return signed.withColumn("edited", self.signatures("edited_text")).select(
+            "doc_id",
+            *named(
+                n_chars=F.length("text").cast("long"),
+                edited_sha256=F.sha2(F.coalesce("edited_text", F.lit("")), 256),
+                fingerprint=fingerprint("own"),
+                edited_fingerprint=fingerprint("edited"),
+                near_edited=likeness("own", "edited"),
+                near_next=likeness("own", "next"),
+                length_partition=self.partition("own"),
+                matches_edited=self.match("own", "edited"),
+                matches_next=self.match("own", "next"),
+            ),
+        )
+
     def classes(self, docs: DataFrame) -> DataFrame:
         """For each document: ``doc_id``, ``n_signatures`` and ``component_id``, the smallest id that matches reach.
 

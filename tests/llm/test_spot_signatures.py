@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.queries import spot_signature_classes
 from forecourt.llm.spot_signatures import SpotSignatures, fingerprint, likeness
+from forecourt.llm.succession import Succession, of_next
 from forecourt.llm.tables import read_table
 from tests.llm import support
 from tests.llm.support import DOCS, ODD_TEXTS, documents, edited, frame, invented_words
 from tests.support.compare import values
+from tests.support.plans import physical_plan
 
 
 def spots_of(text: str | None, spots: SpotSignatures = SpotSignatures()) -> set[tuple[str, ...]]:
@@ -108,3 +110,22 @@ def test_an_empty_table_has_no_classes(spark):
 def test_the_query_finds_the_classes_of_all_pairs(spark, sample_dir):
     texts = dict(values(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     assert values(spot_signature_classes(spark, sample_dir)) == expected_classes(texts)
+
+
+def test_edits_and_next_documents_are_compared_as_plain_sets_are_after_one_shuffle(spark):
+    rng = random.Random(8)
+    texts = [*(" ".join(invented_words(rng, length)) for length in (3, 40, 40, 300, 20_000)), *ODD_TEXTS]
+    docs = support.with_clashing(documents(spark, texts), "own next edited fingerprint")
+    longer = F.concat_ws(" ", "text", F.substring(of_next("text"), 1, 30))
+    compared = SpotSignatures().compare_edits(Succession.of(docs).with_column("edited_text", longer))
+
+    def jaccard(one: str, other: str) -> float:
+        x, y = spots_of(one), spots_of(other)
+        return len(x & y) / len(x | y) if x | y else 1.0
+
+    ring = [text or "" for text in texts]
+    assert values(compared, "doc_id", "n_chars", "near_edited", "near_next") == [
+        (one, len(text), pytest.approx(jaccard(text, f"{text} {other[:30]}")), pytest.approx(jaccard(text, other)))
+        for one, (text, other) in enumerate(zip(ring, ring[1:] + ring[:1]))
+    ]
+    assert physical_plan(compared).count("Exchange hashpartitioning") == 1
