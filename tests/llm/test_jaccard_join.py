@@ -19,6 +19,7 @@ from forecourt.llm.segments import Shingling
 from tests.llm import support
 from tests.llm.support import DOCS, ODD_TEXTS, documents, edited, frame, invented_words
 from tests.support.compare import values
+from tests.support.plans import AS_IF_LARGE, configured
 
 
 def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
@@ -76,6 +77,14 @@ def test_classes_are_the_components_of_all_links(spark):
     assert values(similarity_classes(docs)) == [(one, len(shingles(texts[one])), expected[one]) for one in texts]
 
 
+def test_classes_are_the_same_when_nothing_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "broadcast_if_small", lambda table: table)
+    texts = dict(enumerate(borderline_corpus(seed=5)))
+    with configured(spark, AS_IF_LARGE):
+        found = values(similarity_classes(documents(spark, texts.values())), "doc_id", "component_id")
+    assert dict(found) == support.components(texts, true_links(texts))
+
+
 def test_link_counts_include_every_copy(spark):
     distinct = borderline_corpus(seed=3)
     texts = dict(enumerate([*distinct, *distinct[:60], *distinct[:20], *ODD_TEXTS]))
