@@ -6,8 +6,13 @@ from functools import cache
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_SPARE = ".spare"
+# A file that was cut off is no JSON, or fails its checksum.
+_HALF_WRITTEN = (ValueError, Py4JJavaError)
+
 
 class Folder:
     """Lists a folder and keeps small files in it through Hadoop's file system API."""
@@ -54,11 +59,21 @@ class Folder:
             stream.close()
 
     def read_json(self, name: str) -> Any:
-        """A small file's value; None if it is missing, or was left empty by a job that stopped."""
-        return json.loads(self.read_text(name) or "null") if (self / name).exists() else None
+        """A small file's value, taken from its spare if a stop left it half written; None if it is missing."""
+        try:
+            return self._parsed(name)
+        except _HALF_WRITTEN:
+            return json.loads(self.read_text(name + _SPARE))
 
     def write_json(self, name: str, value: Any) -> None:
-        (self / name)._write(json.dumps(value).encode())
+        """Write a small file and its spare in such an order that one of the two is whole at any moment."""
+        copies = [name + _SPARE, name]
+        try:
+            self._parsed(name)
+        except _HALF_WRITTEN:
+            copies.reverse()
+        for copy in copies:
+            (self / copy)._write(json.dumps(value).encode())
 
     def publish_text(self, name: str, text: str) -> None:
         self.publish_bytes(name, text.encode())
@@ -76,6 +91,9 @@ class Folder:
         if file_system.exists(new_path) or not file_system.rename(path, new_path):
             raise FileExistsError(f"{target.path} was written by another job")
 
+    def _parsed(self, name: str) -> Any:
+        return json.loads(self.read_text(name)) if (self / name).exists() else None
+
     def _write(self, content: bytes) -> None:
         file_system, path = self._resolve()
         stream = file_system.create(path, True)

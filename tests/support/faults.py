@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.sources.catalog import TableSpec
+from forecourt.sources.folders import Folder
 from forecourt.sources.readers import ParquetExtracts
 
 
@@ -21,6 +23,21 @@ def stopping_at(owner: object, method: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_within_write(number: int, kept_bytes: int) -> Iterator[None]:
+    """The block is stopped in its write of a small file that has this number, from 0, after so many bytes."""
+    write, numbers = Folder._write, count()
+
+    def cut_off(file: Folder, content: bytes) -> None:
+        is_fatal = next(numbers) == number
+        write(file, content[:kept_bytes] if is_fatal else content)
+        if is_fatal:
+            raise RuntimeError("stopped")
+
+    with patch.object(Folder, "_write", cut_off), pytest.raises(RuntimeError, match="stopped"):
+        yield
+
+
 def dying_once(rows: DataFrame) -> DataFrame:
     """The rows, from tasks whose first attempt fails after it has passed all of them on."""
 

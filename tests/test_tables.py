@@ -14,7 +14,7 @@ from forecourt.sources.layout import Layout, ranged
 from forecourt.sources.readers import literal_rows
 from forecourt.sources.warehouse import Table
 from tests.support.compare import values
-from tests.support.faults import dying_once, stopping_at
+from tests.support.faults import dying_once, stopping_at, stopping_within_write
 from tests.support.plans import AS_IF_LARGE, configured, physical_plan
 from tests.support.tables import data_files, rewritten_partitions
 
@@ -74,6 +74,34 @@ def test_a_unit_that_stopped_while_publishing_is_completed_by_the_next(warehouse
     assert (values(table.read()), values(log.read()), table.version()) == ([(1, "b")], [(2, "logged")], 2)
 
 
+def test_a_stop_within_any_write_of_progress_or_description_loses_and_doubles_no_batch(warehouse, rows):
+    log = warehouse.table("area/log").ensure("id bigint, v string")
+
+    def deliver(batch: int) -> None:
+        with warehouse.unit_of_work("job", f"batch {batch}") as work:
+            if not work.is_done:
+                log.append(rows((batch, "logged")), work)
+
+    for write, kept_bytes in enumerate([0, 9, 0, 9, 9, 0]):
+        with stopping_within_write(write, kept_bytes):
+            deliver(write)
+        deliver(write)
+    assert values(log.read(), "id") == [(batch,) for batch in range(6)]
+
+
+def test_a_small_file_outlives_one_stop_after_another(warehouse):
+    folder = warehouse.folder
+    folder.write_json("state.json", "first")
+    for write, value, found in [(0, "second", "first"), (1, "third", "third"), (0, "fourth", "third")]:
+        with stopping_within_write(write, kept_bytes=3):
+            folder.write_json("state.json", value)
+        assert folder.read_json("state.json") == found
+    folder.write_json("state.json", "fifth")
+    # Cut off on purpose, behind the back of the file system's checksum.
+    Path(folder.path, "state.json").write_text('"fi')
+    assert folder.read_json("state.json") == "fifth"
+
+
 def test_a_failed_unit_leaves_every_table_as_it_was_and_no_staged_rows(warehouse, rows):
     table, other = warehouse.table("area/t"), warehouse.table("area/other")
     table.replace(rows((1, "old")))
