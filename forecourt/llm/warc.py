@@ -9,7 +9,9 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
-from itertools import chain, count
+from io import BytesIO
+from itertools import chain, count, groupby
+from operator import itemgetter
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -19,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import named
+from forecourt.functions.columns import any_null, named
 from forecourt.llm.shuffles import shuffle_width
 from forecourt.llm.warc_records import DamagedArchive, Record, packed_record, read_records
 from forecourt.llm.workers import SLICE_BYTES, SLICE_ROWS, arrow_schema, ship_package, slices
@@ -101,21 +103,34 @@ def read_archives(archives: DataFrame, with_payloads: bool = False) -> DataFrame
     fields = arrow_schema(CAPTURE_SCHEMA)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        captures, held = [], 0
-        for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            for capture in _read_archive(archive):
-                captures.append(capture if with_payloads else capture | {"payload": None})
-                held += len(captures[-1]["payload"] or b"")
-                if held >= SLICE_BYTES or len(captures) >= SLICE_ROWS:
-                    yield pa.RecordBatch.from_pylist(captures, fields)
-                    captures, held = [], 0
-        yield pa.RecordBatch.from_pylist(captures, fields)
+        files = (archive for batch in batches for archive in batch["archive"].to_pylist())
+        captures = chain.from_iterable(map(_read_archive, files))
+        return _in_batches(captures if with_payloads else (capture | {"payload": None} for capture in captures), fields)
 
     paths = archives.select("archive").dropna().repartition(shuffle_width(archives), "archive").distinct()
     found = paths.mapInArrow(read, CAPTURE_SCHEMA)
     return found if with_payloads else found.drop("payload")
 
 
+def fetch_payloads(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    """A row of `CAPTURE_SCHEMA` for each of some entries of an index, with its full ``payload``, also for a revisit.
+
+    Only the records that hold these payloads are read, each from its offset, and no payload is shuffled. A revisit gets
+    that of a response in the `index` with the same digest, or null if there is none. The revisits of a frequent payload
+    are spread over tasks, each of which reads it once. An entry without a location has a null payload, a repeated entry
+    is repeated, other columns are left out, and a record that is not what its entry says raises `DamagedArchive`.
+    """
+    ship_package(wanted.sparkSession)
+    fields, location = arrow_schema(CAPTURE_SCHEMA), ("archive", "offset", "length")
+    holds_payload = (F.col("record_type") == RESPONSE) & ~any_null(location)
+    holders = index.where(holds_payload).groupBy("payload_digest").agg(F.min(F.struct(*location)).alias("holder"))
+    entries = staged(wanted.select([name for name in fields.names if name != "payload"]))
+    paired = split_join(entries, staged(holders), "payload_digest", spread_by="offset")
+    located = staged(paired.withColumn("holder", F.when(holds_payload, F.struct(*location)).otherwise(F.col("holder"))))
+    ordered = located.repartitionByRange(shuffle_width(located), "holder", *location).sortWithinPartitions("holder")
+    return ordered.mapInArrow(lambda batches: _in_batches(_fetched(batches), fields), CAPTURE_SCHEMA)
+
+
 def _revisits(candidates: DataFrame) -> DataFrame:
     """The captures whose payload a smaller id has too, with that ``original``. No payload is shuffled to find them."""
     candidates = staged(candidates)
@@ -192,6 +207,38 @@ def _read_archive(archive: str) -> Iterator[dict]:
             raise DamagedArchive(f"{archive}: {damage}") from damage
 
 
+def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    entries = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for holder, served in groupby(entries, itemgetter("holder")):
+        found = _capture_at(**holder) if holder else {"payload": None}
+        for entry in served:
+            if holder and entry["payload_digest"] not in (None, found["payload_digest"]):
+                raise DamagedArchive(f"{holder['archive']}: another payload lies at offset {holder['offset']}")
+            yield entry | {"payload": found["payload"]}
+
+
+def _capture_at(archive: str, offset: int, length: int) -> dict:
+    file_system, path = _opened(archive)
+    with file_system.open_input_file(path) as file:
+        member = BytesIO(file.read_at(length, offset))
+    try:
+        ((_, _, record),) = read_records(member)
+        return _capture(record)
+    except ValueError as damage:
+        raise DamagedArchive(f"{archive}: no whole record lies at offset {offset}") from damage
+
+
+def _in_batches(captures: Iterable[dict], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, held = [], 0
+    for capture in captures:
+        batch.append(capture)
+        held += len(capture["payload"] or b"")
+        if held >= SLICE_BYTES or len(batch) >= SLICE_ROWS:
+            yield pa.RecordBatch.from_pylist(batch, fields)
+            batch, held = [], 0
+    yield pa.RecordBatch.from_pylist(batch, fields)
+
+
 def _capture(record: Record) -> dict:
     fields, (http, payload) = record.fields, record.http()
     stated = fields.get("warc-payload-digest", "")

@@ -20,8 +20,9 @@ from forecourt.llm import warc
 from forecourt.llm.capture_index import capture_histories, url_key
 from forecourt.llm.loser_tree import merge_order
 from forecourt.llm.queries import archived_pages
-from forecourt.llm.warc import CAPTURE_SCHEMA, NO_URL, list_archives, read_archives, write_archives
+from forecourt.llm.warc import CAPTURE_SCHEMA, NO_URL, fetch_payloads, list_archives, read_archives, write_archives
 from forecourt.llm.warc_records import DamagedArchive, packed_record, read_records
+from forecourt.sources.folders import staged
 from tests.llm.support import ODD_TEXTS, assert_matches_definition, frame, with_clashing
 from tests.support.compare import assert_same_rows, values
 from tests.support.plans import AS_IF_LARGE, configured
@@ -88,6 +89,29 @@ def test_a_task_that_dies_after_writing_doubles_no_record(spark, tmp_path, monke
     assert found == [(one, start + timedelta(minutes=one), 0 if one else None) for one in range(30)]
 
 
+def test_payloads_are_fetched_through_the_index_also_for_the_revisits_of_a_frequent_one(spark, tmp_path):
+    texts = [*ODD_TEXTS, LOOKS_LIKE_A_RECORD, random.Random(1).randbytes(1 << 20).hex()] * 2 + ["same" * 30] * 300
+    pages = frame(spark, PAGES, [(one, f"http://example.org/{one}", html) for one, html in enumerate(texts)])
+    index = staged(read_archives(write_archives(pages, str(tmp_path), archive_bytes=20_000)))
+    wanted = with_clashing(index.unionAll(index.where("page_id = 0")), "holder payload")
+    with configured(spark, AS_IF_LARGE):
+        fetched = fetch_payloads(wanted, index).select("page_id", "payload", F.spark_partition_id()).collect()
+    expected = [(one, (texts[one] or "").encode()) for one in (0, *range(len(texts)))]
+    assert sorted(row[:2] for row in fetched) == expected
+    assert max(Counter(task for _, _, task in fetched).values()) < len(texts) / 4
+
+
+def test_fetching_tells_a_missing_response_from_a_stale_entry(spark, tmp_path):
+    pages = frame(spark, PAGES, [(one, "http://example.org/", "same" * 30) for one in (1, 2)])
+    index = staged(read_archives(write_archives(pages, str(tmp_path))))
+    revisit, unlocated = index.where("page_id = 2"), index.withColumn("offset", F.lit(None).cast("long"))
+    assert values(fetch_payloads(unlocated, revisit), "page_id", "payload") == [(1, None), (2, None)]
+    assert fetch_payloads(index.limit(0), index).collect() == []
+    for column, value in [("payload_digest", F.lit("0" * 64)), ("offset", F.col("offset") - 1)]:
+        with pytest.raises(PythonException, match="DamagedArchive: .* lies at offset"):
+            fetch_payloads(index.withColumn(column, value), index).collect()
+
+
 def test_damage_is_reported(spark, tmp_path):
     # These records are spoiled on purpose.
     record = packed_record({"WARC-Type": "response", "WARC-Payload-Digest": "sha256:" + "0" * 64}, b"text", 6)
