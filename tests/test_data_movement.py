@@ -2,14 +2,21 @@
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from forecourt.ingest.key_sync import KeySyncLoader
 from forecourt.ingest.mirrors import ArrivalLoader
 from forecourt.ingest.queries import ALL_TENANTS
+from forecourt.operators import id_sets
+from forecourt.operators.differences import REMOVE
 from forecourt.plans.updates import update_marts
 from forecourt.sources.catalog import RENTAL_CHARGES
+from forecourt.sources.layout import ranged
 from forecourt.sources.readers import ParquetExtracts
 from tests.support.compare import values
-from tests.support.plans import AS_IF_LARGE, rows_shuffled
+from tests.support.plans import AS_IF_LARGE, configured, rows_shuffled
+from tests.support.tables import data_files
 
 LATER = dict.fromkeys(("updated_at", "landed_at"), datetime(2026, 8, 10))
 WIDE = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "12"}
@@ -35,3 +42,27 @@ def test_a_fact_is_compared_only_for_the_documents_that_were_loaded(spark, extra
     )
     update_marts(warehouse, ALL_TENANTS, ["fact_rental_charges"])
     assert values(fact.read().groupBy("is_live").count()) == [(True, 1998)]
+
+
+@pytest.mark.parametrize("buckets", [0, 12])
+def test_an_upsert_shuffles_only_the_rows_of_the_ids_in_its_batch(spark, warehouse, monkeypatch, buckets):
+    monkeypatch.setattr(id_sets, "MOST_LISTED", 2)
+    table = warehouse.table("area/t", ranged(("id", "part"), buckets=buckets))
+    rows = spark.range(4000).selectExpr("nullif(id DIV 2, 0) AS id", "id % 2 AS part", "'old' AS v")
+    with configured(spark, WIDE):
+        table.replace(rows)
+    batch = rows.where("part = 1 AND (id < 5 OR id IS NULL)").withColumn("v", F.lit("new"))
+    with configured(spark, WIDE), rows_shuffled(spark) as shuffles, warehouse.unit_of_work("job") as work:
+        table.upsert(batch.withColumn(REMOVE, F.col("id") == 4), work)
+    assert max(shuffles) < 40
+    assert values(table.read().where("v = 'new'"), "id", "part") == [(None, 1), (1, 1), (2, 1), (3, 1)]
+    assert table.read().count() == table.read().select("id", "part").distinct().count() == 3999
+
+
+def test_the_files_of_a_bucket_do_not_pile_up(spark, warehouse):
+    table = warehouse.table("area/t", ranged(("id",), buckets=1))
+    with configured(spark, {"spark.sql.files.minPartitionNum": "64"}):
+        for number in range(7):
+            with warehouse.unit_of_work("job") as work:
+                table.upsert(spark.range(number, number + 1), work)
+    assert len(data_files(table)) <= 5 and values(table.read()) == [(number,) for number in range(7)]
