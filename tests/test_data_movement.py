@@ -10,6 +10,7 @@ from forecourt.ingest.mirrors import ArrivalLoader
 from forecourt.ingest.queries import ALL_TENANTS
 from forecourt.operators import id_sets
 from forecourt.operators.differences import REMOVE
+from forecourt.plans.layouts import LAYOUTS, by_month
 from forecourt.plans.updates import update_marts
 from forecourt.sources.catalog import RENTAL_CHARGES
 from forecourt.sources.layout import ranged
@@ -66,3 +67,11 @@ def test_the_files_of_a_bucket_do_not_pile_up(spark, warehouse):
             with warehouse.unit_of_work("job") as work:
                 table.upsert(spark.range(number, number + 1), work)
     assert len(data_files(table)) <= 5 and values(table.read()) == [(number,) for number in range(7)]
+
+
+def test_the_months_of_the_daily_close_are_shared_out_among_the_tasks(spark):
+    days = spark.range(4000).selectExpr("id % 4 AS branch_id", "date_add(date'2024-01-01', int(id DIV 4)) AS day")
+    layout = by_month(LAYOUTS["daily_close"])
+    tasks = layout.dealt_out(layout.with_folders(days)).select(*layout.folders, F.spark_partition_id()).collect()
+    assert len({row[-1] for row in tasks}) > spark.sparkContext.defaultParallelism / 2
+    assert len(set(tasks)) == len({row[:-1] for row in tasks})
