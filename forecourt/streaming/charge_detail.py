@@ -16,7 +16,7 @@ from forecourt.sources.layout import ranged
 from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runner import CATCH_UP, Pace, file_stream, run_stream
-from forecourt.streaming.state import newer_than_stored
+from forecourt.streaming.state import news
 
 INPUTS = (RENTALS, RENTAL_CHARGES, RESERVATION_CHARGES)
 BOOKING = ("reservation_id", "contract_id")
@@ -56,7 +56,7 @@ class ChargeDetailStream:
         def store_news(spec: TableSpec) -> DataFrame:
             rows = batch.where(F.isnotnull(spec.name)).select(f"{spec.name}.*")
             stored = self.versions[spec].read(ranges=ranges_of(rows, spec.key[0]))
-            return self.versions[spec].upsert(newer_than_stored(rows, stored, spec.key), work)
+            return self.versions[spec].upsert(news(rows, stored, spec.key), work)
 
         def read_near(spec: TableSpec, ids: IdSet) -> DataFrame:
             return self.versions[spec].read(ranges=ids.ranges, after=work)

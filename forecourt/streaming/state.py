@@ -9,13 +9,15 @@ from forecourt.functions.columns import ColumnOrName, as_column
 from forecourt.functions.numbers import total
 from forecourt.operators.joins import join_null_safe
 from forecourt.operators.reshape import stacked
-from forecourt.operators.versions import newest
+from forecourt.operators.versions import first_per_key, newest
 from forecourt.sources.catalog import UPDATED_AT
 from forecourt.sources.unit_of_work import UnitOfWork
 from forecourt.sources.warehouse import Table
 
 REPLACED = "replaced"
 
+_IS_STORED = "_is_stored"
+
 
 def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch's newest row for each key, if it is newer than the stored one, which comes as ``replaced``."""
@@ -24,6 +26,14 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -
     return paired.where(F.isnull(REPLACED) | (F.col(UPDATED_AT) > F.col(f"{REPLACED}.{UPDATED_AT}")))
 
 
+def news(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`newer_than_stored` without the replaced rows. Stored versions just compete with the batch, in one shuffle."""
+    known = stored.select(*key, UPDATED_AT, F.lit(True).alias(_IS_STORED))
+    rivals = batch.withColumn(_IS_STORED, F.lit(False)).unionByName(known, allowMissingColumns=True)
+    winners = first_per_key(rivals, key, F.desc(UPDATED_AT), F.desc(_IS_STORED))
+    return winners.where(~F.col(_IS_STORED)).drop(_IS_STORED)
+
+
 def absorb(state: Table, batch: DataFrame, ranges: Sequence[int], work: UnitOfWork) -> DataFrame:
     """Upsert a batch's newer versions into a state table, and return what that changes.
 

@@ -15,8 +15,9 @@ from forecourt.plans.updates import update_marts
 from forecourt.sources.catalog import RENTAL_CHARGES
 from forecourt.sources.layout import ranged
 from forecourt.sources.readers import ParquetExtracts
+from forecourt.streaming.state import news
 from tests.support.compare import values
-from tests.support.plans import AS_IF_LARGE, configured, rows_shuffled
+from tests.support.plans import AS_IF_LARGE, configured, physical_plan, rows_shuffled
 from tests.support.tables import data_files
 
 LATER = dict.fromkeys(("updated_at", "landed_at"), datetime(2026, 8, 10))
@@ -75,3 +76,13 @@ def test_the_months_of_the_daily_close_are_shared_out_among_the_tasks(spark):
     tasks = layout.dealt_out(layout.with_folders(days)).select(*layout.folders, F.spark_partition_id()).collect()
     assert len({row[-1] for row in tasks}) > spark.sparkContext.defaultParallelism / 2
     assert len(set(tasks)) == len({row[:-1] for row in tasks})
+
+
+def test_news_are_found_in_one_shuffle_and_a_stored_version_wins_a_tie(spark):
+    stored = spark.range(4).selectExpr("nullif(id, 0) AS key", "2L AS updated_at", "'stored' AS v")
+    versions = [(None, 3), (None, 3), (1, 1), (2, 2), (3, 4), (3, 5), (4, 1)]
+    batch = spark.createDataFrame(versions, "key long, updated_at long").withColumn("v", F.lit("new"))
+    with configured(spark, WIDE):
+        found = news(batch, stored, ["key"])
+        assert physical_plan(found).count("Exchange") == 1
+        assert values(found) == [(None, 3, "new"), (3, 5, "new"), (4, 1, "new")]
