@@ -1,12 +1,14 @@
 """How many rows loads and updates shuffle, and how many files they leave."""
 
+from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.ingest.key_sync import KeySyncLoader
-from forecourt.ingest.mirrors import ArrivalLoader
+from forecourt.ingest.mirrors import ArrivalLoader, MirrorLoader
 from forecourt.ingest.queries import ALL_TENANTS
 from forecourt.operators import id_sets
 from forecourt.operators.differences import REMOVE
@@ -86,3 +88,17 @@ def test_news_are_found_in_one_shuffle_and_a_stored_version_wins_a_tie(spark):
         found = news(batch, stored, ["key"])
         assert physical_plan(found).count("Exchange") == 1
         assert values(found) == [(None, 3, "new"), (3, 5, "new"), (4, 1, "new")]
+
+
+def test_charge_lines_reach_their_buckets_in_one_shuffle(spark, extracts, warehouse):
+    account = [{"contract_id": 5000, "serial_no": line, "revision": line % 2} for line in range(600)]
+    source = ParquetExtracts(spark, extracts(rental_charges=[*charge_lines(500), *account]))
+    salting, fact = replace(ALL_TENANTS, crowded_above=100), warehouse.table("marts/fact_rental_charges")
+    MirrorLoader(warehouse, salting).load(source, [RENTAL_CHARGES], full=True)
+    with configured(spark, WIDE), rows_shuffled(spark) as shuffles:
+        update_marts(warehouse, salting, ["fact_rental_charges"])
+    assert sum(shuffles) < 1700
+    files = Counter(file.parent.parent.name for file in data_files(fact))
+    assert files["is_crowded=false"] == 12 and files["is_crowded=true"] > 6
+    counts = values(fact.read().groupBy("is_crowded", "is_live").count())
+    assert counts == [(False, True, 1000), (True, False, 300), (True, True, 300)]
