@@ -102,3 +102,11 @@ def test_charge_lines_reach_their_buckets_in_one_shuffle(spark, extracts, wareho
     assert files["is_crowded=false"] == 12 and files["is_crowded=true"] > 6
     counts = values(fact.read().groupBy("is_crowded", "is_live").count())
     assert counts == [(False, True, 1000), (True, False, 300), (True, True, 300)]
+
+
+def test_a_full_load_shuffles_its_rows_once(spark, extracts, warehouse):
+    source = ParquetExtracts(spark, extracts(rental_charges=charge_lines(1000)))
+    with configured(spark, WIDE), rows_shuffled(spark) as shuffles:
+        (loaded,) = MirrorLoader(warehouse, ALL_TENANTS).load(source, [RENTAL_CHARGES], full=True)
+    assert loaded.rows_loaded == 2000 and sum(shuffles) < 2100
+    assert len(data_files(warehouse.table("mirrors/rental_charges"))) <= 12
