@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import named
 from forecourt.ingest.load_log import SYNC, LoadResult
 from forecourt.ingest.mirrors import MIRROR_COLUMNS, Load, Mirror, MirrorLoader
-from forecourt.operators.differences import DELETE, INSERT, differences, replacing
+from forecourt.operators.differences import DELETE, INSERT, UPDATE, replacing
 from forecourt.operators.id_sets import IdSet
 from forecourt.operators.joins import join_null_safe
 from forecourt.operators.reshape import union_all
@@ -67,15 +67,19 @@ def _repairs(mirrored: DataFrame, current: DataFrame, spec: TableSpec) -> DataFr
     Without a time of change, rows are compared by a hash. A key that the mirror holds twice differs too.
     """
 
-    def versions(rows: DataFrame) -> DataFrame:
+    def versions(rows: DataFrame, side: str) -> DataFrame:
         version = F.col(spec.watermark) if spec.versioned else F.xxhash64(F.to_json(F.struct(*current.columns)))
-        return rows.groupBy(*spec.key).agg(*named(version=F.max(version), copies=F.count("*")))
+        return rows.select(*spec.key, *named(version=version, is_old=F.lit(side == "old")))
+
+    def state(side: str, is_own: Column) -> list[Column]:
+        return [F.max(F.when(is_own, F.col("version"))).alias(side), F.count_if(is_own).alias(f"{side}_copies")]
 
     def time(side: str) -> Column:
-        return (F.col(f"{side}.version") if spec.versioned else F.lit(None)).cast("timestamp_ntz")
+        return (F.col(side) if spec.versioned else F.lit(None)).cast("timestamp_ntz")
 
-    return differences(versions(mirrored), versions(current), spec.key).select(
-        *[F.coalesce("new", "old")[name].alias(name) for name in spec.key],
-        "action",
-        *named(old_updated_at=time("old"), new_updated_at=time("new")),
+    both = versions(mirrored, "old").unionByName(versions(current, "new"))
+    keys = both.groupBy(*spec.key).agg(*state("old", F.col("is_old")), *state("new", ~F.col("is_old")))
+    action = F.when(F.col("old_copies") == 0, INSERT).when(F.col("new_copies") == 0, DELETE).otherwise(UPDATE)
+    return keys.where("NOT (old <=> new AND old_copies = new_copies)").select(
+        *spec.key, *named(action=action, old_updated_at=time("old"), new_updated_at=time("new"))
     )

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.ingest.key_sync import KeySyncLoader
+from forecourt.ingest.key_sync import KeySyncLoader, repaired_keys
 from forecourt.ingest.mirrors import ArrivalLoader, MirrorLoader
 from forecourt.ingest.queries import ALL_TENANTS
 from forecourt.operators import id_sets
@@ -110,3 +110,17 @@ def test_a_full_load_shuffles_its_rows_once(spark, extracts, warehouse):
         (loaded,) = MirrorLoader(warehouse, ALL_TENANTS).load(source, [RENTAL_CHARGES], full=True)
     assert loaded.rows_loaded == 2000 and sum(shuffles) < 2100
     assert len(data_files(warehouse.table("mirrors/rental_charges"))) <= 12
+
+
+def test_a_sync_compares_the_keys_of_both_sides_in_one_shuffle(spark, extracts, warehouse):
+    lines = charge_lines(1000)
+    MirrorLoader(warehouse, ALL_TENANTS).load(
+        ParquetExtracts(spark, extracts(rental_charges=lines[1:])), [RENTAL_CHARGES], full=True
+    )
+    source = ParquetExtracts(spark, extracts(rental_charges=[*lines[:-1], lines[2] | LATER]))
+    with configured(spark, WIDE), rows_shuffled(spark) as shuffles:
+        KeySyncLoader(warehouse, ALL_TENANTS).load(source, [RENTAL_CHARGES])
+    # The source's versions are resolved, and then meet the mirror's.
+    assert sum(shuffles) < 3 * 2000 + 100
+    repairs = values(repaired_keys(warehouse, [RENTAL_CHARGES]), "document_id", "line_pos", "action")
+    assert repairs == [(0, 0, "INSERT"), (1, 0, "UPDATE"), (999, 1, "DELETE")]
